@@ -31,6 +31,8 @@ SHORTEST_KM = 0.05
 BINS_PER_DOUBLING = 12
 DISTANCE_BINS = 128
 
+# Boosting has converged once a tree lowers the training error by less than this share.
+MIN_GAIN = 0.0005
 # Choosing where to split spends about this many degrees of freedom on each leaf.
 FREEDOM_PER_LEAF = 4
 
@@ -70,14 +72,13 @@ class Histogram:
 
     cells: DataFrame
     vocabulary: Vocabulary
-    n_cells: int
     n_trips: int
 
-    def fit(self, max_trees: int, learning_rate: float) -> BoostedModel:
-        """Grow up to ``max_trees`` trees, stopping at one that only fits noise.
+    def fit(self, max_trees: int, learning_rate: float, min_gain: float = MIN_GAIN) -> BoostedModel:
+        """Grow up to ``max_trees`` trees, stopping at one that gains too little or only fits noise.
 
-        No trips are held out for that. As in Mallows' Cp, a tree has to lower the training error
-        by more than twice its degrees of freedom per cell.
+        No trips are held out for that. As in Mallows' Cp, a tree must lower the training error by
+        more than twice its degrees of freedom per trip.
         """
         freedom = learning_rate * 2**TREE_DEPTH * FREEDOM_PER_LEAF
         booster = GBTRegressor(
@@ -92,23 +93,28 @@ class Histogram:
             maxBins=max(DISTANCE_BINS, *map(len, self.vocabulary.values())),
             minWeightFractionPerNode=min(MIN_TRIPS_PER_LEAF / self.n_trips, 0.25),
             validationIndicatorCol="is_check",
-            validationTol=2 * freedom / self.n_cells,
+            validationTol=max(min_gain, 2 * freedom / self.n_trips),
             seed=SEED,
         )
-        twice = self.cells.withColumn("is_check", F.explode(F.lit([False, True])))
-        return BoostedModel(self.vocabulary, booster.fit(twice))
+        return BoostedModel(self.vocabulary, booster.fit(self.cells))
 
 
 @contextmanager
 def histogram_of(train: DataFrame) -> Iterator[Histogram]:
-    """Aggregate the trips, of which there must be some, and hold the cells for a block."""
+    """Aggregate the trips, of which there must be some, and hold the cells for a block.
+
+    Beside the row that trees are fitted to, each cell gets two check rows, one deviation to either
+    side of its mean. The squared error on those is exactly that on the trips.
+    """
+    target = F.log1p(TARGET)
     cells = stage(
         train.groupBy(*CATEGORIES, _distance_bin().alias("_distance_bin")).agg(
-            F.count("*").alias("trips"), F.avg(F.log1p(TARGET)).alias("target")
+            F.count("*").alias("trips"), F.avg(target).alias("mean"), F.stddev_pop(target).alias("sd")
         )
     )
     n_cells, n_trips = cells.agg(F.count("*"), F.sum("trips")).first()
     vocabulary = learn_vocabulary(cells, weight="trips")
     tasks = cells.repartition(math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES)
-    with cached(_with_inputs(tasks, vocabulary).select("_inputs", "trips", "target")) as encoded:
-        yield Histogram(encoded, vocabulary, n_cells, n_trips)
+    roles = "stack(3, false, mean, true, mean - sd, true, mean + sd) AS (is_check, target)"
+    with cached(_with_inputs(tasks, vocabulary).selectExpr("_inputs", "trips", roles)) as encoded:
+        yield Histogram(encoded, vocabulary, n_trips)

@@ -14,8 +14,9 @@ def varies(name: str) -> Column:
 
 
 def pearson(first: str, second: str) -> Column:
-    """Pearson's r as an aggregate; null when either column is constant."""
-    return F.when(varies(first) & varies(second), F.corr(first, second))
+    """Pearson's r as an aggregate. It is null for a constant column, on which ``corr`` fails."""
+    r = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(varies(first) & varies(second), r)
 
 
 def with_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

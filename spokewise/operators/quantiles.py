@@ -57,7 +57,8 @@ def quantiles(
     values = rows.withColumn("value", F.col(value) if isinstance(value, str) else value)
     values = values.selectExpr(*keys, "value", "1 AS n", "double(value) AS amount")
     weights = ["n", "amount"] if mean else ["n"]
-    ranked = ranked_values(values, keys, weights, lambda _: near_quantiles("n", levels.values()))
+    wanted = near_quantiles("n", levels.values()) | (F.col("total_n") == 0)
+    ranked = ranked_values(values, keys, weights, lambda _: wanted)
     results = {name: quantile_of_ranked("n", level) for name, level in levels.items()}
     if count:
         results = {count: F.expr("coalesce(max(total_n), 0)"), **results}

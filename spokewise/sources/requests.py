@@ -27,10 +27,11 @@ _ALLOWED = {"member_casual": RIDER_TYPES, "rideable_type": BIKE_TYPES}
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)\z"
 _TRIP_AS_TEXT = "map<string,string>"
+_IS_BATCH = f"endpoint = '{BATCH_ENDPOINT}'"
 
 
 def _read_bodies(calls: DataFrame) -> DataFrame:
-    """Add ``is_json`` and ``trips``: each trip's fields as text, or null for a wrong wrapper.
+    """Add the ``document``, ``is_json`` and ``trips``: fields as text, null for a wrong wrapper.
 
     Spark's parser stops after the first value and would overlook anything that follows it. So the
     body is parsed as the first item of a list, and is sound only if its own hash comes second.
@@ -40,14 +41,13 @@ def _read_bodies(calls: DataFrame) -> DataFrame:
     wrapper = f"try_variant_get(document, '$[0]', 'map<string,array<{_TRIP_AS_TEXT}>>')"
     batch = f"if(size(wrapper) = 1, try_element_at(wrapper, '{BATCH_KEY}'), NULL)"
     single = f"array(try_variant_get(document, '$[0]', '{_TRIP_AS_TEXT}'))"
-    is_batch = f"endpoint = '{BATCH_ENDPOINT}'"
     sealed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
     is_json = "try_variant_get(document, '$[1]', 'bigint') <=> xxhash64(body)"
     return (
         calls.withColumn("document", F.expr(sealed))
         .withColumn("is_json", F.expr(is_json))
-        .withColumn("wrapper", F.expr(f"if({is_batch}, {wrapper}, NULL)"))
-        .withColumn("trips", F.expr(f"if(is_json, if({is_batch}, {batch}, {single}), NULL)"))
+        .withColumn("wrapper", F.expr(f"if({_IS_BATCH}, {wrapper}, NULL)"))
+        .withColumn("trips", F.expr(f"if(is_json, if({_IS_BATCH}, {batch}, {single}), NULL)"))
         .drop("wrapper")
     )
 
@@ -110,14 +110,30 @@ def rejected_calls(judged: DataFrame) -> DataFrame:
 
 def field_errors(calls: DataFrame) -> DataFrame:
     """One row per offending field of each trip, for calls whose wrapper and size are right."""
-    sized = F.when(F.array_size("trips").between(1, MAX_BATCH_TRIPS), F.col("trips"))
-    trips = _read_bodies(calls).select("call_id", F.posexplode(sized).alias("trip_index", "trip"))
+    listed = F.try_variant_get("document", f"$[0].{BATCH_KEY}", "array<variant>")
+    alone = F.array(F.try_variant_get("document", "$[0]", "variant"))
+    items = F.when(F.expr(_IS_BATCH), listed).otherwise(alone)
+    sized = F.when(F.array_size("trips").between(1, MAX_BATCH_TRIPS), items)
+    trips = (
+        _read_bodies(calls)
+        .select("call_id", F.posexplode(sized).alias("trip_index", "item"))
+        .withColumn("trip", F.try_variant_get("item", "$", _TRIP_AS_TEXT))
+    )
+    trip = F.col("trip")
 
     def finding(name: Column, error: Column) -> Column:
         return F.struct(name.alias("field_name"), error.alias("error"))
 
-    trip = F.col("trip")
-    known = F.array(*[finding(F.lit(name), _field_error(name, trip[name])) for name in FIELDS])
+    def error_of(name: str) -> Column:
+        error = _field_error(name, trip[name])
+        if name not in COORDINATES:
+            return error
+        # As text, a number too large for a double looks just like the string "Infinity".
+        kind = F.schema_of_variant(F.try_variant_get("item", f"$.{name}", "variant"))
+        overflowed = trip[name].endswith("Infinity") & (kind == "DOUBLE")
+        return F.when(overflowed, "out_of_range").otherwise(error)
+
+    known = F.array(*[finding(F.lit(name), error_of(name)) for name in FIELDS])
     unknown = F.transform(
         F.array_except(F.map_keys(trip), F.lit(FIELDS)),
         lambda name: finding(name, F.lit("unknown_field")),

@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir) -> pa.Table:
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:
