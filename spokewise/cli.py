@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schema
 from spokewise.models.registry import DEFAULT_MODEL, Registry
+from spokewise.operators.staging import cached
 from spokewise.plans import (
     drift,
     exploration,
@@ -26,7 +27,7 @@ from spokewise.session import build_session
 from spokewise.sources import files
 from spokewise.sources.published import PublishedTable
 from spokewise.sources.tables import write_table
-from spokewise.trips.features import usable_trips
+from spokewise.trips.features import feature_table, usable_trips
 from spokewise.trips.split import split_in_time
 
 log = logging.getLogger(__name__)
@@ -80,12 +81,12 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _drift(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check for drift. Exits with 0 (steady), 1 (alert) or 2 (too few trips)."""
-    trips = _read_trips(spark, args.trips)
+    rows = feature_table(_read_trips(spark, args.trips))
     if args.actual:
-        sides = drift.sides_of_tables(trips, _read_trips(spark, args.actual))
-    else:
-        sides = drift.sides_of_split(split_in_time(trips))
-    check = run_drift_check(sides, args.out, args.model)
+        rows = drift.sides_of_tables(rows, _read_trips(spark, args.actual))
+    with cached(rows):
+        sides = rows if args.actual else drift.sides_of_split(split_in_time(rows))
+        check = run_drift_check(sides, args.out, args.model)
     _show(check.verdict)
     return check.status
 

@@ -109,7 +109,9 @@ def histogram_of(train: DataFrame) -> Iterator[Histogram]:
     target = F.log1p(TARGET)
     cells = stage(
         train.groupBy(*CATEGORIES, _distance_bin().alias("_distance_bin")).agg(
-            F.count("*").alias("trips"), F.avg(target).alias("mean"), F.stddev_pop(target).alias("sd")
+            F.count("*").alias("trips"),
+            F.avg(target).alias("mean"),
+            F.stddev_pop(target).alias("sd"),
         )
     )
     n_cells, n_trips = cells.agg(F.count("*"), F.sum("trips")).first()

@@ -1,10 +1,12 @@
 """Categories as numbers. They are learned from training trips only."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
-from spokewise.trips.features import CATEGORIES
+from spokewise.trips.features import CATEGORIES, CLOCK_SIZES
 
 # A model holds something for every category value, so their number has to stay modest. Clean
 # trips have 35; thousands mean that a column holds something other than a category.
@@ -35,10 +37,20 @@ def learn_vocabulary(train: DataFrame, weight: str | None = None) -> Vocabulary:
     return {name: [row.value for row in values if row.feature == name] for name in CATEGORIES}
 
 
+def lookup_table(name: str, entries: Mapping[str, object], kind: str) -> tuple[object, str]:
+    """Entries by category as a constant that the column ``name`` can index, and its Spark type.
+
+    Hour and weekday index an array, which is far quicker than searching a map.
+    """
+    if name in CLOCK_SIZES:
+        return [entries.get(str(value)) for value in range(CLOCK_SIZES[name])], f"array<{kind}>"
+    return entries, f"map<string,{kind}>"
+
+
 def position_in(values: list[str], name: str) -> Column:
     """The position, from 0, of a column's value in ``values``; null if it is not there."""
-    position = F.array_position(literal(values, "array<string>"), F.col(name).cast("string"))
-    return (F.nullifzero(position) - 1).cast("int")
+    positions = {value: position for position, value in enumerate(values)}
+    return literal(*lookup_table(name, positions, "int"))[F.col(name)]
 
 
 def with_one_hot_slots(trips: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,9 +59,9 @@ def with_one_hot_slots(trips: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every training value has a slot, in ascending order, and the distance takes the last one.
     An unseen value leaves its block all zeros and its slot null.
     """
-    kinds, slots, first_slot = dict(trips.dtypes), {}, 0
+    slots, first_slot = {}, 0
     for name, values in vocabulary.items():
-        ordered = sorted(values, key=str if kinds[name] == "string" else int)
+        ordered = sorted(values, key=int if name in CLOCK_SIZES else str)
         slots[f"{name}_slot"] = position_in(ordered, name) + first_slot
         first_slot += len(values)
     return trips.withColumns({**slots, "width": F.lit(first_slot + 1)})

@@ -21,21 +21,26 @@ def error_minutes(prediction: Column | str = PREDICTION) -> Column:
     return F.expm1(prediction) - F.col(TARGET)
 
 
+def with_error(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("error", error_minutes())
+
+
 def mean_errors() -> list[Column]:
+    """Aggregates over the output of ``with_error``."""
     return [
         F.count("*").alias("n_test"),
-        F.avg(F.abs(error_minutes())).alias("mae_min"),
-        F.sqrt(F.avg(error_minutes() ** 2)).alias("rmse_min"),
+        F.avg(F.abs("error")).alias("mae_min"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse_min"),
     ]
 
 
 def error_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_test`` and the four metrics per group of trips that carry a prediction."""
-    scored = scored.withColumn("true_log", F.log1p(TARGET))
+    scored = with_error(scored).withColumn("true_log", F.log1p(TARGET))
     unexplained = F.avg((F.col("true_log") - F.col(PREDICTION)) ** 2) / F.var_pop("true_log")
     r2 = F.when(varies("true_log"), 1 - unexplained).alias("r2_log")
     means = scored.groupBy(*keys).agg(*mean_errors(), r2)
-    medians = quantiles(scored, keys, F.abs(error_minutes()), {"mediana_error_min": 0.5})
+    medians = quantiles(scored, keys, F.abs("error"), {"mediana_error_min": 0.5})
     return side_by_side(keys, means, medians).select(*keys, "n_test", *METRICS)
 
 

@@ -6,7 +6,7 @@ solved exactly from them. ``LinearRegression`` would read the trips again for ea
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import product
 from typing import ClassVar
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
-from spokewise.models.encoding import MAX_CATEGORY_VALUES, TooManyCategoriesError
+from spokewise.models.encoding import MAX_CATEGORY_VALUES, TooManyCategoriesError, lookup_table
 from spokewise.trips.features import CATEGORIES, DISTANCE, TARGET
 
 DEFAULT_ALPHA = 1.0
@@ -42,12 +42,12 @@ class RidgeModel:
 
 def prediction_of(models: Sequence[RidgeModel], choice: Column) -> Column:
     """What the model at position ``choice`` predicts. A category that it never saw adds nothing."""
-    blocks = ",".join(f"{name}:map<string,double>" for name in CATEGORIES)
-    kind = f"array<struct<intercept:double,per_km:double,weights:struct<{blocks}>>>"
-    model = F.get(literal([asdict(model) for model in models], kind), choice)
-    total = model["intercept"] + model["per_km"] * F.col(DISTANCE)
+    lines = literal([[model.intercept, model.per_km] for model in models], "array<array<double>>")
+    total = F.get(lines, choice)[0] + F.get(lines, choice)[1] * F.col(DISTANCE)
     for name in CATEGORIES:
-        total += F.zeroifnull(model["weights"][name][F.col(name).cast("string")])
+        blocks = [lookup_table(name, model.weights[name], "double")[0] for model in models]
+        _, kind = lookup_table(name, {}, "double")
+        total += F.zeroifnull(F.get(literal(blocks, f"array<{kind}>"), choice)[F.col(name)])
     return total
 
 

@@ -1,14 +1,20 @@
 """Models of any family that are stored in a table, as additive terms on ln(1 + minutes)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from spokewise.functions.values import literal
 from spokewise.models.registry import CHAMPION, alias_versions
 from spokewise.operators.staging import Lookup
-from spokewise.trips.features import CATEGORIES, DISTANCE
+from spokewise.trips.features import CATEGORIES, CLOCK_SIZES, DISTANCE, TARGET
 
 _TERM = ["term_no", *CATEGORIES, "km_above", "km_upto", "weight", "per_km"]
-_WEEK = {"dia_semana": 7, "hora": 24}
 
 
 def _matches(columns) -> str:
@@ -32,9 +38,52 @@ def sum_of_terms() -> Column:
     return F.expr(f"aggregate(terms, 0D, (total, term) -> {add})")
 
 
-def with_every_model(trips: DataFrame, models: DataFrame) -> DataFrame:
+def predict_with_each(trips: DataFrame, models: DataFrame, output: str) -> DataFrame:
+    """Each trip's true minutes once per model, with the model's name, version and prediction."""
+    known = Lookup(models)
+    if known.is_small and not known.table.isEmpty():
+        scored = _predict_in_batches(trips, known.table.collect(), output)
+    else:
+        scored = _join_timetable(trips, known.table).withColumn(output, sum_of_terms())
+    return scored.select("model_name", "model_version", TARGET, output)
+
+
+def _predict_in_batches(trips: DataFrame, models: list[Row], output: str) -> DataFrame:
+    """Apply each term to a whole Arrow batch; per trip, all terms of all models take far longer."""
+    term_lists = [[term.asDict() for term in model.terms] for model in models]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            km = batch[DISTANCE].to_numpy()
+
+            @cache
+            def equals(name: str, value) -> np.ndarray:
+                return pc.equal(batch[name], value).to_numpy(zero_copy_only=False)
+
+            for number, terms in enumerate(term_lists):
+                total = np.zeros(len(km))
+                for term in terms:
+                    above = -np.inf if term["km_above"] is None else term["km_above"]
+                    upto = np.inf if term["km_upto"] is None else term["km_upto"]
+                    applies = (km > above) & ~(km > upto)
+                    for name in CATEGORIES:
+                        if term[name] is not None:
+                            applies &= equals(name, term[name])
+                    total += np.where(applies, term["weight"] + term["per_km"] * km, 0.0)
+                columns = [np.full(len(km), number, np.int32), batch[TARGET], total]
+                yield pa.record_batch(columns, ["model_no", TARGET, output])
+
+    def of_model(name: str, kind: str) -> Column:
+        return literal([model[name] for model in models], f"array<{kind}>")[F.col("model_no")]
+
+    scored = trips.mapInArrow(predict, f"model_no int, {TARGET} double, {output} double")
+    identity = {"model_name": "string", "model_version": "bigint"}
+    return scored.withColumns({name: of_model(name, kind) for name, kind in identity.items()})
+
+
+def _join_timetable(trips: DataFrame, models: DataFrame) -> DataFrame:
     """Each trip once per model, with just the ``terms`` that can apply in its hour of the week."""
-    for name, size in _WEEK.items():
+    for name, size in CLOCK_SIZES.items():
         models = models.withColumn(name, F.expr(f"explode(sequence(0, {size - 1}))"))
-    timetable = models.withColumn("terms", F.expr(f"filter(terms, term -> {_matches(_WEEK)})"))
-    return Lookup(timetable).join(trips, list(_WEEK))
+    applicable = F.expr(f"filter(terms, term -> {_matches(CLOCK_SIZES)})")
+    return Lookup(models.withColumn("terms", applicable)).join(trips, list(CLOCK_SIZES))

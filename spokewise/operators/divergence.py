@@ -88,6 +88,11 @@ def population_stability(
             cells |= near_quantiles("act", [0.5]) | _may_hold_widest_gap(siblings, ks_tolerance)
         return F.expr(_BOTH_SIDES) & cells
 
+    return stability_of_ranked(ranked_values(values, keys, SIDES, wanted), keys, with_ks)
+
+
+def stability_of_ranked(ranked: DataFrame, keys: Sequence[str], with_ks: bool) -> DataFrame:
+    """``population_stability`` from ranked values that include all those that it depends on."""
     measures = [F.expr(size) for size in _SIZES] + [F.first("edges").alias("edges")]
     for side in SIDES:
         below = [f"min(if(value >= edges[{k}], before_{side}, NULL))" for k in range(len(DECILES))]
@@ -98,7 +103,7 @@ def population_stability(
         measures.append(F.max(F.expr(_GAP)).alias("ks"))
         measures += [quantile_of_ranked(side, 0.5).alias(f"median_{side}") for side in SIDES]
 
-    with cached(ranked_values(values, keys, SIDES, wanted)) as ranked:
+    with cached(ranked):
         deciles = F.array(*[quantile_of_ranked("ref", level) for level in DECILES])
         edges = Lookup(ranked.groupBy(*keys).agg(deciles.alias("edges")))
         result = settle(edges.join(ranked, keys).groupBy(*keys).agg(*measures))
@@ -182,34 +187,3 @@ def cramers_v(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("p_value", chi_square_p_value("chi2", "dof"))
         .drop("n")
     )
-
-
-def random_halvings(
-    counts: DataFrame, keys: Sequence[str], repetitions: int, seed: int
-) -> DataFrame:
-    """Split the reference into two random halves, once for each ``repetition``.
-
-    ``counts`` has one row per group and distinct value. Each copy of a value tosses its own coin,
-    a bit of a hash of that value, so the halves do not depend on row order or partitioning.
-    Beyond the 64 bits of a hash, the number of heads is drawn from its normal approximation.
-    """
-
-    def bits(stream: int) -> str:
-        return f"xxhash64(_identity, repetition * 3 + {stream})"
-
-    def uniform(stream: int) -> str:
-        return f"(shiftrightunsigned({bits(stream)}, 12) + 0.5D) / {2**52}"
-
-    normal = f"sqrt(-2 * ln({uniform(1)})) * cos(2 * pi() * {uniform(2)})"
-    heads = (
-        f"if(n <= 64, bit_count(shiftrightunsigned({bits(0)}, int(64 - n))),"
-        f" greatest(0, least(n, floor((n + 1 + sqrt(n) * {normal}) / 2))))"
-    )
-    identity = F.xxhash64(F.lit(seed), *keys, "value").alias("_identity")
-    return (
-        counts.where("ref > 0")
-        .select(*keys, "value", F.col("ref").alias("n"), identity)
-        .withColumn("repetition", F.expr(f"explode(sequence(1, {repetitions}))"))
-        .withColumn("ref", F.expr(heads))
-        .selectExpr(*keys, "repetition", "value", "ref", "n - ref AS act")
-    )

@@ -26,6 +26,7 @@ from spokewise.operators.staging import Lookup
 MAX_CELL_ROWS = 2_000_000
 CELLS_PER_LOG_UNIT = 400
 CELLS_PER_CUT = 1024
+MIN_BLOCKS = 16
 
 # Picks cells by the columns that ``ranked_values`` describes; the window spans a cell's siblings.
 Wanted = Callable[[WindowSpec], Column]
@@ -41,8 +42,13 @@ def _first_cell(value: str) -> Column:
     return F.expr(f"coalesce(floor({scaled}), 0)")
 
 
-def _positions(parts: DataFrame, order: WindowSpec, weights: Sequence[str], nested: bool):
-    """Turn the weights of ordered parts into positions within the whole group."""
+def with_positions(
+    parts: DataFrame, order: WindowSpec, weights: Sequence[str], nested: bool = False
+) -> DataFrame:
+    """Add ``before_w``, ``through_w`` and ``total_w`` for each weight ``w`` of ordered parts.
+
+    Nested parts divide a cell, and carry that cell's positions within the whole group.
+    """
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     positions = {}
@@ -80,7 +86,7 @@ def _locate(
         rows = rows.withColumn(cell, number)
         cells = rows.groupBy(*parent, cell).agg(*extent, *_part_totals(weights, depth > 0))
         siblings = Window.partitionBy(*parent)
-        cells = _positions(cells, siblings.orderBy(cell), weights, depth > 0)
+        cells = with_positions(cells, siblings.orderBy(cell), weights, depth > 0)
         if wanted:
             cells = cells.withColumn("_wanted", wanted(siblings)).where("_wanted")
         parent.append(cell)
@@ -92,6 +98,12 @@ def _locate(
         number = F.when(too_large, finer).otherwise(0)
 
 
+def _weighed(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Missing values get no weight. A filter would make Spark compute each value twice."""
+    rows = rows.selectExpr(*keys, "nanvl(double(value), NULL) AS value", *weights)
+    return rows.selectExpr(*keys, "value", *[f"if(value IS NULL, 0, {w}) AS {w}" for w in weights])
+
+
 def ranked_values(
     rows: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: Wanted | None = None
 ) -> DataFrame:
@@ -101,11 +113,22 @@ def ranked_values(
     smaller values), ``through_w`` (both together) and ``total_w`` (over the group). ``wanted``
     sees the same columns for a whole cell. Null and NaN values weigh nothing.
     """
-    rows = rows.selectExpr(*keys, "nanvl(double(value), NULL) AS value", *weights)
-    rows = rows.selectExpr(*keys, "value", *[f"if(value IS NULL, 0, {w}) AS {w}" for w in weights])
-    located, cell, _ = _locate(rows, keys, "value", weights, wanted)
+    located, cell, _ = _locate(_weighed(rows, keys, weights), keys, "value", weights, wanted)
     values = located.groupBy(*cell, "value").agg(*_part_totals(weights, nested=True))
-    return _positions(values, Window.partitionBy(*cell).orderBy("value"), weights, nested=True)
+    ascending = Window.partitionBy(*cell).orderBy("value")
+    return with_positions(values, ascending, weights, nested=True)
+
+
+def ordered_blocks(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The weight of each distinct ``value``, and its ``block``: a run of neighbouring cells.
+
+    Blocks are numbered in the order of their values, hold at most twice ``MAX_CELL_ROWS`` of
+    them, and depend on the values alone, not on how the rows are partitioned.
+    """
+    located, _, _ = _locate(_weighed(rows, keys, [weight]), keys, "value", [weight], None)
+    block = f"before_{weight} div least(total_{weight} div {MIN_BLOCKS} + 1, {MAX_CELL_ROWS})"
+    counts = located.groupBy(*keys, F.expr(block).alias("block"), "value")
+    return counts.agg(F.sum(weight).alias(weight)).where(F.col(weight) > 0)
 
 
 def with_average_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 On large tables every difference is statistically significant, so verdicts rest on effect sizes;
 p-values are only reported next to them. Most functions take *sides*: trips with features whose
-columns ``ref`` and ``act`` mark them as reference or actual.
+columns ``ref`` and ``act`` mark them as reference or actual. Exact measures scan the sides at
+least twice, so cache the columns that they need.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import month_start
 from spokewise.operators import divergence
 from spokewise.operators.divergence import SIDES
-from spokewise.operators.reshape import side_by_side, stack, with_totals
+from spokewise.operators.halving import compare_halves
+from spokewise.operators.reshape import side_by_side, stack
 from spokewise.operators.staging import cached, in_parallel, settle
 from spokewise.sources.tables import table_of
 from spokewise.trips.features import CATEGORIES, DISTANCE, TARGET
@@ -152,27 +154,24 @@ def _reaches(effect: str, threshold: Column | float) -> Column:
 
 
 def noise_baseline(
-    sides: DataFrame, repetitions: int = NOISE_REPETITIONS, seed: int = NOISE_SEED, ks: bool = True
+    sides: DataFrame, repetitions: int = NOISE_REPETITIONS, seed: int = NOISE_SEED
 ) -> DataFrame:
     """PSI and KS between random halves of the reference, where there is no drift to find.
 
-    ``umbral_psi`` is the PSI threshold that this noise calls for. It does not depend on KS, which
-    is by far the dearer of the two and can be left out.
+    ``umbral_psi`` is the PSI threshold that this noise calls for.
     """
-    values = numeric_values(sides.where("ref > 0"))
-    cores = sides.sparkSession.sparkContext.defaultParallelism
-    counts = values.groupBy("column_name", "value").agg(F.sum("ref").alias("ref"))
-    with cached(counts.repartition(cores, "column_name", "value")) as distinct_values:
-        halves = divergence.random_halvings(distinct_values, ["column_name"], repetitions, seed)
-        keys = ["column_name", "repetition"]
-        results = divergence.population_stability(halves, keys, ks_tolerance=0.0 if ks else None)
-    figures = ["max(n_ref + n_act) AS n_referencia"]
-    for measure in ("psi", "ks") if ks else ("psi",):
-        figures += [f"percentile({measure}, 0.{level}) AS {measure}_p{level}" for level in (50, 99)]
-    if ks:
-        figures.append(f"count_if(p_value < {SIGNIFICANCE}) / {repetitions} fraccion_p_menor_005")
+    reference = numeric_values(sides.where("ref > 0"))
+    halvings = compare_halves(reference, ["column_name"], repetitions, seed)
+    noise = halvings.groupBy("column_name").agg(
+        F.expr("max(n_ref + n_act) AS n_referencia"),
+        *[
+            F.percentile(measure, percent / 100).alias(f"{measure}_p{percent}")
+            for measure in ("psi", "ks")
+            for percent in (50, 99)
+        ],
+        (F.count_if(F.col("p_value") < SIGNIFICANCE) / repetitions).alias("fraccion_p_menor_005"),
+    )
     threshold = F.greatest(F.lit(EFFECT_THRESHOLD), NOISE_MULTIPLE * F.col("psi_p99"))
-    noise = results.groupBy("column_name").agg(*map(F.expr, figures))
     return noise.withColumn("umbral_psi", threshold)
 
 
@@ -238,26 +237,29 @@ def watched_columns(sides: DataFrame, n_ref: int, n_act: int) -> DataFrame:
     return table_of(sides.sparkSession, rows, columns)
 
 
-def with_verdict(columns: DataFrame, threshold: Column, min_trips: int = MIN_TRIPS) -> DataFrame:
-    """Judge a table of one ``effect`` per column: add ``drift``, ``fraccion`` and ``status``."""
-    judged = settle(columns).withColumn("drift", _reaches("effect", threshold))
-    judged = with_totals(judged, [], {"fraccion": F.avg(F.col("drift").cast("int"))})
-    return judged.select("*", *_sizes(), status_of(F.col("fraccion") >= ALERT_SHARE, min_trips))
+def with_verdict(columns: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
+    """Add ``drift``, ``fraccion`` and ``status`` to each column's effect and threshold."""
+    judged = (
+        columns.withColumn("drift", _reaches("effect", F.col("threshold")))
+        .selectExpr("collect_list(struct(*)) AS columns", "avg(int(drift)) AS fraccion")
+        .selectExpr("inline(columns)", "fraccion")
+    )
+    status = status_of(F.col("fraccion") >= ALERT_SHARE, min_trips)
+    return settle(judged.select("*", *_sizes(), status))
 
 
 def uncalibrated_check(sides: DataFrame) -> tuple[DataFrame, Comparison]:
     """The verdict at the conventional thresholds, and the comparison behind it."""
-    jobs = [partial(side_sizes, sides), partial(compare, sides)]
-    sizes, comparison = in_parallel(sides.sparkSession, jobs)
+    sizes, comparison = side_sizes(sides), compare(sides)
     columns = side_by_side(["column_name"], watched_columns(sides, *sizes), comparison.effects())
     columns = columns.withColumn("threshold", F.lit(EFFECT_THRESHOLD))
-    return with_verdict(columns, F.col("threshold")), comparison
+    return with_verdict(columns), comparison
 
 
 def request_drift(train: DataFrame, requested: DataFrame) -> DataFrame:
     """Whether the trips that callers ask about resemble the training trips."""
-    with cached(sides_of_tables(train, requested)) as sides:
-        verdict, _ = uncalibrated_check(sides)
+    with cached(requested.select(*_present(requested, WATCHED))) as parsed:
+        verdict, _ = uncalibrated_check(sides_of_tables(train, parsed))
     return verdict.select("column_name", "effect", "drift", "n_referencia", "n_actual", "status")
 
 

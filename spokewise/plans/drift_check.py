@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.models.registry import DEFAULT_MODEL
-from spokewise.operators.divergence import SIDES
 from spokewise.operators.reshape import side_by_side
-from spokewise.operators.staging import cached, in_parallel, settle, spread
+from spokewise.operators.staging import in_parallel, settle
 from spokewise.plans import drift
 from spokewise.plans.drift import Comparison, Status
 from spokewise.plans.drift_page import write_page
@@ -56,19 +55,20 @@ class DriftCheck:
 
 
 def check_drift(sides: DataFrame, min_trips: int = drift.MIN_TRIPS) -> DriftCheck:
-    """Judge every watched column, the numeric ones against the noise of the reference itself."""
-    watched = [name for name in drift.WATCHED if name in sides.columns]
-    with cached(spread(sides.select(*watched, *SIDES))) as sides:
-        sizes = drift.side_sizes(sides)
-        columns = drift.watched_columns(sides, *sizes)
-        if min(sizes) < min_trips:
-            return DriftCheck(Status.NOT_EVALUABLE, _not_evaluable(columns), None)
-        jobs = [
-            partial(drift.noise_baseline, sides, ks=False),
-            partial(drift.compare, sides, ks=True),
-            lambda: settle(drift.jensen_shannon(sides)),
-        ]
-        noise, comparison, divergences = in_parallel(sides.sparkSession, jobs)
+    """Judge every watched column, the numeric ones against the noise of the reference itself.
+
+    The sides are scanned many times and should be cached.
+    """
+    sizes = drift.side_sizes(sides)
+    columns = drift.watched_columns(sides, *sizes)
+    if min(sizes) < min_trips:
+        return DriftCheck(Status.NOT_EVALUABLE, _not_evaluable(columns), None)
+    jobs = [
+        partial(drift.noise_baseline, sides),
+        partial(drift.compare, sides, ks=True),
+        lambda: settle(drift.jensen_shannon(sides)),
+    ]
+    noise, comparison, divergences = in_parallel(sides.sparkSession, jobs)
 
     noise = noise.select("column_name", "psi_p99", "umbral_psi")
     columns = side_by_side(["column_name"], columns, comparison.effects(), noise, divergences)
@@ -81,8 +81,7 @@ def check_drift(sides: DataFrame, min_trips: int = drift.MIN_TRIPS) -> DriftChec
             "mediana_actual": F.col("median_act"),
         }
     )
-    judged = drift.with_verdict(columns, F.col("threshold"), min_trips)
-    judged = settle(judged.select(*_VERDICT, *_DETAILS))
+    judged = drift.with_verdict(columns, min_trips).select(*_VERDICT, *_DETAILS)
     return DriftCheck(Status(judged.first().status), judged, comparison)
 
 

@@ -18,6 +18,7 @@ from spokewise.models.metrics import (
     error_minutes,
     evaluate_models,
     mean_errors,
+    with_error,
 )
 from spokewise.models.registry import usable_mae
 from spokewise.operators.staging import cached, settle, spread
@@ -128,11 +129,11 @@ def monthly_backtest(trips: DataFrame, min_trips: int = MIN_TRIPS_PER_MONTH) ->
 
 def champion_backtest(test: DataFrame, champions: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Every stored champion's error on the test trips, next to the MAE logged at its training."""
-    scored = terms.with_every_model(spread(test.select(*MODEL_INPUTS, TARGET)), champions)
+    trips = spread(test.select(*MODEL_INPUTS, TARGET))
     errors = (
-        scored.withColumn(PREDICTION, terms.sum_of_terms())
+        with_error(terms.predict_with_each(trips, champions, PREDICTION))
         .groupBy("model_name", "model_version")
-        .agg(*mean_errors(), F.avg(error_minutes()).alias("bias_min"))
+        .agg(*mean_errors(), F.avg("error").alias("bias_min"))
     )
     logged = model_runs.select("model_version", usable_mae().alias("logged_mae"))
     return errors.join(logged, "model_version", "left").select(*errors.columns, "logged_mae")

@@ -10,6 +10,7 @@ from spokewise.functions.clock import month_start
 from spokewise.operators import validation
 from spokewise.operators.quantiles import describe, quantiles
 from spokewise.operators.reshape import side_by_side, with_totals
+from spokewise.operators.staging import Lookup
 from spokewise.operators.validation import nan_as_null
 from spokewise.plans.reports import Section, write_report
 from spokewise.schema import COORDINATES, DELIVERY, DESTINATION, TRIP, require_columns
@@ -54,29 +55,22 @@ def fact_sheet(rides: DataFrame) -> DataFrame:
 
 
 def repeated_ids(rides: DataFrame) -> DataFrame:
-    """Ride ids that occur more than once; one ``variant`` means that they are plain copies."""
-    rides = nan_as_null(rides).where("ride_id IS NOT NULL")
-    places = (
-        rides.groupBy("ride_id", *DELIVERY)
-        .count()
-        .groupBy("ride_id")
+    """Ride ids that occur more than once; one ``variant`` means that they are plain copies.
+
+    The ids are found on their own first, so that only their rows are compared in full.
+    """
+    counts = rides.where("ride_id IS NOT NULL").groupBy("ride_id").count()
+    repeated = Lookup(counts.where("count > 1").select("ride_id"))
+    rows = repeated.join(nan_as_null(rides), ["ride_id"], "left_semi")
+    content = F.struct(*[name for name in TRIP if name != "ride_id"])
+    return (
+        rows.groupBy("ride_id")
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("deliveries"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct(*DELIVERY).alias("deliveries"),
             F.count_distinct("source_file").alias("files"),
+            F.count_distinct(content).alias("variants"),
         )
-        .where("n_rows > 1")
-    )
-    conflicts = (
-        rides.select(*TRIP)
-        .distinct()
-        .groupBy("ride_id")
-        .agg(F.count("*").alias("variants"))
-        .where("variants > 1")
-    )
-    return (
-        side_by_side(["ride_id"], places, conflicts)
-        .fillna(1, ["variants"])
         .withColumn("within_delivery", F.expr("n_rows > deliveries"))
     )
 

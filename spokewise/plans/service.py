@@ -113,9 +113,9 @@ def _hourly(serving_log: DataFrame) -> DataFrame:
 
 def latency_percentiles(serving_log: DataFrame) -> DataFrame:
     """Exact hourly percentiles; a call gives one latency, however many trips it holds."""
-    timed = entries(_hourly(serving_log).where(is_finite("latencia_s")), "window_start", "latencia_s")
+    timed = _hourly(serving_log).where(is_finite("latencia_s"))
     levels = {"p50_s": 0.5, "p95_s": 0.95}
-    with cached(timed.drop("log_id")) as calls:
+    with cached(entries(timed, "window_start", "latencia_s").drop("log_id")) as calls:
         return settle(quantiles(calls, ["window_start"], "latencia_s", levels, count="calls"))
 
 
@@ -130,8 +130,8 @@ def predicted_percentiles(serving_log: DataFrame) -> DataFrame:
 
 def predicted_histogram(serving_log: DataFrame) -> DataFrame:
     """Per model, how many predictions lie at or below each bound."""
-    answered = serving_log.withColumn("answers", F.expr("if(resultado = 'ok', predicted_minutes, NULL)"))
-    minutes = entries(answered, "model_name", "answers").select(
+    answers = F.expr("if(resultado = 'ok', predicted_minutes, NULL)")
+    minutes = entries(serving_log.withColumn("answers", answers), "model_name", "answers").select(
         "model_name", F.explode_outer("answers").alias("minutes")
     )
     buckets = ", ".join(

@@ -17,7 +17,17 @@ from spokewise.queries import (
     training,
 )
 
-_TOPICS = [preparation, quality, exploration, drift, training, registry, scoring, service, streaming]
+_TOPICS = [
+    preparation,
+    quality,
+    exploration,
+    drift,
+    training,
+    registry,
+    scoring,
+    service,
+    streaming,
+]
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

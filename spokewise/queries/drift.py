@@ -1,74 +1,82 @@
 """Data drift. Unless stated otherwise, the newest 20% of trips are compared with the rest."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import drift
 from spokewise.plans.drift_check import run_drift_check, write_visual_report
 from spokewise.plans.scoring import requested_trips
-from spokewise.queries.inputs import read_calls, read_split, read_trips
+from spokewise.queries.inputs import read_calls, summarise_split, summarise_trips
 from spokewise.session import scratch_dir
+from spokewise.trips.features import CATEGORIES, MODEL_INPUTS, TARGET
 
 
-def _sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drift.sides_of_split(read_split(spark, data_dir))
+def _compare(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame], *columns: str
+) -> DataFrame:
+    return summarise_split(spark, data_dir, lambda s: measure(drift.sides_of_split(s)), *columns)
 
 
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict per column and overall, by effect sizes against calibrated thresholds."""
-    return run_drift_check(_sides(spark, data_dir), scratch_dir(spark, "drift")).verdict
+    check = partial(run_drift_check, out_dir=scratch_dir(spark, "drift"))
+    return _compare(spark, data_dir, lambda sides: check(sides).verdict, *drift.WATCHED)
 
 
 def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of duration and distance, with its decile bins."""
-    return drift.psi_bins(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.psi_bins, *drift.NUMERIC)
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon divergence of duration and distance."""
-    return drift.jensen_shannon(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.jensen_shannon, *drift.NUMERIC)
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of duration and distance, with both medians."""
-    return drift.kolmogorov_smirnov(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.kolmogorov_smirnov, *drift.NUMERIC)
 
 
 def drift_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of rider types, bike types, hours and weekdays moved."""
-    return drift.category_mix(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.category_mix, *CATEGORIES)
 
 
 def drift_cramers_v(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cramer's V of each categorical column, with the chi-square test beside it."""
-    return drift.category_tests(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.category_tests, *CATEGORIES)
 
 
 def drift_noise_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI and KS between 30 random halvings of the training trips."""
-    return drift.noise_baseline(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.noise_baseline, *drift.NUMERIC)
 
 
 def drift_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month of trips against the month before."""
-    return drift.between_months(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, drift.between_months, "started_at", *drift.WATCHED)
 
 
 def drift_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the duration at each start station."""
-    return drift.by_station(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.by_station, "start_station_id", TARGET)
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that callers ask about against the training trips."""
-    requested = requested_trips(read_calls(spark, data_dir))
-    return drift.request_drift(read_split(spark, data_dir).train, requested)
+    check = partial(drift.request_drift, requested=requested_trips(read_calls(spark, data_dir)))
+    return summarise_split(spark, data_dir, lambda split: check(split.train), *MODEL_INPUTS)
 
 
 def approx_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI, and KS within 0.002, for frequent checks on very large tables."""
-    return drift.quick_scores(_sides(spark, data_dir))
+    return _compare(spark, data_dir, drift.quick_scores, *drift.NUMERIC)
 
 
 def drift_visual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the HTML drift page and return the distributions that it shows."""
-    return write_visual_report(_sides(spark, data_dir), scratch_dir(spark, "drift-page"))
+    report = partial(write_visual_report, out_dir=scratch_dir(spark, "drift-page"))
+    return _compare(spark, data_dir, report, *drift.WATCHED)

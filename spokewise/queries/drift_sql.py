@@ -77,7 +77,8 @@ effects AS (
     SELECT * FROM psi
     UNION ALL
     SELECT grp, n_r::BIGINT, n_a::BIGINT, sqrt(sum(
-        greatest(abs(r - e_r) - shrink, 0) ** 2 / e_r + greatest(abs(a - e_a) - shrink, 0) ** 2 / e_a
+        greatest(abs(r - e_r) - shrink, 0) ** 2 / e_r
+        + greatest(abs(a - e_a) - shrink, 0) ** 2 / e_a
     ) FILTER (dof > 0) / (n_r + n_a))
     FROM expected GROUP BY grp, n_r, n_a
 )"""

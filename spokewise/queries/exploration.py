@@ -3,58 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import exploration
-from spokewise.queries.inputs import read_trips
+from spokewise.queries.inputs import read_trips, summarise_trips
 from spokewise.session import scratch_dir
+from spokewise.trips.features import DISTANCE, TARGET
+
+_GROUPS = ["member_casual", "rideable_type"]
+_NUMBERS = [TARGET, DISTANCE, "hora", "dia_semana"]
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the target, the features and the diagnostic speed."""
-    return exploration.feature_summary(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.feature_summary, *_NUMBERS)
 
 
 def duration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and durations by rider type and by bike type."""
-    return exploration.duration_by_category(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.duration_by_category, *_GROUPS, TARGET)
 
 
 def duration_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and durations of every start station."""
-    return exploration.duration_by_station(read_trips(spark, data_dir))
+    summary = exploration.duration_by_station
+    return summarise_trips(spark, data_dir, summary, "start_station_id", TARGET)
 
 
 def rider_bike_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median duration and median distance, rider type against bike type."""
-    return exploration.rider_bike_pivots(read_trips(spark, data_dir))
+    summary = exploration.rider_bike_pivots
+    return summarise_trips(spark, data_dir, summary, *_GROUPS, TARGET, DISTANCE)
 
 
 def duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled box-plot numbers of the duration per rider and bike type."""
-    return exploration.box_stats(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.box_stats, *_GROUPS, TARGET)
 
 
 def speed_by_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median implied speed per bike type."""
-    return exploration.speed_by_bike_type(read_trips(spark, data_dir))
+    summary = exploration.speed_by_bike_type
+    return summarise_trips(spark, data_dir, summary, "rideable_type", TARGET, DISTANCE)
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and median duration per hour of the day."""
-    return exploration.hourly_profile(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.hourly_profile, "hora", TARGET)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per calendar day and median duration per weekday."""
-    return exploration.weekday_profile(read_trips(spark, data_dir))
+    summary = exploration.weekday_profile
+    return summarise_trips(spark, data_dir, summary, "started_at", "dia_semana", TARGET)
 
 
 def weekend_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and median duration on weekends and on working days."""
-    return exploration.weekend_contrast(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.weekend_contrast, "es_finde", TARGET)
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight-line distance, and how often it is zero."""
-    return exploration.distance_summary(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.distance_summary, DISTANCE)
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log target in 60 equal bins over its own range."""
-    return exploration.log_duration_histogram(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.log_duration_histogram, TARGET)
 
 
 def duration_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +82,13 @@ def duration_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How duration follows distance: Pearson, Spearman and Pearson on logarithms."""
-    return exploration.duration_distance_correlation(read_trips(spark, data_dir))
+    summary = exploration.duration_distance_correlation
+    return summarise_trips(spark, data_dir, summary, TARGET, DISTANCE)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations among duration, distance, hour and weekday."""
-    return exploration.correlation_matrix(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.correlation_matrix, *_NUMBERS)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,7 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median duration across log-spaced bands of distance."""
-    return exploration.distance_bands(read_trips(spark, data_dir))
+    return summarise_trips(spark, data_dir, exploration.distance_bands, TARGET, DISTANCE)
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

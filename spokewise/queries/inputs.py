@@ -1,8 +1,11 @@
 """The inputs that many queries start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.terms import servable_champions
+from spokewise.operators.staging import cached, settle
 from spokewise.sources.tables import read_table
 from spokewise.trips.features import usable_trips
 from spokewise.trips.split import Split, split_in_time
@@ -20,6 +23,25 @@ def read_split(spark: SparkSession, data_dir: str) -> Split:
     return split_in_time(read_trips(spark, data_dir))
 
 
+def summarise_trips(
+    spark: SparkSession, data_dir: str, summary: Callable[[DataFrame], DataFrame], *columns: str
+) -> DataFrame:
+    """Run a summary that scans the trips repeatedly, on a cache of just the columns it needs."""
+    with cached(read_trips(spark, data_dir).select(*columns)) as trips:
+        return settle(summary(trips))
+
+
+def summarise_split(
+    spark: SparkSession, data_dir: str, summary: Callable[[Split], DataFrame], *columns: str
+) -> DataFrame:
+    """Like ``summarise_trips``; the search for the cut shares the one scan of the rides."""
+
+    def on_split(trips: DataFrame) -> DataFrame:
+        return summary(split_in_time(trips))
+
+    return summarise_trips(spark, data_dir, on_split, "started_at", "ride_id", *columns)
+
+
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_calls")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.registry import Registry
 from spokewise.models.ridge import DEFAULT_ALPHA, RidgeModel
+from spokewise.operators.staging import spread
 from spokewise.plans import promotion, scoring, search
 from spokewise.queries.inputs import read_calls, read_champions, read_trips
 from spokewise.session import scratch_dir
@@ -17,7 +18,7 @@ def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is wrong with the requested trips, field by field."""
-    return field_errors(read_calls(spark, data_dir))
+    return field_errors(spread(read_calls(spark, data_dir)))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge model's whole life: trained, saved, promoted, loaded by alias and put to work."""
     folder = scratch_dir(spark, "release")
     registry = Registry(spark, f"{folder}/registry")
-    ridge_only = search.Search(registry, trials=[search.Trial(RidgeModel.family, alpha=DEFAULT_ALPHA)])
-    search.train_and_register(read_trips(spark, data_dir), ridge_only)
+    ridge = search.Trial(RidgeModel.family, alpha=DEFAULT_ALPHA)
+    search.train_and_register(read_trips(spark, data_dir), search.Search(registry, trials=[ridge]))
     promotion.promote(registry)
     return scoring.score_with_registry(read_calls(spark, data_dir), registry, folder).drop("modelo")

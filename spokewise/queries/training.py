@@ -1,12 +1,23 @@
 """Training and testing duration models on the temporal split."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.registry import Registry
 from spokewise.plans import flow, modelling, search
-from spokewise.queries.inputs import read_champions, read_rides, read_split, read_trips
+from spokewise.queries.inputs import (
+    read_champions,
+    read_rides,
+    read_split,
+    read_trips,
+    summarise_split,
+)
 from spokewise.session import scratch_dir
 from spokewise.sources.tables import read_table
+from spokewise.trips.features import MODEL_INPUTS, TARGET
+
+_EXAMPLES = [*MODEL_INPUTS, TARGET]
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,17 +27,18 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_median_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of always predicting the training median."""
-    return modelling.baseline_metrics(read_split(spark, data_dir))
+    return summarise_split(spark, data_dir, modelling.baseline_metrics, TARGET)
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's weight in the ridge model of log duration."""
-    return modelling.ridge_coefficients(read_split(spark, data_dir))
+    return summarise_split(spark, data_dir, modelling.ridge_coefficients, *_EXAMPLES)
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the seven ridge penalties."""
-    return modelling.ridge_search(read_split(spark, data_dir), search.ALPHAS)
+    penalties = partial(modelling.ridge_search, alphas=search.ALPHAS)
+    return summarise_split(spark, data_dir, penalties, *_EXAMPLES)
 
 
 def boosted_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +48,7 @@ def boosted_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's test errors by rider and bike type."""
-    return modelling.subgroup_errors(read_split(spark, data_dir))
+    return summarise_split(spark, data_dir, modelling.subgroup_errors, *_EXAMPLES)
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

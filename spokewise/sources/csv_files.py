@@ -49,16 +49,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+def _fields(line: Column) -> Column:
+    """The line's fields; null if its quoting is broken."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(well_formed, F.transform(written, _unquoted))
 
 
 def read_headers(lines: DataFrame) -> Lookup:
@@ -67,9 +68,8 @@ def read_headers(lines: DataFrame) -> Lookup:
     firsts = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line"), F.min_by("raw_line", "line_no").alias("header")
     )
-    named = firsts.withColumn("fields", _fields(F.col("header"))).withColumn(
-        "names", F.expr(f"coalesce(transform(fields, field -> {_unquoted('field')}), array())")
-    )
+    named = firsts.withColumn("names", F.coalesce(_fields(F.col("header")), F.array()))
+    places = F.transform(declared, lambda name: F.array_position("names", name).cast("int") - 1)
     missing = F.filter(declared, lambda name: ~F.array_contains("names", name))
     extra = F.filter("names", lambda name: ~F.array_contains(declared, name))
     return Lookup(
@@ -77,7 +77,7 @@ def read_headers(lines: DataFrame) -> Lookup:
             "file_name",
             "header_line",
             F.size("names").alias("width"),
-            F.transform(declared, lambda name: F.array_position("names", name) - 1).alias("places"),
+            places.alias("places"),
             F.array_join(missing, ",").alias("missing_columns"),
             F.array_join(extra, ",").alias("extra_columns"),
         )
@@ -90,16 +90,16 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     Cache the result before filtering it, or Spark repeats the parsing inside the filter.
     """
     data = headers.join(spread(lines.where("raw_line != ''")), ["file_name"])
-    split = (
+    # One lambda for all columns keeps the generated code small enough for the JVM to compile.
+    cell, null_words = "get(fields, place)", ", ".join(map(repr, NULL_WORDS))
+    cells = f"transform(places, place -> if({cell} IN ({null_words}), NULL, {cell}))"
+    texts = (
         data.where("line_no > header_line")
         .withColumn("fields", _fields(F.col("raw_line")))
-        .withColumn("malformed", F.expr("fields IS NULL OR size(fields) != width"))
+        .withColumn("cells", F.when(F.array_size("fields") == F.col("width"), F.expr(cells)))
+        .withColumn("malformed", F.isnull("cells"))
+        .withColumns({name: F.get("cells", place) for place, name in enumerate(TRIP)})
     )
-    picked = {
-        name: F.expr(f"if(malformed, NULL, {_unquoted(f'get(fields, int(places[{i}]))')})")
-        for i, name in enumerate(TRIP)
-    }
-    texts = split.withColumns(picked).replace(NULL_WORDS, None, list(TRIP))
 
     typed = {name: parse_moment(F.col(name)) for name in TIMES} | {
         name: F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))

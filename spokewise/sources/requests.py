@@ -113,10 +113,11 @@ def field_errors(calls: DataFrame) -> DataFrame:
     listed = F.try_variant_get("document", f"$[0].{BATCH_KEY}", "array<variant>")
     alone = F.array(F.try_variant_get("document", "$[0]", "variant"))
     items = F.when(F.expr(_IS_BATCH), listed).otherwise(alone)
-    sized = F.when(F.array_size("trips").between(1, MAX_BATCH_TRIPS), items)
+    n_trips, n_valid = F.array_size("trips"), F.array_size(F.filter("trips", _is_valid))
+    faulty = F.when(n_trips.between(1, MAX_BATCH_TRIPS) & (n_valid < n_trips), items)
     trips = (
         _read_bodies(calls)
-        .select("call_id", F.posexplode(sized).alias("trip_index", "item"))
+        .select("call_id", F.posexplode(faulty).alias("trip_index", "item"))
         .withColumn("trip", F.try_variant_get("item", "$", _TRIP_AS_TEXT))
     )
     trip = F.col("trip")

@@ -30,7 +30,8 @@ def _fixed_profile(reference: DataFrame, out_dir: str) -> list[dict]:
     spark, path = reference.sparkSession, f"{out_dir}/reference.json"
     if not files.exists(spark, path):
         against_itself = reference.withColumns(dict.fromkeys(divergence.SIDES, F.lit(1)))
-        bins = divergence.population_stability(drift.numeric_values(against_itself), ["column_name"])
+        values = drift.numeric_values(against_itself)
+        bins = divergence.population_stability(values, ["column_name"])
         profile = bins.select("column_name", "n_ref", "edges", "ref_bins").collect()
         if not profile:
             raise ValueError("the reference holds no trips")

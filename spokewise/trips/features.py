@@ -13,6 +13,8 @@ DISTANCE = "distancia_km"
 # Hour and weekday are numbers but not quantities: 23 o'clock is the neighbour of midnight.
 CATEGORIES = ["member_casual", "rideable_type", "hora", "dia_semana"]
 MODEL_INPUTS = [*CATEGORIES, DISTANCE]
+# The categories that are numbered from 0, and how many values they have.
+CLOCK_SIZES = {"hora": 24, "dia_semana": 7}
 
 SATURDAY = 5
 
@@ -43,9 +45,12 @@ def usable_trips(rides: DataFrame) -> DataFrame:
     for name in COORDINATES:
         low, high = SERVICE_AREA.bounds(name)
         conditions.append(f"{name} >= {low}D AND {name} <= {high}D")
-    shortest = f"if(start_station_name != end_station_name, {MIN_MINUTES}, {FALSE_TRIP_MINUTES})"
-    conditions.append(f"{TARGET} >= {shortest} AND {TARGET} <= {MAX_MINUTES}")
-    return with_features(with_duration(rides).where(" AND ".join(conditions)))
+    shortest, false_trip, longest = (
+        f"INTERVAL {minutes} MINUTES" for minutes in (MIN_MINUTES, FALSE_TRIP_MINUTES, MAX_MINUTES)
+    )
+    least = f"if(start_station_name != end_station_name, {shortest}, {false_trip})"
+    conditions.append(f"ended_at - started_at >= {least} AND ended_at - started_at <= {longest}")
+    return with_features(with_duration(rides.where(" AND ".join(conditions))))
 
 
 def feature_table(trips: DataFrame) -> DataFrame:

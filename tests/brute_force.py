@@ -22,10 +22,8 @@ def sides(trips: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 def psi(reference, actual) -> float:
     ordered = np.sort(reference)
     edges = np.interp(np.arange(1, 10) * (len(ordered) - 1) / 10, np.arange(len(ordered)), ordered)
-    expected, found = (
-        np.maximum(np.bincount(np.searchsorted(edges, side, "right"), minlength=10) / len(side), 1e-6)
-        for side in (reference, actual)
-    )
+    bins = [np.searchsorted(edges, side, "right") for side in (reference, actual)]
+    expected, found = (np.maximum(np.bincount(b, minlength=10) / len(b), 1e-6) for b in bins)
     return float((found - expected) @ np.log(found / expected))
 
 

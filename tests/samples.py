@@ -84,7 +84,8 @@ def delivery(file: str, size=1200, seed=1, month=MARCH, slowdown=1.0, **changes)
             "source_file": file,
         }
         for end, station in (("start", origin), ("end", goal)):
-            details[f"{end}_station_name"], details[f"{end}_station_id"] = f"Dock {station}", f"0{station}"
+            details[f"{end}_station_name"] = f"Dock {station}"
+            details[f"{end}_station_id"] = f"0{station}"
             details[f"{end}_lat"], details[f"{end}_lng"] = places[station]
         minutes = slowdown * max(2.0, typical * rng.lognormvariate(0, 0.25))
         rides.append(ride(f"{file}-{seed}-{number}", minutes, start, **(details | changes)))
@@ -310,7 +311,7 @@ def odd_registry() -> dict[str, list[dict]]:
         {"model_version": 2, "term_no": 0, "weight": 1.5, "per_km": 0.2},
         {"model_version": 2, "term_no": 1, "weight": 0.7, "per_km": 0.0, "km_upto": 0.0},
         {"model_version": 2, "term_no": 2, "weight": 0.3, "per_km": -0.1, "km_above": 2.0},
-        {"model_version": 2, "term_no": 3, "weight": 0.1, "per_km": 0.0, "hora": 2, "dia_semana": 6},
+        {"model_version": 2, "term_no": 3, "weight": 0.1, "per_km": 0, "hora": 2, "dia_semana": 6},
         {"model_version": 7, "term_no": 0, "weight": 2.0, "per_km": 0.0, "member_casual": "casual"},
     ]
     fraction = "fraccion_columnas_con_drift"

@@ -1,11 +1,14 @@
 import json
+import zlib
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from spokewise.functions.significance import chi_square_p_value, ks_p_value
-from spokewise.operators.divergence import random_halvings
+from spokewise.operators.halving import compare_halves
+from spokewise.operators.ranks import ordered_blocks
 from spokewise.plans import drift, drift_page, history
 from spokewise.plans.drift import Status
 from spokewise.plans.drift_check import check_drift, run_drift_check, write_visual_report
@@ -19,20 +22,22 @@ from tests.samples import delivery
 
 @pytest.fixture
 def sides_of(table):
-    def build(reference: list[dict], actual: list[dict]):
-        return drift.sides_of_tables(*(usable_trips(table("rides", r)) for r in (reference, actual)))
+    def build(*sides: list[dict]):
+        return drift.sides_of_tables(*(usable_trips(table("rides", rides)) for rides in sides))
 
     return build
 
 
-def test_p_values(spark):
-    cases = [(x, dof) for x in (0.0, 0.3, 3.84, 4.1, 30.0, 400.0, 3000.0) for dof in (1, 2, 23, 3001)]
-    frame = spark.createDataFrame(cases, "x double, dof int").select(chi_square_p_value("x", "dof"))
+def test_chi_square_p_values(spark):
+    cases = list(product((0.0, 0.3, 3.84, 4.1, 30.0, 400.0, 3000.0), (1, 2, 23, 3001)))
+    frame = spark.createDataFrame(cases, ["x", "dof"]).select(chi_square_p_value("x", "dof"))
     expected = [brute_force.chi_square_p_value(*case) for case in cases]
     assert [row[0] for row in frame.collect()] == pytest.approx(expected, rel=1e-9, abs=0)
 
+
+def test_ks_p_values(spark):
     cases = [(d, 86789, 21698) for d in (0.0, 0.0001, 0.004, 0.0075, 0.0077, 0.01107, 0.08, 0.5)]
-    frame = spark.createDataFrame(cases, "d double, r long, a long").select(ks_p_value("d", "r", "a"))
+    frame = spark.createDataFrame(cases, ["d", "r", "a"]).select(ks_p_value("d", "r", "a"))
     expected = [brute_force.ks_p_value(*case) for case in cases]
     assert [row[0] for row in frame.collect()] == pytest.approx(expected, rel=1e-9, abs=0)
 
@@ -92,13 +97,30 @@ def test_noise_follows_theory_whatever_the_layout(spark, data_dir):
     assert_same_rows(drift.noise_baseline(drift.sides_of_split(split).repartition(5)), noise)
 
 
-@pytest.mark.parametrize("copies", [1, 64, 65, 10**11])
-def test_copies_of_a_value_are_halved_like_coin_tosses(spark, copies):
-    counts = spark.range(20).select(F.col("id").alias("value"), F.lit(copies).alias("ref"))
-    halves = random_halvings(counts, [], 200, seed=42).toPandas()
-    assert (halves.ref + halves.act == copies).all() and halves.ref.between(0, copies).all()
-    standardised = (halves.ref - copies / 2) / np.sqrt(copies / 4)
-    assert (standardised.mean(), standardised.std()) == pytest.approx((0, 1), abs=0.06)
+def test_each_halving_is_measured_exactly(spark, any_limits):
+    """Repeats the operator's draws block by block, and measures the whole halves by brute force."""
+    rng = np.random.default_rng(4)
+    numbers = np.concatenate([rng.normal(size=300), rng.integers(0, 9, 200), np.full(250, 0.5)])
+    values = spark.createDataFrame(pd.DataFrame({"key": "k", "value": numbers, "ref": 1}))
+    blocks = ordered_blocks(values, ["key"], "ref").orderBy("value").toPandas()
+    assert blocks.block.is_monotonic_increasing and blocks.block.nunique() > 5
+
+    def draws(block: int, copies: pd.Series) -> np.ndarray:
+        coins = np.random.default_rng([42, block, zlib.crc32(f"k/{block}".encode())])
+        return coins.binomial(copies, 0.5, (6, len(copies)))
+
+    heads = np.hstack([draws(*group) for group in blocks.groupby("block").ref])
+    found = compare_halves(values, ["key"], 6, seed=42).orderBy("repetition").collect()
+    for row, ref in zip(found, heads, strict=True):
+        halves = np.repeat(blocks.value, ref), np.repeat(blocks.value, blocks.ref - ref)
+        assert (row.n_ref, row.n_act) == tuple(map(len, halves))
+        assert row.psi == pytest.approx(brute_force.psi(*halves))
+        assert row.ks == pytest.approx(brute_force.ks(*halves))
+
+
+@pytest.mark.parametrize("size, rows", [(1, 0), (2, 2)])
+def test_noise_needs_two_trips_to_halve(sides_of, size, rows):
+    assert drift.noise_baseline(sides_of(delivery("a", size), [])).count() == rows
 
 
 def test_two_draws_from_one_population_raise_no_alert(sides_of):

@@ -65,7 +65,8 @@ def test_subgroup_errors(spark, odd_dir, odd_trips):
     test = test.assign(predicted=brute_force.Ridge(train).predict(test))
     rows = {row[:3]: row for row in training.subgroup_errors(spark, odd_dir).collect()}
     rider, bike = "member_casual", "rideable_type"
-    for scope, pooled in {"both": [], "rider": [bike], "bike": [rider], "all": [rider, bike]}.items():
+    scopes = {"both": [], "rider": [bike], "bike": [rider], "all": [rider, bike]}
+    for scope, pooled in scopes.items():
         for key, group in test.assign(**dict.fromkeys(pooled, "*")).groupby([rider, bike]):
             assert rows[scope, *key].n_test == len(group)
             assert_metrics(rows.pop((scope, *key)), group.duracion_min, group.predicted)
@@ -73,7 +74,8 @@ def test_subgroup_errors(spark, odd_dir, odd_trips):
 
 
 def test_monthly_backtest(spark, odd_dir, odd_trips):
-    *_, march, april, may = (g for _, g in odd_trips.groupby(odd_trips.started_at.dt.to_period("M")))
+    months = odd_trips.groupby(odd_trips.started_at.dt.to_period("M"))
+    *_, march, april, may = (group for _, group in months)
 
     def mae(train, test):
         predicted = brute_force.Ridge(train).predict(test)
@@ -104,9 +106,9 @@ def test_the_histogram_measures_the_same_error_as_the_trips(trips):
     with histogram_of(trips) as histogram:
         model = histogram.fit(max_trees=2, learning_rate=0.5)
         checks = model.trees.transform(histogram.cells.where("is_check"))
-        on_cells = checks.selectExpr("sum(trips * pow(target - _output, 2)) / sum(trips)").first()[0]
-    on_trips = model.predict(trips, "p").selectExpr("avg(pow(log1p(duracion_min) - p, 2))").first()[0]
-    assert on_cells == pytest.approx(on_trips, rel=1e-9)
+        on_cells = checks.selectExpr("sum(trips * pow(target - _output, 2)) / sum(trips)").first()
+    on_trips = model.predict(trips, "p").selectExpr("avg(pow(log1p(duracion_min) - p, 2))").first()
+    assert on_cells[0] == pytest.approx(on_trips[0], rel=1e-9)
 
 
 def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, trips, tmp_path):
@@ -164,8 +166,8 @@ def test_the_released_model_scores_like_brute_force(spark, odd_dir, odd_trips):
     ],
 )
 def test_without_training_trips_there_are_no_rows(spark, tmp_path, query):
-    tables = samples.write_tables(tmp_path, rides=[samples.ride()], predict_calls=samples.odd_calls())
-    assert query(spark, tables).isEmpty()
+    tables = {"rides": [samples.ride()], "predict_calls": samples.odd_calls()}
+    assert query(spark, samples.write_tables(tmp_path, **tables)).isEmpty()
 
 
 def test_identical_trips_can_be_trained_on(spark, tmp_path):

@@ -30,7 +30,7 @@ def results(request, spark, tmp_path_factory):
         "empty": lambda: samples.write_tables(folder, **dict.fromkeys(TABLES, [])),
     }
     tables = folders[request.param]()
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
     names = [case["name"] for case in cases if case["results"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "odd":

@@ -67,7 +67,7 @@ def test_field_errors(table):
 
 
 def call_ids(spark, path) -> list[int]:
-    return [row.call_id for row in spark.read.parquet(str(path)).select("call_id").distinct().collect()]
+    return sorted({row.call_id for row in spark.read.parquet(str(path)).collect()})
 
 
 def test_every_call_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
