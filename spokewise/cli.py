@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schema
 from spokewise.models.registry import DEFAULT_MODEL, Registry
+from spokewise.models.serving import RegistryChampion
 from spokewise.operators.staging import cached
 from spokewise.plans import (
     drift,
@@ -27,6 +28,11 @@ from spokewise.session import build_session
 from spokewise.sources import files
 from spokewise.sources.published import PublishedTable
 from spokewise.sources.tables import write_table
+from spokewise.streaming.cleaning import start_cleaning
+from spokewise.streaming.drift import start_drift_monitor
+from spokewise.streaming.runtime import read_stream
+from spokewise.streaming.scoring import start_scoring
+from spokewise.streaming.service import start_health, start_percentiles
 from spokewise.trips.features import feature_table, usable_trips
 from spokewise.trips.split import split_in_time
 
@@ -69,6 +75,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(publishing.delivery_statuses(table).orderBy(F.desc("delivered_at")))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current rows of a published table into a plain Parquet table for other tools."""
+    write_table(_read(spark, args.table, schema.TRIP), _run_folder(args))
+
+
 def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the data-quality report of raw rides."""
     _show(quality.write_quality_report(_read(spark, args.rides, schema.RIDES), _run_folder(args)))
@@ -127,8 +138,40 @@ def _cards(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate prediction requests and score them with a model's champion."""
-    calls, registry = _read(spark, args.calls, schema.PREDICT_CALLS), Registry(spark, args.registry)
-    _show(scoring.score_with_registry(calls, registry, _run_folder(args), args.model))
+    calls = _read(spark, args.calls, schema.PREDICT_CALLS)
+    champion = RegistryChampion(Registry(spark, args.registry), args.model)
+    _show(scoring.score_calls(calls, champion, _run_folder(args)))
+
+
+def _stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean rides as their files land."""
+    rides = read_stream(spark, args.inbox, schema.RIDES)
+    start_cleaning(rides, args.out, args.every).awaitTermination()
+
+
+def _stream_score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score prediction requests with a model's champion as they land."""
+    calls = read_stream(spark, args.inbox, schema.PREDICT_CALLS)
+    champion = RegistryChampion(Registry(spark, args.registry), args.model)
+    start_scoring(calls, champion, args.out, args.every).awaitTermination()
+
+
+def _stream_service(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep throughput, error ratio and percentiles up to date from the serving log."""
+    entries = read_stream(spark, args.inbox, schema.SERVING_LOG)
+    jobs = [
+        start_health(entries, f"{args.out}/health", args.every),
+        start_percentiles(entries, f"{args.out}/percentiles", args.every),
+    ]
+    spark.streams.awaitAnyTermination()
+    for job in jobs:
+        job.awaitTermination()
+
+
+def _stream_drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare each week of arriving rides with fixed reference trips."""
+    rides, reference = read_stream(spark, args.inbox, schema.TRIP), _read_trips(spark, args.trips)
+    start_drift_monitor(rides, reference, args.out, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +185,7 @@ _ARGUMENTS = {
     "rides": {"help": "Parquet table of raw rides with source_file and delivered_at"},
     "trips": {"help": "published table, or any Parquet table with the 13 trip columns"},
     "calls": {"help": "Parquet table of prediction requests"},
+    "inbox": {"help": "folder in which Parquet files arrive"},
     "table": {"help": "folder of the published table"},
     "registry": {"help": "folder of the model registry"},
     "out": {"help": "folder for the job's output; earlier output is kept"},
@@ -153,12 +197,14 @@ _ARGUMENTS = {
     "--resume": {"metavar": "GROUP", "help": "finish the search with this group"},
     "--dry-run": {"action": "store_true", "help": "decide, but write nothing"},
     "--version": {"type": int, "help": "the version to make champion"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "--save": {"metavar": "PATH", "help": "also write the result to this new Parquet table"},
 }
 
 _JOBS = {
     "ingest": (_ingest, ["csv", "table"]),
     "publish": (_publish, ["rides", "table", "--recheck"]),
+    "export": (_export, ["table", "out"]),
     "quality": (_quality, ["rides", "out"]),
     "explore": (_explore, ["trips", "out"]),
     "drift": (_drift, ["trips", "out", "--actual", "--model"]),
@@ -168,6 +214,10 @@ _JOBS = {
     "rollback": (_rollback, ["registry", "--model", "--version"]),
     "cards": (_cards, ["registry", "out"]),
     "score": (_score, ["calls", "registry", "out", "--model"]),
+    "stream-clean": (_stream_clean, ["inbox", "out", "--every"]),
+    "stream-score": (_stream_score, ["inbox", "registry", "out", "--model", "--every"]),
+    "stream-service": (_stream_service, ["inbox", "out", "--every"]),
+    "stream-drift": (_stream_drift, ["inbox", "trips", "out", "--every"]),
     "query": (_query, ["name", "data", "--save"]),
 }
 

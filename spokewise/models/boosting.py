@@ -50,7 +50,7 @@ def _with_inputs(binned: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for name, values in vocabulary.items()
     ]
     parts = [f"_{name}" for name in vocabulary] + ["_distance_bin"]
-    assembler = VectorAssembler(inputCols=parts, outputCol="_inputs")
+    assembler = VectorAssembler(inputCols=parts, outputCol="_inputs", handleInvalid="keep")
     return assembler.transform(binned.select("*", *codes)).drop(*parts)
 
 

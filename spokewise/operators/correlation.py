@@ -1,12 +1,8 @@
 """Correlations and the shape of distributions."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.operators.ranks import with_average_rank
-
 
 def varies(name: str) -> Column:
     """Whether a group holds two different values; a variance can miss zero by rounding."""
@@ -19,15 +15,8 @@ def pearson(first: str, second: str) -> Column:
     return F.when(varies(first) & varies(second), r)
 
 
-def with_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the exact ranks that ``spearman`` aggregates."""
-    for name in columns:
-        rows = with_average_rank(rows, name, f"rank_{name}")
-    return rows
-
-
 def spearman(first: str, second: str) -> Column:
-    """Spearman's rho as an aggregate over the output of ``with_ranks``."""
+    """Spearman's rho as an aggregate over the output of ``ranks.with_average_ranks``."""
     return pearson(f"rank_{first}", f"rank_{second}")
 
 

@@ -14,36 +14,32 @@ def with_increases(samples: DataFrame, series: Sequence[str], time: str, reading
     """The distinct samples with their ``increase``, whether it ``dropped``, and the ``next_time``.
 
     After a drop the reading itself is the increase; a series' first sample has none. No series
-    is sorted whole: time slices are sorted separately, each knowing how the series' previous
-    slice closed and when its next one opens. None of the columns may be null.
+    is sorted whole: its time slices are sorted separately, each together with two borrowed
+    samples, the last of the slice before it and the first of the one after.
     """
     piece = [*series, "_slice"]
-    sliced = (
-        samples.select(*series, time, reading)
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in [*series, time]))
-        .distinct()
-        .withColumn("_slice", window_start(time, SLICE_MINUTES))
-    )
+    sliced = samples.select(*series, time, reading)
+    sliced = sliced.withColumn("_slice", window_start(time, SLICE_MINUTES))
+
     across = Window.partitionBy(*series).orderBy("_slice")
-    neighbours = (
+    neighbours = F.array(F.lag("closing").over(across), F.lead("opening").over(across))
+    opening = F.struct(F.min(time).alias(time), F.min_by(reading, time).alias(reading))
+    closing = F.struct(F.max(time).alias(time), F.max_by(reading, time).alias(reading))
+    borrowed = (
         sliced.groupBy(*piece)
-        .agg(F.max_by(reading, time).alias("closing"), F.min(time).alias("opening"))
-        .select(
-            *piece,
-            F.lag("closing").over(across).alias("_earlier_reading"),
-            F.lead("opening").over(across).alias("_later_time"),
-        )
+        .agg(opening.alias("opening"), closing.alias("closing"))
+        .withColumn("neighbours", neighbours)
+        .select(*piece, F.inline("neighbours"), F.lit(False).alias("_own"))
     )
+
     within = Window.partitionBy(*piece).orderBy(time)
-    previous = F.coalesce(F.lag(reading).over(within), "_earlier_reading", reading)
+    step = F.zeroifnull(F.col(reading) - F.lag(reading).over(within))
     return (
-        sliced.join(neighbours, piece)
-        .withColumns(
-            {
-                "_step": F.col(reading) - previous,
-                "next_time": F.coalesce(F.lead(time).over(within), "_later_time"),
-            }
-        )
+        sliced.distinct()
+        .withColumn("_own", F.lit(True))
+        .unionByName(borrowed)
+        .withColumns({"_step": step, "next_time": F.lead(time).over(within)})
+        .where("_own")
         .selectExpr(
             *series,
             time,

@@ -11,21 +11,21 @@ is cut into ordered *cells* instead:
 
 So a task sorts at most ``MAX_CELL_ROWS`` values per cell however skewed the groups or values
 are, and rows outside the wanted cells are never shuffled. The input is scanned once per cut and
-once more; a second cut is rarely needed below a billion rows per group, and five always suffice.
-The input must give the same rows on each scan.
+once more. For well-spread values one cut serves up to about a billion rows per group and two
+serve trillions; six always suffice. The input must give the same rows on each scan.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import count
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokewise.operators.staging import Lookup
+from spokewise.operators.staging import Lookup, in_parallel
 
-MAX_CELL_ROWS = 2_000_000
+MAX_CELL_ROWS = 1_000_000
 CELLS_PER_LOG_UNIT = 400
-CELLS_PER_CUT = 1024
+MIN_CELLS_PER_CUT, MAX_CELLS_PER_CUT = 2**10, 2**16
 MIN_BLOCKS = 16
 
 # Picks cells by the columns that ``ranked_values`` describes; the window spans a cell's siblings.
@@ -42,6 +42,12 @@ def _first_cell(value: str) -> Column:
     return F.expr(f"coalesce(floor({scaled}), 0)")
 
 
+def _finer_cell(value: str) -> Column:
+    """Cuts a cell into equal parts, enough for each to expect a quarter of the row limit."""
+    parts = f"greatest(4 * _size div {MAX_CELL_ROWS}, {MIN_CELLS_PER_CUT})"
+    return F.expr(f"floor(({value} - _low) / (_high - _low) * least({parts}, {MAX_CELLS_PER_CUT}))")
+
+
 def with_positions(
     parts: DataFrame, order: WindowSpec, weights: Sequence[str], nested: bool = False
 ) -> DataFrame:
@@ -73,29 +79,44 @@ def _part_totals(weights: Sequence[str], nested: bool) -> list[Column]:
     return [F.expr(total) for total in sums + [f"max({name}) AS {name}" for name in inherited]]
 
 
-def _locate(
-    rows: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str], wanted: Wanted | None
-) -> tuple[DataFrame, list[str], DataFrame]:
-    """The rows of wanted cells with their cell's facts, the columns naming a cell, the cells."""
-    facts = ["_size", "_low", "_high", *_inherited(weights)]
-    too_large = F.expr(f"_size > {MAX_CELL_ROWS} AND _low < _high")
-    extent = [F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
-    parent, number = list(keys), _first_cell(value)
-    for depth in count():
-        cell = f"_cell_{depth}"
-        rows = rows.withColumn(cell, number)
-        cells = rows.groupBy(*parent, cell).agg(*extent, *_part_totals(weights, depth > 0))
-        siblings = Window.partitionBy(*parent)
-        cells = with_positions(cells, siblings.orderBy(cell), weights, depth > 0)
-        if wanted:
-            cells = cells.withColumn("_wanted", wanted(siblings)).where("_wanted")
-        parent.append(cell)
-        kept = Lookup(cells.select(*parent, *facts))
-        rows = kept.join(rows.drop(*facts), parent)
-        if kept.table.where(too_large).isEmpty():
-            return rows, parent, kept.table
-        finer = F.expr(f"floor(({value} - _low) / (_high - _low) * {CELLS_PER_CUT})")
-        number = F.when(too_large, finer).otherwise(0)
+class _Cells:
+    """The wanted cells of a column, cut until none is too large. Making them scans the rows."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        weights: Sequence[str],
+        wanted: Wanted | None = None,
+    ):
+        self.columns, self._cuts = list(keys), []
+        self._facts = ["_size", "_low", "_high", *_inherited(weights)]
+        extent = [F.expr("count(*) _size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
+        too_large = F.expr(f"_size > {MAX_CELL_ROWS} AND _low < _high")
+        number = _first_cell(value)
+        while not self._cuts or self.any(too_large):
+            cell, nested = f"_cell_{len(self._cuts)}", bool(self._cuts)
+            grouped = self.place(rows).groupBy(*self.columns, number.alias(cell))
+            cells = grouped.agg(*extent, *_part_totals(weights, nested))
+            siblings = Window.partitionBy(*self.columns)
+            cells = with_positions(cells, siblings.orderBy(cell), weights, nested)
+            if wanted:
+                cells = cells.withColumn("_wanted", wanted(siblings)).where("_wanted")
+            self.columns = [*self.columns, cell]
+            kept = Lookup(cells.select(*self.columns, *self._facts))
+            self._cuts.append((number, self.columns, kept))
+            number = F.when(too_large, _finer_cell(value)).otherwise(0)
+
+    def any(self, condition: Column) -> bool:
+        _, _, finest = self._cuts[-1]
+        return not finest.table.where(condition).isEmpty()
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows in wanted cells, with the ``columns`` that name their cell and its facts."""
+        for number, columns, kept in self._cuts:
+            rows = kept.join(rows.withColumn(columns[-1], number).drop(*self._facts), columns)
+        return rows
 
 
 def _weighed(rows: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -113,9 +134,10 @@ def ranked_values(
     smaller values), ``through_w`` (both together) and ``total_w`` (over the group). ``wanted``
     sees the same columns for a whole cell. Null and NaN values weigh nothing.
     """
-    located, cell, _ = _locate(_weighed(rows, keys, weights), keys, "value", weights, wanted)
-    values = located.groupBy(*cell, "value").agg(*_part_totals(weights, nested=True))
-    ascending = Window.partitionBy(*cell).orderBy("value")
+    rows = _weighed(rows, keys, weights)
+    cells = _Cells(rows, keys, "value", weights, wanted)
+    values = cells.place(rows).groupBy(*cells.columns, "value").agg(*_part_totals(weights, True))
+    ascending = Window.partitionBy(*cells.columns).orderBy("value")
     return with_positions(values, ascending, weights, nested=True)
 
 
@@ -125,21 +147,26 @@ def ordered_blocks(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFra
     Blocks are numbered in the order of their values, hold at most twice ``MAX_CELL_ROWS`` of
     them, and depend on the values alone, not on how the rows are partitioned.
     """
-    located, _, _ = _locate(_weighed(rows, keys, [weight]), keys, "value", [weight], None)
+    rows = _weighed(rows, keys, [weight])
+    placed = _Cells(rows, keys, "value", [weight]).place(rows)
     block = f"before_{weight} div least(total_{weight} div {MIN_BLOCKS} + 1, {MAX_CELL_ROWS})"
-    counts = located.groupBy(*keys, F.expr(block).alias("block"), "value")
+    counts = placed.groupBy(*keys, F.expr(block).alias("block"), "value")
     return counts.agg(F.sum(weight).alias(weight)).where(F.col(weight) > 0)
 
 
-def with_average_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the rank of a column without nulls or NaN, from 1; ties share their average rank."""
-    located, cell, cells = _locate(rows.withColumn("_one", F.lit(1)), [], value, ["_one"], None)
-    within_cell = (F.col("_size") + 1) / 2
+def with_average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``rank_<column>``, from 1, for columns without nulls or NaN. Ties share their average."""
+    rows = rows.withColumn("_one", F.lit(1))
+    cutting = [partial(_Cells, rows, [], name, ["_one"]) for name in columns]
     mixed = F.expr("_low < _high")
-    if not cells.where(mixed).isEmpty():
-        # A cell of one value needs no sorting and may be huge, so its rows are kept apart.
-        located = located.withColumn("_apart", F.when(~mixed, F.spark_partition_id()))
-        order = Window.partitionBy(*cell, "_apart").orderBy(value)
-        sorted_rank = (F.rank().over(order) + F.count("*").over(order)) / 2
-        within_cell = F.when(mixed, sorted_rank).otherwise(within_cell)
-    return located.select(*rows.columns, (F.col("before__one") + within_cell).alias(name))
+    for name, cells in zip(columns, in_parallel(rows.sparkSession, cutting)):
+        placed, within_cell = cells.place(rows), (F.col("_size") + 1) / 2
+        if cells.any(mixed):
+            # A cell of one value needs no sorting and may be huge, so its rows are kept apart.
+            placed = placed.withColumn("_apart", F.when(~mixed, F.spark_partition_id()))
+            order = Window.partitionBy(*cells.columns, "_apart").orderBy(name)
+            sorted_rank = (F.rank().over(order) + F.count("*").over(order)) / 2
+            within_cell = F.when(mixed, sorted_rank).otherwise(within_cell)
+        rank = F.col("before__one") + within_cell
+        rows = placed.select(*rows.columns, rank.alias(f"rank_{name}"))
+    return rows.drop("_one")

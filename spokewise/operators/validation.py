@@ -7,12 +7,15 @@ NaN counts as null throughout.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from spokewise.functions.values import literal
 from spokewise.operators.quantiles import quantiles
-from spokewise.operators.reshape import repeat_rows, side_by_side, stack
-from spokewise.schema import Columns, require_types
+from spokewise.operators.reshape import repeat_rows, stack
+from spokewise.schema import Columns, ddl, require_types
+
+_LISTED = {"contract": "string", "check_name": "string", "column_name": "string", "none": "double"}
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,7 @@ class RowCheck:
     bad_text: str = "NULL"
     bad_number: str = "NULL"
     passes = "= 0"
-    without_rows = "0"
+    without_rows = 0
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class AggregateCheck:
     column: str
     observed: str
     passes: str
-    without_rows: str = "NULL"
+    without_rows: float | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class UniqueCheck:
     column: str
     name = "unique"
     passes = "= 0"
-    without_rows = "0"
+    without_rows = 0
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class MedianCheck:
     column: str
     passes: str
     name = "median"
-    without_rows = "NULL"
+    without_rows = None
 
 
 Check = RowCheck | AggregateCheck | UniqueCheck | MedianCheck
@@ -88,7 +91,7 @@ def in_range(column: str, low: float, high: float) -> RowCheck:
 
 
 def min_rows(least: int) -> AggregateCheck:
-    return AggregateCheck("min_rows", "*", "count(*)", f">= {least}", without_rows="0")
+    return AggregateCheck("min_rows", "*", "count(*)", f">= {least}", without_rows=0)
 
 
 def missing_share(column: str, below: float) -> AggregateCheck:
@@ -117,41 +120,51 @@ def evaluate(
     summaries = _observe(nan_as_null(rows), checks, keys)
     if groups is not None:
         summaries.append(groups.select(*keys))
-
-    results = []
-    for slot, (contract, check) in enumerate(checks):
-        observed = f"double(coalesce(_seen_{slot}, {check.without_rows}))"
-        results.append(
-            f"struct('{contract.name}' AS contract, '{check.name}' AS check_name,"
-            f" '{check.column}' AS column_name, {observed} AS observed,"
-            f" coalesce({observed} {check.passes}, false) AS passed)"
-        )
-    return side_by_side(keys, *summaries).selectExpr(*keys, f"inline(array({', '.join(results)}))")
+    seen = "map_from_entries(collect_list(if(slot IS NULL, NULL, struct(slot, observed)))) AS seen"
+    listed = [(contract.name, c.name, c.column, c.without_rows) for contract, c in checks]
+    listing = literal([dict(zip(_LISTED, row)) for row in listed], f"array<struct<{ddl(_LISTED)}>>")
+    tests = " ".join(f"WHEN {slot} THEN observed {c.passes}" for slot, (_, c) in enumerate(checks))
+    return (
+        stack(summaries)
+        .groupBy(*keys)
+        .agg(F.expr(seen))
+        .select("*", F.posexplode(listing).alias("slot", "listed"))
+        .withColumn("observed", F.expr("coalesce(seen[slot], listed.none)"))
+        .selectExpr(*keys, "listed.*", "observed", f"coalesce(CASE slot {tests} END, false) passed")
+        .drop("none")
+    )
 
 
 def _observe(
     rows: DataFrame, checks: Sequence[tuple[Contract, Check]], keys: Sequence[str]
 ) -> list[DataFrame]:
-    """Per-group summaries that between them hold the i-th check's observation as ``_seen_i``."""
-    summaries, aggregates, unique_scopes = [], [], {}
+    """Tables of what is ``observed`` per group for the check at position ``slot``."""
+
+    def by_slot(groups: GroupedData, aggregates: dict[int, str]) -> DataFrame:
+        pairs = ", ".join(f"{slot}, double({total})" for slot, total in aggregates.items())
+        summary = groups.agg(F.expr(f"map({pairs}) AS found"))
+        return summary.selectExpr(*keys, "explode(found) AS (slot, observed)")
+
+    summaries, aggregates, unique_scopes = [], {}, {}
     for slot, (contract, check) in enumerate(checks):
-        seen, scope = f"_seen_{slot}", contract.scope
+        scope = contract.scope
         match check:
             case RowCheck():
-                aggregates.append(f"count_if(({scope}) AND ({check.fails})) AS {seen}")
+                aggregates[slot] = f"count_if(({scope}) AND ({check.fails}))"
             case AggregateCheck():
-                aggregates.append(f"{check.observed} FILTER (WHERE {scope}) AS {seen}")
+                aggregates[slot] = f"{check.observed} FILTER (WHERE {scope})"
             case UniqueCheck():
-                unique_scopes.setdefault(check.column, {})[seen] = scope
+                unique_scopes.setdefault(check.column, {})[slot] = scope
             case MedianCheck():
-                summaries.append(quantiles(rows.where(scope), keys, check.column, {seen: 0.5}))
+                medians = quantiles(rows.where(scope), keys, check.column, {"observed": 0.5})
+                summaries.append(medians.withColumn("slot", F.lit(slot)))
     if aggregates:
-        summaries.append(rows.groupBy(*keys).agg(*map(F.expr, aggregates)))
+        summaries.append(by_slot(rows.groupBy(*keys), aggregates))
     for column, scopes in unique_scopes.items():
-        copies = [F.expr(f"count_if({scope}) AS {seen}") for seen, scope in scopes.items()]
-        repeated = [F.expr(f"sum(if({seen} > 1, {seen}, 0)) AS {seen}") for seen in scopes]
+        copies = [F.expr(f"count_if({scope}) AS _n{slot}") for slot, scope in scopes.items()]
+        repeated = {slot: f"sum(if(_n{slot} > 1, _n{slot}, 0))" for slot in scopes}
         per_value = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(*copies)
-        summaries.append(per_value.groupBy(*keys).agg(*repeated))
+        summaries.append(by_slot(per_value.groupBy(*keys), repeated))
     return summaries
 
 

@@ -1,4 +1,8 @@
-"""The numbers behind the exploratory report. Every function takes usable trips with features."""
+"""The numbers behind the exploratory report.
+
+Every function takes usable trips with features. Exact percentiles and ranks scan them at least
+twice, so it pays to cache the few columns that a function reads.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import edges_passed, equal_width_bin, equal_width_edge, relabel
 from spokewise.operators import correlation
 from spokewise.operators.quantiles import describe, quantiles
+from spokewise.operators.ranks import with_average_ranks
 from spokewise.operators.reshape import side_by_side, stack, with_totals
 from spokewise.operators.selection import repeatable_sample
 from spokewise.operators.staging import cached, settle, spread
@@ -188,7 +193,7 @@ def duration_shape(trips: DataFrame) -> DataFrame:
 
 def duration_distance_correlation(trips: DataFrame) -> DataFrame:
     """Three correlations, since the long tail of durations hides the link from plain Pearson."""
-    ranked = correlation.with_ranks(_moving(trips).select(TARGET, DISTANCE), [TARGET, DISTANCE])
+    ranked = with_average_ranks(_moving(trips).select(TARGET, DISTANCE), [TARGET, DISTANCE])
     logged = ranked.withColumns({"log_minutes": F.log1p(TARGET), "log_km": F.log1p(DISTANCE)})
     return logged.agg(
         F.count("*").alias("viajes"),
@@ -200,7 +205,7 @@ def duration_distance_correlation(trips: DataFrame) -> DataFrame:
 
 def correlation_matrix(trips: DataFrame) -> DataFrame:
     """The lower triangle of the Pearson and of the Spearman matrix."""
-    ranked = correlation.with_ranks(_moving(trips).select(*CORRELATED), CORRELATED)
+    ranked = with_average_ranks(_moving(trips).select(*CORRELATED), CORRELATED)
     cells = [
         F.struct(
             F.lit(method.__name__).alias("method"),

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import moment
 from spokewise.operators.reshape import side_by_side, stack
 from spokewise.operators.staging import Lookup, cached, in_parallel, settle
 from spokewise.operators.validation import evaluate
@@ -73,6 +74,12 @@ def _with_live_totals(table: PublishedTable) -> DataFrame:
     return side_by_side(table.keys, table.ledger.read(), totals).fillna(0, ["rows", "minutes"])
 
 
+def _arrived_with(rides: DataFrame, deliveries: Lookup) -> DataFrame:
+    """The rides that came no earlier than these deliveries; the scan skips older row groups."""
+    earliest = deliveries.table.coalesce(1).agg(F.min("delivered_at")).first()[0]
+    return rides.where(F.col("delivered_at") >= moment(earliest))
+
+
 def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False) -> PublishedTable:
     """Bring the table up to date: a passing delivery replaces its file, a failing one is noted.
 
@@ -82,11 +89,13 @@ def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False)
     require_types(rides, RIDES)
     table = PublishedTable(rides.sparkSession, table_dir, DELIVERY)
     if not recheck:
-        rides = Lookup(table.ledger.read().select(*DELIVERY)).join(rides, table.keys, "left_anti")
+        arrived = rides.select(*DELIVERY).distinct()
+        new = Lookup(arrived.join(table.ledger.read(), table.keys, "left_anti"))
+        rides = new.join(_arrived_with(rides, new), table.keys, "left_semi")
     deliveries = rides.groupBy(*DELIVERY).agg(F.count("*").alias("raw_rows"), _digest(*TRIP))
     pending = _unhandled(table, deliveries)
     if not pending.table.isEmpty():
-        _publish(table, table.next_load(), rides, pending)
+        _publish(table, table.next_load(), _arrived_with(rides, pending), pending)
     return table
 
 

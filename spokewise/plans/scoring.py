@@ -1,18 +1,17 @@
 """Answering prediction requests in bulk. Every body is parsed once per job."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.models import terms
 from spokewise.models.metrics import PREDICTION
-from spokewise.models.registry import CHAMPION, DEFAULT_MODEL, Registry
-from spokewise.models.store import load_model
-from spokewise.operators.staging import Lookup, cached, in_parallel, spread
+from spokewise.models.serving import Champions
+from spokewise.operators.staging import cached, in_parallel, spread
 from spokewise.sources import requests
-from spokewise.sources.tables import table_of, write_table
-from spokewise.trips.features import DISTANCE, with_features
+from spokewise.sources.tables import write_table
+from spokewise.trips.features import DISTANCE, TARGET, with_features
 
 PREDICTIONS = {
     "call_id": "bigint",
@@ -24,16 +23,11 @@ PREDICTIONS = {
 }
 
 
-def answer(log_minutes: Column, model_name: Column, version: Column) -> list[Column]:
-    """What a caller gets for one trip: rounded minutes and distance, and who predicted them."""
-    return [
-        F.col("call_id"),
-        F.col("trip_index"),
-        F.bround(F.expm1(log_minutes), 2).alias("duracion_min"),
-        F.bround(DISTANCE, 3).alias("distancia_km"),
-        model_name.alias("modelo"),
-        version.cast("string").alias("version"),
-    ]
+def with_answers(trips: DataFrame, champions: Champions) -> DataFrame:
+    """Add what a caller is told about a trip. The model sees the distance before it is rounded."""
+    scored = champions.predict(with_features(trips), PREDICTION)
+    minutes = F.bround(F.expm1(PREDICTION), 2)
+    return scored.withColumns({TARGET: minutes, DISTANCE: F.bround(DISTANCE, 3)})
 
 
 def requested_trips(calls: DataFrame) -> DataFrame:
@@ -41,65 +35,35 @@ def requested_trips(calls: DataFrame) -> DataFrame:
     return with_features(requests.accepted_trips(requests.judge_calls(spread(calls))))
 
 
-def _write_all(out_dir: str, main: tuple[str, DataFrame], **others: DataFrame) -> DataFrame:
-    """Write the main table, which fills the cache, and then the others together."""
-    written = write_table(main[1], f"{out_dir}/{main[0]}")
-    writes = [partial(write_table, table, f"{out_dir}/{name}") for name, table in others.items()]
-    in_parallel(written.sparkSession, writes)
+def _write_all(out_dir: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Write the first table, which fills the cache and is returned; then the others together."""
+    first, *others = (partial(write_table, df, f"{out_dir}/{name}") for name, df in tables.items())
+    written = first()
+    in_parallel(written.sparkSession, others)
     return written
 
 
-def _accepted_calls(judged: DataFrame) -> DataFrame:
-    accepted = judged.where(F.col("verdict") == requests.ACCEPTED)
-    return accepted.select("call_id", "received_at", "model_name", "trips")
-
-
 def validate_requests(calls: DataFrame, out_dir: str) -> DataFrame:
     """Write the tables ``verdicts``, ``trips`` (accepted and typed) and ``rejected``."""
     with cached(requests.judge_calls(spread(calls))) as judged:
-        return _write_all(
-            out_dir,
-            ("verdicts", judged.select("call_id", "verdict", "n_trips", "bad_trips")),
-            trips=requests.accepted_trips(judged),
-            rejected=requests.rejected_calls(judged),
-        )
-
-
-def score_with_stored_champions(calls: DataFrame, champions: DataFrame, out_dir: str) -> DataFrame:
-    """Score each call with its own model's champion, from ``terms.servable_champions``.
-
-    Writes the tables ``predictions``, ``rejected`` and ``unserved`` (valid, but without a model).
-    """
-    served = Lookup(champions)
-    with cached(requests.judge_calls(spread(calls))) as judged:
-        trips = served.join(with_features(requests.accepted_trips(judged)), ["model_name"])
-        answers = answer(terms.sum_of_terms(), F.col("model_name"), F.col("model_version"))
-        return _write_all(
-            out_dir,
-            ("predictions", trips.select(*answers)),
-            rejected=requests.rejected_calls(judged),
-            unserved=served.join(_accepted_calls(judged), ["model_name"], "left_anti"),
-        )
-
+        trips = requests.accepted_trips(judged)
+        tables = {
+            "verdicts": judged.select("call_id", "verdict", "n_trips", "bad_trips"),
+            "trips": trips.select("call_id", "model_name", "trip_index", *requests.FIELDS),
+            "rejected": requests.rejected_calls(judged),
+        }
+        return _write_all(out_dir, tables)
 
-def score_with_registry(
-    calls: DataFrame, registry: Registry, out_dir: str, model_name: str = DEFAULT_MODEL
-) -> DataFrame:
-    """Score all calls with the saved champion of one model, whichever model they address.
 
-    Writes the same three tables. While there is no champion, every valid call is unserved.
-    """
-    version = registry.resolve(model_name, CHAMPION)
+def score_calls(calls: DataFrame, champions: Champions, out_dir: str) -> DataFrame:
+    """Write the tables ``predictions``, ``rejected`` and ``unserved`` (valid, but no model)."""
     with cached(requests.judge_calls(spread(calls))) as judged:
-        predictions, unserved = table_of(registry.spark, [], PREDICTIONS), _accepted_calls(judged)
-        if version is not None:
-            model = load_model(registry.spark, registry.model_dir(version))
-            scored = model.predict(with_features(requests.accepted_trips(judged)), PREDICTION)
-            answers = answer(F.col(PREDICTION), F.lit(model_name), F.lit(version))
-            predictions, unserved = scored.select(*answers), unserved.limit(0)
-        return _write_all(
-            out_dir,
-            ("predictions", predictions),
-            rejected=requests.rejected_calls(judged),
-            unserved=unserved,
-        )
+        valid = champions.assign(judged.where(F.col("verdict") == requests.ACCEPTED))
+        trips = requests.accepted_trips(valid.where("version IS NOT NULL"))
+        unserved = valid.where("version IS NULL")
+        tables = {
+            "predictions": with_answers(trips, champions).select(*PREDICTIONS),
+            "rejected": requests.rejected_calls(judged),
+            "unserved": unserved.select("call_id", "received_at", "model_name", "trips"),
+        }
+        return _write_all(out_dir, tables)

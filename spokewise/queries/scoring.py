@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.registry import Registry
 from spokewise.models.ridge import DEFAULT_ALPHA, RidgeModel
+from spokewise.models.serving import RegistryChampion, StoredChampions
 from spokewise.operators.staging import spread
-from spokewise.plans import promotion, scoring, search
+from spokewise.plans import availability, promotion, scoring, search
 from spokewise.queries.inputs import read_calls, read_champions, read_trips
 from spokewise.session import scratch_dir
 from spokewise.sources.requests import field_errors
+from spokewise.sources.tables import read_table
 
 
 def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +25,8 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of every valid requested trip, by its model's current champion."""
-    calls, champions = read_calls(spark, data_dir), read_champions(spark, data_dir)
-    return scoring.score_with_stored_champions(calls, champions, scratch_dir(spark, "scores"))
+    champions = StoredChampions(read_champions(spark, data_dir))
+    return scoring.score_calls(read_calls(spark, data_dir), champions, scratch_dir(spark, "scores"))
 
 
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +36,21 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ridge = search.Trial(RidgeModel.family, alpha=DEFAULT_ALPHA)
     search.train_and_register(read_trips(spark, data_dir), search.Search(registry, trials=[ridge]))
     promotion.promote(registry)
-    return scoring.score_with_registry(read_calls(spark, data_dir), registry, folder).drop("modelo")
+    scored = scoring.score_calls(read_calls(spark, data_dir), RegistryChampion(registry), folder)
+    return scored.drop("modelo")
+
+
+def model_serving_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: the champion that would answer, whether it can be loaded, and the demand."""
+    tables = ("predict_calls", "model_runs", "alias_moves", "model_terms")
+    return availability.serving_status(*(read_table(spark, data_dir, name) for name in tables))
+
+
+def request_refusal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and hour, the calls that are rejected or find no model, by reason."""
+    return availability.refusal_rates(read_calls(spark, data_dir), read_champions(spark, data_dir))
+
+
+def request_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start station, the share of real trips that lie within the area open to requests."""
+    return availability.area_coverage(read_trips(spark, data_dir))

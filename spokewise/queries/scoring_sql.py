@@ -3,7 +3,15 @@
 DuckDB's JSON parser is a little more lenient than the standard: it takes NaN and trailing commas.
 """
 
-from spokewise.queries.inputs_sql import FEATURES, MINUTES_BY_TERMS, SERVABLE, TIME_PATTERN
+from spokewise.queries.inputs_sql import (
+    ALIASES,
+    FEATURES,
+    MINUTES_BY_TERMS,
+    SERVABLE,
+    TIME_PATTERN,
+    TRIPS,
+    USABLE_MAE,
+)
 from spokewise.schema import TRIP
 from spokewise.sources.requests import FIELDS
 
@@ -87,3 +95,42 @@ SELECT call_id, trip_index, field_name, error FROM fields JOIN verdicts USING (c
 WHERE verdict = 'bad_trip' AND error IS NOT NULL"""
 
 SCORE_REQUESTS = f"WITH {ANSWERS} SELECT * FROM answers"
+
+MODEL_SERVING_STATUS = f"""
+WITH {ALIASES}
+SELECT *, CASE WHEN model_version IS NULL THEN 'no_champion'
+    WHEN n_terms = 0 THEN 'not_stored' ELSE 'ready' END AS state
+FROM (
+    SELECT m.model_name, a.model_version, model_family, if({USABLE_MAE}, mae_min, NULL) AS mae_min,
+        (SELECT count(*) FROM model_terms WHERE model_version = a.model_version) AS n_terms,
+        (SELECT count(*) FROM predict_calls WHERE model_name = m.model_name) AS calls,
+        (SELECT max(received_at) FROM predict_calls WHERE model_name = m.model_name) AS last_called
+    FROM (SELECT model_name FROM model_runs UNION SELECT model_name FROM predict_calls
+        UNION SELECT model_name FROM aliases WHERE alias_name = 'champion') m
+    LEFT JOIN aliases a ON a.model_name = m.model_name AND alias_name = 'champion'
+    LEFT JOIN model_runs r ON r.model_version = a.model_version
+)"""
+
+REQUEST_REFUSAL_RATES = f"""
+WITH {VERDICTS}, {SERVABLE}
+SELECT model_name, date_trunc('hour', received_at) AS window_start, count(*) AS calls,
+    count(*) FILTER (verdict = 'bad_json') AS bad_json,
+    count(*) FILTER (verdict = 'bad_shape') AS bad_shape,
+    count(*) FILTER (verdict = 'bad_size') AS bad_size,
+    count(*) FILTER (verdict = 'bad_trip') AS bad_trip,
+    count(*) FILTER (verdict = 'accepted' AND model_version IS NULL) AS no_model,
+    avg((verdict <> 'accepted' OR model_version IS NULL)::INT) AS refused_share
+FROM verdicts JOIN predict_calls USING (call_id, model_name) LEFT JOIN servable USING (model_name)
+GROUP BY ALL"""
+
+REQUEST_AREA_COVERAGE = f"""
+WITH {TRIPS}
+SELECT start_station_id, count(*) AS viajes, count(*) FILTER (NOT start_in) AS start_outside,
+    count(*) FILTER (NOT end_in) AS end_outside, avg((start_in AND end_in)::INT) AS covered_share
+FROM (
+    SELECT start_station_id,
+        start_lat BETWEEN 40.65 AND 40.80 AND start_lng BETWEEN -74.12 AND -73.95 AS start_in,
+        end_lat BETWEEN 40.65 AND 40.80 AND end_lng BETWEEN -74.12 AND -73.95 AS end_in
+    FROM trips
+)
+GROUP BY ALL"""

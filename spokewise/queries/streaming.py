@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.models.serving import StoredChampions
 from spokewise.queries.inputs import read_champions, read_split
 from spokewise.session import scratch_dir
 from spokewise.streaming import cleaning, drift, scoring, service
@@ -18,7 +19,8 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one outcome that continuous scoring recorded for each call."""
     calls, out_dir = stream_table(spark, data_dir, "predict_calls"), scratch_dir(spark, "scoring")
-    scoring.start_scoring(calls, read_champions(spark, data_dir), out_dir).awaitTermination()
+    champions = StoredChampions(read_champions(spark, data_dir))
+    scoring.start_scoring(calls, champions, out_dir).awaitTermination()
     return scoring.call_outcomes(spark, out_dir)
 
 

@@ -17,6 +17,13 @@ BATCH_ENDPOINT = "/predict/batch"
 BATCH_KEY = "viajes"
 MAX_BATCH_TRIPS = 1000
 ACCEPTED = "accepted"
+# The reasons for rejecting a call, of which the first that applies is its verdict.
+REJECTIONS = {
+    "bad_json": "NOT is_json",
+    "bad_shape": "trips IS NULL",
+    "bad_size": f"n_trips < 1 OR n_trips > {MAX_BATCH_TRIPS}",
+    "bad_trip": "bad_trips > 0",
+}
 
 # Narrower than the service area: the model should only answer where it has seen many trips.
 REQUEST_AREA = Area(latitudes=(40.65, 40.80), longitudes=(-74.12, -73.95))
@@ -76,13 +83,8 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     filtering it, or Spark repeats the parsing inside the filter.
     """
     n_trips = F.array_size("trips")
-    verdict = (
-        F.when(~F.col("is_json"), "bad_json")
-        .when(F.col("trips").isNull(), "bad_shape")
-        .when(~F.col("n_trips").between(1, MAX_BATCH_TRIPS), "bad_size")
-        .when(F.col("bad_trips") > 0, "bad_trip")
-        .otherwise(ACCEPTED)
-    )
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
+    verdict = F.expr(f"CASE {cases} ELSE '{ACCEPTED}' END")
     accepted = F.col("verdict") == ACCEPTED
     typed = ", ".join(f"cast(trip['{name}'] AS {TRIP[name]}) AS {name}" for name in FIELDS)
     return (
@@ -96,11 +98,14 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def accepted_trips(judged: DataFrame) -> DataFrame:
-    """One typed row per trip of each accepted call, with its position ``trip_index``."""
+def one_row_per_trip(judged: DataFrame) -> DataFrame:
+    """Spread out the calls' trips, each with its ``trip_index``; a call without any keeps a row."""
     exploded = judged.select("*", F.posexplode_outer("trips").alias("trip_index", "trip"))
-    trips = exploded.where("trip_index IS NOT NULL")
-    return trips.select("call_id", "model_name", "trip_index", "trip.*")
+    return exploded.select("*", "trip.*").drop("trips", "trip")
+
+
+def accepted_trips(judged: DataFrame) -> DataFrame:
+    return one_row_per_trip(judged).where("trip_index IS NOT NULL")
 
 
 def rejected_calls(judged: DataFrame) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.models.terms import sum_of_terms
-from spokewise.operators.staging import Lookup
-from spokewise.plans.scoring import PREDICTIONS, answer
-from spokewise.sources.requests import ACCEPTED, judge_calls
+from spokewise.models.serving import Champions
+from spokewise.plans.scoring import PREDICTIONS, with_answers
+from spokewise.sources.requests import ACCEPTED, judge_calls, one_row_per_trip
 from spokewise.streaming.runtime import append_to_tables, read_appended
-from spokewise.trips.features import with_features
 
 _REFUSALS = {
     "call_id": "bigint",
@@ -23,30 +21,24 @@ _REFUSALS = {
 
 
 def start_scoring(
-    calls: DataFrame, champions: DataFrame, out_dir: str, interval: str | None = None
+    calls: DataFrame, champions: Champions, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score calls with the ``terms.servable_champions`` of this moment; restart to take new ones.
+    """A served call becomes one prediction per trip, and any other one refusal with its reason.
 
-    A served call becomes one prediction per trip, and any other call one refusal with its reason.
+    The champions stay the same while the job runs; restart it after a promotion.
     """
-    judged = Lookup(champions).join(judge_calls(calls), ["model_name"], "left")
-    invalid, no_model = F.col("verdict") != ACCEPTED, F.col("model_version").isNull()
-    served_trips = F.when(~no_model, F.col("trips"))
-    rows = judged.select("*", F.posexplode_outer(served_trips).alias("trip_index", "trip"))
+    invalid, no_model = F.col("verdict") != ACCEPTED, F.col("version").isNull()
+    assigned = champions.assign(judge_calls(calls))
+    rows = one_row_per_trip(assigned.withColumn("trips", F.when(~no_model, F.col("trips"))))
     status = F.when(invalid, HTTPStatus.UNPROCESSABLE_ENTITY.value).when(
         no_model, HTTPStatus.SERVICE_UNAVAILABLE.value
     )
-    is_prediction = F.col("trip_index").isNotNull()
-    outcomes = with_features(rows.select("*", "trip.*")).select(
-        *answer(
-            F.when(is_prediction, sum_of_terms()),
-            F.col("model_name"),
-            F.when(is_prediction, F.col("model_version")),
-        ),
+    outcomes = with_answers(rows, champions).select(
+        *PREDICTIONS,
         status.alias("http_status"),
         F.when(invalid, F.col("verdict")).when(no_model, "no_model").alias("reason"),
         "body",
-        F.when(is_prediction, "predictions").otherwise("refusals").alias("table"),
+        F.when(invalid | no_model, "refusals").otherwise("predictions").alias("table"),
     )
     return append_to_tables(outcomes, out_dir, interval)
 

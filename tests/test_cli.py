@@ -1,6 +1,7 @@
 from spokewise.cli import CRASHED, main
 from spokewise.models.registry import Registry
 from spokewise.plans.search import Search, Trial, train_and_register
+from spokewise.streaming.scoring import read_predictions
 from spokewise.trips.features import usable_trips
 from tests import samples
 
@@ -12,6 +13,8 @@ def test_drift_hands_its_status_to_the_caller(spark, tmp_path):
     published, out = str(tmp_path / "published"), str(tmp_path / "drift")
     changed = rides("changed", samples.delivery("b.csv", slowdown=3, member_casual="casual"))
     assert main(["publish", rides("usual", samples.delivery("a.csv")), published]) == 0
+    assert main(["export", published, str(tmp_path / "plain")]) == 0
+    assert spark.read.parquet(str(tmp_path / "plain/*")).count() == 1200
     assert main(["drift", published, out]) == 2
     assert main(["drift", published, out, "--actual", changed]) == 1
     assert main(["drift", str(tmp_path / "nowhere"), out]) == CRASHED
@@ -28,9 +31,20 @@ def test_a_model_is_promoted_described_and_put_to_work(spark, table, tmp_path):
     assert main(["cards", registry, out]) == 0
 
     received = samples.calls([samples.requested_trip()])
-    calls = samples.write_rows(tmp_path / "calls.parquet", "predict_calls", received)
+    calls = f"{samples.write_tables(tmp_path, predict_calls=received)}/predict_calls.parquet"
     assert main(["score", calls, registry, out]) == 0
-    assert spark.read.parquet(f"{out}/*/predictions").first().version == "1"
+    assert main(["stream-score", calls, registry, out]) == 0
+    (answer,) = spark.read.parquet(f"{out}/*/predictions").collect()
+    assert answer.version == "1" and read_predictions(spark, out).collect() == [answer]
+
+
+def test_streams_catch_up_and_end(spark, odd_dir, tmp_path):
+    rides, entries = f"{odd_dir}/rides.parquet", f"{odd_dir}/serving_log.parquet"
+    assert main(["stream-clean", rides, str(tmp_path / "clean")]) == 0
+    assert main(["stream-drift", rides, rides, str(tmp_path / "drift")]) == 0
+    assert main(["stream-service", entries, str(tmp_path)]) == 0
+    for written in ("clean/tables", "drift/weeks", "health/windows", "percentiles/hours"):
+        assert not spark.read.parquet(str(tmp_path / written)).isEmpty()
 
 
 def test_a_query_is_run_by_name(spark, odd_dir, capsys):

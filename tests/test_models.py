@@ -11,14 +11,16 @@ from spokewise.models import encoding, ridge
 from spokewise.models.boosting import histogram_of
 from spokewise.models.registry import CANDIDATE, CHAMPION, DEFAULT_MODEL, Registry
 from spokewise.models.store import load_model
+from spokewise.operators import staging
 from spokewise.plans import modelling, search
 from spokewise.plans.search import Search, Trial
 from spokewise.queries import scoring, training
 from spokewise.queries.scoring_sql import REQUESTED
+from spokewise.queries.training_sql import CHAMPION_BACKTEST
 from spokewise.trips.features import usable_trips
 from spokewise.trips.split import split_in_time
 from tests import brute_force, samples
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -141,6 +143,12 @@ def test_each_trial_keeps_to_its_limit_on_trees(spark, trips, tmp_path):
     assert sizes[0] == 1 and sizes[1] <= 2
 
 
+def test_champions_too_large_to_broadcast_are_backtested_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_SMALL_BYTES", 10)
+    expected = run_sql(CHAMPION_BACKTEST, odd_dir)
+    assert_same_rows(training.champion_backtest(spark, odd_dir), expected)
+
+
 def test_the_released_model_scores_like_brute_force(spark, odd_dir, odd_trips):
     wanted = f"WITH {REQUESTED} SELECT * FROM requested ORDER BY call_id, trip_index"
     requested = run_sql(wanted, odd_dir).to_pandas()

@@ -61,9 +61,9 @@ def test_no_cell_sorts_more_values_than_the_limit(spark, tiny_limits):
 
 
 def test_average_ranks_equal_pandas(spark, any_limits):
-    ranked = ranks.with_average_rank(frame_of(spark, hard_groups()), "value", "rank").toPandas()
+    ranked = ranks.with_average_ranks(frame_of(spark, hard_groups()), ["value"]).toPandas()
     assert len(ranked) == sum(map(len, hard_groups().values()))
-    pd.testing.assert_series_equal(ranked["rank"], ranked["value"].rank(), check_names=False)
+    pd.testing.assert_series_equal(ranked["rank_value"], ranked["value"].rank(), check_names=False)
 
 
 @pytest.mark.parametrize("rank", [0, 299, 300, 1000, 1899])

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from spokewise.models.registry import Registry
+from spokewise.models.serving import RegistryChampion, StoredChampions
 from spokewise.plans import scoring
 from spokewise.queries.inputs import read_calls, read_champions
 from spokewise.sources import requests
@@ -72,7 +73,7 @@ def call_ids(spark, path) -> list[int]:
 
 def test_every_call_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
     received = read_calls(spark, odd_dir)
-    scoring.score_with_stored_champions(received, read_champions(spark, odd_dir), str(tmp_path))
+    scoring.score_calls(received, StoredChampions(read_champions(spark, odd_dir)), str(tmp_path))
     tables = {n: call_ids(spark, tmp_path / n) for n in ("predictions", "rejected", "unserved")}
     assert sorted(sum(tables.values(), [])) == sorted(row.call_id for row in received.collect())
     assert sorted(tables["unserved"]) == [200, 400]
@@ -82,5 +83,5 @@ def test_every_call_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
 
 def test_without_a_champion_valid_calls_are_set_aside(spark, table, tmp_path):
     received, empty = table("predict_calls", calls([GOOD, "{"])), Registry(spark, str(tmp_path))
-    assert scoring.score_with_registry(received, empty, str(tmp_path)).isEmpty()
+    assert scoring.score_calls(received, RegistryChampion(empty), str(tmp_path)).isEmpty()
     assert call_ids(spark, tmp_path / "unserved") == [0]

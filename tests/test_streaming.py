@@ -8,11 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from spokewise.models.registry import Registry
+from spokewise.models.serving import RegistryChampion, StoredChampions
+from spokewise.plans.promotion import promote
+from spokewise.plans.search import Search, Trial, train_and_register
 from spokewise.queries import streaming_sql
 from spokewise.queries.inputs import read_champions, read_split
 from spokewise.schema import TABLES
 from spokewise.streaming import cleaning, drift, scoring, service
 from spokewise.streaming.runtime import read_stream
+from spokewise.trips.features import usable_trips
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, run_sql
 
@@ -51,11 +56,24 @@ def test_cleaning(spark, odd_dir, run_with_a_crash):
 
 
 def test_scoring(spark, odd_dir, run_with_a_crash):
-    start = partial(scoring.start_scoring, champions=read_champions(spark, odd_dir))
+    champions = StoredChampions(read_champions(spark, odd_dir))
+    start = partial(scoring.start_scoring, champions=champions)
     outcomes = scoring.call_outcomes(spark, run_with_a_crash("predict_calls", start))
     assert_same_rows(outcomes, run_sql(streaming_sql.STREAM_SCORE_REQUESTS, odd_dir))
 
 
+def test_bad_bodies_do_not_stop_a_boosted_champion(spark, table, tmp_path, run_with_a_crash):
+    registry = Registry(spark, str(tmp_path / "registry"))
+    trees = Trial("hist_gradient_boosting", max_iter=2, learning_rate=0.5)
+    trips = usable_trips(table("rides", samples.delivery("a.csv", 300)))
+    train_and_register(trips, Search(registry, trials=[trees]))
+    promote(registry)
+    start = partial(scoring.start_scoring, champions=RegistryChampion(registry))
+    outcomes = scoring.call_outcomes(spark, run_with_a_crash("predict_calls", start)).collect()
+    assert len(outcomes) == len(samples.odd_calls())
+    assert {(row.http_status, row.total_minutes > 0) for row in outcomes} == {(200, 1), (422, 0)}
+
+
 def test_service_health(spark, odd_dir, run_with_a_crash):
     windows = service.health_table(spark, run_with_a_crash("serving_log", service.start_health))
     assert_same_rows(windows.read(), run_sql(streaming_sql.STREAM_SERVICE_HEALTH, odd_dir))
