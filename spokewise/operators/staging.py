@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.session import scratch_dir
+from spokewise.session import preferring, scratch_dir
 from spokewise.sources.tables import write_table
 
 MAX_SMALL_ROWS = 200_000
@@ -20,6 +20,8 @@ MAX_SMALL_BYTES = 32 * 2**20
 SALTS = 16
 MAX_PARALLEL_JOBS = 8
 
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared scratch folder."""
@@ -72,7 +74,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield df
         return
-    df.persist()
+    with preferring(df.sparkSession, _ADAPTIVE_CACHE):
+        df.persist()
     try:
         yield df
     finally:

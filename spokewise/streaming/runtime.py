@@ -4,15 +4,13 @@ With an ``interval`` such as '1 minute' a job runs until it is stopped. Without
 through whatever has arrived and ends, which suits a scheduler.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise import schema
 from spokewise.schema import Columns
+from spokewise.session import preferring
 from spokewise.sources.tables import KeyedTable, read_or_empty
 
 MAX_BYTES_PER_BATCH = 2**40
@@ -60,19 +58,6 @@ def read_appended(spark: SparkSession, out_dir: str, table: str, columns: Column
     return rows.where(F.col("table") == table).drop("table")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block keep state off the heap, unless the session decides."""
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def upsert_into(
     table: KeyedTable,
     aggregates: DataFrame,
@@ -82,7 +67,5 @@ def upsert_into(
 ) -> StreamingQuery:
     """Upsert the aggregates that each batch changes. A batch that is replayed does no harm."""
     writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    if not large_state:
-        return _start(writer, out_dir, interval)
-    with _state_on_disk(aggregates.sparkSession):
+    with preferring(aggregates.sparkSession, _DISK_STATE if large_state else {}):
         return _start(writer, out_dir, interval)
