@@ -32,6 +32,7 @@ DEFAULT_MODEL = "trip-minutes"
 _RUNS = MODEL_RUNS | {"flow_run_id": "string"}
 _ALIAS = {"model_name": "string", "alias_name": "string"}
 _VERSION = {"model_version": "bigint"}
+_POINTER = [*_ALIAS, *_VERSION]
 
 
 def current_aliases(alias_moves: DataFrame) -> DataFrame:
@@ -101,17 +102,13 @@ class Registry:
         runs = partial(take_over, "runs", model_runs, MODEL_RUNS, "model_version")
         moves = partial(take_over, "alias_moves", alias_moves, ALIAS_MOVES, "move_id")
         in_parallel(self.spark, [runs, moves])
+        self._refresh_aliases()
 
     def move_aliases(self, targets: DataFrame) -> None:
         """Point each row's alias at its version. An alias that is already there is not moved."""
-        columns = [*_ALIAS, *_VERSION]
-        history = settle(self.moves())
-        n_moves, last_id, last_time = history.agg(
-            F.count("*"), F.max("move_id"), F.max("moved_at")
-        ).first()
-        changes = settle(targets.join(current_aliases(history), columns, "left_anti"))
-        n_changes = changes.count()
-        if n_changes:
+        changes = settle(targets.join(current_aliases(self.moves()), _POINTER, "left_anti"))
+        if not changes.isEmpty():
+            last_id, last_time = self.moves().agg(F.max("move_id"), F.max("moved_at")).first()
             # One task numbers the moves and writes one file, so they take effect together.
             moves = changes.coalesce(1).sortWithinPartitions(*_ALIAS)
             moves = moves.withColumns(
@@ -121,9 +118,14 @@ class Registry:
                 }
             )
             append_rows(moves, f"{self.root}/alias_moves", ALIAS_MOVES)
-        outdated = settle(current_aliases(self.moves()).join(self.aliases(), columns, "left_anti"))
+        self._refresh_aliases()
+
+    def _refresh_aliases(self) -> None:
+        """Catch the alias table up with the history, also after a run that stopped in between."""
+        history = self.moves()
+        outdated = settle(current_aliases(history).join(self.aliases(), _POINTER, "left_anti"))
         if not outdated.isEmpty():
-            self._aliases.upsert(outdated, revision=n_moves + n_changes)
+            self._aliases.upsert(outdated, revision=history.count())
 
     def set_alias(self, model_name: str, alias: str, version: int) -> None:
         target = {"model_name": model_name, "alias_name": alias, "model_version": version}

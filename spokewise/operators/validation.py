@@ -171,7 +171,10 @@ def _observe(
 def failure_cases(
     rows: DataFrame, contract: Contract, keys: Sequence[str], row_id: str
 ) -> DataFrame:
-    """One row per input row and failed row or uniqueness check, with the offending value."""
+    """One row per input row and failed row or uniqueness check, with the offending value.
+
+    A case names its ``row_id``, except that of a uniqueness check on some other column.
+    """
     require_types(rows, contract.columns)
     rows = nan_as_null(rows).where(contract.scope)
     row_checks = [check for check in contract.checks if isinstance(check, RowCheck)]

@@ -20,14 +20,6 @@ MIN_RATE = 0.0001
 # Upper bounds of the histogram of predicted minutes.
 MINUTE_BUCKETS = ["1", "2", "5", "10", "15", "20", "30", "45", "60", "90", "120", "+Inf"]
 
-# The shift alarm; see ``shift_alarm``.
-MIN_HOURLY_PREDICTIONS = 10
-HISTORY_HOURS = 168
-MIN_HISTORY_HOURS = 6
-SUSTAINED_HOURS = 3
-FENCE_WIDTH = 1.5
-MIN_RELATIVE_SHIFT = 0.10
-
 _ROUTE = ["process_id", "model_name", "model_version"]
 
 
@@ -170,44 +162,3 @@ def version_audit(serving_log: DataFrame, alias_moves: DataFrame) -> DataFrame:
         .groupBy(*_ROUTE, state.alias("state"))
         .agg(*call_totals(), *_period(), F.max_by("champion", "served_at").alias("last_champion"))
     )
-
-
-def shift_alarm(serving_log: DataFrame) -> DataFrame:
-    """Watch each model's hourly median and 90th percentile of predicted minutes.
-
-    Hours with too few predictions are listed but not judged. A line's usual range is Tukey's
-    fences over the model's earlier judged hours, at least 10% either side of their median. The
-    latest hours are kept out of that history, so that a shift does not vouch for itself.
-
-    An hour is 'shifted' when both lines leave their range on the same side; when that lasts for
-    ``SUSTAINED_HOURS`` judged hours in a row, the state is 'alarm'.
-    """
-    hours = predicted_percentiles(serving_log).withColumn(
-        "judged", F.col("predictions") >= MIN_HOURLY_PREDICTIONS
-    )
-    timeline = Window.partitionBy("model_name", "judged").orderBy("window_start")
-    history = timeline.rowsBetween(1 - SUSTAINED_HOURS - HISTORY_HOURS, -SUSTAINED_HOURS)
-    latest = timeline.rowsBetween(1 - SUSTAINED_HOURS, Window.currentRow)
-    has_history = F.col("judged") & (F.count("*").over(history) >= MIN_HISTORY_HOURS)
-
-    sides = []
-    for line in ("p50", "p90"):
-        quartiles = F.percentile(f"{line}_min", [0.25, 0.5, 0.75]).over(history)
-        hours = hours.withColumn("quartiles", F.when(has_history, quartiles))
-        lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
-        reach, least = (upper - lower) * FENCE_WIDTH, F.abs(middle) * MIN_RELATIVE_SHIFT
-        hours = hours.withColumns(
-            {
-                f"{line}_low": F.least(lower - reach, middle - least),
-                f"{line}_high": F.greatest(upper + reach, middle + least),
-            }
-        )
-        sides.append(F.expr(f"int({line}_min > {line}_high) - int({line}_min < {line}_low)"))
-
-    hours = hours.withColumn("direction", F.when(sides[0] == sides[1], sides[0]).otherwise(0))
-    hours = hours.withColumn("alarm", F.abs(F.sum("direction").over(latest)) == SUSTAINED_HOURS)
-    state = (
-        "CASE WHEN NOT judged THEN 'too_few' WHEN quartiles IS NULL THEN 'no_history'"
-        " WHEN alarm THEN 'alarm' WHEN direction != 0 THEN 'shifted' ELSE 'usual' END"
-    )
-    return hours.withColumn("state", F.expr(state)).drop("judged", "quartiles")

@@ -8,7 +8,7 @@ from spokewise.models.terms import servable_champions
 from spokewise.operators.staging import cached, settle
 from spokewise.sources.tables import read_table
 from spokewise.trips.features import usable_trips
-from spokewise.trips.split import Split, split_in_time
+from spokewise.trips.split import SPLIT_ORDER, Split, split_in_time
 
 
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def summarise_split(
     def on_split(trips: DataFrame) -> DataFrame:
         return summary(split_in_time(trips))
 
-    return summarise_trips(spark, data_dir, on_split, "started_at", "ride_id", *columns)
+    return summarise_trips(spark, data_dir, on_split, *SPLIT_ORDER, *columns)
 
 
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import dashboard, service
+from spokewise.plans.shift_alarm import shift_alarm
 from spokewise.sources.tables import read_table
 
 
@@ -49,4 +50,4 @@ def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_shift_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and hour, whether predicted minutes have left their usual range and stay out."""
-    return service.shift_alarm(read_table(spark, data_dir, "serving_log"))
+    return shift_alarm(read_table(spark, data_dir, "serving_log"))

@@ -62,6 +62,12 @@ def _fields(line: Column) -> Column:
     return plain.when(well_formed, F.transform(written, _unquoted))
 
 
+def _with_nulls(fields: Column) -> Column:
+    """Turn null words into nulls. Most lines have none, and are spared the slow lambda."""
+    nulled = F.transform(fields, lambda field: F.when(~field.isin(NULL_WORDS), field))
+    return F.when(F.arrays_overlap(fields, F.lit(NULL_WORDS)), nulled).otherwise(fields)
+
+
 def read_headers(lines: DataFrame) -> Lookup:
     """Per file: where each trip column stands, and which columns are missing or extra."""
     declared = literal(list(TRIP), "array<string>")
@@ -90,15 +96,13 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
     Cache the result before filtering it, or Spark repeats the parsing inside the filter.
     """
     data = headers.join(spread(lines.where("raw_line != ''")), ["file_name"])
-    # One lambda for all columns keeps the generated code small enough for the JVM to compile.
-    cell, null_words = "get(fields, place)", ", ".join(map(repr, NULL_WORDS))
-    cells = f"transform(places, place -> if({cell} IN ({null_words}), NULL, {cell}))"
+    well_formed = F.array_size("fields") == F.col("width")
     texts = (
         data.where("line_no > header_line")
         .withColumn("fields", _fields(F.col("raw_line")))
-        .withColumn("cells", F.when(F.array_size("fields") == F.col("width"), F.expr(cells)))
+        .withColumn("cells", F.when(well_formed, _with_nulls(F.col("fields"))))
         .withColumn("malformed", F.isnull("cells"))
-        .withColumns({name: F.get("cells", place) for place, name in enumerate(TRIP)})
+        .withColumns({name: F.expr(f"get(cells, get(places, {i}))") for i, name in enumerate(TRIP)})
     )
 
     typed = {name: parse_moment(F.col(name)) for name in TIMES} | {

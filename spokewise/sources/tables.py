@@ -41,12 +41,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_rows(
-    df: DataFrame, path: str, columns: Columns, partition_by: Sequence[str] = ()
-) -> None:
+def append_rows(df: DataFrame, path: str, columns: Columns) -> None:
     """Append to a table, holding the new rows to its declared columns."""
     typed = df.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()])
-    typed.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+    typed.write.parquet(path, mode="append")
 
 
 @dataclass(frozen=True)
@@ -60,20 +58,16 @@ class KeyedTable:
     path: str
     keys: Columns
     values: Columns
-    partition_by: Sequence[str] = ()
 
     @property
     def _columns(self) -> Columns:
         return {**self.keys, **self.values, "revision": "bigint"}
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
-        revised = rows.withColumn("revision", F.lit(revision))
-        append_rows(revised, self.path, self._columns, self.partition_by)
+        append_rows(rows.withColumn("revision", F.lit(revision)), self.path, self._columns)
 
-    def read(self, before_revision: int | None = None) -> DataFrame:
-        """The current row of each key, or the one that was current before a revision."""
+    def read(self) -> DataFrame:
+        """The current row of each key."""
         rows = read_or_empty(self.spark, self.path, self._columns)
-        if before_revision is not None:
-            rows = rows.where(F.col("revision") < before_revision)
         latest = F.max_by(F.struct(*self.values), "revision").alias("latest")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")

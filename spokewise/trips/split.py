@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import moment
 from spokewise.operators.selection import key_at_rank
 
+SPLIT_ORDER = ["started_at", "ride_id"]
 TRAIN_SHARE = 0.8
 SKETCH_ACCURACY = 10_000
 
@@ -60,7 +61,7 @@ def split_in_time(trips: DataFrame, train_share: float = TRAIN_SHARE) -> Split:
     rank, earlier = math.floor(Fraction(str(train_share)) * total), 0
     for day, size in days:
         if earlier + size > rank:
-            keys = trips.where(start_day == F.lit(day)).select("started_at", "ride_id")
+            keys = trips.where(start_day == F.lit(day)).select(*SPLIT_ORDER)
             first, before = key_at_rank(keys, size, rank - earlier)
             start, cut = F.col("started_at"), moment(first.started_at)
             is_test = (start > cut) | ((start == cut) & (F.col("ride_id") >= first.ride_id))

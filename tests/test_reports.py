@@ -6,7 +6,8 @@ from datetime import timedelta
 
 import pytest
 
-from spokewise.plans import exploration, quality, service
+from spokewise.plans import exploration, quality
+from spokewise.plans.shift_alarm import shift_alarm
 from spokewise.queries import exploration as queries
 from spokewise.queries import exploration_sql, quality_sql
 from spokewise.queries.inputs import read_rides, read_trips
@@ -53,20 +54,17 @@ def test_estimated_percentiles_keep_their_rank_error(spark, odd_dir, odd_trips):
         assert brute_force.within_rank_error(row.duracion_min, minutes, row.per_mille / 1000, 0.001)
 
 
-@pytest.mark.parametrize("factor, direction", [(1.8, 1), (0.5, -1)])
-def test_only_a_lasting_shift_raises_the_alarm(table, factor, direction):
+@pytest.mark.parametrize("factor", [1.3, 0.7])
+def test_only_a_lasting_shift_raises_the_alarm_and_keeps_it_raised(table, factor):
     rng, log = random.Random(3), []
-    for hour in range(40):
-        scale, size = factor if hour == 20 or 30 <= hour < 36 else 1, 3 if hour == 31 else 300
+    for hour in range(72):
+        scale, size = factor if hour in (30, 31) or hour >= 48 else 1, 3 if hour == 49 else 300
         minutes = [scale * rng.uniform(5, 15) for _ in range(size)]
         log += [samples.log_entry(hour, samples.MARCH + timedelta(hours=hour), minutes)] * 5
-    hours = service.shift_alarm(table("serving_log", log)).orderBy("window_start").collect()
+    hours = shift_alarm(table("serving_log", log)).orderBy("window_start").collect()
     assert [row.state for row in hours] == [
-        *["no_history"] * 8,
-        *["usual"] * 12,
-        "shifted",
-        *["usual"] * 9,
-        *["shifted", "too_few", "shifted", "alarm", "alarm", "alarm"],
-        *["usual"] * 4,
+        *["no_history"] * 23,
+        *["usual"] * 26,
+        *["too_few", "usual"],
+        *["alarm"] * 21,
     ]
-    assert {row.direction for row in hours if row.alarm} == {direction}

@@ -1,6 +1,7 @@
 """Request validation and scoring. The bodies, sound and damaged, are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -43,6 +44,29 @@ def test_verdicts(table, endpoint, verdict, bodies):
     assert [row.verdict for row in judged.collect()] == [verdict] * len(bodies)
 
 
+def is_strict_json(text: str) -> bool:
+    try:
+        json.loads(text, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
+def test_randomly_damaged_bodies_are_json_exactly_when_python_says_so(table):
+    rng, bodies = random.Random(7), []
+    splinters = [*'{}[]",:\\/ \n\t\x0b\x00.-+eE01\'#\xa0\ufeff']
+    splinters += ["", "\\u00e9", "\\ud800", "null", "NaN"]
+    for _ in range(4000):
+        text = rng.choice([GOOD, '{"a":[1,-2.5e3,{"b":null}],"c":"\\n"}', "[0]", "10", "true"])
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(text))
+            text = text[:place] + rng.choice(splinters) + text[place + rng.randint(0, 1) :]
+        bodies.append(text)
+    judged = requests.judge_calls(table("predict_calls", calls(bodies))).select("verdict").collect()
+    found = {body: row.verdict != "bad_json" for body, row in zip(bodies, judged, strict=True)}
+    assert [body for body in bodies if found[body] != is_strict_json(body)] == []
+
+
 def test_field_errors(table):
     cases = [
         ("started_at", '"2025-09-18T08:30:00.25+02:00"', "zoned"),
