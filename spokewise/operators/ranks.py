@@ -26,6 +26,7 @@ from spokewise.operators.staging import Lookup, in_parallel
 MAX_CELL_ROWS = 1_000_000
 CELLS_PER_LOG_UNIT = 400
 MIN_CELLS_PER_CUT, MAX_CELLS_PER_CUT = 2**10, 2**16
+# The least number of pieces in which a large group is handed to tasks.
 MIN_BLOCKS = 16
 
 # Picks cells by the columns that ``ranked_values`` describes; the window spans a cell's siblings.
@@ -42,6 +43,12 @@ def _first_cell(value: str) -> Column:
     return F.expr(f"coalesce(floor({scaled}), 0)")
 
 
+def _too_large(weight: str) -> Column:
+    """Also true for a cell that would fit a task, but make it the straggler of its group."""
+    fair_share = f"greatest(total_{weight} div {MIN_BLOCKS}, {MAX_CELL_ROWS // 8})"
+    return F.expr(f"_low < _high AND _size > least({fair_share}, {MAX_CELL_ROWS})")
+
+
 def _finer_cell(value: str) -> Column:
     """Cuts a cell into equal parts, enough for each to expect a quarter of the row limit."""
     parts = f"greatest(4 * _size div {MAX_CELL_ROWS}, {MIN_CELLS_PER_CUT})"
@@ -93,8 +100,7 @@ class _Cells:
         self.columns, self._cuts = list(keys), []
         self._facts = ["_size", "_low", "_high", *_inherited(weights)]
         extent = [F.expr("count(*) _size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
-        too_large = F.expr(f"_size > {MAX_CELL_ROWS} AND _low < _high")
-        number = _first_cell(value)
+        number, too_large = _first_cell(value), _too_large(weights[0])
         while not self._cuts or self.any(too_large):
             cell, nested = f"_cell_{len(self._cuts)}", bool(self._cuts)
             grouped = self.place(rows).groupBy(*self.columns, number.alias(cell))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.reshape import repeat_rows
 from spokewise.operators.staging import cached
 
-MAX_SORTED_ROWS = 500_000
+MAX_SORTED_ROWS = 200_000
 PIVOT_SAMPLE_ROWS = 20_000
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import moment
-from spokewise.operators.reshape import side_by_side, stack
+from spokewise.operators.reshape import side_by_side
 from spokewise.operators.staging import Lookup, cached, in_parallel, settle
 from spokewise.operators.validation import evaluate
 from spokewise.schema import DELIVERY, RIDES, TRIP, require_types
@@ -30,30 +30,36 @@ def _digest(*columns: str) -> Column:
     return F.bit_xor(F.xxhash64(*columns)).alias("digest")
 
 
-def _unhandled(table: PublishedTable, batches: DataFrame) -> Lookup:
-    identity = [*table.keys, "raw_rows", "digest"]
-    return Lookup(batches.join(table.ledger.read(), identity, "left_anti").select(*identity))
+def _unhandled(table: PublishedTable, batches: DataFrame, by_content: bool) -> Lookup:
+    """The batches that the ledger does not know, by their keys alone or also by their content."""
+    identity = [*table.keys, "raw_rows", "digest"] if by_content else table.keys
+    return Lookup(batches.select(*identity).join(table.ledger.read(), identity, "left_anti"))
+
+
+def _violations(rows: DataFrame, keys: list[str], file_checks: DataFrame | None) -> DataFrame:
+    contracts = [RAW, CLEAN_ON_KEPT_ROWS]
+    checks = evaluate(cleaning.with_outcome(rows), contracts, keys, groups=file_checks)
+    if file_checks is not None:
+        checks = checks.unionByName(file_checks)
+    return settle(checks.where("NOT passed").drop("passed"))
 
 
 def _publish(
     table: PublishedTable,
     load_no: int,
     rows: DataFrame,
-    pending: Lookup,
+    batches: DataFrame,
     file_checks: DataFrame | None = None,
 ) -> None:
-    """Judge the pending batches, write the clean rows of those that pass, and then commit."""
+    """Judge the batches by their rows, write the clean rows of those that pass, and then commit."""
     keys = table.keys
-    tagged = cleaning.with_outcome(pending.join(rows, keys, "left_semi"))
-    checks = evaluate(tagged, [RAW, CLEAN_ON_KEPT_ROWS], keys, groups=pending.table)
-    if file_checks is not None:
-        checks = stack([checks, pending.join(file_checks, keys, "left_semi")])
-    violations = settle(checks.where("NOT passed").drop("passed"))
+    judging = [partial(_violations, rows, keys, file_checks), partial(settle, batches)]
+    violations, batches = in_parallel(table.spark, judging)
 
     failed = violations.groupBy(*keys).agg(F.collect_set("contract").alias("failed"))
     cases = " ".join(f"WHEN array_contains(failed, '{c}') THEN '{v}'" for c, v in _VERDICTS.items())
     verdict = F.expr(f"CASE {cases} ELSE '{PASSED}' END")
-    verdicts = settle(side_by_side(keys, pending.table, failed).withColumn("verdict", verdict))
+    verdicts = settle(side_by_side(keys, batches, failed).withColumn("verdict", verdict))
     passing = Lookup(verdicts.where(F.col("verdict") == PASSED).select(*keys))
     trips = cleaning.clean(passing.join(rows, keys, "left_semi"))
     writes = [
@@ -74,10 +80,15 @@ def _with_live_totals(table: PublishedTable) -> DataFrame:
     return side_by_side(table.keys, table.ledger.read(), totals).fillna(0, ["rows", "minutes"])
 
 
-def _arrived_with(rides: DataFrame, deliveries: Lookup) -> DataFrame:
-    """The rides that came no earlier than these deliveries; the scan skips older row groups."""
+def _deliveries(rides: DataFrame) -> DataFrame:
+    return rides.groupBy(*DELIVERY).agg(F.count("*").alias("raw_rows"), _digest(*TRIP))
+
+
+def _rides_of(deliveries: Lookup, rides: DataFrame) -> DataFrame:
+    """The filter on the time of arrival lets every scan skip the history's row groups."""
     earliest = deliveries.table.coalesce(1).agg(F.min("delivered_at")).first()[0]
-    return rides.where(F.col("delivered_at") >= moment(earliest))
+    recent = rides.where(F.col("delivered_at") >= moment(earliest))
+    return deliveries.join(recent, list(DELIVERY), "left_semi")
 
 
 def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False) -> PublishedTable:
@@ -88,14 +99,10 @@ def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False)
     """
     require_types(rides, RIDES)
     table = PublishedTable(rides.sparkSession, table_dir, DELIVERY)
-    if not recheck:
-        arrived = rides.select(*DELIVERY).distinct()
-        new = Lookup(arrived.join(table.ledger.read(), table.keys, "left_anti"))
-        rides = new.join(_arrived_with(rides, new), table.keys, "left_semi")
-    deliveries = rides.groupBy(*DELIVERY).agg(F.count("*").alias("raw_rows"), _digest(*TRIP))
-    pending = _unhandled(table, deliveries)
+    pending = _unhandled(table, _deliveries(rides), by_content=recheck)
     if not pending.table.isEmpty():
-        _publish(table, table.next_load(), _arrived_with(rides, pending), pending)
+        rows = _rides_of(pending, rides)
+        _publish(table, table.next_load(), rows, pending.table if recheck else _deliveries(rows))
     return table
 
 
@@ -152,12 +159,14 @@ def ingest_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     digests = lines.groupBy("file_name").agg(_digest("line_no", "raw_line"))
     with cached(csv_files.parse_lines(lines, headers)) as parsed:
         report = settle(side_by_side(table.keys, csv_files.schema_report(parsed, headers), digests))
-        pending = _unhandled(table, report.withColumnRenamed("data_lines", "raw_rows"))
+        batches = report.withColumnRenamed("data_lines", "raw_rows")
+        pending = _unhandled(table, batches, by_content=True)
         if not pending.table.isEmpty():
-            load_no = table.next_load()
-            quarantine = pending.join(csv_files.quarantined_lines(parsed), table.keys, "left_semi")
+            of_pending = partial(pending.join, keys=table.keys, how="left_semi")
+            load_no, trips = table.next_load(), of_pending(csv_files.typed_trips(parsed))
+            quarantine = of_pending(csv_files.quarantined_lines(parsed))
             write_table(quarantine, f"{table.load_dir(load_no)}/quarantine")
-            _publish(table, load_no, csv_files.typed_trips(parsed), pending, _file_checks(report))
+            _publish(table, load_no, trips, pending.table, of_pending(_file_checks(report)))
     return _with_live_totals(table).selectExpr(
         "file_name",
         f"if(verdict = '{PASSED}', 'published', verdict) AS status",

@@ -157,7 +157,7 @@ def version_audit(serving_log: DataFrame, alias_moves: DataFrame) -> DataFrame:
         " WHEN champion = model_version THEN 'current' ELSE 'stale' END"
     )
     return (
-        Lookup(reigns)
+        Lookup(reigns.where("NOT reign_start <=> reign_end"))
         .join(calls, ["model_name"], "left", where=reigning)
         .groupBy(*_ROUTE, state.alias("state"))
         .agg(*call_totals(), *_period(), F.max_by("champion", "served_at").alias("last_champion"))
