@@ -6,12 +6,12 @@ is cut into ordered *cells* instead:
 1. One aggregation counts the rows of each cell. Running sums over these counts tell how many
    rows precede a cell.
 2. Only the cells that the caller wants are kept, for instance the one that holds the median.
-3. A wanted cell with more than ``MAX_CELL_ROWS`` rows is cut again, unless it is a single value.
+3. A wanted cell with too many different values for one task is cut again.
 4. The values of the remaining cells are sorted, each cell on its own.
 
 So a task sorts at most ``MAX_CELL_ROWS`` values per cell however skewed the groups or values
 are, and rows outside the wanted cells are never shuffled. The input is scanned once per cut and
-once more. For well-spread values one cut serves up to about a billion rows per group and two
+once more. Even if all values differ, one cut usually serves a billion rows per group and two
 serve trillions; six always suffice. The input must give the same rows on each scan.
 """
 
@@ -43,15 +43,26 @@ def _first_cell(value: str) -> Column:
     return F.expr(f"coalesce(floor({scaled}), 0)")
 
 
+def _most_distinct_values(value: str) -> Column:
+    """A ceiling on a cell's distinct values, so that one hot value does not get its cell cut.
+
+    The hashes of n values leave about 2/n of their range free at its ends, and more than 20/n
+    in fewer than one cell in ten million. Such a cell only slows a task; results stay exact.
+    """
+    hashed = F.xxhash64(value).cast("double")
+    free = 1 - (F.max(hashed) - F.min(hashed)) / 2.0**64
+    return F.least(F.count("*"), F.ceil(F.try_divide(F.lit(20), free)))
+
+
 def _too_large(weight: str) -> Column:
     """Also true for a cell that would fit a task, but make it the straggler of its group."""
     fair_share = f"greatest(total_{weight} div {MIN_BLOCKS}, {MAX_CELL_ROWS // 8})"
-    return F.expr(f"_low < _high AND _size > least({fair_share}, {MAX_CELL_ROWS})")
+    return F.expr(f"_low < _high AND _load > least({fair_share}, {MAX_CELL_ROWS})")
 
 
 def _finer_cell(value: str) -> Column:
     """Cuts a cell into equal parts, enough for each to expect a quarter of the row limit."""
-    parts = f"greatest(4 * _size div {MAX_CELL_ROWS}, {MIN_CELLS_PER_CUT})"
+    parts = f"greatest(4 * _load div {MAX_CELL_ROWS}, {MIN_CELLS_PER_CUT})"
     return F.expr(f"floor(({value} - _low) / (_high - _low) * least({parts}, {MAX_CELLS_PER_CUT}))")
 
 
@@ -87,7 +98,10 @@ def _part_totals(weights: Sequence[str], nested: bool) -> list[Column]:
 
 
 class _Cells:
-    """The wanted cells of a column, cut until none is too large. Making them scans the rows."""
+    """The wanted cells of a column, cut until none is too large. Making them scans the rows.
+
+    A cell's load is what will be sorted: its distinct values, or with ``keep_rows`` its rows.
+    """
 
     def __init__(
         self,
@@ -96,15 +110,17 @@ class _Cells:
         value: str,
         weights: Sequence[str],
         wanted: Wanted | None = None,
+        keep_rows: bool = False,
     ):
         self.columns, self._cuts = list(keys), []
-        self._facts = ["_size", "_low", "_high", *_inherited(weights)]
+        self._facts = ["_size", "_load", "_low", "_high", *_inherited(weights)]
         extent = [F.expr("count(*) _size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
+        load = F.count("*") if keep_rows else _most_distinct_values(value)
         number, too_large = _first_cell(value), _too_large(weights[0])
         while not self._cuts or self.any(too_large):
             cell, nested = f"_cell_{len(self._cuts)}", bool(self._cuts)
             grouped = self.place(rows).groupBy(*self.columns, number.alias(cell))
-            cells = grouped.agg(*extent, *_part_totals(weights, nested))
+            cells = grouped.agg(*extent, load.alias("_load"), *_part_totals(weights, nested))
             siblings = Window.partitionBy(*self.columns)
             cells = with_positions(cells, siblings.orderBy(cell), weights, nested)
             if wanted:
@@ -163,7 +179,7 @@ def ordered_blocks(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFra
 def with_average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``rank_<column>``, from 1, for columns without nulls or NaN. Ties share their average."""
     rows = rows.withColumn("_one", F.lit(1))
-    cutting = [partial(_Cells, rows, [], name, ["_one"]) for name in columns]
+    cutting = [partial(_Cells, rows, [], name, ["_one"], keep_rows=True) for name in columns]
     mixed = F.expr("_low < _high")
     for name, cells in zip(columns, in_parallel(rows.sparkSession, cutting)):
         placed, within_cell = cells.place(rows), (F.col("_size") + 1) / 2

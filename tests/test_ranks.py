@@ -60,6 +60,12 @@ def test_no_cell_sorts_more_values_than_the_limit(spark, tiny_limits):
     assert ranked.groupby(cell, dropna=False).size().max() <= ranks.MAX_CELL_ROWS
 
 
+def test_a_hot_value_costs_no_further_scan(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "MAX_CELL_ROWS", 16_000)
+    rows = spark.range(60_000).selectExpr("6.5D + least(id, 20) / 1e6 AS value", "1 AS n")
+    assert "_cell_1" not in ranks.ranked_values(rows, [], ["n"]).columns
+
+
 def test_average_ranks_equal_pandas(spark, any_limits):
     ranked = ranks.with_average_ranks(frame_of(spark, hard_groups()), ["value"]).toPandas()
     assert len(ranked) == sum(map(len, hard_groups().values()))
