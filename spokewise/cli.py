@@ -160,8 +160,8 @@ def _stream_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep throughput, error ratio and percentiles up to date from the serving log."""
     entries = read_stream(spark, args.inbox, schema.SERVING_LOG)
     jobs = [
-        start_health(entries, f"{args.out}/health", args.every),
-        start_percentiles(entries, f"{args.out}/percentiles", args.every),
+        start_health(entries, f"{args.out}/health", args.every, args.lateness),
+        start_percentiles(entries, f"{args.out}/percentiles", args.every, args.lateness),
     ]
     spark.streams.awaitAnyTermination()
     for job in jobs:
@@ -198,6 +198,7 @@ _ARGUMENTS = {
     "--dry-run": {"action": "store_true", "help": "decide, but write nothing"},
     "--version": {"type": int, "help": "the version to make champion"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
+    "--lateness": {"metavar": "INTERVAL", "help": "bound the state by ignoring later entries"},
     "--save": {"metavar": "PATH", "help": "also write the result to this new Parquet table"},
 }
 
@@ -216,7 +217,7 @@ _JOBS = {
     "score": (_score, ["calls", "registry", "out", "--model"]),
     "stream-clean": (_stream_clean, ["inbox", "out", "--every"]),
     "stream-score": (_stream_score, ["inbox", "registry", "out", "--model", "--every"]),
-    "stream-service": (_stream_service, ["inbox", "out", "--every"]),
+    "stream-service": (_stream_service, ["inbox", "out", "--every", "--lateness"]),
     "stream-drift": (_stream_drift, ["inbox", "trips", "out", "--every"]),
     "query": (_query, ["name", "data", "--save"]),
 }

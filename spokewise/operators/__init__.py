@@ -1 +1,4 @@
-"""DataFrame operators that know nothing about trips and work on any table."""
+"""DataFrame operators that know nothing about trips and work on any table.
+
+The columns that they are told to work on must have plain names, which need no quoting in SQL.
+"""

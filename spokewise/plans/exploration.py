@@ -16,7 +16,7 @@ from spokewise.operators.quantiles import describe, quantiles
 from spokewise.operators.ranks import with_average_ranks
 from spokewise.operators.reshape import side_by_side, stack, with_totals
 from spokewise.operators.selection import repeatable_sample
-from spokewise.operators.staging import cached, settle, spread
+from spokewise.operators.staging import cached, settle
 from spokewise.plans.reports import Section, write_report
 from spokewise.schema import BIKE_TYPES, RIDER_TYPES
 from spokewise.sources.tables import table_of
@@ -281,6 +281,6 @@ def write_exploration_report(trips: DataFrame, out_dir: str) -> DataFrame:
 
     The trips are cleaned and given their features once, for all sections.
     """
-    with cached(spread(feature_table(trips))) as features:
+    with cached(feature_table(trips)) as features:
         features.count()
         return write_report(features, REPORT, out_dir)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 import spokewise
 from spokewise.models.registry import DEFAULT_MODEL, Registry
 from spokewise.operators.quantiles import quantiles
-from spokewise.operators.staging import cached, in_parallel, spread
+from spokewise.operators.staging import cached, in_parallel
 from spokewise.plans import drift
 from spokewise.plans.drift_check import run_drift_check
 from spokewise.plans.publishing import publish_deliveries
@@ -110,7 +110,7 @@ def run_flow(
     stages = _Stages(spark, f"{flow_dir}/runs/{run_id}")
     search = Search(Registry(spark, f"{flow_dir}/registry"), model_name, trials, run_id, run_id)
     if not stages.is_finished("results"):
-        with cached(spread(feature_table(with_features(table.read())))) as trips:
+        with cached(feature_table(with_features(table.read()))) as trips:
             split = split_in_time(trips)
             checks = {
                 "features": partial(_summarise_features, trips),

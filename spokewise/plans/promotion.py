@@ -22,6 +22,7 @@ from spokewise.models.registry import (
 )
 from spokewise.operators.reshape import side_by_side, stack
 from spokewise.operators.staging import settle
+from spokewise.sources.tables import append_rows
 
 # Changing the model in production has a cost, so a candidate must be clearly better.
 MARGIN = 0.02
@@ -99,7 +100,7 @@ def promote(
     if dry_run:
         return decisions.withColumn("champion_after", F.col("champion_version"))
     recorded = decisions.withColumn("decided_at", moment(datetime.now()))
-    recorded.write.parquet(f"{registry.root}/decisions", mode="append")
+    append_rows(recorded, f"{registry.root}/decisions", dict(recorded.dtypes))
     promoted = decisions.where(F.col("status") == GateStatus.PROMOTED.value)
     _point(registry, CHAMPION, promoted, "candidate_version")
     return _with_champion_after(registry, decisions)

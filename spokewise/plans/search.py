@@ -7,12 +7,12 @@ so a search that stopped is resumed by running it again under the same search gr
 import uuid
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokewise.models import ridge
@@ -22,7 +22,7 @@ from spokewise.models.metrics import METRICS, evaluate_models
 from spokewise.models.registry import CANDIDATE, DEFAULT_MODEL, Registry, standing
 from spokewise.models.ridge import RidgeModel
 from spokewise.models.store import Model, save_model
-from spokewise.operators.staging import cached, in_parallel, spread
+from spokewise.operators.staging import cached, in_parallel
 from spokewise.trips.features import MODEL_INPUTS, feature_table
 from spokewise.trips.split import Split, split_in_time
 
@@ -118,29 +118,32 @@ class Search:
         self, split: Split, histogram: Histogram | None, examples: list, versions: dict[int, int]
     ) -> None:
         models, choices = _fit_together([self.trials[n] for n in versions], split, histogram)
-        metrics = {row.model_no: row for row in evaluate_models(models, split.test).collect()}
-        runs = []
-        for (number, version), choice in zip(versions.items(), choices):
-            folder = self.registry.model_dir(version)
-            save_model(self.registry.spark, folder, models[choice], examples)
-            params = dict(vars(self.trials[number]))
-            runs.append(
-                {
-                    "model_version": version,
-                    "model_name": self.model_name,
-                    "search_group": self.group,
-                    "flow_run_id": self.flow_run_id,
-                    "trial": number,
-                    "model_family": params.pop("family"),
-                    "params": params,
-                    "corte_temporal": split.first_test_start,
-                    "n_train": split.n_train,
-                    "n_test": split.n_test,
-                    **{name: metrics[choice][name] for name in METRICS},
-                }
-            )
+        spark, outcomes = self.registry.spark, list(zip(versions.items(), choices))
+        saves = [
+            partial(save_model, spark, self.registry.model_dir(version), models[choice], examples)
+            for (_, version), choice in outcomes
+        ]
+        errors, *_ = in_parallel(spark, [partial(evaluate_models, models, split.test), *saves])
+        metrics = {row.model_no: row for row in errors.collect()}
+        runs = [self._run(*identity, split, metrics[choice]) for identity, choice in outcomes]
         self.registry.log_runs(runs)
 
+    def _run(self, number: int, version: int, split: Split, metrics: Row) -> dict:
+        params = asdict(self.trials[number])
+        return {
+            "model_version": version,
+            "model_name": self.model_name,
+            "search_group": self.group,
+            "flow_run_id": self.flow_run_id,
+            "trial": number,
+            "model_family": params.pop("family"),
+            "params": params,
+            "corte_temporal": split.first_test_start,
+            "n_train": split.n_train,
+            "n_test": split.n_test,
+            **{name: metrics[name] for name in METRICS},
+        }
+
     def mark_candidate(self) -> DataFrame:
         """Point the candidate alias at the best run, and return one row per trial."""
         best = self.runs().agg(F.min(standing())["model_version"]).first()[0]
@@ -165,6 +168,6 @@ def train_and_register(trips: DataFrame, search: Search) -> DataFrame:
     """Run what is left of a search on the trips' temporal split, and mark its candidate."""
     unfinished = search.unfinished()
     if unfinished:
-        with cached(spread(feature_table(trips))) as features:
+        with cached(feature_table(trips)) as features:
             search.train(split_in_time(features), unfinished)
     return search.mark_candidate()

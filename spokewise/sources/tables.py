@@ -42,9 +42,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_rows(df: DataFrame, path: str, columns: Columns) -> None:
-    """Append to a table, holding the new rows to its declared columns."""
+    """Append to a table, holding the new rows to its declared columns.
+
+    Tasks commit straight into the table. By default their files would wait for the job, and those
+    of a run that was killed would be swept in by the next run's append, after it redid their work.
+    """
     typed = df.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()])
-    typed.write.parquet(path, mode="append")
+    writer = typed.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.parquet(path, mode="append")
 
 
 @dataclass(frozen=True)

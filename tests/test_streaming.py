@@ -1,6 +1,8 @@
 """Each streaming job gives the batch answer for any arrival order, batching and restart."""
 
+import os
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -79,6 +81,20 @@ def test_service_health(spark, odd_dir, run_with_a_crash):
     assert_same_rows(windows.read(), run_sql(streaming_sql.STREAM_SERVICE_HEALTH, odd_dir))
 
 
+def test_a_lateness_bounds_the_remembered_ids(spark, tmp_path):
+    for day in range(5):
+        entry = samples.log_entry(day, samples.MARCH + timedelta(days=day), [5.0])
+        samples.write_rows(tmp_path / "in" / f"{day}.parquet", "serving_log", [entry, entry])
+        os.utime(tmp_path / "in" / f"{day}.parquet", (day, day))
+    stream = read_stream(spark, str(tmp_path / "in"), TABLES["serving_log"], files_per_batch=1)
+    job = service.start_health(stream, str(tmp_path), lateness="1 hour")
+    job.awaitTermination()
+    (ids,) = [state for state in job.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert ids.numRowsTotal <= 2
+    windows = service.health_table(spark, str(tmp_path)).read().collect()
+    assert [row.calls for row in windows] == [1] * 25
+
+
 def test_serving_percentiles(spark, run_with_a_crash):
     out_dir = run_with_a_crash("serving_log", service.start_percentiles)
     rows = {row[:2]: row for row in service.percentile_table(spark, out_dir).read().collect()}
