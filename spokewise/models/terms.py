@@ -41,7 +41,7 @@ def sum_of_terms() -> Column:
 def predict_with_each(trips: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """Each trip's true minutes once per model, with the model's name, version and prediction."""
     known = Lookup(models)
-    if known.is_small and not known.table.isEmpty():
+    if known.is_small and not known.is_empty:
         scored = _predict_in_batches(trips, known.table.collect(), output)
     else:
         scored = _join_timetable(trips, known.table).withColumn(output, sum_of_terms())

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from spokewise.sources.tables import write_table
 
 MAX_SMALL_ROWS = 200_000
 MAX_SMALL_BYTES = 32 * 2**20
+MAX_PUSHED_KEYS = 200
 SALTS = 16
 MAX_PARALLEL_JOBS = 8
 
@@ -28,17 +30,18 @@ def stage(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_dir(df.sparkSession, 'stage')}/rows")
 
 
-def _evaluate(df: DataFrame) -> tuple[DataFrame, bool]:
+def _evaluate(df: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """The evaluated table, and also its rows if it is small."""
     head = df.limit(MAX_SMALL_ROWS + 1).toArrow()
     if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
-        return stage(df), False
-    return df.sparkSession.createDataFrame(head, df.schema), True
+        return stage(df), None
+    return df.sparkSession.createDataFrame(head, df.schema), head
 
 
 def settle(summary: DataFrame) -> DataFrame:
     """Evaluate a summary now, so that later uses do not run its plan again."""
-    table, is_small = _evaluate(summary)
-    return table.coalesce(1) if is_small else table
+    table, rows = _evaluate(summary)
+    return table if rows is None else table.coalesce(1)
 
 
 class Lookup:
@@ -49,7 +52,17 @@ class Lookup:
     """
 
     def __init__(self, summary: DataFrame):
-        self.table, self.is_small = _evaluate(summary)
+        self.table, self._rows = _evaluate(summary)
+        self.is_small = self._rows is not None
+        self.is_empty = self.is_small and self._rows.num_rows == 0
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys are in the summary. A few text keys also prune the scan."""
+        if self.is_small and self._rows.num_rows <= MAX_PUSHED_KEYS:
+            for key in keys:
+                if pa.types.is_string(self._rows[key].type) and not self._rows[key].null_count:
+                    rows = rows.where(F.col(key).isin(self._rows[key].unique().to_pylist()))
+        return self.join(rows, keys, "left_semi")
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None

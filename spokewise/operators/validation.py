@@ -5,7 +5,7 @@ NaN counts as null throughout.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import literal
 from spokewise.operators.quantiles import quantiles
 from spokewise.operators.reshape import repeat_rows, stack
+from spokewise.operators.staging import Lookup, settle
 from spokewise.schema import Columns, ddl, require_types
 
 _LISTED = {"contract": "string", "check_name": "string", "column_name": "string", "none": "double"}
@@ -54,13 +55,18 @@ class UniqueCheck:
 
 @dataclass(frozen=True)
 class MedianCheck:
-    """The exact median must satisfy the comparison ``passes``."""
+    """The exact median must lie in a closed range."""
 
     column: str
-    passes: str
+    low: float
+    high: float
     name = "median"
     without_rows = None
 
+    @property
+    def passes(self) -> str:
+        return f"BETWEEN {self.low}D AND {self.high}D"
+
 
 Check = RowCheck | AggregateCheck | UniqueCheck | MedianCheck
 
@@ -135,6 +141,38 @@ def evaluate(
     )
 
 
+def violations(
+    rows: DataFrame,
+    contracts: Sequence[Contract],
+    keys: Sequence[str],
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """The failed checks of ``evaluate``, already evaluated, at half the scans.
+
+    A median lies in its range if most values do, which the shared aggregation can tell. So exact
+    medians are only computed for the other groups, which are few or none.
+    """
+    screens = [replace(c, checks=[_screen(check) for check in c.checks]) for c in contracts]
+    failed = settle(evaluate(rows, screens, keys, groups).where("NOT passed"))
+    is_median = F.col("check_name") == MedianCheck.name
+    doubtful = Lookup(failed.where(is_median).select(*keys).distinct())
+    if not doubtful.is_empty:
+        medians = [
+            replace(c, checks=[check for check in c.checks if isinstance(check, MedianCheck)])
+            for c in contracts
+        ]
+        exact = evaluate(doubtful.matching(rows, keys), medians, keys, doubtful.table)
+        failed = settle(failed.where(~is_median).unionByName(exact.where("NOT passed")))
+    return failed.drop("passed")
+
+
+def _screen(check: Check) -> Check:
+    if not isinstance(check, MedianCheck):
+        return check
+    share_in_range = f"avg(int({check.column} {check.passes}))"
+    return AggregateCheck(check.name, check.column, share_in_range, "> 0.5")
+
+
 def _observe(
     rows: DataFrame, checks: Sequence[tuple[Contract, Check]], keys: Sequence[str]
 ) -> list[DataFrame]:

@@ -21,7 +21,7 @@ MAX_LOGGED_MODELS = 50
 
 
 def leaderboard(model_runs: DataFrame) -> DataFrame:
-    """The runs of every search, ranked by MAE."""
+    """The runs of every search, ranked by MAE. A search is no larger than its grid of trials."""
     ranked = model_runs.where(F.col("search_group").isNotNull() & usable_mae().isNotNull())
     search = Window.partitionBy("model_name", "search_group").orderBy(standing())
     return ranked.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import moment
 from spokewise.operators.reshape import side_by_side
 from spokewise.operators.staging import Lookup, cached, in_parallel, settle
-from spokewise.operators.validation import evaluate
+from spokewise.operators.validation import violations
 from spokewise.schema import DELIVERY, RIDES, TRIP, require_types
 from spokewise.sources import csv_files
 from spokewise.sources.published import PASSED, PublishedTable
@@ -37,11 +37,10 @@ def _unhandled(table: PublishedTable, batches: DataFrame, by_content: bool) -> L
 
 
 def _violations(rows: DataFrame, keys: list[str], file_checks: DataFrame | None) -> DataFrame:
-    contracts = [RAW, CLEAN_ON_KEPT_ROWS]
-    checks = evaluate(cleaning.with_outcome(rows), contracts, keys, groups=file_checks)
-    if file_checks is not None:
-        checks = checks.unionByName(file_checks)
-    return settle(checks.where("NOT passed").drop("passed"))
+    failed = violations(cleaning.with_outcome(rows), [RAW, CLEAN_ON_KEPT_ROWS], keys, file_checks)
+    if file_checks is None:
+        return failed
+    return failed.unionByName(file_checks.where("observed > 0"))
 
 
 def _publish(
@@ -54,17 +53,17 @@ def _publish(
     """Judge the batches by their rows, write the clean rows of those that pass, and then commit."""
     keys = table.keys
     judging = [partial(_violations, rows, keys, file_checks), partial(settle, batches)]
-    violations, batches = in_parallel(table.spark, judging)
+    failures, batches = in_parallel(table.spark, judging)
 
-    failed = violations.groupBy(*keys).agg(F.collect_set("contract").alias("failed"))
+    failed = failures.groupBy(*keys).agg(F.collect_set("contract").alias("failed"))
     cases = " ".join(f"WHEN array_contains(failed, '{c}') THEN '{v}'" for c, v in _VERDICTS.items())
     verdict = F.expr(f"CASE {cases} ELSE '{PASSED}' END")
     verdicts = settle(side_by_side(keys, batches, failed).withColumn("verdict", verdict))
     passing = Lookup(verdicts.where(F.col("verdict") == PASSED).select(*keys))
-    trips = cleaning.clean(passing.join(rows, keys, "left_semi"))
+    trips = cleaning.clean(passing.matching(rows, keys))
     writes = [
         partial(table.write_trips, load_no, trips),
-        partial(write_table, violations, f"{table.load_dir(load_no)}/violations"),
+        partial(write_table, failures, f"{table.load_dir(load_no)}/violations"),
     ]
     in_parallel(table.spark, writes)
     table.commit(load_no, verdicts)
@@ -88,7 +87,7 @@ def _rides_of(deliveries: Lookup, rides: DataFrame) -> DataFrame:
     """The filter on the time of arrival lets every scan skip the history's row groups."""
     earliest = deliveries.table.coalesce(1).agg(F.min("delivered_at")).first()[0]
     recent = rides.where(F.col("delivered_at") >= moment(earliest))
-    return deliveries.join(recent, list(DELIVERY), "left_semi")
+    return deliveries.matching(recent, list(DELIVERY))
 
 
 def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False) -> PublishedTable:
@@ -100,7 +99,7 @@ def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False)
     require_types(rides, RIDES)
     table = PublishedTable(rides.sparkSession, table_dir, DELIVERY)
     pending = _unhandled(table, _deliveries(rides), by_content=recheck)
-    if not pending.table.isEmpty():
+    if not pending.is_empty:
         rows = _rides_of(pending, rides)
         _publish(table, table.next_load(), rows, pending.table if recheck else _deliveries(rows))
     return table
@@ -135,7 +134,7 @@ def load_lines(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _file_checks(report: DataFrame) -> DataFrame:
-    """The findings of the schema report, in the shape of contract checks."""
+    """The findings of the schema report, as contract checks that fail if they observe any."""
     unreadable = [
         f"('lines', '{name}', '*', double({name}))"
         for name in ("malformed_lines", "bad_times", "bad_coordinates")
@@ -144,8 +143,7 @@ def _file_checks(report: DataFrame) -> DataFrame:
     findings = [f"('header', 'missing_columns', missing_columns, double({missing}))", *unreadable]
     kind = "struct<contract:string,check_name:string,column_name:string,observed:double>"
     listed = ", ".join(f"cast({finding} AS {kind})" for finding in findings)
-    checks = report.selectExpr("file_name", f"inline(array({listed}))")
-    return checks.withColumn("passed", F.col("observed") == 0)
+    return report.selectExpr("file_name", f"inline(array({listed}))")
 
 
 def ingest_lines(lines: DataFrame, table_dir: str) -> DataFrame:
@@ -161,8 +159,8 @@ def ingest_lines(lines: DataFrame, table_dir: str) -> DataFrame:
         report = settle(side_by_side(table.keys, csv_files.schema_report(parsed, headers), digests))
         batches = report.withColumnRenamed("data_lines", "raw_rows")
         pending = _unhandled(table, batches, by_content=True)
-        if not pending.table.isEmpty():
-            of_pending = partial(pending.join, keys=table.keys, how="left_semi")
+        if not pending.is_empty:
+            of_pending = partial(pending.matching, keys=table.keys)
             load_no, trips = table.next_load(), of_pending(csv_files.typed_trips(parsed))
             quarantine = of_pending(csv_files.quarantined_lines(parsed))
             write_table(quarantine, f"{table.load_dir(load_no)}/quarantine")

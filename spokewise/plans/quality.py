@@ -61,7 +61,7 @@ def repeated_ids(rides: DataFrame) -> DataFrame:
     """
     counts = rides.where("ride_id IS NOT NULL").groupBy("ride_id").count()
     repeated = Lookup(counts.where("count > 1").select("ride_id"))
-    rows = repeated.join(nan_as_null(rides), ["ride_id"], "left_semi")
+    rows = repeated.matching(nan_as_null(rides), ["ride_id"])
     content = F.struct(*[name for name in TRIP if name != "ride_id"])
     return (
         rows.groupBy("ride_id")

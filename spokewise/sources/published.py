@@ -65,9 +65,9 @@ class PublishedTable:
     def read(self) -> DataFrame:
         """The current rows. Loads whose files have all been replaced are not opened."""
         live = Lookup(self.live_batches())
-        loads = sorted(live.table.coalesce(1).agg(F.collect_set("load_no")).first()[0])
-        if not loads:
+        if live.is_empty:
             return table_of(self.spark, [], self.columns)
+        loads = sorted(live.table.coalesce(1).agg(F.collect_set("load_no")).first()[0])
         reader = self.spark.read.schema(ddl(self.columns | {"load_no": "int"}))
         stored = reader.parquet(*[f"{self.load_dir(number)}/trips" for number in loads])
         return live.join(stored, [*self.keys, "load_no"], "left_semi").drop("load_no")

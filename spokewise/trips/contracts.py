@@ -67,7 +67,7 @@ CLEAN = Contract(
             fails=f"abs(duracion_min - {_ELAPSED_MINUTES}) >= 0.01",
             bad_number="duracion_min",
         ),
-        MedianCheck("duracion_min", "BETWEEN 3 AND 15"),
+        MedianCheck("duracion_min", 3, 15),
     ],
 )
 

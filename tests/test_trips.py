@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators.validation import evaluate
+from spokewise.operators.validation import Contract, MedianCheck, evaluate, violations
 from spokewise.plans import quality
 from spokewise.queries import preparation
 from spokewise.schema import DESTINATION, SchemaError
@@ -87,6 +87,15 @@ def test_the_clean_contract_notices_wrong_and_shifted_durations(table):
     assert failed_checks(slow, CLEAN) == {("median", "duracion_min")}
 
 
+def test_screening_medians_changes_no_verdict(spark, any_limits):
+    groups = {"in": [1, 4, 5], "half in": [2, 4], "half out": [1, 4], "apart": [1, 20], "out": [16]}
+    values = [(key, float(x)) for key, numbers in groups.items() for x in numbers] + [(None, NAN)]
+    rows = spark.createDataFrame(values, "key string, x double")
+    contracts = [Contract("shape", {"x": "double"}, [MedianCheck("x", 3, 15)])]
+    found = violations(rows, contracts, ["key"]).collect()
+    assert {row.key: row.observed for row in found} == {"half out": 2.5, "out": 16, None: None}
+
+
 def test_missing_and_mistyped_columns_are_named(table):
     rides = table("rides", [ride()])
     with pytest.raises(SchemaError, match="missing columns: ride_id, end_lat;"):
