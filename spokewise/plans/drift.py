@@ -85,9 +85,17 @@ def _present(sides: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name in sides.columns]
 
 
+def _of_kind(sides: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The sides and those of the columns that they have; with none, an empty stand-in."""
+    if present := _present(sides, columns):
+        return sides, present
+    return sides.limit(0).withColumn(columns[0], F.lit(0.0)), [columns[0]]
+
+
 def numeric_values(sides: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per trip and numeric column, as ``column_name`` and ``value``."""
-    return sides.unpivot([*keys, *SIDES], _present(sides, NUMERIC), "column_name", "value")
+    sides, columns = _of_kind(sides, NUMERIC)
+    return sides.unpivot([*keys, *SIDES], columns, "column_name", "value")
 
 
 def _decile_bins(stability: DataFrame) -> DataFrame:
@@ -208,11 +216,12 @@ class Comparison:
 
 
 def compare(sides: DataFrame, keys: Sequence[str] = (), ks: bool = False) -> Comparison:
-    """Compare the watched columns of each group; at least one of either kind must be present."""
+    """Compare, for each group, the watched columns that the sides have."""
+    labelled, categories = _of_kind(sides, CATEGORIES)
     values, tolerance = numeric_values(sides, keys), 0.0 if ks else None
     jobs = [
         partial(divergence.population_stability, values, [*keys, "column_name"], tolerance),
-        partial(divergence.contingency, sides, keys, _present(sides, CATEGORIES)),
+        partial(divergence.contingency, labelled, keys, categories),
     ]
     return Comparison(keys, *in_parallel(sides.sparkSession, jobs))
 

@@ -33,7 +33,7 @@ SAMPLE_SEED = 42
 DISTANCE_BANDS = 24
 FIRST_BAND_KM = 0.05
 MIN_TRIPS_PER_BAND = 30
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4000
 SKETCH_PER_MILLE = [10, 50, 250, 500, 750, 950, 990]
 CORRELATED = [TARGET, DISTANCE, "hora", "dia_semana"]
 
@@ -245,7 +245,7 @@ def distance_bands(trips: DataFrame) -> DataFrame:
 
 
 def sketched_percentiles(trips: DataFrame) -> DataFrame:
-    """Percentiles of minutes per rider and bike type in one scan, within 0.01% in rank."""
+    """Percentiles of minutes per rider and bike type in one scan, within 0.025% in rank."""
     levels = [step / 1000 for step in SKETCH_PER_MILLE]
     groups = trips.groupBy(*_GROUPS).agg(
         F.count("*").alias("viajes"),

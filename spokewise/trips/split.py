@@ -5,15 +5,23 @@ from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import moment
 from spokewise.operators.selection import key_at_rank
+from spokewise.sources.tables import table_of
 
 SPLIT_ORDER = ["started_at", "ride_id"]
 TRAIN_SHARE = 0.8
-SKETCH_ACCURACY = 10_000
+CUT_TOLERANCE = 0.001
+
+_CUT = {
+    "corte_temporal": "timestamp_ntz",
+    "viajes": "bigint",
+    "n_train": "bigint",
+    "n_test": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -47,37 +55,65 @@ class Split:
         return self.trips.withColumn("side", F.when(self.is_test, "test").otherwise("train"))
 
 
+@dataclass(frozen=True)
+class _Period:
+    """A stretch of the calendar: its first and last start, its trips and those before it."""
+
+    first: datetime
+    last: datetime
+    size: int
+    earlier: int
+
+
+class _Calendar:
+    """The trips counted per period, one row for each, and the ``rank`` of the first test trip."""
+
+    def __init__(self, trips: DataFrame, train_share: float, *period: Column):
+        if not 0 <= train_share < 1:
+            raise ValueError("train_share must be at least 0 and below 1")
+        counts = trips.groupBy(*period).agg(F.min("started_at"), F.max("started_at"), F.count("*"))
+        self.periods, self.total = [], 0
+        for *_, first, last, size in sorted(counts.collect()):
+            self.periods.append(_Period(first, last, size, self.total))
+            self.total += size
+        self.rank = math.floor(Fraction(str(train_share)) * self.total)
+
+    def key_at_cut(self, keys: DataFrame) -> tuple[Row, int]:
+        """The key at that rank, and how many trips come strictly before the key."""
+        period = next(p for p in self.periods if p.earlier + p.size > self.rank)
+        inside = keys.where(F.col("started_at").between(moment(period.first), moment(period.last)))
+        key, before = key_at_rank(inside, period.size, self.rank - period.earlier)
+        return key, period.earlier + before
+
+
 def split_in_time(trips: DataFrame, train_share: float = TRAIN_SHARE) -> Split:
     """Cut exactly after the first ``train_share`` of the trips, by start and then ride id.
 
     Copies of the first test trip all go to the test side. The table is never sorted: a count per
     calendar day finds the day of the cut, and only that day's trips are searched.
     """
-    if not 0 <= train_share < 1:
-        raise ValueError("train_share must be at least 0 and below 1")
-    start_day = F.col("started_at").cast("date")
-    days = sorted(trips.groupBy(start_day).count().collect())
-    total = sum(size for _, size in days)
-    rank, earlier = math.floor(Fraction(str(train_share)) * total), 0
-    for day, size in days:
-        if earlier + size > rank:
-            keys = trips.where(start_day == F.lit(day)).select(*SPLIT_ORDER)
-            first, before = key_at_rank(keys, size, rank - earlier)
-            start, cut = F.col("started_at"), moment(first.started_at)
-            is_test = (start > cut) | ((start == cut) & (F.col("ride_id") >= first.ride_id))
-            n_train = earlier + before
-            return Split(trips, is_test, first.started_at, n_train, total - n_train)
-        earlier += size
-    return Split(trips, F.lit(True), None, 0, 0)
+    start = F.col("started_at")
+    days = _Calendar(trips, train_share, start.cast("date"))
+    if not days.total:
+        return Split(trips, F.lit(True), None, 0, 0)
+    first, n_train = days.key_at_cut(trips.select(*SPLIT_ORDER))
+    cut = moment(first.started_at)
+    is_test = (start > cut) | ((start == cut) & (F.col("ride_id") >= first.ride_id))
+    return Split(trips, is_test, first.started_at, n_train, days.total - n_train)
 
 
 def approximate_cut(trips: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """A start time within 0.01% of the rows of the exact cut, and the exact size of each side."""
-    start = trips.agg(F.percentile_approx("started_at", train_share, SKETCH_ACCURACY)).first()[0]
-    cut = moment(start)
-    return trips.agg(
-        cut.alias("corte_temporal"),
-        F.count("*").alias("viajes"),
-        F.count_if(F.col("started_at") < cut).alias("n_train"),
-        F.count_if(F.col("started_at") >= cut).alias("n_test"),
-    ).where("viajes > 0")
+    """A start time within 0.1% of the trips of the exact cut, and the exact size of each side.
+
+    Usually the first trip of some hour is near enough, and one scan does it. Only if the hour of
+    the cut is too busy for that is it searched.
+    """
+    start = F.col("started_at")
+    hours, cuts = _Calendar(trips, train_share, start.cast("date"), F.hour(start)), []
+    if hours.total:
+        nearest = min(hours.periods, key=lambda hour: abs(hour.earlier - hours.rank))
+        cut, n_train = nearest.first, nearest.earlier
+        if abs(n_train - hours.rank) > CUT_TOLERANCE * hours.total:
+            (cut,), n_train = hours.key_at_cut(trips.select(start))
+        cuts.append(dict(zip(_CUT, (cut, hours.total, n_train, hours.total - n_train))))
+    return table_of(trips.sparkSession, cuts, _CUT)

@@ -128,6 +128,14 @@ def test_two_draws_from_one_population_raise_no_alert(sides_of):
     assert check.status == Status.STEADY and check.verdict.where("drift").isEmpty()
 
 
+@pytest.mark.parametrize("shared", ["duracion_min", "member_casual"])
+def test_columns_that_a_side_lacks_are_skipped(table, shared):
+    changed = delivery("b", slowdown=3, member_casual="casual")
+    reference, actual = (usable_trips(table("rides", rows)) for rows in (delivery("a"), changed))
+    (row,) = check_drift(drift.sides_of_tables(reference, actual.select(shared))).verdict.collect()
+    assert (row.column_name, row.fraccion, row.status) == (shared, 1.0, Status.ALERT)
+
+
 def test_noise_raises_the_threshold_on_small_samples(sides_of):
     check = check_drift(sides_of(delivery("a", 200), delivery("b", 200, seed=2)), min_trips=1)
     duration = check.verdict.where("column_name = 'duracion_min'").first()

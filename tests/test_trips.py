@@ -12,6 +12,7 @@ from spokewise.schema import DESTINATION, SchemaError
 from spokewise.trips import cleaning
 from spokewise.trips.contracts import CLEAN, RAW
 from spokewise.trips.features import with_features
+from tests.brute_force import read_trips
 from tests.compare import assert_same_rows
 from tests.samples import MARCH, NAN, delivery, odd_rides, ride
 
@@ -119,9 +120,12 @@ def test_features(table):
     assert [row[-4:-1] for row in (out, back, loop)] == [(23, 5, True), (0, 6, True), (9, 0, False)]
 
 
-def test_the_approximate_cut_is_near_the_exact_one(spark, odd_dir, odd_trips):
-    cut = preparation.approx_temporal_cut(spark, odd_dir).first()
-    starts, n = odd_trips.started_at, len(odd_trips)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_the_approximate_cut_is_near_the_exact_one(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    cut = preparation.approx_temporal_cut(spark, folder).first()
+    starts = read_trips(folder).started_at
+    n = len(starts)
     assert (cut.viajes, cut.n_train) == (n, (starts < cut.corte_temporal).sum())
     assert cut.n_train <= 0.801 * n + 1 and (starts <= cut.corte_temporal).sum() >= 0.799 * n - 1
     assert cut.n_test == n - cut.n_train
