@@ -73,12 +73,9 @@ def repeatable_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     copies are drawn independently. The lowest tickets win. Tickets far too high to win are
     discarded where they are, which keeps the final selection small on any number of partitions.
     """
-    total = rows.count()
-    if total <= size:
-        return rows
-    copies = repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    highest_hope = (2 * size + 1000) / counted.agg(F.sum("_copies")).scalar()
     ticket = F.xxhash64(F.lit(seed), *rows.columns, "copy_no") / 2.0**64 + 0.5
-    hopeful = copies.withColumn("_ticket", ticket).where(
-        F.col("_ticket") <= (2 * size + 1000) / total
-    )
+    tickets = repeat_rows(counted, "_copies").withColumn("_ticket", ticket)
+    hopeful = tickets.where(F.col("_ticket") <= highest_hope)
     return hopeful.orderBy("_ticket", *rows.columns).limit(size).select(*rows.columns)

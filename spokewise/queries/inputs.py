@@ -1,6 +1,7 @@
 """The inputs that many queries start from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,15 +32,18 @@ def summarise_trips(
         return settle(summary(trips))
 
 
+@contextmanager
+def cached_split(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[Split]:
+    """The split of cached trips, so that finding the cut and the block's work share one scan."""
+    with cached(read_trips(spark, data_dir).select(*SPLIT_ORDER, *columns)) as trips:
+        yield split_in_time(trips)
+
+
 def summarise_split(
     spark: SparkSession, data_dir: str, summary: Callable[[Split], DataFrame], *columns: str
 ) -> DataFrame:
-    """Like ``summarise_trips``; the search for the cut shares the one scan of the rides."""
-
-    def on_split(trips: DataFrame) -> DataFrame:
-        return summary(split_in_time(trips))
-
-    return summarise_trips(spark, data_dir, on_split, *SPLIT_ORDER, *columns)
+    with cached_split(spark, data_dir, *columns) as split:
+        return settle(summary(split))
 
 
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:

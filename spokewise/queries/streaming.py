@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.serving import StoredChampions
-from spokewise.operators.staging import cached
 from spokewise.plans.drift import NUMERIC
-from spokewise.queries.inputs import read_champions, read_trips
+from spokewise.queries.inputs import cached_split, read_champions
 from spokewise.session import scratch_dir
 from spokewise.streaming import cleaning, drift, scoring, service
 from spokewise.streaming.runtime import stream_table
-from spokewise.trips.split import SPLIT_ORDER, split_in_time
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +42,7 @@ def stream_serving_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's PSI against the training trips; no rows if there are none."""
     rides, out_dir = stream_table(spark, data_dir, "rides"), scratch_dir(spark, "weeks")
-    with cached(read_trips(spark, data_dir).select(*SPLIT_ORDER, *NUMERIC)) as trips:
-        split = split_in_time(trips)
+    with cached_split(spark, data_dir, *NUMERIC) as split:
         if split.n_train:
             drift.start_drift_monitor(rides, split.train, out_dir).awaitTermination()
     return drift.week_table(spark, out_dir).read()

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.registry import Registry
+from spokewise.operators.staging import settle
 from spokewise.plans import flow, modelling, search
 from spokewise.queries.inputs import (
+    cached_split,
     read_champions,
     read_rides,
-    read_split,
     read_trips,
     summarise_split,
 )
@@ -22,7 +23,8 @@ _EXAMPLES = [*MODEL_INPUTS, TARGET]
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as an input vector, with categories learned from the training trips."""
-    return modelling.one_hot_features(read_split(spark, data_dir))
+    with cached_split(spark, data_dir, *_EXAMPLES) as split:
+        return modelling.one_hot_features(split)
 
 
 def baseline_median_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that gradient-boosted trees predict for every test trip."""
-    return modelling.boosted_predictions(read_split(spark, data_dir))
+    with cached_split(spark, data_dir, *_EXAMPLES) as split:
+        return modelling.boosted_predictions(split)
 
 
 def subgroup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +61,9 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored champion's error on the newest trips, against its logged MAE."""
-    test, champions = read_split(spark, data_dir).test, read_champions(spark, data_dir)
-    return modelling.champion_backtest(test, champions, read_table(spark, data_dir, "model_runs"))
+    champions, runs = read_champions(spark, data_dir), read_table(spark, data_dir, "model_runs")
+    with cached_split(spark, data_dir, *_EXAMPLES) as split:
+        return settle(modelling.champion_backtest(split.test, champions, runs))
 
 
 def train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
