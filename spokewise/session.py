@@ -1,22 +1,30 @@
 """The Spark session, and the shared folder in which jobs keep intermediate tables."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from spokewise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODE_ARCHIVE = "spokewise-code.zip"
+
+# Rows can be long texts, so batches for Python workers are bounded by size and not only by count.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **BATCH_SETTINGS,
 }
 
 _lock = threading.RLock()
@@ -32,6 +40,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def adopt(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """For entry points that are handed a session: fill in the settings that it has left open."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session has chosen itself."""
@@ -70,3 +85,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     files.make_folder(spark, folder)
     files.remove_at_exit(spark, folder)
     return folder
+
+
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that it need not be installed on them."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _lock:
+        if not package.is_dir() or any(name.endswith(CODE_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_dir(spark, 'code')}/{CODE_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)

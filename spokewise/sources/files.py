@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    fs, location = _resolve(spark, path)
+    return fs.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, location = _resolve(spark, path)
     fs.mkdirs(location)
@@ -41,6 +47,10 @@ def new_run_folder(parent: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all. An existing file is never replaced."""
     fs, location = _resolve(spark, path)
     if fs.exists(location):
@@ -48,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if not fs.rename(draft, location):
