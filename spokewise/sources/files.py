@@ -16,10 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, which means the same on every machine."""
-    fs, location = _resolve(spark, path)
-    return fs.makeQualified(location).toUri().toASCIIString()
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly in a folder, without those that Spark treats as hidden."""
+    fs, location = _resolve(spark, folder)
+    names = (entry.getPath().getName() for entry in fs.listStatus(location) if entry.isFile())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def rename(spark: SparkSession, own_file: str, new_path: str) -> None:
+    """Give a file that this application has just written its final name."""
+    fs, location = _resolve(spark, own_file)
+    if not fs.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not write {new_path}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
