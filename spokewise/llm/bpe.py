@@ -8,6 +8,8 @@ each distinct word of a batch is merged only once. Nothing is shuffled.
 
 import heapq
 import json
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
+from tokenizers import Regex, pre_tokenizers
 
 from spokewise.llm.runtime import array_function, flat_bytes, places_in_runs, readable
 
@@ -153,18 +156,35 @@ def _cut_at_spaces(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, n
 
 
 def _split_words(vocabulary: Vocabulary, chunks: list[str]) -> pa.ListArray:
-    longest_first = sorted(vocabulary.specials, key=len, reverse=True)
-    special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
+    everything = " ".join(chunks)
+    specials = sorted((s for s in vocabulary.specials if s in everything), key=len, reverse=True)
+    special = regex.compile(f"({'|'.join(map(regex.escape, specials))})")
+    words_of = _word_finder(set(everything))
 
     def around_specials(chunk: str) -> list[str]:
         pieces = enumerate(special.split(chunk))
-        return [word for n, piece in pieces for word in ([piece] if n % 2 else WORD.findall(piece))]
+        return [word for n, piece in pieces for word in ([piece] if n % 2 else words_of(piece))]
 
-    has_specials = longest_first and special.search(" ".join(chunks))
-    split = around_specials if has_specials else WORD.findall
+    split = around_specials if specials else words_of
     return pa.array(map(split, chunks), pa.list_(pa.large_string()), size=len(chunks))
 
 
+def _word_finder(characters: set[str]) -> Callable[[str], list[str]]:
+    """Regex engines disagree on which of the newest characters are letters. Chunks that hold one
+    are cut by the engine of the tokenizers library, so that the ids stay the same as there."""
+    newest = {c for c in characters if unicodedata.category(c) == "Cn"}
+    if not newest:
+        return WORD.findall
+    splitter = pre_tokenizers.Split(Regex(WORD.pattern), "isolated")
+
+    def words_of(chunk: str) -> list[str]:
+        if newest.isdisjoint(chunk):
+            return WORD.findall(chunk)
+        return [word for word, _ in splitter.pre_tokenize_str(chunk)]
+
+    return words_of
+
+
 def _concatenate(lists: pa.ListArray, group_offsets: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(group_offsets), lists.values)
 
