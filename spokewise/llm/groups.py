@@ -21,7 +21,7 @@ def totals_per_salt(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return groups.withColumn("salt", F.explode("salt"))
 
 
-def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, key: str, spread_by: Column | str, **totals: Column) -> DataFrame:
     """Like aggregates over a window partitioned by the non-null ``key``. Reads ``rows`` twice."""
     salted = rows.select("*", salt(spread_by))
     return salted.join(totals_per_salt(salted, key, **totals), [key, "salt"]).drop("salt")

@@ -14,9 +14,15 @@ from spokewise.llm import bpe
 from spokewise.llm.decontamination import find_contamination
 from spokewise.llm.documents import text_of
 from spokewise.llm.exact_duplicates import find_exact_duplicates
+from spokewise.llm.html_text import main_text
+from spokewise.llm.lexicon import TOXIC_SCORE, Lexicon
+from spokewise.llm.near_duplicates import find_near_duplicates
+from spokewise.llm.repeated_passages import remove_repeated_passages
 from spokewise.llm.secret_scan import BASE_KINDS, find_secrets
 from spokewise.llm.sharding import assign_shards, winning_shard
-from spokewise.session import BATCH_SETTINGS, adopt
+from spokewise.llm.toxicity import fit_lexicon, toxicity_score
+from spokewise.llm.warc import read_archives, write_archives
+from spokewise.session import BATCH_SETTINGS, adopt, scratch_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SHARDS = 24
@@ -34,6 +40,16 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def trained_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+    """A lexicon fitted to two thirds of the labels. The rest are held out, to measure it on."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_lexicon(docs, labels.where(~_held_out()))
+
+
 def _digest_of_list(values: Column | str) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
@@ -74,6 +90,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was kept from the lexicon's training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_score("text", trained_lexicon(docs, data_dir))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in the benchmark, and in which items."""
     found = find_contamination(
@@ -90,6 +114,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand twice in the corpus."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("doc")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and read its record back. A record that does not validate is an error."""
+    folder = f"{scratch_dir(spark, 'warc')}/archives"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    failure = F.raise_error(F.concat_ws(": ", "archive", "offset", "error"))
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return read_archives(spark, folder).select(
+        F.when(F.col("error").isNull(), F.col("page_id")).otherwise(failure).alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), stated_digest).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of it that stays."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("doc")
@@ -114,3 +169,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(places(having("verdict", "live")), ",").alias("live_spans"),
         F.array_join(places(having("verdict", "example")), ",").alias("example_spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
