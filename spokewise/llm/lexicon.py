@@ -21,7 +21,6 @@ SUBSTITUTES = {
     "@": "a", "$": "s", "!": "i", "l": "i",
 }
 STEM = "*"
-STEM_LENGTHS = range(4, 8)
 # Added to a text's length, so that a few words cannot reach an extreme density.
 PRIOR_WORDS = 20
 TOXIC_SCORE = 0.7
@@ -35,7 +34,7 @@ class _PlainForms(dict):
     """A translation table that works out each character the first time it meets it."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code)).casefold()
+        parts = unicodedata.normalize("NFKC", chr(code)).casefold()
         visible = (_LATIN.get(c, c) for c in parts if unicodedata.category(c) not in ("Mn", "Cf"))
         self[code] = "".join(c if c.isalnum() or c in SUBSTITUTES else " " for c in visible)
         return self[code]
@@ -45,8 +44,11 @@ _PLAIN_FORMS = _PlainForms()
 
 
 def plain_words(text: str) -> list[str]:
-    """The words in lower case, without accents, invisible characters and homoglyphs."""
-    return text.translate(_PLAIN_FORMS).split()
+    """The words in lower case, without homoglyphs, invisible characters and stray marks.
+
+    Accented letters stay, since in many languages they tell an insult from a harmless word.
+    """
+    return unicodedata.normalize("NFC", text).translate(_PLAIN_FORMS).split()
 
 
 def substituted(plain: str) -> str:
@@ -54,10 +56,9 @@ def substituted(plain: str) -> str:
     return plain.encode().translate(_SUBSTITUTION).decode()
 
 
-def terms_in(text: str) -> list[str]:
-    """The distinct words and stems of a text that a lexicon could list."""
-    words = set(substituted(" ".join(_WORD.findall(text.translate(_PLAIN_FORMS)))).split())
-    return [*words, *{word[:n] + STEM for n in STEM_LENGTHS for word in words if len(word) >= n}]
+def folded_words(text: str) -> list[str]:
+    """The words of a text as a lexicon would list them."""
+    return substituted(" ".join(_WORD.findall(" ".join(plain_words(text))))).split()
 
 
 @dataclass(frozen=True)

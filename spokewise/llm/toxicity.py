@@ -1,11 +1,9 @@
 """Toxicity scores from a weighted lexicon, and fitting such a lexicon to labelled documents.
 
-A text is folded (case, accents, homoglyphs, digits for letters), searched for all terms at once by
+A text is folded (case, homoglyphs, digits for letters), searched for all terms at once by
 an Aho-Corasick automaton, and scored by the weight of its hits per word. Scoring shuffles nothing.
 """
 
-import heapq
-from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -13,14 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.documents import text_of
-from spokewise.llm.lexicon import SEED_LEXICON, STEM, TOXIC_SCORE, Lexicon, plain_words, terms_in
+from spokewise.llm.lexicon import SEED_LEXICON, STEM, TOXIC_SCORE, Lexicon, folded_words
 from spokewise.llm.runtime import per_text, stored
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES = 5_000
-MIN_TOXIC_EXAMPLES = 3
-MIN_PRECISION = 0.85
-HITS_TO_EXPLAIN = 2
+MAX_LEARNT_TERMS = 20_000
+STEM_LENGTHS = range(4, 9)
+MIN_SIGHTINGS = 3
+MIN_PRECISION = 0.8
+# About one word in this many is abusive, before any label is seen.
+PRIOR_ODDS_AGAINST = 1_000
 
 
 def toxicity_score(text: Column | str, lexicon: Lexicon = SEED_LEXICON) -> Column:
@@ -51,11 +51,10 @@ def fit_lexicon(
     texts count once. Without examples of both kinds, ``seed`` is returned as it is.
     """
     examples = stored(_examples(docs, labels, max_examples, doc_id, text))
-    if examples.select("toxic").distinct().count() < 2:
+    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if toxic_share in (None, 0, 1):
         return seed
-    candidates = replace(seed, weights=_candidate_weights(examples))
-    chosen = _explaining_terms(examples.where("toxic"), candidates)
-    lexicon = replace(seed, weights={**seed.weights, **{t: candidates.weights[t] for t in chosen}})
+    lexicon = replace(seed, weights={**seed.weights, **_learnt_weights(examples, toxic_share)})
     measured = examples.select(per_text(lexicon.density, "text", "double"), "toxic").collect()
     densities, toxic = map(np.array, zip(*measured, strict=True))
     return replace(lexicon, toxic_density=_best_cut(densities, toxic) or seed.toxic_density)
@@ -74,56 +73,48 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, doc_id: str, text:
     )
 
 
-def _candidate_weights(examples: DataFrame) -> dict[str, float]:
-    """The terms that are nearly only found in toxic examples, weighted by their smoothed share."""
-    terms = examples.select("toxic", per_text(terms_in, "text", "array<string>").alias("terms"))
-    n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
-    return dict(
-        terms.select("toxic", F.explode_outer("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
-        .where(F.col("term").isNotNull())
-        .where((n_toxic >= MIN_TOXIC_EXAMPLES) & (n_toxic >= MIN_PRECISION * n_all))
-        .orderBy(n_toxic.desc(), "term")
-        .limit(MAX_CANDIDATES)
-        .select("term", n_toxic / (n_all + 1))
-        .collect()
-    )
+def _learnt_weights(examples: DataFrame, toxic_share: float) -> dict[str, float]:
+    """The words and stems found almost only in toxic examples, weighted by how sure that is.
 
-
-def _explaining_terms(toxic: DataFrame, candidates: Lexicon) -> list[str]:
-    """Greedy set cover: keep taking the term that explains the most of what is still unexplained.
-
-    Harmless words that merely keep toxic company, as in near copies of one text, then find nothing
-    left to explain. Of equally good terms the most specific wins.
+    A sighting counts only in a new example and between new neighbours. Otherwise every rare word
+    of a toxic text with many near copies would look abusive. A stem also needs a new next letter each
+    time, so that one insult does not condemn all words that begin like it.
     """
-
-    def terms_hit(text: str) -> list[str]:
-        return [term for _, term in candidates.hits(plain_words(text))]
-
-    found = toxic.select(per_text(terms_hit, "text", "array<string>")).collect()
-    places = defaultdict(list)
-    for example, (terms,) in enumerate(found):
-        for term in terms:
-            places[term].append(example)
-    hits = {term: np.unique(examples, return_counts=True) for term, examples in places.items()}
-    needed = np.full(len(found), HITS_TO_EXPLAIN)
-
-    def priority(term: str) -> tuple:
-        examples, counts = hits[term]
-        gain = np.minimum(needed[examples], counts).sum() * candidates.weights[term]
-        return -gain, -counts.sum(), term.endswith(STEM), -len(term), term
-
-    chosen, queue = [], sorted(map(priority, hits))
-    while queue:
-        current = priority(heapq.heappop(queue)[-1])
-        examples, counts = hits[current[-1]]
-        if queue and current > queue[0]:
-            heapq.heappush(queue, current)
-        elif np.count_nonzero(needed[examples]) > 1:
-            chosen.append(current[-1])
-            needed[examples] = np.maximum(needed[examples] - counts, 0)
-    return chosen
+    texts = examples.withColumn("words", per_text(folded_words, "text", "array<string>"))
+    word, at = F.col("word"), F.col("at")
+    stems = [
+        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in STEM_LENGTHS
+    ]
+    terms = F.explode(F.array_compact(F.array(word, *stems))).alias("term")
+    neighbours = F.xxhash64(F.get("words", at - 1), F.get("words", at + 1))
+    forms = F.when(F.col("term").endswith(STEM), F.count_distinct(F.left(word, F.length("term"))))
+    toxic = (
+        texts.where("toxic")
+        .select(F.xxhash64("text").alias("example"), "words")
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .select("example", "word", neighbours.alias("neighbours"), terms)
+        .groupBy("term")
+        .agg(F.least(*map(F.count_distinct, ["example", "neighbours"]), forms).alias("sightings"))
+    )
+    clean = (
+        texts.where(~F.col("toxic"))
+        .select(F.explode_outer(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .select("count", terms)
+        .groupBy("term")
+        .agg(F.sum("count").alias("harmless"))
+    )
+    sightings = F.col("sightings")
+    precision = sightings / (sightings + F.zeroifnull("harmless"))
+    not_by_chance = 1 / (1 + PRIOR_ODDS_AGAINST * F.pow(toxic_share, sightings))
+    return dict(
+        toxic.join(clean, "term", "left")
+        .where((sightings >= MIN_SIGHTINGS) & (precision >= MIN_PRECISION))
+        .select("term", (precision * not_by_chance).alias("weight"))
+        .orderBy(F.desc("weight"), "term")
+        .take(MAX_LEARNT_TERMS)
+    )
 
 
 def _best_cut(densities: np.ndarray, toxic: np.ndarray) -> float | None:

@@ -15,7 +15,7 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "ïdíöt", "id\u200biot", "idiots", "(!diot)"]
+    "disguise", ["IDIOT!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "i\u0336d\u0336iot", "id\u200biot", "idiots", "(!diot)"]
 )
 def test_disguises_score_like_the_plain_word(disguise):
     assert SEED_LEXICON.score(f"you {disguise}") == SEED_LEXICON.score("you idiot") > TOXIC_SCORE
@@ -25,6 +25,7 @@ def test_terms_match_whole_words_outside_exception_phrases():
     lexicon = Lexicon({"ass": 1, "loser": 0.5, "loser face": 2}, frozenset({"wild ass"}))
     assert lexicon.density("a classic assessment of 455 wild\n ASS herds") == 0
     assert lexicon.density("wild ass, a$$ 1o5er$$$ loser face") == 3.5 / (6 + PRIOR_WORDS)
+    assert Lexicon({"taré": 1}).density("tare tare\u0301") == 1 / (2 + PRIOR_WORDS)
     assert Lexicon({}).score("anything") == 0
 
 
@@ -39,7 +40,6 @@ def test_fitting_learns_stems_and_not_the_company_they_keep(spark):
     clean = [(n, f"{prose(n, 60)} grub grubby") for n in range(100, 300)]
     marks = [(n, 1) for n, _ in toxic] + [(n, 0) for n, _ in clean] + [(None, 1), (100, None), (0, 0)]
     lexicon = fit_lexicon(documents(spark, toxic + clean), labels(spark, marks), max_examples=200)
-    assert len(lexicon.weights) == len(SEED_LEXICON.weights) + 1
     assert lexicon.score(f"{prose(999, 60)} grublissimo GRUBLOT") >= TOXIC_SCORE
     assert lexicon.score("bystander grubby") == 0
 
