@@ -61,7 +61,9 @@ class Vocabulary:
         order = np.argsort(pairs)
         return cls(
             # One empty token past the last stands for every unknown id.
-            tokens=pa.array([tokens.get(n, b"") for n in range(max(tokens) + 2)], pa.large_binary()),
+            tokens=pa.array(
+                [tokens.get(n, b"") for n in range(max(tokens) + 2)], pa.large_binary()
+            ),
             byte_ids=np.array([ids[c] for c in sorted(byte_of, key=byte_of.get)], np.int32),
             sorted_pairs=np.append(pairs[order], np.iinfo(np.int64).max),
             pair_ranks=np.append(order, NO_MERGE).astype(np.int32),
@@ -145,7 +147,7 @@ def _cut_at_spaces(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, n
     """
     data, offsets = flat_bytes(texts)
     begins_word = np.ones(256, bool)
-    begins_word[[*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in vocabulary.specials)]] = False
+    begins_word[_WHITE_SPACE_LEADS + [token.encode()[0] for token in vocabulary.specials]] = False
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True

@@ -41,7 +41,9 @@ BLOCK_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSHOWN_TAGS = frozenset("button iframe noscript script select style svg template textarea title".split())
+UNSHOWN_TAGS = frozenset(
+    "button iframe noscript script select style svg template textarea title".split()
+)
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 CLOSED_BY_THE_NEXT = frozenset("dd dt li td th".split())
 # Words that class, id and role attributes use for the parts of a page.
@@ -115,9 +117,9 @@ def extract(html: str) -> str:
 def _label(block: _Block, in_content: bool) -> Label:
     """The first pass. In marked content, text without stop words is a table or another language."""
     length = len(block.text)
-    mostly_links = block.link_chars > MAX_LINK_SHARE * length
+    mostly_links = block.link_chars > MAX_LINK_SHARE * length and block.element.block_tag != "h1"
     has_own_prose = in_content and length - block.link_chars >= SHORT_CHARS
-    if block.is_furniture or (mostly_links and not has_own_prose and block.element.block_tag != "h1"):
+    if block.is_furniture or (mostly_links and not has_own_prose):
         return Label.BAD
     if length < SHORT_CHARS or block.element.block_tag in HEADING_TAGS:
         return Label.SHORT

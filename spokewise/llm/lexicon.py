@@ -26,7 +26,9 @@ PRIOR_WORDS = 20
 TOXIC_SCORE = 0.7
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
-_SUBSTITUTION = bytes.maketrans("".join(SUBSTITUTES).encode(), "".join(SUBSTITUTES.values()).encode())
+_SUBSTITUTION = bytes.maketrans(
+    "".join(SUBSTITUTES).encode(), "".join(SUBSTITUTES.values()).encode()
+)
 _WORD = re.compile(r"\w+")
 
 
@@ -84,7 +86,7 @@ class Lexicon:
         return automaton
 
     def _matches(self, words: list[str]) -> Iterator[tuple[int, int, str]]:
-        """Word edges are judged before substitution, where a ``$`` or ``!`` may still end a word."""
+        """Word edges are judged before substitution, where ``$`` or ``!`` may still end a word."""
         plain = f" {' '.join(words)} "
         found = self._automaton.iter(substituted(plain)) if len(self._automaton) else ()
         for last, (length, terms) in found:

@@ -51,10 +51,14 @@ def find_near_duplicates(
     sequences = likely_among(docs, candidates).join(candidates, "doc").dropDuplicates(["doc"])
     sequences = stored(sequences.select("doc", "crowded", shingles.alias("shingles")))
 
-    blocks = members.groupBy("bucket", "block").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    blocks = members.groupBy("bucket", "block").agg(
+        F.sort_array(F.collect_list("doc")).alias("docs")
+    )
     roots = connected_components(_verify(blocks, sequences, method))
     if not (crowd := sequences.where("crowded")).isEmpty():
-        missed = _verify(_pairs_between_classes(_with_roots(crowd, roots), method), sequences, method)
+        missed = _verify(
+            _pairs_between_classes(_with_roots(crowd, roots), method), sequences, method
+        )
         roots = roots if missed.isEmpty() else connected_components(roots.union(missed))
 
     classes = with_totals(_with_roots(texts, roots), "root", "doc", class_size=F.sum("copies"))
@@ -88,7 +92,9 @@ def _sketch(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         shingles = method.shingles(text)
         return xxh3_128_digest(shingles.tobytes()), len(shingles), method.sketch(shingles)
 
-    described = per_text(describe, "text", "struct<digest: binary, length: int, sketch: array<long>>")
+    described = per_text(
+        describe, "text", "struct<digest: binary, length: int, sketch: array<long>>"
+    )
     return docs.select("doc", described.alias("described")).select("doc", "described.*")
 
 
@@ -176,8 +182,8 @@ def _pairs_between_classes(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs of texts from crowded buckets that are in different classes and might be near.
 
     With all shingles ordered by rarity, near texts share one among the first ``allowed edits + 1``
-    of each. A passage that many texts quote sorts last and so pairs none of them, and a large family
-    of near copies is one class by now.
+    of each. A passage that many texts quote sorts last and so pairs none of them, and a large
+    family of near copies is one class by now.
     """
 
     def label(values: pa.Array) -> pa.Array:

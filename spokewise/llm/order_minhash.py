@@ -43,7 +43,9 @@ class OrderMinHash:
 
     def sketch(self, shingles: np.ndarray) -> np.ndarray:
         labelled, taken = with_occurrences(shingles), min(self.n_minima, len(shingles))
-        rounds = np.array_split(self._permutations, 1 + labelled.size * self.n_hashes // _RANKS_AT_ONCE)
+        rounds = np.array_split(
+            self._permutations, 1 + labelled.size * self.n_hashes // _RANKS_AT_ONCE
+        )
         least = (np.argpartition(np.outer(some, labelled), taken - 1) for some in rounds)
         in_text_order = np.concatenate([np.sort(places[:, :taken]) for places in least])
         hashes = self._permutations
@@ -70,7 +72,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def within_edits(first: list, second: list, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``, filling only the band that such a path can use.
+    """Whether the edit distance is at most ``limit``, filling only the band that this allows.
 
     A column of the table is held as two integers, whose bits say where it rises and where it falls
     from one row to the next (Myers, 1999). Cells outside the band are taken to be reached by plain

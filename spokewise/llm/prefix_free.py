@@ -1,9 +1,9 @@
 """Prefix-free parsing, and the order of suffixes that follows from it.
 
 After Boucher et al., "Prefix-free parsing for building big BWTs" (2019). A *trigger* is a string of
-``TRIGGER_BYTES`` whose rolling hash is small, and a *phrase* runs up to the end of the next trigger.
-Every suffix of the text is then a suffix of a phrase, followed by a suffix of the parse. Only the
-first ``window`` bytes of each suffix matter here, so both are sorted to that depth.
+``TRIGGER_BYTES`` whose rolling hash is small, and a *phrase* runs up to the end of the next
+trigger. Every suffix of the text is then a suffix of a phrase, followed by a suffix of the parse.
+Only the first ``window`` bytes of each suffix matter here, so both are sorted to that depth.
 """
 
 from dataclasses import dataclass
@@ -62,7 +62,8 @@ class Parser:
         by that of the parse suffix behind them, which makes equal windows neighbours.
         """
         pairs = list(zip(contexts, leads.tolist(), strict=True))
-        phrases = pa.array([text[: lead + TRIGGER_BYTES] for text, lead in pairs]).dictionary_encode()
+        phrases = pa.array([text[: lead + TRIGGER_BYTES] for text, lead in pairs])
+        phrases = phrases.dictionary_encode()
         dictionary, offsets = flat_bytes(phrases.dictionary)
         parse_ranks, parse_lcp = _sort_strings([text[lead:] for text, lead in pairs], self.window)
 
@@ -74,7 +75,8 @@ class Parser:
 
         tied = np.flatnonzero(head[order[:-1]] == head[order[1:]])
         lower, upper = order[tied], order[tied + 1]
-        shared = leads[which[lower]] - start[lower] + _range_min(parse_lcp, tail[lower], tail[upper])
+        before_trigger = leads[which[lower]] - start[lower]
+        shared = before_trigger + _range_min(parse_lcp, tail[lower], tail[upper])
         repeated = np.zeros(len(order), bool)
         repeated[lower[shared >= self.window]] = repeated[upper[shared >= self.window]] = True
         return which[repeated], start[repeated]

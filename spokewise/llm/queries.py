@@ -127,7 +127,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("doc")
+    classes = find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

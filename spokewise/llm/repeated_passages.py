@@ -37,13 +37,13 @@ _PARSE = f"doc {DOC}, start int, length int, lead int, core long, fingerprint lo
 def remove_repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES
 ) -> DataFrame:
-    """Cut from each text all UTF-8 bytes inside a string of ``min_bytes`` that also starts elsewhere.
+    """Cut out all UTF-8 bytes inside any string of ``min_bytes`` that also starts elsewhere.
 
     All occurrences go, also overlapping ones within one text, and none spans two documents. Returns
     per row ``doc_id``, ``n_bytes``, the maximal removed ``spans``, ``n_removed`` and the remaining
-    bytes ``kept``, which may be cut inside a character. Null and empty texts have no bytes. Ids play
-    no part, and repeated rows are copies of each other. Other columns are ignored, and no rows give
-    no rows.
+    bytes ``kept``, which may be cut inside a character. Null and empty texts have no bytes. Ids
+    play no part, and repeated rows are copies of each other. Other columns are ignored, and no rows
+    give no rows.
     """
     parser = Parser(min_bytes)
     docs = keyed(docs, doc_id, text).withColumn("text", F.col("text").cast("binary"))
@@ -69,7 +69,9 @@ def remove_repeated_passages(
 
 def _parse(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     def fingerprints(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        pieces = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        pieces = [
+            text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)
+        ]
         return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
 
     def phrases_of(text: bytes) -> np.ndarray:
@@ -98,7 +100,9 @@ def _phrases_with_shared_cores(parse: DataFrame) -> DataFrame:
         first=F.min(place),
     )
     is_first = (place == F.col("first")).alias("is_first")
-    return stored(counted.select("doc", "start", "length", "lead", "entry.core", "copies", is_first))
+    return stored(
+        counted.select("doc", "start", "length", "lead", "entry.core", "copies", is_first)
+    )
 
 
 def _entries_to_sort(phrases: DataFrame) -> DataFrame:
@@ -150,5 +154,7 @@ def _without(content: Column, spans: Column) -> Column:
     """The bytes between the spans. Casts between bytes and text change nothing in them."""
     starts = F.array_prepend(spans.end, 0)
     ends = F.array_append(spans.start, F.length(content))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+    pieces = F.zip_with(
+        starts, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string")
+    )
     return F.array_join(pieces, "").cast("binary")

@@ -7,7 +7,7 @@ SPANS = "array<struct<start: int, end: int>>"
 
 
 def merged_spans(ranges: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the maximal runs that the (``start``, ``end``) rows cover, as sorted ``spans``."""
+    """Per ``key``, the maximal runs that (``start``, ``end``) rows cover, as sorted ``spans``."""
     in_order = Window.partitionBy(key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))

@@ -77,8 +77,8 @@ def _learnt_weights(examples: DataFrame, toxic_share: float) -> dict[str, float]
     """The words and stems found almost only in toxic examples, weighted by how sure that is.
 
     A sighting counts only in a new example and between new neighbours. Otherwise every rare word
-    of a toxic text with many near copies would look abusive. A stem also needs a new next letter each
-    time, so that one insult does not condemn all words that begin like it.
+    of a toxic text with many near copies would look abusive. A stem also needs a new next letter
+    each time, so that one insult does not condemn all words that begin like it.
     """
     texts = examples.withColumn("words", per_text(folded_words, "text", "array<string>"))
     word, at = F.col("word"), F.col("at")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 
 from spokewise.sources.tables import table_of
@@ -57,6 +58,12 @@ def given(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
+def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    for table in ("documents", "benchmark", "pages"):
+        duckdb.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return duckdb.sql(statement)
+
+
 def bag(rows) -> list[tuple]:
     """Rows in an order that depends only on their values."""
     return sorted(map(tuple, rows), key=repr)

@@ -51,7 +51,9 @@ def test_long_words_take_the_same_merges(vocabulary, library):
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, vocabulary, library):
-    docs = documents(spark, odd_rows()).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    docs = documents(spark, odd_rows()).select(
+        "doc_id", bpe.encode("text", vocabulary).alias("ids")
+    )
     found = docs.select("*", bpe.decode("ids", vocabulary)).collect()
     assert bag(found) == bag((n, ids_by(library, text), text or "") for n, text in odd_rows())
     assert queries.tokenized(documents(spark, []), vocabulary).collect() == []

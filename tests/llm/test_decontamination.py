@@ -73,7 +73,9 @@ def test_the_filter_drops_from_one_word_in_twenty(spark):
 
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = brute_force(
-        given(data_dir, "documents", "doc_id", "text"), given(data_dir, "benchmark", "item_id", "text")
+        given(data_dir, "documents", "doc_id", "text"), given(
+            data_dir, "benchmark", "item_id", "text"
+        )
     )
     expected = [(*counts, len(ids), sha256(",".join(ids)), bad) for *counts, ids, bad in expected]
     assert any(row[-1] for row in expected)

@@ -49,7 +49,8 @@ def test_groups_match_brute_force_even_if_most_fingerprints_collide(
 def test_the_exchange_marks_all_copies_and_few_others(spark):
     rows = spark.range(20_000).selectExpr("struct(id, id AS version) AS doc", "id % 19900 AS n")
     digests = rows.select("doc", F.unhex(F.sha2(F.col("n").cast("string"), 256)).alias("digest"))
-    marked = {row.doc.id for row in exact_duplicates._exchange(digests, 20_000).where("suspect").collect()}
+    suspects = exact_duplicates._exchange(digests, 20_000).where("suspect")
+    marked = {row.doc.id for row in suspects.collect()}
     assert marked >= {*range(100), *range(19_900, 20_000)}
     assert len(marked) < 260
 
@@ -58,7 +59,9 @@ def test_the_filter_keeps_one_row_of_each_group(spark):
     docs = documents(spark, [*odd_rows(), (30, "a  b"), (30, "a\tb"), (31, "a b")])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id").collect()) == bag([n] for n in [1, 3, 4, 5, 6, 6, None, None, -7, 30])
+    assert bag(kept.select("doc_id").collect()) == bag(
+        [n] for n in [1, 3, 4, 5, 6, 6, None, None, -7, 30]
+    )
 
 
 def test_an_empty_table(spark):

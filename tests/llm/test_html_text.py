@@ -25,8 +25,9 @@ def test_a_short_unmarked_article_is_still_found():
 
 
 def test_furniture_goes_however_much_it_reads_like_prose():
-    page = f"""<body class="sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{LONG}</div>
-        <form><main class="has-comments"><article><header><h1><a href="/t">Title</a></h1>By us</header>
+    page = f"""<body class="sidebar"><header><h1>Site</h1></header>
+        <div id="cookieNotice">{LONG}</div><form><main class="has-comments">
+        <article><header><h1><a href="/t">Title</a></h1>By us</header>
         <p>One.</p><div class="ad-slot">{LONG}</div><p>Two <span class="ad">buy</span>.</p>
         <aside>{LONG}</aside><p>{KEYWORDS}</p><p hidden>{LONG}</p>{LINKS}<p>Share</p>{LINKS}
         <form><p>{LONG}</p></form><section class="comments"><article>{LONG}</article></section>
@@ -48,7 +49,9 @@ def test_broken_markup_never_fails():
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, LINKS), (3, f"<p>{LONG}" * 5_000), (4, LONG), (4, LONG)]
     found = documents(spark, rows).select("doc_id", main_text("text")).collect()
-    assert bag(found) == bag([(1, ""), (2, ""), (None, ""), (3, "\n".join([LONG] * 5_000)), *rows[4:]])
+    assert bag(found) == bag(
+        [(1, ""), (2, ""), (None, ""), (3, "\n".join([LONG] * 5_000)), *rows[4:]]
+    )
     assert documents(spark, []).select(main_text("text")).collect() == []
 
 

@@ -86,11 +86,15 @@ def test_families_and_quoted_passages_match_brute_force(spark, monkeypatch, bloc
     texts += ["one two", "ONE  two", "one three", "la " * 100, "la " * 110, "la " * 300]
     random.Random(1).shuffle(texts)
     rows = list(enumerate(texts))
-    assert bag(find_near_duplicates(documents(spark, rows)).drop("doc").collect()) == brute_force(rows)
+    assert bag(
+        find_near_duplicates(documents(spark, rows)).drop("doc").collect()
+    ) == brute_force(rows)
 
 
 def test_the_filter_keeps_one_row_of_each_class_of_odd_rows(spark):
-    docs = documents(spark, [*odd_rows(), (20, edited(prose(4, 60_000), 1, 300)), (21, prose(8, 79))])
+    docs = documents(
+        spark, [*odd_rows(), (20, edited(prose(4, 60_000), 1, 300)), (21, prose(8, 79))]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id").collect()) == bag([n] for n in [1, 4, 5, 6, 6, None, -7, 21])
@@ -107,9 +111,12 @@ def test_components_join_chains_that_span_blocks(spark, monkeypatch):
     table = spark.createDataFrame(links, "a long, b long").repartition(4)
     table = table.selectExpr(*[f"struct({end} AS id, 0L AS version) AS {end}" for end in "ab"])
     found = [(a.id, b.id) for a, b in components.connected_components(stored(table)).collect()]
-    assert bag(found) == bag(pair for pair in classes_of(nodes, links).items() if len(set(pair)) > 1)
+    assert bag(found) == bag(
+        pair for pair in classes_of(nodes, links).items() if len(set(pair)) > 1
+    )
 
 
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = brute_force(given(data_dir, "documents", "doc_id", "text"))
+    expected = bag((doc_id, class_id, kept) for doc_id, class_id, _, kept in expected)
     assert bag(queries.near_duplicates(spark, data_dir).collect()) == expected

@@ -27,18 +27,24 @@ def brute_force(rows, size=200):
 
 def assert_matches_brute_force(spark, rows, size=200):
     found = remove_repeated_passages(documents(spark, rows), min_bytes=size).collect()
-    found = [(n, size, list(map(tuple, spans)), cut, bytes(kept)) for n, size, spans, cut, kept in found]
+    found = [
+        (n, size, list(map(tuple, spans)), cut, bytes(kept)) for n, size, spans, cut, kept in found
+    ]
     assert bag(found) == bag(brute_force(rows, size))
 
 
 def quoting_rows():
     rng, passage = random.Random(5), prose(1, 150)
-    texts = [f"{prose(n, 30)}{passage[rng.randrange(300) : rng.randrange(400, 900)]}" for n in range(40)]
+    texts = [
+        f"{prose(n, 30)}{passage[rng.randrange(300) : rng.randrange(400, 900)]}" for n in range(40)
+    ]
     texts += [edited(prose(50, 400), seed, 6) for seed in range(8)]
     digits = "".join(rng.choices("0123456789", k=399))
     texts += [f"{a}{digits[:200]}{a}|{a}{digits[200:]}{a}" for a in "xy"]
     texts += ["a" * 200, "b" * 201, "ab" * 3_000, "\x00" * 450, "é" * 99 + "è", "😀" * 60]
-    texts += [prose(60, 60) + "|" + prose(60, 60), prose(61, 60), prose(61, 60)[:150], prose(61, 60)[150:]]
+    texts += [
+        prose(60, 60) + "|" + prose(60, 60), prose(61, 60), prose(61, 60)[:150], prose(61, 60)[150:]
+    ]
     return list(enumerate(texts, start=100))
 
 

@@ -28,7 +28,9 @@ def test_shards_fill_by_weight_and_changes_move_only_what_they_must(spark):
 def test_places_depend_neither_on_partitions_nor_on_cells(spark, monkeypatch):
     first = assign_shards(spark.range(3_000), [1, 1, 1], "id").collect()
     monkeypatch.setattr(sharding, "MAX_CELLS", 3)
-    assert bag(assign_shards(spark.range(3_000).repartition(7), [1] * 3, "id").collect()) == bag(first)
+    assert bag(
+        assign_shards(spark.range(3_000).repartition(7), [1] * 3, "id").collect()
+    ) == bag(first)
     assert_gapless(first)
 
 
@@ -63,8 +65,12 @@ def test_written_files_hold_stretches_of_slots(spark, tmp_path):
 
 def test_the_query_places_every_document(spark, data_dir):
     rows = queries.document_shards(spark, data_dir).collect()
-    texts = [(n, (text or "").encode()) for n, text in given(data_dir, "documents", "doc_id", "text")]
-    assert bag(row[:4] for row in rows) == bag((n, len(t) + 8, zlib.crc32(t), "key") for n, t in texts)
+    texts = [
+        (n, (text or "").encode()) for n, text in given(data_dir, "documents", "doc_id", "text")
+    ]
+    assert bag(row[:4] for row in rows) == bag(
+        (n, len(t) + 8, zlib.crc32(t), "key") for n, t in texts
+    )
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
     assert_gapless(rows)

@@ -15,7 +15,8 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "i\u0336d\u0336iot", "id\u200biot", "idiots", "(!diot)"]
+    "disguise",
+    ["IDIOT!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "i\u0336d\u0336iot", "id\u200biot", "idiots", "(!diot)"],
 )
 def test_disguises_score_like_the_plain_word(disguise):
     assert SEED_LEXICON.score(f"you {disguise}") == SEED_LEXICON.score("you idiot") > TOXIC_SCORE
@@ -38,14 +39,16 @@ def test_fitting_learns_stems_and_not_the_company_they_keep(spark):
     toxic = [(n, f"{prose(n, 60)} grubl{n}x grubl{'ae'[n % 2]}") for n in range(30)]
     toxic += [(n, f"bystander {prose(0, 60)} grubla grublo {n}") for n in range(30, 40)]
     clean = [(n, f"{prose(n, 60)} grub grubby") for n in range(100, 300)]
-    marks = [(n, 1) for n, _ in toxic] + [(n, 0) for n, _ in clean] + [(None, 1), (100, None), (0, 0)]
+    marks = [(n, 1) for n, _ in toxic] + [(n, 0) for n, _ in clean]
+    marks += [(None, 1), (100, None), (0, 0)]
     lexicon = fit_lexicon(documents(spark, toxic + clean), labels(spark, marks), max_examples=200)
     assert lexicon.score(f"{prose(999, 60)} grublissimo GRUBLOT") >= TOXIC_SCORE
     assert lexicon.score("bystander grubby") == 0
 
 
 def test_odd_rows_and_empty_tables(spark):
-    docs, nothing = documents(spark, [*odd_rows(), (5, "moron"), (None, "moron")]), documents(spark, [])
+    docs = documents(spark, [*odd_rows(), (5, "moron"), (None, "moron")])
+    nothing = documents(spark, [])
     assert fit_lexicon(docs, labels(spark, [])) == SEED_LEXICON
     assert fit_lexicon(nothing, labels(spark, [(1, 1), (2, 0)])) == SEED_LEXICON
     kept = drop_toxic(docs, fit_lexicon(docs, labels(spark, [(1, 1), (4, 0), (6, 0)])))

@@ -12,7 +12,8 @@ from tests.llm.corpus import bag, documents, odd_rows, prose, sha256
 
 RECORD = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nNote: one\r\n two\r\n"
-    b"WARC-Date: 2025-01-02T03:04:05Z\r\nWARC-Block-Digest: sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N\r\n"
+    b"WARC-Date: 2025-01-02T03:04:05Z\r\n"
+    b"WARC-Block-Digest: sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N\r\n"
     b"content-length: 5\r\n\r\nhello\r\n\r\n"
 )
 
@@ -64,7 +65,9 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 
 def test_a_foreign_archive_is_read_past_its_damage(spark, tmp_path):
-    dictionary = zstandard.train_dictionary(2_000, [RECORD + prose(n, 9).encode() for n in range(99)])
+    dictionary = zstandard.train_dictionary(
+        2_000, [RECORD + prose(n, 9).encode() for n in range(99)]
+    )
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
     good = compress(RECORD)
     frames = [struct.pack("<II", 0x184D2A5D, len(dictionary.as_bytes())), dictionary.as_bytes()]
