@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: drop what is toxic, copied or in the benchmark, then encode.
+"""From raw documents to training tokens: drop toxic, copied and benchmark texts, then encode.
 
 Every stage sees all that the one before it kept, and all but the last return their input's columns,
 whatever these are called. Null texts count as empty and are neither toxic nor contaminated. Of
