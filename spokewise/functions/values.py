@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST = "decimal(38, 0)"
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -16,6 +18,16 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name)).alias(name)
 
 
+def content_hash(*names: str) -> Column:
+    """A hash of the columns that, unlike ``xxhash64`` alone, also sees which of them are null."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
+def content_digest(hashes: Column) -> Column:
+    """An aggregate that tells whether rows changed, in any order. Digests of parts add up."""
+    return F.sum(hashes.cast(DIGEST))
+
+
 def literal(value, kind: str) -> Column:
     """Nested Python lists and dicts as one constant of the Spark type ``kind``."""
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from spokewise.functions.values import content_hash
 from spokewise.operators.reshape import repeat_rows
-from spokewise.operators.staging import cached
+from spokewise.operators.staging import Lookup, cached
 
 MAX_SORTED_ROWS = 200_000
 PIVOT_SAMPLE_ROWS = 20_000
@@ -72,10 +73,15 @@ def repeatable_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     Each row's ticket is a hash of its content and its number among identical rows, so that
     copies are drawn independently. The lowest tickets win. Tickets far too high to win are
     discarded where they are, which keeps the final selection small on any number of partitions.
+    Only the hashes are shuffled, and the ``size`` winners are broadcast to fetch their rows.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    highest_hope = (2 * size + 1000) / counted.agg(F.sum("_copies")).scalar()
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, "copy_no") / 2.0**64 + 0.5
-    tickets = repeat_rows(counted, "_copies").withColumn("_ticket", ticket)
-    hopeful = tickets.where(F.col("_ticket") <= highest_hope)
-    return hopeful.orderBy("_ticket", *rows.columns).limit(size).select(*rows.columns)
+    hashed = rows.withColumn("_content", content_hash(*rows.columns))
+    counted = hashed.groupBy("_content").agg(F.count("*").alias("_copies"))
+    highest_hope = (2 * size + 1000) / max(rows.count(), 1)
+    ticket = F.xxhash64(F.lit(seed), "_content", "copy_no") / 2.0**64 + 0.5
+    with cached(counted):
+        hopeful = repeat_rows(counted, "_copies").where(ticket <= highest_hope)
+        drawn = hopeful.orderBy(ticket, "_content").limit(size)
+        wins = Lookup(drawn.groupBy("_content").agg(F.count("*").alias("_wins")))
+    winners = wins.join(hashed, ["_content"]).dropDuplicates(["_content"])
+    return winners.withColumn("_copy", F.expr("explode(sequence(1, _wins))")).select(*rows.columns)

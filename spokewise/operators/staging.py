@@ -9,10 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spokewise.operators.bloom import BloomFilter
 from spokewise.session import preferring, scratch_dir
 from spokewise.sources.tables import write_table
 
@@ -30,12 +33,31 @@ def stage(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_dir(df.sparkSession, 'stage')}/rows")
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            size += F.zeroifnull(F.octet_length(df[field.name]))
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            size += F.zeroifnull(F.octet_length(df[field.name].cast("string")))
+    return size
+
+
 def _evaluate(df: DataFrame) -> tuple[DataFrame, pa.Table | None]:
-    """The evaluated table, and also its rows if it is small."""
-    head = df.limit(MAX_SMALL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
-        return stage(df), None
-    return df.sparkSession.createDataFrame(head, df.schema), head
+    """The table, evaluated once, and also its rows if it is small.
+
+    The executors measure every row. They send a row along with its size only if it is so narrow
+    that the most rows allowed would still fit, which spares most summaries a second job.
+    """
+    size, schema = _row_bytes(df), df.schema.toNullable()
+    if_narrow = F.when(size <= MAX_SMALL_BYTES // MAX_SMALL_ROWS, F.struct("*").cast(schema))
+    with cached(df):
+        head = df.select(size.alias("size"), if_narrow.alias("row")).limit(MAX_SMALL_ROWS + 1)
+        sizes, rows = head.toArrow().columns
+        if len(rows) > MAX_SMALL_ROWS or pc.sum(sizes, min_count=0).as_py() > MAX_SMALL_BYTES:
+            return stage(df), None
+        rows = df.select("*").toArrow() if rows.null_count else pa.table(rows.flatten(), df.columns)
+    return df.sparkSession.createDataFrame(rows, schema), rows
 
 
 def settle(summary: DataFrame) -> DataFrame:
@@ -52,16 +74,20 @@ class Lookup:
     """
 
     def __init__(self, summary: DataFrame):
-        self.table, self._rows = _evaluate(summary)
-        self.is_small = self._rows is not None
-        self.is_empty = self.is_small and self._rows.num_rows == 0
+        self.table, self.rows = _evaluate(summary)
+        self.is_small = self.rows is not None
+        self.is_empty = self.is_small and self.rows.num_rows == 0
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are in the summary. A few text keys also prune the scan."""
-        if self.is_small and self._rows.num_rows <= MAX_PUSHED_KEYS:
+        """The rows whose keys are in the summary. A few text keys also prune the scan,
+        and very many become a Bloom filter that keeps most other rows out of the shuffle."""
+        if not self.is_small:
+            typed = [F.col(key).cast(self.table.schema[key].dataType) for key in keys]
+            rows = rows.where(BloomFilter(self.table.select(*keys)).might_contain(*typed))
+        elif self.rows.num_rows <= MAX_PUSHED_KEYS:
             for key in keys:
-                if pa.types.is_string(self._rows[key].type) and not self._rows[key].null_count:
-                    rows = rows.where(F.col(key).isin(self._rows[key].unique().to_pylist()))
+                if pa.types.is_string(self.rows[key].type) and not self.rows[key].null_count:
+                    rows = rows.where(F.col(key).isin(self.rows[key].unique().to_pylist()))
         return self.join(rows, keys, "left_semi")
 
     def join(
@@ -101,6 +127,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def pinned(scan: DataFrame) -> DataFrame:
+    """The same scan with its splits fixed, so that each reading numbers the rows alike."""
+    spark = scan.sparkSession
+    return DataFrame(
+        spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark
+    )
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable]) -> list:
     """Submit independent Spark jobs together. One that fails is raised after the others end."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import month_start
 from spokewise.operators import validation
+from spokewise.operators.bloom import BloomFilter
 from spokewise.operators.quantiles import describe, quantiles
 from spokewise.operators.reshape import side_by_side, with_totals
-from spokewise.operators.staging import Lookup
+from spokewise.operators.staging import stage
 from spokewise.operators.validation import nan_as_null
 from spokewise.plans.reports import Section, write_report
 from spokewise.schema import COORDINATES, DELIVERY, DESTINATION, TRIP, require_columns
@@ -33,35 +34,40 @@ def _missing_cells() -> Column:
     return F.expr(" + ".join(f"int({name} IS NULL)" for name in TRIP))
 
 
+def _with_repeated_ids(rides: DataFrame) -> DataFrame:
+    """The rows whose id occurs more than once, null being one id, and a few others.
+
+    Only the ids are shuffled to find them; a Bloom filter then picks the rows at the scan.
+    """
+    repeated = stage(rides.groupBy("ride_id").count().where("count > 1").select("ride_id"))
+    return nan_as_null(rides).where(BloomFilter(repeated).might_contain("ride_id"))
+
+
 def fact_sheet(rides: DataFrame) -> DataFrame:
-    """Size, period, repeated ids, repeated rows and missing cells, exactly and in one scan."""
+    """Size, period, repeated ids, repeated rows and missing cells, exactly."""
     require_columns(rides, TRIP)
-    contents = nan_as_null(rides).groupBy(*TRIP).agg(F.count("*").alias("copies"))
-    ids = contents.groupBy("ride_id").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("variants"),
+    totals = nan_as_null(rides).agg(
+        F.count("*").alias("n_rows"),
         F.min("started_at").alias("first_start"),
         F.max("started_at").alias("last_start"),
-        F.sum(_missing_cells() * F.col("copies")).alias("missing_cells"),
+        F.sum(_missing_cells()).alias("missing_cells"),
     )
-    return ids.selectExpr(
-        "coalesce(sum(n_rows), 0) AS n_rows",
-        "min(first_start) AS first_start",
-        "max(last_start) AS last_start",
-        "coalesce(sum(n_rows - 1), 0) AS repeated_ids",
-        "coalesce(sum(n_rows - variants), 0) AS repeated_rows",
-        "coalesce(sum(missing_cells), 0) AS missing_cells",
+    repeats = (
+        _with_repeated_ids(rides)
+        .groupBy(*TRIP)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("ride_id")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+        .selectExpr("sum(copies - 1) AS repeated_ids", "sum(copies - variants) AS repeated_rows")
     )
+    counts = [*repeats.columns, "missing_cells"]
+    facts = side_by_side([], totals, repeats).fillna(0, counts)
+    return facts.select("n_rows", "first_start", "last_start", *counts)
 
 
 def repeated_ids(rides: DataFrame) -> DataFrame:
-    """Ride ids that occur more than once; one ``variant`` means that they are plain copies.
-
-    The ids are found on their own first, so that only their rows are compared in full.
-    """
-    counts = rides.where("ride_id IS NOT NULL").groupBy("ride_id").count()
-    repeated = Lookup(counts.where("count > 1").select("ride_id"))
-    rows = repeated.matching(nan_as_null(rides), ["ride_id"])
+    """Ride ids that occur more than once; one ``variant`` means that they are plain copies."""
+    rows = _with_repeated_ids(rides.where("ride_id IS NOT NULL"))
     content = F.struct(*[name for name in TRIP if name != "ride_id"])
     return (
         rows.groupBy("ride_id")
@@ -71,6 +77,7 @@ def repeated_ids(rides: DataFrame) -> DataFrame:
             F.count_distinct("source_file").alias("files"),
             F.count_distinct(content).alias("variants"),
         )
+        .where("n_rows > 1")
         .withColumn("within_delivery", F.expr("n_rows > deliveries"))
     )
 

@@ -1,5 +1,6 @@
 """Parquet tables. Nothing here overwrites or deletes: tables are created or appended to."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from spokewise import schema
 from spokewise.schema import Columns
 from spokewise.sources import files
 
+FILES_BETWEEN_SNAPSHOTS = 200
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, checked for its declared columns."""
@@ -56,7 +59,9 @@ def append_rows(df: DataFrame, path: str, columns: Columns) -> None:
 class KeyedTable:
     """Upserts on plain Parquet: rows are appended with a revision, and a key's highest wins.
 
-    Every row stands alone, so a write that was cut short can simply be repeated.
+    Every row stands alone, so a write that was cut short can simply be repeated. Once many
+    files have piled up, the current rows are written to a new folder under ``_snapshots``, which
+    takes all further appends; so reading stays cheap however old the table gets.
     """
 
     spark: SparkSession
@@ -68,11 +73,34 @@ class KeyedTable:
     def _columns(self) -> Columns:
         return {**self.keys, **self.values, "revision": "bigint"}
 
+    def _current(self) -> tuple[str, int]:
+        """The folder of the newest complete snapshot, and how many files it began with."""
+        newest = files.next_number(self.spark, f"{self.path}/_snapshots", "complete") - 1
+        if not newest:
+            return self.path, 0
+        name, size = files.read_text(
+            self.spark, f"{self.path}/_snapshots/complete={newest}"
+        ).split()
+        return f"{self.path}/_snapshots/{name}", int(size)
+
     def upsert(self, rows: DataFrame, revision: int) -> None:
-        append_rows(rows.withColumn("revision", F.lit(revision)), self.path, self._columns)
+        folder, first_size = self._current()
+        append_rows(rows.withColumn("revision", F.lit(revision)), folder, self._columns)
+        if len(files.file_names(self.spark, folder)) > 2 * first_size + FILES_BETWEEN_SNAPSHOTS:
+            self._write_snapshot()
+
+    def _write_snapshot(self) -> None:
+        snapshots, name = f"{self.path}/_snapshots", f"rows-{uuid.uuid4().hex}"
+        self._latest().write.parquet(f"{snapshots}/{name}")
+        size = len(files.file_names(self.spark, f"{snapshots}/{name}"))
+        number = files.next_number(self.spark, snapshots, "complete")
+        files.write_text(self.spark, f"{snapshots}/complete={number}", f"{name} {size}")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        rows = read_or_empty(self.spark, self.path, self._columns)
-        latest = F.max_by(F.struct(*self.values), "revision").alias("latest")
+        return self._latest().drop("revision")
+
+    def _latest(self) -> DataFrame:
+        rows = read_or_empty(self.spark, self._current()[0], self._columns)
+        latest = F.max_by(F.struct(*self.values, "revision"), "revision").alias("latest")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")

@@ -4,9 +4,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.operators.bloom import BloomFilter
 from spokewise.operators.staging import Lookup, cached, in_parallel, settle
 from spokewise.session import CHECKPOINT_SETTING, checkpoint_dir
-from spokewise.sources import files
+from spokewise.sources import files, tables
 from spokewise.sources.tables import KeyedTable
 
 
@@ -69,3 +70,44 @@ def test_files_are_never_replaced(spark, tmp_path):
         files.write_text(spark, path, "other")
     assert files.read_text(spark, path) == "mié"
     assert not list(Path(path).parent.glob("*.draft"))
+
+
+def test_a_large_result_is_computed_once(spark, tiny_limits):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert settle(spark.range(1000).mapInArrow(counting, "id long")).count() == 1000
+    assert computed.value == 1000
+
+
+def test_wide_rows_are_measured_before_they_are_collected(spark, monkeypatch):
+    wide = spark.range(40).select(F.array(F.repeat(F.lit("x"), 2**20)).alias("texts"))
+    collected, to_arrow = [], type(wide).toArrow
+
+    def watched(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", watched)
+    assert not Lookup(wide).is_small and sum(rows.nbytes for rows in collected) < 10_000
+    assert Lookup(wide.limit(2)).rows["texts"].to_pylist() == [["x" * 2**20]] * 2
+
+
+def test_a_bloom_filter_misses_no_key_and_stops_most_other_rows(spark):
+    known = BloomFilter(spark.range(50_000).select(F.nullifzero("id")))
+    passing = spark.range(250_000).where(known.might_contain(F.nullifzero("id")))
+    keys, others = passing.selectExpr("count_if(id < 50000)", "count_if(id >= 50000)").first()
+    assert keys == 50_000 and others < 400
+
+
+def test_keyed_table_reads_only_what_came_since_its_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_BETWEEN_SNAPSHOTS", 2)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), {"id": "bigint"}, {"note": "int"})
+    for revision in [*range(8), 3]:
+        table.upsert(spark.range(revision, 8, 1, 1).withColumn("note", F.lit(revision)), revision)
+    assert sorted(map(tuple, table.read().collect())) == [(n, n) for n in range(8)]
+    assert len(table.read().inputFiles()) <= 4
