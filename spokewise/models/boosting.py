@@ -9,17 +9,17 @@ thousands of passes that boosting makes read a table that does not grow with the
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.models.encoding import Vocabulary, learn_vocabulary, position_in
+from spokewise.models.encoding import by_category, with_entry
 from spokewise.operators.staging import cached, stage
-from spokewise.trips.features import CATEGORIES, DISTANCE, TARGET
+from spokewise.trips.features import CATEGORIES, CLOCK_SIZES, DISTANCE, TARGET
 
 SEED = 42
 TREE_DEPTH = 5
@@ -31,92 +31,112 @@ SHORTEST_KM = 0.05
 BINS_PER_DOUBLING = 12
 DISTANCE_BINS = 128
 
-# Boosting has converged once a tree lowers the training error by less than this share.
-MIN_GAIN = 0.0005
-# Choosing where to split spends about this many degrees of freedom on each leaf.
-FREEDOM_PER_LEAF = 4
+# The categories that can take any number of values.
+_OPEN_CATEGORIES = [name for name in CATEGORIES if name not in CLOCK_SIZES]
+
+# Per open category and value, how far its trips' mean target lies from that of all trips.
+Effects = dict[str, dict[str, float]]
 
 
 def _distance_bin() -> Column:
     return F.floor(F.log2(1 + F.col(DISTANCE) / SHORTEST_KM) * BINS_PER_DOUBLING)
 
 
-def _with_inputs(binned: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add MLlib's input vector. An unseen category is treated like the most common one."""
-    codes = [
-        F.zeroifnull(position_in(values, name))
+def _with_inputs(binned: DataFrame, effects: Effects) -> DataFrame:
+    """Add MLlib's input vector.
+
+    An open category enters by its effect, which orders any number of values as a regression tree
+    would order them before splitting. An unseen value has the effect 0.
+    """
+    for name, entries in effects.items():
+        binned = with_entry(binned, name, entries, "double", f"_{name}").fillna(0.0, [f"_{name}"])
+    clock = [
+        F.col(name)
         .cast("double")
-        .alias(f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values)}})
-        for name, values in vocabulary.items()
+        .alias(f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for name, size in CLOCK_SIZES.items()
     ]
-    parts = [f"_{name}" for name in vocabulary] + ["_distance_bin"]
+    parts = [f"_{name}" for name in CATEGORIES] + ["_distance_bin"]
     assembler = VectorAssembler(inputCols=parts, outputCol="_inputs", handleInvalid="keep")
-    return assembler.transform(binned.select("*", *codes)).drop(*parts)
+    return assembler.transform(binned.select("*", *clock)).drop(*parts)
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     family: ClassVar[str] = "hist_gradient_boosting"
 
-    vocabulary: Vocabulary
+    effects: Effects
     trees: GBTRegressionModel
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
-        inputs = _with_inputs(trips.withColumn("_distance_bin", _distance_bin()), self.vocabulary)
+        inputs = _with_inputs(trips.withColumn("_distance_bin", _distance_bin()), self.effects)
         return self.trees.transform(inputs).withColumnRenamed("_output", output).drop("_inputs")
 
+    def first_trees(self, count: int) -> "BoostedModel":
+        """The model as it stood after ``count`` trees. MLlib has no Python call for this."""
+        context, whole = SparkSession.active().sparkContext, self.trees._java_obj
+        regression = context._jvm.org.apache.spark.ml.regression
+        kept = context._gateway.new_array(regression.DecisionTreeRegressionModel, count)
+        weights = context._gateway.new_array(context._jvm.double, count)
+        for source, target in (whole.trees(), kept), (whole.treeWeights(), weights):
+            context._jvm.System.arraycopy(source, 0, target, 0, count)
+        shorter = regression.GBTRegressionModel(whole.uid(), kept, weights)
+        trees = GBTRegressionModel(shorter)._resetUid(whole.uid())
+        return replace(self, trees=trees.setFeaturesCol("_inputs").setPredictionCol("_output"))
+
 
 @dataclass(frozen=True)
 class Histogram:
     """The training trips as weighted cells, from which any number of models can be grown."""
 
     cells: DataFrame
-    vocabulary: Vocabulary
+    effects: Effects
     n_trips: int
 
-    def fit(self, max_trees: int, learning_rate: float, min_gain: float = MIN_GAIN) -> BoostedModel:
-        """Grow up to ``max_trees`` trees, stopping at one that gains too little or only fits noise.
-
-        No trips are held out for that. As in Mallows' Cp, a tree must lower the training error by
-        more than twice its degrees of freedom per trip.
-        """
-        freedom = learning_rate * 2**TREE_DEPTH * FREEDOM_PER_LEAF
+    def fit(self, n_trees: int, learning_rate: float) -> BoostedModel:
         booster = GBTRegressor(
             featuresCol="_inputs",
             labelCol="target",
             weightCol="trips",
             predictionCol="_output",
-            maxIter=max_trees,
+            maxIter=n_trees,
             # MLlib fits trees to twice the residual.
             stepSize=learning_rate / 2,
             maxDepth=TREE_DEPTH,
-            maxBins=max(DISTANCE_BINS, *map(len, self.vocabulary.values())),
+            maxBins=DISTANCE_BINS,
             minWeightFractionPerNode=min(MIN_TRIPS_PER_LEAF / self.n_trips, 0.25),
-            validationIndicatorCol="is_check",
-            validationTol=max(min_gain, 2 * freedom / self.n_trips),
             seed=SEED,
         )
-        return BoostedModel(self.vocabulary, booster.fit(self.cells))
+        return BoostedModel(self.effects, booster.fit(self.cells))
+
+
+def _effects(cells: DataFrame, mean_target: float) -> Effects:
+    """The effect of a rare value is drawn towards 0, as if it had a leaf's worth of mean trips."""
+    excess = F.sum(F.col("trips") * (F.col("target") - mean_target))
+    found = (
+        by_category(cells, "trips", "target")
+        .groupBy("feature", "value")
+        .agg((excess / (F.sum("trips") + MIN_TRIPS_PER_LEAF)).alias("effect"))
+        .collect()
+    )
+    return {
+        n: {row.value: row.effect for row in found if row.feature == n} for n in _OPEN_CATEGORIES
+    }
 
 
 @contextmanager
 def histogram_of(train: DataFrame) -> Iterator[Histogram]:
-    """Aggregate the trips, of which there must be some, and hold the cells for a block.
-
-    Beside the row that trees are fitted to, each cell gets two check rows, one deviation to either
-    side of its mean. The squared error on those is exactly that on the trips.
-    """
-    target = F.log1p(TARGET)
+    """Aggregate the trips, of which there must be some, and hold the cells for a block."""
     cells = stage(
         train.groupBy(*CATEGORIES, _distance_bin().alias("_distance_bin")).agg(
-            F.count("*").alias("trips"),
-            F.avg(target).alias("mean"),
-            F.stddev_pop(target).alias("sd"),
+            F.count("*").alias("trips"), F.avg(F.log1p(TARGET)).alias("target")
         )
     )
-    n_cells, n_trips = cells.agg(F.count("*"), F.sum("trips")).first()
-    vocabulary = learn_vocabulary(cells, weight="trips")
-    tasks = cells.repartition(math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES)
-    roles = "stack(3, false, mean, true, mean - sd, true, mean + sd) AS (is_check, target)"
-    with cached(_with_inputs(tasks, vocabulary).selectExpr("_inputs", "trips", roles)) as encoded:
-        yield Histogram(encoded, vocabulary, n_trips)
+    sums = cells.selectExpr("count(*)", "sum(trips)", "sum(trips * target)")
+    n_cells, n_trips, total = sums.first()
+    effects = _effects(cells, total / n_trips)
+    tasks = _with_inputs(cells, effects).repartition(
+        math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES
+    )
+    with cached(tasks.select("_inputs", "trips", "target")) as encoded:
+        yield Histogram(encoded, effects, n_trips)

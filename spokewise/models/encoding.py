@@ -1,56 +1,51 @@
-"""Categories as numbers. They are learned from training trips only."""
+"""Categories as numbers. They are learned from training trips only, and there may be any number."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
+from spokewise.operators.staging import Lookup
+from spokewise.sources.tables import table_of
 from spokewise.trips.features import CATEGORIES, CLOCK_SIZES
 
-# A model holds something for every category value, so their number has to stay modest. Clean
-# trips have 35; thousands mean that a column holds something other than a category.
-MAX_CATEGORY_VALUES = 4096
+# Spark searches a constant map entry by entry, so more entries than this are joined as a table.
+MAX_INLINE_ENTRIES = 32
 
-# Per categorical column, its values as text.
+# Per categorical column, its values as text, in ascending order.
 Vocabulary = dict[str, list[str]]
 
 
-class TooManyCategoriesError(ValueError):
-    def __init__(self):
-        super().__init__(f"{', '.join(CATEGORIES)} hold too many different values to be modelled")
-
-
-def learn_vocabulary(train: DataFrame, weight: str | None = None) -> Vocabulary:
-    """The values of each categorical column, the most common first."""
+def by_category(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each row once per categorical column, as ``feature`` and ``value``."""
     texts = [F.col(name).cast("string") for name in CATEGORIES]
-    values = (
-        train.select(*texts, (F.col(weight) if weight else F.lit(1)).alias("trips"))
-        .unpivot("trips", CATEGORIES, "feature", "value")
-        .groupBy("feature", "value")
-        .agg(F.sum("trips").alias("trips"))
-        .take(MAX_CATEGORY_VALUES + 1)
-    )
-    if len(values) > MAX_CATEGORY_VALUES:
-        raise TooManyCategoriesError
-    values.sort(key=lambda row: (-row.trips, row.value))
-    return {name: [row.value for row in values if row.feature == name] for name in CATEGORIES}
-
+    return rows.select(*kept, *texts).unpivot(list(kept), CATEGORIES, "feature", "value")
 
-def lookup_table(name: str, entries: Mapping[str, object], kind: str) -> tuple[object, str]:
-    """Entries by category as a constant that the column ``name`` can index, and its Spark type.
 
-    Hour and weekday index an array, which is far quicker than searching a map.
-    """
-    if name in CLOCK_SIZES:
-        return [entries.get(str(value)) for value in range(CLOCK_SIZES[name])], f"array<{kind}>"
-    return entries, f"map<string,{kind}>"
+def learn_vocabulary(train: DataFrame) -> Vocabulary:
+    found = by_category(train).distinct().collect()
+    return {
+        name: sorted(
+            (row.value for row in found if row.feature == name),
+            key=int if name in CLOCK_SIZES else str,
+        )
+        for name in CATEGORIES
+    }
 
 
-def position_in(values: list[str], name: str) -> Column:
-    """The position, from 0, of a column's value in ``values``; null if it is not there."""
-    positions = {value: position for position, value in enumerate(values)}
-    return literal(*lookup_table(name, positions, "int"))[F.col(name)]
+def with_entry(
+    rows: DataFrame, name: str, entries: Mapping[str, object], kind: str, output: str
+) -> DataFrame:
+    """Add the entry for each row's value in the column ``name``; null for a value without one."""
+    if name in CLOCK_SIZES:
+        listed = [entries.get(str(value)) for value in range(CLOCK_SIZES[name])]
+        return rows.withColumn(output, literal(listed, f"array<{kind}>")[F.col(name)])
+    if len(entries) <= MAX_INLINE_ENTRIES:
+        return rows.withColumn(output, literal(entries, f"map<string,{kind}>")[F.col(name)])
+    records = [{name: value, output: entry} for value, entry in entries.items()]
+    table = table_of(rows.sparkSession, records, {name: "string", output: kind})
+    return Lookup(table).join(rows, [name], "left")
 
 
 def with_one_hot_slots(trips: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,9 +54,9 @@ def with_one_hot_slots(trips: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every training value has a slot, in ascending order, and the distance takes the last one.
     An unseen value leaves its block all zeros and its slot null.
     """
-    slots, first_slot = {}, 0
+    first_slot = 0
     for name, values in vocabulary.items():
-        ordered = sorted(values, key=int if name in CLOCK_SIZES else str)
-        slots[f"{name}_slot"] = position_in(ordered, name) + first_slot
+        slots = {value: slot for slot, value in enumerate(values, start=first_slot)}
+        trips = with_entry(trips, name, slots, "int", f"{name}_slot")
         first_slot += len(values)
-    return trips.withColumns({**slots, "width": F.lit(first_slot + 1)})
+    return trips.withColumn("width", F.lit(first_slot + 1))

@@ -1,13 +1,13 @@
 """Ridge regression of ln(1 + minutes) on one-hot categories and unscaled distance.
 
 The fit depends on the trips only through a few moments per combination of categories. One
-aggregation gathers those, a few hundred rows for any number of trips, and every penalty is then
-solved exactly from them. ``LinearRegression`` would read the trips again for each penalty.
+aggregation gathers those, and every penalty is then solved from them by conjugate gradients, which
+need one number per category value and no matrix. ``LinearRegression`` would read the trips again
+for each penalty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import ClassVar
 
 import numpy as np
@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
-from spokewise.models.encoding import MAX_CATEGORY_VALUES, TooManyCategoriesError, lookup_table
+from spokewise.models.encoding import Vocabulary, learn_vocabulary, with_entry, with_one_hot_slots
+from spokewise.operators.staging import Lookup, settle
+from spokewise.session import share_code
 from spokewise.trips.features import CATEGORIES, DISTANCE, TARGET
 
 DEFAULT_ALPHA = 1.0
-MAX_COMBINATIONS = 1_000_000
+# The solver ends when its residual has shrunk by this factor, which is all that doubles can show.
+PRECISION = 1e-15
+
+_SLOTS = [f"{name}_slot" for name in CATEGORIES]
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class RidgeModel:
     weights: dict[str, dict[str, float]]
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
-        return trips.withColumn(output, prediction_of([self], F.lit(0)))
+        return with_prediction(trips, [self], F.lit(0), output)
 
     def coefficients(self) -> list[dict]:
         named = [("intercept", "", self.intercept), (DISTANCE, "", self.per_km)]
@@ -40,73 +45,131 @@ class RidgeModel:
         return [dict(zip(("feature", "category", "weight"), row)) for row in named]
 
 
-def prediction_of(models: Sequence[RidgeModel], choice: Column) -> Column:
-    """What the model at position ``choice`` predicts. A category that it never saw adds nothing."""
+def with_prediction(
+    trips: DataFrame, models: Sequence[RidgeModel], choice: Column, output: str
+) -> DataFrame:
+    """Add what the model at position ``choice`` predicts. A category it never saw adds nothing."""
     lines = literal([[model.intercept, model.per_km] for model in models], "array<array<double>>")
     total = F.get(lines, choice)[0] + F.get(lines, choice)[1] * F.col(DISTANCE)
     for name in CATEGORIES:
-        blocks = [lookup_table(name, model.weights[name], "double")[0] for model in models]
-        _, kind = lookup_table(name, {}, "double")
-        total += F.zeroifnull(F.get(literal(blocks, f"array<{kind}>"), choice)[F.col(name)])
-    return total
+        blocks = [model.weights[name] for model in models]
+        weights = {value: [block.get(value) for block in blocks] for value in set().union(*blocks)}
+        trips = with_entry(trips, name, weights, "array<double>", f"_{name}")
+        total += F.zeroifnull(F.get(f"_{name}", choice))
+    return trips.withColumn(output, total).drop(*[f"_{name}" for name in CATEGORIES])
+
+
+@dataclass(frozen=True)
+class Moments:
+    """All that ``solve`` needs to know about some trips: one row per combination of categories.
+
+    Clean trips have a few hundred combinations, which are held in memory. If they measure too large
+    for that, they stay a table and every sum over them is a Spark job.
+    """
+
+    vocabulary: Vocabulary
+    rows: pd.DataFrame | DataFrame
+
+    def total(self, of_block: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+        """The sum of a vector that can be computed for any block of the rows."""
+        if isinstance(self.rows, pd.DataFrame):
+            return of_block(self.rows)
+
+        def of_partition(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            vector = np.atleast_1d(sum(map(of_block, blocks), 0.0))
+            yield pd.DataFrame({"slot": range(len(vector)), "part": vector})
 
+        share_code(self.rows.sparkSession)
+        parts = self.rows.mapInPandas(of_partition, "slot long, part double")
+        sums = parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow()
+        return sums.sort_by("slot")["total"].to_numpy()
 
-def gather_moments(trips: DataFrame, keys: Sequence[str] = ()) -> pd.DataFrame:
-    """All that ``solve`` needs to know about the trips of each group."""
+
+def combinations_of(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The moments of each group's combinations of categories, evaluated in one scan."""
     target = F.log1p(TARGET)
-    combinations = trips.groupBy(*keys, *CATEGORIES).agg(
-        F.count("*").alias("trips"),
-        F.avg(DISTANCE).alias("km"),
-        F.avg(target).alias("target"),
-        F.var_pop(DISTANCE).alias("km_variance"),
-        F.covar_pop(DISTANCE, target).alias("covariance"),
+    return settle(
+        trips.groupBy(*keys, *CATEGORIES).agg(
+            F.count("*").alias("trips"),
+            F.avg(DISTANCE).alias("km"),
+            F.avg(target).alias("target"),
+            F.var_pop(DISTANCE).alias("km_variance"),
+            F.covar_pop(DISTANCE, target).alias("covariance"),
+        )
     )
-    moments = combinations.limit(MAX_COMBINATIONS + 1).toArrow().to_pandas()
-    if len(moments) > MAX_COMBINATIONS or moments[CATEGORIES].nunique().sum() > MAX_CATEGORY_VALUES:
-        raise TooManyCategoriesError
-    return moments.sort_values([*keys, *CATEGORIES], ignore_index=True)
 
 
-def solve(moments: pd.DataFrame, alpha: float = DEFAULT_ALPHA) -> RidgeModel:
+def moments_of(combinations: DataFrame) -> Moments:
+    vocabulary = learn_vocabulary(combinations)
+    coded = Lookup(with_one_hot_slots(combinations, vocabulary).drop(*CATEGORIES))
+    rows = coded.rows.to_pandas().sort_values(_SLOTS) if coded.is_small else coded.table
+    return Moments(vocabulary, rows)
+
+
+def gather_moments(trips: DataFrame) -> Moments:
+    return moments_of(combinations_of(trips))
+
+
+def solve(moments: Moments, alpha: float = DEFAULT_ALPHA) -> RidgeModel:
     """Minimise the summed squared errors plus ``alpha`` times the summed squared weights.
 
     Inputs and target are centred, which leaves the intercept free of the penalty.
     """
-    if moments.empty:
+    vocabulary = moments.vocabulary
+    ends = np.cumsum([len(values) for values in vocabulary.values()])
+    if not ends[-1]:
         return RidgeModel(0.0, 0.0, {name: {} for name in CATEGORIES})
-    trips = moments["trips"].to_numpy(float)
-    mean_km, mean_target = (np.average(moments[name], weights=trips) for name in ("km", "target"))
-    km, target = moments["km"].to_numpy() - mean_km, moments["target"].to_numpy() - mean_target
 
-    slots, blocks, width = [], {}, 1
-    for name in CATEGORIES:
-        codes, values = pd.factorize(moments[name], sort=True)
-        slots.append(codes + width)
-        blocks[name] = (slice(width, width + len(values)), [str(value) for value in values])
-        width += len(values)
-
-    def per_slot(amounts: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(slot, amounts, width) for slot in slots)
-
-    # Slot 0 is the distance.
-    counts, moment = per_slot(trips), per_slot(trips * target)
-    gram = -np.outer(counts, counts) / trips.sum()
-    for pair in product(slots, slots):
-        np.add.at(gram, pair, trips)
-    gram[0, :] = gram[:, 0] = per_slot(trips * km)
-    gram[0, 0] = trips @ (moments["km_variance"] + km * km)
-    moment[0] = trips @ (moments["covariance"] + km * target)
-
-    solution = np.linalg.solve(gram + alpha * np.eye(width), moment)
-    # At the optimum each block sums to zero. Only the penalty says so, too faintly on huge tables.
-    for block, _ in blocks.values():
-        solution[block] -= solution[block].mean()
+    def per_input(block: pd.DataFrame, amounts: pd.Series | float, within: pd.Series | float):
+        """The sum over the trips of each input times an amount. The distance comes last, and
+        ``within`` is its covariance with that amount inside a combination."""
+        weighted = block.trips * amounts
+        slots = sum(np.bincount(block[slot], weighted, ends[-1]) for slot in _SLOTS)
+        return np.append(slots, (weighted * block.km + block.trips * within).sum())
+
+    n, total = moments.total(lambda b: np.array([b.trips.sum(), b.trips @ b.target], float))
+    mean_target, means = total / n, moments.total(lambda b: per_input(b, 1.0, 0.0)) / n
+    km_spread = moments.total(lambda b: b.trips @ (b.km_variance + (b.km - means[-1]) ** 2))
+    diagonal = np.append(n * means[:-1], km_spread) + alpha
+
+    def times_gram(weights: np.ndarray) -> np.ndarray:
+        def of_block(block: pd.DataFrame) -> np.ndarray:
+            fitted = sum(weights[block[slot]] for slot in _SLOTS) + weights[-1] * block.km
+            return per_input(block, fitted - means @ weights, weights[-1] * block.km_variance)
+
+        return moments.total(of_block) + alpha * weights
+
+    def balanced(vector: np.ndarray) -> np.ndarray:
+        """Each block sums to 0 at the optimum. The penalty says so too faintly on huge tables."""
+        *blocks, km = np.split(vector, ends)
+        return np.concatenate([*(block - block.mean() for block in blocks), km])
+
+    solution = _conjugate_gradients(
+        lambda weights: balanced(times_gram(weights)),
+        balanced(moments.total(lambda b: per_input(b, b.target - mean_target, b.covariance))),
+        lambda residual: balanced(residual / diagonal),
+    )
+    blocks = zip(vocabulary.items(), np.split(solution, ends))
     return RidgeModel(
-        intercept=float(mean_target - solution[0] * mean_km - solution @ counts / trips.sum()),
-        per_km=float(solution[0]),
-        weights={n: dict(zip(values, solution[at].tolist())) for n, (at, values) in blocks.items()},
+        intercept=float(mean_target - means @ solution),
+        per_km=float(solution[-1]),
+        weights={name: dict(zip(values, block.tolist())) for (name, values), block in blocks},
     )
 
 
+def _conjugate_gradients(times: Callable, right_side: np.ndarray, precondition: Callable):
+    solution, residual = np.zeros_like(right_side), right_side
+    direction = precondition(residual)
+    error = initial_error = residual @ direction
+    while error > PRECISION**2 * initial_error:
+        change = times(direction)
+        step = error / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        eased, previous_error = precondition(residual), error
+        error = residual @ eased
+        direction = eased + error / previous_error * direction
+    return solution
+
+
 def fit_ridge(train: DataFrame, alpha: float = DEFAULT_ALPHA) -> RidgeModel:
     return solve(gather_moments(train), alpha)

@@ -1,6 +1,8 @@
 """Single experiments on the temporal split, and backtests. None of them touches the registry."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from spokewise.models.metrics import (
     with_error,
 )
 from spokewise.models.registry import usable_mae
-from spokewise.operators.staging import cached, settle, spread
+from spokewise.operators.staging import cached, in_parallel, settle, spread
 from spokewise.sources.tables import table_of
 from spokewise.trips.features import DISTANCE, MODEL_INPUTS, TARGET
 from spokewise.trips.split import Split
@@ -73,13 +75,13 @@ def ridge_search(split: Split, alphas: Sequence[float]) -> DataFrame:
 
 
 def boosted_predictions(
-    split: Split, max_trees: int = 100, learning_rate: float = 0.1
+    split: Split, n_trees: int = 100, learning_rate: float = 0.1
 ) -> DataFrame:
     """The minutes that boosted trees predict for every test trip."""
     model = MedianModel(None)
     if split.n_train:
         with histogram_of(split.train) as histogram:
-            model = histogram.fit(max_trees, learning_rate)
+            model = histogram.fit(n_trees, learning_rate)
     predicted = _if_trained(split, model.predict(split.test, PREDICTION))
     minutes = F.expm1(PREDICTION).alias("predicted_min")
     return predicted.select("ride_id", "started_at", TARGET, minutes)
@@ -104,25 +106,26 @@ def monthly_backtest(trips: DataFrame, min_trips: int = MIN_TRIPS_PER_MONTH) ->
     One scan fits all months and a second one tests them all.
     """
     trips = trips.withColumn("start_month", month_start("started_at"))
-    by_month = ridge.gather_moments(trips, ["start_month"]).groupby("start_month")
-    fitted = {month: moments for month, moments in by_month if moments["trips"].sum() >= min_trips}
-    models = [ridge.solve(moments) for moments in fitted.values()]
-    months = literal([month.isoformat() for month in fitted], "array<date>")
-    sizes = literal([int(moments["trips"].sum()) for moments in fitted.values()], "array<bigint>")
+    combinations = ridge.combinations_of(trips, ["start_month"])
+    counts = combinations.groupBy("start_month").agg(F.sum("trips").alias("trips"))
+    sizes = dict(sorted(counts.where(F.col("trips") >= min_trips).collect()))
 
-    def mae(choice):
-        return F.avg(F.abs(error_minutes(ridge.prediction_of(models, choice))))
+    def fit(month: date) -> ridge.RidgeModel:
+        return ridge.solve(ridge.moments_of(combinations.where(F.col("start_month") == month)))
 
+    models = in_parallel(trips.sparkSession, [partial(fit, month) for month in sizes])
+    months = literal([month.isoformat() for month in sizes], "array<date>")
     previous = (F.array_position(months, F.add_months("start_month", -1)) - 1).cast("int")
+    tested = trips.withColumn("model_no", previous).where("model_no >= 0")
+    tested = ridge.with_prediction(tested, models, F.col("model_no"), "fresh")
     return (
-        trips.withColumn("model_no", previous)
-        .where("model_no >= 0")
+        ridge.with_prediction(tested, models[:1], F.lit(0), "stale")
         .groupBy("start_month")
         .agg(
-            F.get(sizes, F.max("model_no")).alias("n_train"),
+            F.get(literal([*sizes.values()], "array<bigint>"), F.max("model_no")).alias("n_train"),
             F.count("*").alias("n_test"),
-            mae(F.col("model_no")).alias("fresh_mae"),
-            mae(F.lit(0)).alias("stale_mae"),
+            F.avg(F.abs(error_minutes("fresh"))).alias("fresh_mae"),
+            F.avg(F.abs(error_minutes("stale"))).alias("stale_mae"),
         )
     )
 

@@ -45,6 +45,7 @@ class Trial:
     learning_rate: float | None = None
 
 
+DEFAULT_RIDGE = Trial(RidgeModel.family, alpha=ridge.DEFAULT_ALPHA)
 TRIALS = (
     Trial(MedianModel.family, strategy="median"),
     *(Trial(RidgeModel.family, alpha=alpha) for alpha in ALPHAS),
@@ -61,23 +62,18 @@ def _new_group() -> str:
 
 def _fit_together(
     trials: Sequence[Trial], split: Split, histogram: Histogram | None
-) -> tuple[list[Model], list[int]]:
-    """Fit trials of one family and learning rate: the distinct models, and each trial's."""
+) -> list[Model]:
+    """Fit trials of one family and learning rate, sharing the work that they have in common."""
     family = trials[0].family
     if family == MedianModel.family:
-        return [fit_median(split.train)], [0] * len(trials)
+        return [fit_median(split.train)] * len(trials)
     if family == RidgeModel.family:
         moments = ridge.gather_moments(split.train)
-        return [ridge.solve(moments, trial.alpha) for trial in trials], list(range(len(trials)))
+        return [ridge.solve(moments, trial.alpha) for trial in trials]
     if family != BoostedModel.family:
         raise ValueError(f"unknown model family: {family}")
-    # A model that stopped short of a lower limit on its trees is that limit's model too.
-    models, by_limit = [], {}
-    for limit in sorted({trial.max_iter for trial in trials}, reverse=True):
-        if not models or models[-1].trees.getNumTrees > limit:
-            models.append(histogram.fit(limit, trials[0].learning_rate))
-        by_limit[limit] = len(models) - 1
-    return models, [by_limit[trial.max_iter] for trial in trials]
+    longest = histogram.fit(max(trial.max_iter for trial in trials), trials[0].learning_rate)
+    return [longest.first_trees(trial.max_iter) for trial in trials]
 
 
 @dataclass(frozen=True)
@@ -117,15 +113,15 @@ class Search:
     def _run_batch(
         self, split: Split, histogram: Histogram | None, examples: list, versions: dict[int, int]
     ) -> None:
-        models, choices = _fit_together([self.trials[n] for n in versions], split, histogram)
-        spark, outcomes = self.registry.spark, list(zip(versions.items(), choices))
+        spark = self.registry.spark
+        models = _fit_together([self.trials[number] for number in versions], split, histogram)
         saves = [
-            partial(save_model, spark, self.registry.model_dir(version), models[choice], examples)
-            for (_, version), choice in outcomes
+            partial(save_model, spark, self.registry.model_dir(version), model, examples)
+            for version, model in zip(versions.values(), models)
         ]
         errors, *_ = in_parallel(spark, [partial(evaluate_models, models, split.test), *saves])
         metrics = {row.model_no: row for row in errors.collect()}
-        runs = [self._run(*identity, split, metrics[choice]) for identity, choice in outcomes]
+        runs = [self._run(*trial, split, metrics[n]) for n, trial in enumerate(versions.items())]
         self.registry.log_runs(runs)
 
     def _run(self, number: int, version: int, split: Split, metrics: Row) -> dict:

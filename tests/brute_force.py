@@ -19,11 +19,11 @@ def sides(trips: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return trips[~trips.is_test], trips[trips.is_test]
 
 
-def psi(reference, actual) -> float:
+def psi(reference, actual, n=10) -> float:
     ordered = np.sort(reference)
-    edges = np.interp(np.arange(1, 10) * (len(ordered) - 1) / 10, np.arange(len(ordered)), ordered)
+    edges = np.interp(np.arange(1, n) * (len(ordered) - 1) / n, np.arange(len(ordered)), ordered)
     bins = [np.searchsorted(edges, side, "right") for side in (reference, actual)]
-    expected, found = (np.maximum(np.bincount(b, minlength=10) / len(b), 1e-6) for b in bins)
+    expected, found = (np.maximum(np.bincount(b, minlength=n) / len(b), 1e-6) for b in bins)
     return float((found - expected) @ np.log(found / expected))
 
 
@@ -69,9 +69,14 @@ class Ridge:
     def __init__(self, train: pd.DataFrame, alpha: float = 1.0):
         self.indicators = [(name, value) for name in CATEGORIES for value in train[name].unique()]
         design = self._design(train)
-        penalty = math.sqrt(alpha) * np.eye(design.shape[1])[1:]
-        targets = np.concatenate([np.log1p(train.duracion_min), np.zeros(len(penalty))])
-        self.solution = np.linalg.lstsq(np.vstack([design, penalty]), targets)[0]
+        penalty = np.diag([0.0] + [alpha] * (design.shape[1] - 1))
+        targets = np.log1p(train.duracion_min)
+        if design.shape[1] < 1000:
+            stacked = np.vstack([design, np.sqrt(penalty)]), np.pad(targets, (0, len(penalty)))
+            self.solution = np.linalg.lstsq(*stacked)[0]
+        else:
+            # On thousands of columns least squares takes minutes, and the normal equations seconds.
+            self.solution = np.linalg.solve(design.T @ design + penalty, design.T @ targets)
         names = [("intercept", ""), ("distancia_km", ""), *self.indicators]
         self.weights = {(name, str(value)): w for (name, value), w in zip(names, self.solution)}
 

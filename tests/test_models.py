@@ -1,13 +1,14 @@
 """The models against brute-force versions, and their way through the registry."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.models import encoding, ridge
+from spokewise.models import ridge
 from spokewise.models.boosting import histogram_of
 from spokewise.models.registry import CANDIDATE, CHAMPION, DEFAULT_MODEL, Registry
 from spokewise.models.store import load_model
@@ -15,6 +16,7 @@ from spokewise.operators import staging
 from spokewise.plans import modelling, search
 from spokewise.plans.search import Search, Trial
 from spokewise.queries import scoring, training
+from spokewise.queries.inputs import read_trips
 from spokewise.queries.scoring_sql import REQUESTED
 from spokewise.queries.training_sql import CHAMPION_BACKTEST
 from spokewise.trips.features import usable_trips
@@ -42,16 +44,43 @@ def test_ridge_weights(spark, odd_dir, odd_trips):
 
 def test_ridge_stays_accurate_on_a_trillion_trips(trips):
     moments = ridge.gather_moments(trips)
-    huge = ridge.solve(moments.assign(trips=moments.trips * 4e8), alpha=0.01)
+    huge = ridge.solve(replace(moments, rows=moments.rows.eval("trips = trips * 4e8")), alpha=0.01)
     expected = brute_force.Ridge(trips.toPandas(), alpha=1e-7).weights
     found = {(row["feature"], row["category"]): row["weight"] for row in huge.coefficients()}
     assert found == pytest.approx(expected, abs=1e-4)
 
 
-def test_a_column_that_is_no_category_is_refused(trips, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_VALUES", 100)
-    with pytest.raises(encoding.TooManyCategoriesError):
-        encoding.learn_vocabulary(trips.withColumn("rideable_type", F.col("ride_id")))
+def test_moments_too_large_for_memory_are_solved_alike(trips, monkeypatch):
+    few_hours = trips.withColumns({"hora": F.col("hora") % 2, "dia_semana": F.lit(0)})
+    monkeypatch.setattr(staging, "MAX_SMALL_ROWS", 3)
+    coefficients = ridge.fit_ridge(few_hours).coefficients()
+    found = {(row["feature"], row["category"]): row["weight"] for row in coefficients}
+    assert found == pytest.approx(brute_force.Ridge(few_hours.toPandas()).weights, abs=1e-9)
+
+
+def test_thousands_of_bike_types_are_all_modelled(spark, tmp_path):
+    rides = samples.delivery("a.csv", 3500) + samples.delivery(
+        "b.csv", 3500, 2, datetime(2025, 4, 1)
+    )
+    rides = [r | {"rideable_type": r["ride_id"]} if n % 5 else r for n, r in enumerate(rides)]
+    tables = samples.write_tables(tmp_path, rides=rides, predict_calls=samples.odd_calls()[:3])
+    train, test = brute_force.sides(brute_force.read_trips(tables))
+    expected = brute_force.Ridge(train)
+
+    found = {row[:2]: row.weight for row in training.ridge_coefficients(spark, tables).collect()}
+    assert found == pytest.approx(expected.weights, abs=1e-9)
+    overall = training.subgroup_errors(spark, tables).where("scope = 'all'").first()
+    for row in (overall, training.ridge_alpha_search(spark, tables).where("alpha = 1").first()):
+        assert_metrics(row, test.duracion_min, expected.predict(test))
+    slots = training.one_hot_features(spark, tables).toPandas()
+    assert len(slots) == 7000 and slots.bike_slot.nunique() == train.rideable_type.nunique()
+    assert training.monthly_retrain_backtest(spark, tables).first()[1:3] == (3500, 3500)
+    assert scoring.train_save_and_score(spark, tables).count() == 3
+
+    trees = Trial("hist_gradient_boosting", max_iter=5, learning_rate=0.5)
+    boosting = Search(Registry(spark, str(tmp_path / "registry")), trials=[trees])
+    boosted = search.train_and_register(read_trips(spark, tables), boosting).first()
+    assert boosted.n_test == 1400 and boosted.r2_log > overall.r2_log
 
 
 def test_ridge_penalties(spark, odd_dir, odd_trips):
@@ -104,13 +133,11 @@ def test_boosting_beats_ridge_and_ignores_test_durations(trips):
     assert list(again.predicted_min) == pytest.approx(list(predicted.predicted_min))
 
 
-def test_the_histogram_measures_the_same_error_as_the_trips(trips):
+def test_the_first_trees_of_a_model_are_the_model_with_fewer_trees(trips):
     with histogram_of(trips) as histogram:
-        model = histogram.fit(max_trees=2, learning_rate=0.5)
-        checks = model.trees.transform(histogram.cells.where("is_check"))
-        on_cells = checks.selectExpr("sum(trips * pow(target - _output, 2)) / sum(trips)").first()
-    on_trips = model.predict(trips, "p").selectExpr("avg(pow(log1p(duracion_min) - p, 2))").first()
-    assert on_cells[0] == pytest.approx(on_trips[0], rel=1e-9)
+        cut, grown = histogram.fit(4, 0.5).first_trees(2), histogram.fit(2, 0.5)
+    both = grown.predict(cut.predict(trips, "cut"), "grown").toPandas()
+    assert list(both.cut) == pytest.approx(list(both.grown))
 
 
 def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, trips, tmp_path):
@@ -121,6 +148,7 @@ def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, tr
     assert [run[3:5] for run in runs[11:13]] == [(100, 0.5), (300, 0.03)]
     assert max(run.r2_log for run in runs[8:]) > max(run.r2_log for run in runs[:8])
 
+    assert len({run.mae_min for run in runs}) == 20
     best = min(runs, key=lambda run: (run.mae_min, run.trial))
     assert [run for run in runs if run.is_candidate] == [best]
     assert registry.resolve(DEFAULT_MODEL, CANDIDATE) == best.model_version
@@ -135,12 +163,12 @@ def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, tr
     assert [list(example) for example in saved["input_examples"]] == [saved["inputs"]] * 5
 
 
-def test_each_trial_keeps_to_its_limit_on_trees(spark, trips, tmp_path):
+def test_each_trial_grows_all_its_trees(spark, trips, tmp_path):
     registry = Registry(spark, str(tmp_path))
     trials = [Trial("hist_gradient_boosting", max_iter=n, learning_rate=0.1) for n in (1, 2)]
     search.train_and_register(trips, Search(registry, trials=trials))
     sizes = [load_model(spark, registry.model_dir(n)).trees.getNumTrees for n in (1, 2)]
-    assert sizes[0] == 1 and sizes[1] <= 2
+    assert sizes == [1, 2]
 
 
 def test_champions_too_large_to_broadcast_are_backtested_alike(spark, odd_dir, monkeypatch):
