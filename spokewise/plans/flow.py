@@ -5,34 +5,35 @@
     <flow>/registry         models, runs and aliases
     <flow>/runs/<run id>    the results of the finished stages
 
-The run id is a fingerprint of the published batches, the trials and this library's version.
-Running again on the same input finds the finished stages under that id and does only the rest;
-any change gives a new id, under which nothing is finished yet.
+The run id is a fingerprint of the published batches, the rules and contracts that let them in, the
+trials and the code of the stages. Running again with all of these unchanged finds the finished
+stages under that id and does only the rest; any change gives a new id, under which nothing is
+finished yet.
 
 The flow proposes a candidate and never promotes it: bad data must not reach production unseen.
 """
 
-import hashlib
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import spokewise
+from spokewise.fingerprints import code_of, fingerprint
 from spokewise.models.registry import DEFAULT_MODEL, Registry
 from spokewise.operators.quantiles import quantiles
 from spokewise.operators.staging import cached, in_parallel
 from spokewise.plans import drift
 from spokewise.plans.drift_check import run_drift_check
-from spokewise.plans.publishing import publish_deliveries
+from spokewise.plans.publishing import gate_fingerprint, publish_deliveries
 from spokewise.plans.search import TRIALS, Search, Trial
-from spokewise.sources import files
+from spokewise.plans.stages import Stages
 from spokewise.sources.published import PublishedTable
 from spokewise.sources.tables import table_of
-from spokewise.trips.features import DISTANCE, feature_table, with_features
+from spokewise.trips.cleaning import RULES
+from spokewise.trips.features import DISTANCE, TARGET, feature_table, with_features
 from spokewise.trips.split import Split, split_in_time
 
 log = logging.getLogger(__name__)
@@ -49,34 +50,34 @@ SUMMARY = {
     "candidate_mae_min": "double",
     "runs_logged": "bigint",
 }
+STATE = {
+    "run_no": "int",
+    "live_deliveries": "bigint",
+    "n_filas": "bigint",
+    "live_minutes": "double",
+    "n_train": "bigint",
+    "mae_min": "double",
+    "rebuilt": "boolean",
+    "runs_logged": "bigint",
+}
 
+# The code on which the stages after publishing depend.
+_STAGE_CODE = ["functions", "models", "operators", "trips"]
+_STAGE_CODE += ["plans/drift.py", "plans/drift_check.py", "plans/flow.py", "plans/search.py"]
 
-class _Stages:
-    """The results of one run's finished stages, each a small JSON file."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
-    def is_finished(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{name}.json")
-
-    def result(self, name: str):
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{name}.json"))
 
-    def run(self, name: str, work: Callable) -> None:
-        if self.is_finished(name):
-            log.info("stage %s was finished before", name)
-            return
-        result = json.dumps(work(), indent=2, default=str)
-        files.write_text(self.spark, f"{self.folder}/{name}.json", result)
+@dataclass(frozen=True)
+class _Run:
+    table: PublishedTable
+    stages: Stages
+    search: Search
+    rebuilt: bool
 
 
-def _run_id(table: PublishedTable, model_name: str, trials: Sequence[Trial]) -> str | None:
-    """None while nothing is published."""
+def _run_id(table: PublishedTable, *settings: object) -> str:
     live = table.live_batches()
-    batches, content = live.agg(F.count("*"), F.bit_xor(F.xxhash64(*live.columns))).first()
-    identity = repr((batches, content, model_name, tuple(trials), spokewise.__version__))
-    return f"flow-{hashlib.sha256(identity.encode()).hexdigest()[:16]}" if batches else None
+    batches = tuple(live.agg(F.count("*"), F.bit_xor(F.xxhash64(*live.columns))).first())
+    return f"flow-{fingerprint(batches, settings, code_of(*_STAGE_CODE))}"
 
 
 def _summarise_features(trips: DataFrame) -> dict:
@@ -93,38 +94,53 @@ def _rank_trials(search: Search) -> list[dict]:
     return [run.asDict() for run in search.mark_candidate().orderBy("mae_min", "trial").collect()]
 
 
-def run_flow(
-    rides: DataFrame,
-    flow_dir: str,
-    model_name: str = DEFAULT_MODEL,
-    trials: Sequence[Trial] = TRIALS,
-) -> DataFrame:
-    """Run or resume the flow. Returns a one-row summary, or no row while nothing is published."""
+def _bring_up_to_date(
+    rides: DataFrame, flow_dir: str, model_name: str, trials: Sequence[Trial], rules: Mapping
+) -> _Run:
     spark = rides.sparkSession
-    table = publish_deliveries(rides, f"{flow_dir}/published", recheck=True)
-    run_id = _run_id(table, model_name, trials)
-    if run_id is None:
-        log.warning("no delivery has passed both contracts, so there is nothing to train on")
-        return table_of(spark, [], SUMMARY)
-
-    stages = _Stages(spark, f"{flow_dir}/runs/{run_id}")
+    table = publish_deliveries(rides, f"{flow_dir}/published", recheck=True, rules=rules)
+    run_id = _run_id(table, model_name, tuple(trials), gate_fingerprint(rules))
+    stages = Stages(spark, f"{flow_dir}/runs/{run_id}")
     search = Search(Registry(spark, f"{flow_dir}/registry"), model_name, trials, run_id, run_id)
-    if not stages.is_finished("results"):
+
+    def check_and_train() -> list[dict]:
         with cached(feature_table(with_features(table.read()))) as trips:
             split = split_in_time(trips)
+            if not split.n_train:
+                log.warning("no delivery has passed both contracts: there is nothing to train on")
+                return []
             checks = {
                 "features": partial(_summarise_features, trips),
                 "drift": partial(_check_drift, split, f"{flow_dir}/drift", model_name),
             }
             in_parallel(spark, [partial(stages.run, *stage) for stage in checks.items()])
             search.train(split, search.unfinished())
-        stages.run("results", partial(_rank_trials, search))
+        return _rank_trials(search)
+
+    rebuilt = not stages.is_finished("results")
+    stages.run("results", check_and_train)
+    return _Run(table, stages, search, rebuilt)
+
 
-    results = stages.result("results")
+def run_flow(
+    rides: DataFrame,
+    flow_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    trials: Sequence[Trial] = TRIALS,
+    rules: Mapping[str, str] = RULES,
+) -> DataFrame:
+    """Run or resume the flow. Returns a one-row summary, or no row while nothing is published.
+
+    If the rides come ``with_input_file``, only new or changed files are read to find what changed.
+    """
+    run = _bring_up_to_date(rides, flow_dir, model_name, trials, rules)
+    results = run.stages.result("results")
+    if not results:
+        return table_of(rides.sparkSession, [], SUMMARY)
     best = results[0]
     summary = {
-        **stages.result("features"),
-        **stages.result("drift"),
+        **run.stages.result("features"),
+        **run.stages.result("drift"),
         "n_train": best["n_train"],
         "corte_temporal": best["corte_temporal"],
         "n_configuraciones": len(results),
@@ -133,5 +149,26 @@ def run_flow(
         "candidate_mae_min": best["mae_min"],
     }
     figures = {name: F.lit(value).cast(SUMMARY[name]) for name, value in summary.items()}
-    logged = search.runs().agg(F.count("*").alias("runs_logged"))
+    logged = run.search.runs().agg(F.count("*").alias("runs_logged"))
     return logged.withColumns(figures).select(*SUMMARY)
+
+
+def run_under_rules(
+    rides: DataFrame, flow_dir: str, rule_sets: Sequence[Mapping[str, str]], trials: Sequence[Trial]
+) -> DataFrame:
+    """Run the flow under one set of cleaning rules after another, and give its state after each."""
+    states = []
+    for run_no, rules in enumerate(rule_sets, start=1):
+        run = _bring_up_to_date(rides, flow_dir, DEFAULT_MODEL, trials, rules)
+        best = next(iter(run.stages.result("results")), {"n_train": 0, "mae_min": None})
+        rows, minutes = run.table.read().agg(F.count("*"), F.sum(TARGET)).first()
+        state = {
+            "run_no": run_no,
+            "live_deliveries": run.table.live_batches().count(),
+            "n_filas": rows,
+            "live_minutes": minutes or 0.0,
+            "rebuilt": run.rebuilt,
+            "runs_logged": run.search.registry.runs().count(),
+        }
+        states.append(best | state)
+    return table_of(rides.sparkSession, states, STATE)

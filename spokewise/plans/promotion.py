@@ -93,13 +93,19 @@ def _with_champion_after(registry: Registry, decisions: DataFrame) -> DataFrame:
 
 
 def promote(
-    registry: Registry, model_name: str | None = None, margin: float = MARGIN, dry_run: bool = False
+    registry: Registry,
+    model_name: str | None = None,
+    margin: float = MARGIN,
+    dry_run: bool = False,
+    trigger: str = "manual",
 ) -> DataFrame:
     """Run the gate, record its decisions and move the champions. A dry run writes nothing."""
     decisions = settle(_of_model(decide(registry.runs(), registry.moves(), margin), model_name))
     if dry_run:
         return decisions.withColumn("champion_after", F.col("champion_version"))
-    recorded = decisions.withColumn("decided_at", moment(datetime.now()))
+    recorded = decisions.withColumns(
+        {"trigger": F.lit(trigger), "decided_at": moment(datetime.now())}
+    )
     append_rows(recorded, f"{registry.root}/decisions", dict(recorded.dtypes))
     promoted = decisions.where(F.col("status") == GateStatus.PROMOTED.value)
     _point(registry, CHAMPION, promoted, "candidate_version")

@@ -1,16 +1,19 @@
 """From raw files to the published table: only a file that passes both contracts gets in."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.fingerprints import code_of, fingerprint
 from spokewise.functions.clock import moment
 from spokewise.operators.reshape import side_by_side
 from spokewise.operators.staging import Lookup, cached, in_parallel, settle
 from spokewise.operators.validation import violations
-from spokewise.schema import DELIVERY, RIDES, TRIP, require_types
+from spokewise.schema import DELIVERY, RIDES, require_types
 from spokewise.sources import csv_files
+from spokewise.sources.inventory import current_deliveries, measure_deliveries
 from spokewise.sources.published import PASSED, PublishedTable
 from spokewise.sources.tables import write_table
 from spokewise.trips import cleaning
@@ -23,21 +26,26 @@ _VERDICTS = {
     "raw": "raw_failed",
     "clean": "clean_failed",
 }
+# The code that decides what is published.
+_GATE_CODE = ["functions/clock.py", "operators/validation.py", "plans/publishing.py"]
+_GATE_CODE += ["sources/csv_files.py", "trips/cleaning.py"]
 
 
-def _digest(*columns: str) -> Column:
-    """Tells whether a batch's content changed, whatever the order of its rows."""
-    return F.bit_xor(F.xxhash64(*columns)).alias("digest")
+def gate_fingerprint(rules: Mapping[str, str]) -> str:
+    """Stands for all that a verdict depends on besides the rows: rules, contracts and code."""
+    return fingerprint(dict(rules), RAW, CLEAN_ON_KEPT_ROWS, code_of(*_GATE_CODE))
 
 
-def _unhandled(table: PublishedTable, batches: DataFrame, by_content: bool) -> Lookup:
-    """The batches that the ledger does not know, by their keys alone or also by their content."""
-    identity = [*table.keys, "raw_rows", "digest"] if by_content else table.keys
-    return Lookup(batches.select(*identity).join(table.ledger.read(), identity, "left_anti"))
+def _unhandled(table: PublishedTable, batches: DataFrame) -> Lookup:
+    """The batches whose latest entry in the ledger differs in any of the columns given."""
+    return Lookup(batches.join(table.attempts(), batches.columns, "left_anti"))
 
 
-def _violations(rows: DataFrame, keys: list[str], file_checks: DataFrame | None) -> DataFrame:
-    failed = violations(cleaning.with_outcome(rows), [RAW, CLEAN_ON_KEPT_ROWS], keys, file_checks)
+def _violations(
+    rows: DataFrame, keys: list[str], rules: Mapping[str, str], file_checks: DataFrame | None
+) -> DataFrame:
+    tagged = cleaning.with_outcome(rows, rules)
+    failed = violations(tagged, [RAW, CLEAN_ON_KEPT_ROWS], keys, file_checks)
     if file_checks is None:
         return failed
     return failed.unionByName(file_checks.where("observed > 0"))
@@ -48,11 +56,12 @@ def _publish(
     load_no: int,
     rows: DataFrame,
     batches: DataFrame,
+    rules: Mapping[str, str],
     file_checks: DataFrame | None = None,
 ) -> None:
     """Judge the batches by their rows, write the clean rows of those that pass, and then commit."""
     keys = table.keys
-    judging = [partial(_violations, rows, keys, file_checks), partial(settle, batches)]
+    judging = [partial(_violations, rows, keys, rules, file_checks), partial(settle, batches)]
     failures, batches = in_parallel(table.spark, judging)
 
     failed = failures.groupBy(*keys).agg(F.collect_set("contract").alias("failed"))
@@ -60,7 +69,7 @@ def _publish(
     verdict = F.expr(f"CASE {cases} ELSE '{PASSED}' END")
     verdicts = settle(side_by_side(keys, batches, failed).withColumn("verdict", verdict))
     passing = Lookup(verdicts.where(F.col("verdict") == PASSED).select(*keys))
-    trips = cleaning.clean(passing.matching(rows, keys))
+    trips = cleaning.clean(passing.matching(rows, keys), rules)
     writes = [
         partial(table.write_trips, load_no, trips),
         partial(write_table, failures, f"{table.load_dir(load_no)}/violations"),
@@ -70,17 +79,13 @@ def _publish(
 
 
 def _with_live_totals(table: PublishedTable) -> DataFrame:
-    """The ledger, with the rows and minutes that each batch has in the table as it is read."""
+    """The latest verdicts, with the rows and minutes that each batch has in the table."""
     totals = (
         table.read()
         .groupBy(*table.keys)
         .agg(F.count("*").alias("rows"), F.sum("duracion_min").alias("minutes"))
     )
-    return side_by_side(table.keys, table.ledger.read(), totals).fillna(0, ["rows", "minutes"])
-
-
-def _deliveries(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(*DELIVERY).agg(F.count("*").alias("raw_rows"), _digest(*TRIP))
+    return side_by_side(table.keys, table.attempts(), totals).fillna(0, ["rows", "minutes"])
 
 
 def _rides_of(deliveries: Lookup, rides: DataFrame) -> DataFrame:
@@ -90,18 +95,36 @@ def _rides_of(deliveries: Lookup, rides: DataFrame) -> DataFrame:
     return deliveries.matching(recent, list(DELIVERY))
 
 
-def publish_deliveries(rides: DataFrame, table_dir: str, recheck: bool = False) -> PublishedTable:
+def publish_deliveries(
+    rides: DataFrame,
+    table_dir: str,
+    recheck: bool = False,
+    rules: Mapping[str, str] = cleaning.RULES,
+) -> PublishedTable:
     """Bring the table up to date: a passing delivery replaces its file, a failing one is noted.
 
-    Deliveries that were handled before are skipped. With ``recheck`` they are read once more,
-    and judged again if their rows are no longer the same.
+    Deliveries that were handled before are skipped. With ``recheck``, for which ``rides`` must be
+    the whole history, they are judged again if their rows, the rules, the contracts or the gate's
+    code have changed. What passed an older gate and is no longer among the rides is withdrawn.
     """
     require_types(rides, RIDES)
     table = PublishedTable(rides.sparkSession, table_dir, DELIVERY)
-    pending = _unhandled(table, _deliveries(rides), by_content=recheck)
+    gate, had_loads = F.lit(gate_fingerprint(rules)), table.next_load() > 1
+    if recheck:
+        arrived = current_deliveries(rides, f"{table_dir}/inventory").withColumn("gate", gate)
+    else:
+        arrived = rides.select(*DELIVERY).distinct()
+    pending = _unhandled(table, arrived)
     if not pending.is_empty:
         rows = _rides_of(pending, rides)
-        _publish(table, table.next_load(), rows, pending.table if recheck else _deliveries(rows))
+        batches = pending.table if recheck else measure_deliveries(rows).withColumn("gate", gate)
+        _publish(table, table.next_load(), rows, batches, rules)
+    if recheck and had_loads:
+        outdated = Lookup(
+            table.attempts().where((F.col("gate") != gate) & (F.col("verdict") == PASSED))
+        )
+        if not outdated.is_empty:
+            table.withdraw(outdated.table)
     return table
 
 
@@ -146,31 +169,36 @@ def _file_checks(report: DataFrame) -> DataFrame:
     return report.selectExpr("file_name", f"inline(array({listed}))")
 
 
-def ingest_lines(lines: DataFrame, table_dir: str) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, table_dir: str, rules: Mapping[str, str] = cleaning.RULES
+) -> DataFrame:
     """Type, check, clean and publish CSV files, each on its own, and say what became of each.
 
-    On a rerun a changed file replaces its earlier rows and an unchanged one is left as it is.
+    On a rerun an unchanged file is left as it is, and a changed one replaces its earlier rows if it
+    passes. If it is refused, the earlier rows stay and the report shows the refusal, with no rows.
+    Each load keeps the schema report and the quarantined lines of the files that it judged.
     """
     table = PublishedTable(lines.sparkSession, table_dir, {"file_name": "string"})
     headers = csv_files.read_headers(lines)
     csv_files.log_changed_columns(headers)
-    digests = lines.groupBy("file_name").agg(_digest("line_no", "raw_line"))
     with cached(csv_files.parse_lines(lines, headers)) as parsed:
+        digests = csv_files.file_digests(parsed, headers)
         report = settle(side_by_side(table.keys, csv_files.schema_report(parsed, headers), digests))
-        batches = report.withColumnRenamed("data_lines", "raw_rows")
-        pending = _unhandled(table, batches, by_content=True)
+        batches = report.selectExpr("file_name", "data_lines AS raw_rows", "digest")
+        pending = _unhandled(table, batches.withColumn("gate", F.lit(gate_fingerprint(rules))))
         if not pending.is_empty:
-            of_pending = partial(pending.matching, keys=table.keys)
-            load_no, trips = table.next_load(), of_pending(csv_files.typed_trips(parsed))
-            quarantine = of_pending(csv_files.quarantined_lines(parsed))
-            write_table(quarantine, f"{table.load_dir(load_no)}/quarantine")
-            _publish(table, load_no, trips, pending.table, of_pending(_file_checks(report)))
+            of_pending, load_no = partial(pending.matching, keys=table.keys), table.next_load()
+            findings = {"files": report, "quarantine": csv_files.quarantined_lines(parsed)}
+            for name, rows in findings.items():
+                write_table(of_pending(rows), f"{table.load_dir(load_no)}/{name}")
+            trips, checks = map(of_pending, (csv_files.typed_trips(parsed), _file_checks(report)))
+            _publish(table, load_no, trips, pending.table, rules, checks)
     return _with_live_totals(table).selectExpr(
         "file_name",
         f"if(verdict = '{PASSED}', 'published', verdict) AS status",
         "raw_rows AS data_lines",
-        "rows AS published_rows",
-        "minutes AS published_minutes",
+        f"if(verdict = '{PASSED}', rows, 0) AS published_rows",
+        f"if(verdict = '{PASSED}', minutes, 0) AS published_minutes",
     )
 
 

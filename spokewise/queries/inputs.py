@@ -1,7 +1,7 @@
 """The inputs that many queries start from."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from spokewise.models.terms import servable_champions
 from spokewise.operators.staging import cached, settle
 from spokewise.sources.tables import read_table
 from spokewise.trips.features import usable_trips
-from spokewise.trips.split import SPLIT_ORDER, Split, split_in_time
+from spokewise.trips.split import Split, held_split, split_in_time
 
 
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +32,10 @@ def summarise_trips(
         return settle(summary(trips))
 
 
-@contextmanager
-def cached_split(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[Split]:
-    """The split of cached trips, so that finding the cut and the block's work share one scan."""
-    with cached(read_trips(spark, data_dir).select(*SPLIT_ORDER, *columns)) as trips:
-        yield split_in_time(trips)
+def cached_split(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> AbstractContextManager[Split]:
+    return held_split(read_trips(spark, data_dir), columns)
 
 
 def summarise_split(

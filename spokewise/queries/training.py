@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.models.registry import Registry
 from spokewise.operators.staging import settle
-from spokewise.plans import flow, modelling, search
+from spokewise.plans import flow, modelling, retraining, search
 from spokewise.queries.inputs import (
     cached_split,
     read_champions,
@@ -15,7 +15,9 @@ from spokewise.queries.inputs import (
     summarise_split,
 )
 from spokewise.session import scratch_dir
+from spokewise.sources.inventory import with_input_file
 from spokewise.sources.tables import read_table
+from spokewise.trips.cleaning import RULES, cleaning_rules
 from spokewise.trips.features import MODEL_INPUTS, TARGET
 
 _EXAMPLES = [*MODEL_INPUTS, TARGET]
@@ -23,7 +25,7 @@ _EXAMPLES = [*MODEL_INPUTS, TARGET]
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as an input vector, with categories learned from the training trips."""
-    with cached_split(spark, data_dir, *_EXAMPLES) as split:
+    with cached_split(spark, data_dir, "ride_id", *_EXAMPLES) as split:
         return modelling.one_hot_features(split)
 
 
@@ -45,7 +47,7 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that gradient-boosted trees predict for every test trip."""
-    with cached_split(spark, data_dir, *_EXAMPLES) as split:
+    with cached_split(spark, data_dir, "ride_id", *_EXAMPLES) as split:
         return modelling.boosted_predictions(split)
 
 
@@ -74,4 +76,16 @@ def train_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly flow from raw deliveries to a marked candidate."""
-    return flow.run_flow(read_rides(spark, data_dir), scratch_dir(spark, "flow"))
+    return flow.run_flow(with_input_file(read_rides(spark, data_dir)), scratch_dir(spark, "flow"))
+
+
+def rebuild_after_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow's state after a usual run, a run with other limits, and a repeat of that run."""
+    changed = cleaning_rules(max_minutes=20, false_trip_minutes=1.5)
+    rides, flow_dir = with_input_file(read_rides(spark, data_dir)), scratch_dir(spark, "flow")
+    return flow.run_under_rules(rides, flow_dir, [RULES, changed, changed], [search.DEFAULT_RIDGE])
+
+
+def retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month: publish the new files, retrain on them and put the model before the gate."""
+    return retraining.run_cycles(read_rides(spark, data_dir), scratch_dir(spark, "cycles"))

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import parse_moment
-from spokewise.functions.values import literal
+from spokewise.functions.values import content_digest, literal
 from spokewise.operators.reshape import side_by_side
-from spokewise.operators.staging import Lookup, spread, stage
-from spokewise.schema import COORDINATES, TIMES, TRIP
+from spokewise.operators.staging import Lookup, pinned, settle, spread
+from spokewise.schema import COORDINATES, CSV_LINES, TIMES, TRIP
+from spokewise.sources import files
+from spokewise.sources.tables import table_of
 
 log = logging.getLogger(__name__)
 
 # The ways in which the files spell a missing value.
 NULL_WORDS = ["", "NA", "N/A", "NULL", "null", "NaN"]
 
-MAX_LOGGED_FILES = 20
+SUFFIXES = (".csv", ".csv.gz")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -29,9 +31,14 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name``, ``line_no`` (from 1) and ``raw_line``."""
-    text = spark.read.option("pathGlobFilter", "*.{csv,csv.gz}").text(folder)
-    lines = stage(
+    """The CSV files of a folder as rows of ``file_name``, ``line_no`` (from 1) and ``raw_line``.
+
+    Suffixes match in any case, and an empty file has one empty line, so that no file goes unjudged.
+    """
+    names = [name for name in files.file_names(spark, folder) if name.lower().endswith(SUFFIXES)]
+    any_case = ("".join(f"[{c}{c.upper()}]" for c in suffix) for suffix in SUFFIXES)
+    text = spark.read.option("pathGlobFilter", f"*{{{','.join(any_case)}}}").text(folder)
+    lines = pinned(
         text.select(
             F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -44,8 +51,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
     shifts = Lookup(blocks.select("file_name", "block", (earlier - F.col("first")).alias("shift")))
-    return shifts.join(lines, ["file_name", "block"]).selectExpr(
-        "file_name", "order + shift + 1 AS line_no", "raw_line"
+    blanks = table_of(
+        spark, [{"file_name": n, "line_no": 1, "raw_line": ""} for n in names], CSV_LINES
+    )
+    return (
+        shifts.join(lines, ["file_name", "block"])
+        .selectExpr("file_name", "order + shift + 1 AS line_no", "raw_line")
+        .union(settle(blanks.join(shifts.table, "file_name", "left_anti")))
     )
 
 
@@ -71,8 +83,10 @@ def _with_nulls(fields: Column) -> Column:
 def read_headers(lines: DataFrame) -> Lookup:
     """Per file: where each trip column stands, and which columns are missing or extra."""
     declared = literal(list(TRIP), "array<string>")
-    firsts = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("raw_line", "line_no").alias("header")
+    numbers = Lookup(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    near_the_top = lines.where(F.col("line_no") <= numbers.table.agg(F.max("line_no")).scalar())
+    firsts = numbers.join(near_the_top, ["file_name", "line_no"]).withColumnsRenamed(
+        {"line_no": "header_line", "raw_line": "header"}
     )
     named = firsts.withColumn("names", F.coalesce(_fields(F.col("header")), F.array()))
     places = F.transform(declared, lambda name: F.array_position("names", name).cast("int") - 1)
@@ -82,6 +96,7 @@ def read_headers(lines: DataFrame) -> Lookup:
         named.select(
             "file_name",
             "header_line",
+            F.xxhash64("header").alias("header_hash"),
             F.size("names").alias("width"),
             places.alias("places"),
             F.array_join(missing, ",").alias("missing_columns"),
@@ -129,6 +144,7 @@ def parse_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
             "bad_times",
             "bad_coordinates",
             "problem",
+            "xxhash64(line_no, raw_line) AS line_hash",
             "if(problem IS NULL, NULL, raw_line) AS raw_line",
         )
     )
@@ -158,10 +174,16 @@ def schema_report(parsed: DataFrame, headers: Lookup) -> DataFrame:
     return report.withColumn("loadable", F.expr(loadable))
 
 
+def file_digests(parsed: DataFrame, headers: Lookup) -> DataFrame:
+    """Per file, a ``digest`` of its lines, from the hashes that were taken while parsing."""
+    hashes = parsed.select("file_name", "line_hash")
+    hashes = hashes.union(headers.table.select("file_name", "header_hash"))
+    return hashes.groupBy("file_name").agg(content_digest(F.col("line_hash")).alias("digest"))
+
+
 def log_changed_columns(headers: Lookup) -> None:
-    """Name the first few files whose columns changed; the schema report lists them all."""
     changed = headers.table.where("missing_columns != '' OR extra_columns != ''")
-    for file in changed.take(MAX_LOGGED_FILES):
+    for file in changed.select("file_name", "missing_columns", "extra_columns").collect():
         if file.missing_columns:
             log.warning("%s is refused, it lacks: %s", file.file_name, file.missing_columns)
         if file.extra_columns:

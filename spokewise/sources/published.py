@@ -1,8 +1,8 @@
 """The published table of clean trips, in which a newer version of a file replaces the older.
 
-    <root>/loads/load=N/trips        the clean rows that the N-th run let through
+    <root>/loads/load=N/trips        the clean rows that the N-th run let through, by batch
     <root>/loads/load=N/violations   the checks that its refused files failed
-    <root>/ledger                    one row per batch: its verdict and the load that holds it
+    <root>/ledger                    one row per batch and load that judged it, with the verdict
 
 Rows become visible when the ledger names their load, and the ledger is written last. So readers
 never see part of a file, and a run that stops half-way is simply run again. One run at a time
@@ -11,36 +11,38 @@ may write.
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators.staging import Lookup
+from spokewise.functions.values import DIGEST
 from spokewise.schema import TRIP, Columns, ddl
 from spokewise.sources import files
 from spokewise.sources.tables import KeyedTable, table_of
 
 PASSED = "passed"
-
-_LEDGER = {"verdict": "string", "raw_rows": "bigint", "digest": "bigint", "load_no": "int"}
+WITHDRAWN = "withdrawn"
+_LOAD = {"load_no": "int"}
+_LEDGER = {"verdict": "string", "raw_rows": "bigint", "digest": DIGEST, "gate": "string"}
 
 
 class PublishedTable:
     """``batch`` names the columns that identify a batch of rows.
 
-    The first of them is the file; any others put that file's versions in order.
+    The first of them is the file; any others put that file's versions in order. Without others,
+    every load brings a new version.
     """
 
     def __init__(self, spark: SparkSession, root: str, batch: Columns):
         self.spark, self.root, self.keys = spark, root, list(batch)
         self.columns = {**TRIP, **batch, "duracion_min": "double"}
-        self.ledger = KeyedTable(spark, f"{root}/ledger", batch, _LEDGER)
+        self.ledger = KeyedTable(spark, f"{root}/ledger", batch | _LOAD, _LEDGER)
 
     @classmethod
     def find(cls, spark: SparkSession, root: str) -> Self | None:
         """The table at ``root``, if there is one, with the batch columns that it was made with."""
         if not files.exists(spark, f"{root}/ledger"):
             return None
-        columns = spark.read.parquet(f"{root}/ledger").drop(*_LEDGER, "revision").dtypes
+        columns = spark.read.parquet(f"{root}/ledger").drop(*_LEDGER, *_LOAD, "revision").dtypes
         return cls(spark, root, dict(columns))
 
     def next_load(self) -> int:
@@ -49,25 +51,42 @@ class PublishedTable:
     def load_dir(self, load_no: int) -> str:
         return f"{self.root}/loads/load={load_no}"
 
+    def _folder_name(self) -> Column:
+        """File names may hold anything, so a batch's folder is named by a hash."""
+        return F.md5(F.concat_ws(" ", *self.keys)).alias("batch")
+
     def write_trips(self, load_no: int, trips: DataFrame) -> None:
-        rows = trips.select(*self.columns, F.lit(load_no).alias("load_no"))
-        rows.write.parquet(f"{self.load_dir(load_no)}/trips")
+        rows = trips.select(*self.columns, self._folder_name())
+        rows.write.partitionBy("batch").parquet(f"{self.load_dir(load_no)}/trips")
 
     def commit(self, load_no: int, verdicts: DataFrame) -> None:
         self.ledger.upsert(verdicts.withColumn("load_no", F.lit(load_no)), load_no)
 
+    def withdraw(self, batches: DataFrame) -> None:
+        """Take batches out by a load without rows. Should they come again, they are judged anew."""
+        load_no = self.next_load()
+        files.make_folder(self.spark, self.load_dir(load_no))
+        self.commit(load_no, batches.withColumns({"verdict": F.lit(WITHDRAWN), "gate": F.lit("")}))
+
+    def attempts(self) -> DataFrame:
+        """The ledger's latest row for each batch."""
+        latest = F.max(F.struct(*_LOAD, *_LEDGER)).alias("latest")
+        return self.ledger.read().groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
     def live_batches(self) -> DataFrame:
-        """For each file, the latest batch that passed, and its load."""
-        passed = self.ledger.read().where(F.col("verdict") == PASSED)
-        latest = F.max(F.struct(*self.keys, "load_no")).alias("latest")
+        """For each file, the latest version that passed, and its load."""
+        versions = self.attempts() if self.keys[1:] else self.ledger.read()
+        passed = versions.where(F.col("verdict") == PASSED)
+        latest = F.max(F.struct(*self.keys, *_LOAD)).alias("latest")
         return passed.groupBy(self.keys[0]).agg(latest).select("latest.*")
 
-    def read(self) -> DataFrame:
-        """The current rows. Loads whose files have all been replaced are not opened."""
-        live = Lookup(self.live_batches())
-        if live.is_empty:
+    def read(self, batches: Column | None = None) -> DataFrame:
+        """The current rows, or those of the batches that meet a condition. No others are opened."""
+        live = self.live_batches() if batches is None else self.live_batches().where(batches)
+        places = live.select(*_LOAD, self._folder_name()).collect()
+        if not places:
             return table_of(self.spark, [], self.columns)
-        loads = sorted(live.table.coalesce(1).agg(F.collect_set("load_no")).first()[0])
-        reader = self.spark.read.schema(ddl(self.columns | {"load_no": "int"}))
-        stored = reader.parquet(*[f"{self.load_dir(number)}/trips" for number in loads])
-        return live.join(stored, [*self.keys, "load_no"], "left_semi").drop("load_no")
+        folders = [
+            f"{self.load_dir(load_no)}/trips/batch={name}" for load_no, name in sorted(places)
+        ]
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)

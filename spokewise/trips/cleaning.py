@@ -25,10 +25,10 @@ def cleaning_rules(
             "end_station_id IS NULL OR end_station_name IS NULL"
             " OR end_lat IS NULL OR isnan(end_lat) OR end_lng IS NULL OR isnan(end_lng)"
         ),
-        "too_long": f"coalesce(duracion_min > {max_minutes}, true)",
+        "too_long": f"coalesce(duracion_min > {float(max_minutes)}D, true)",
         "false_trip": (
             "coalesce(start_station_name = end_station_name, true)"
-            f" AND coalesce(duracion_min < {false_trip_minutes}, false)"
+            f" AND coalesce(duracion_min < {float(false_trip_minutes)}D, false)"
         ),
     }
 

@@ -1,6 +1,8 @@
 """Splitting trips in time, so that models learn from the past and are tested on what came after."""
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import moment
 from spokewise.operators.selection import key_at_rank
+from spokewise.operators.staging import cached
 from spokewise.sources.tables import table_of
 
 SPLIT_ORDER = ["started_at", "ride_id"]
@@ -64,6 +67,10 @@ class _Period:
     size: int
     earlier: int
 
+    @property
+    def holds_start(self) -> Column:
+        return F.col("started_at").between(moment(self.first), moment(self.last))
+
 
 class _Calendar:
     """The trips counted per period, one row for each, and the ``rank`` of the first test trip."""
@@ -78,10 +85,14 @@ class _Calendar:
             self.total += size
         self.rank = math.floor(Fraction(str(train_share)) * self.total)
 
+    @property
+    def period_of_cut(self) -> _Period:
+        return next(p for p in self.periods if p.earlier + p.size > self.rank)
+
     def key_at_cut(self, keys: DataFrame) -> tuple[Row, int]:
         """The key at that rank, and how many trips come strictly before the key."""
-        period = next(p for p in self.periods if p.earlier + p.size > self.rank)
-        inside = keys.where(F.col("started_at").between(moment(period.first), moment(period.last)))
+        period = self.period_of_cut
+        inside = keys.where(period.holds_start)
         key, before = key_at_rank(inside, period.size, self.rank - period.earlier)
         return key, period.earlier + before
 
@@ -92,8 +103,26 @@ def split_in_time(trips: DataFrame, train_share: float = TRAIN_SHARE) -> Split:
     Copies of the first test trip all go to the test side. The table is never sorted: a count per
     calendar day finds the day of the cut, and only that day's trips are searched.
     """
+    return _split(trips, _Calendar(trips, train_share, F.col("started_at").cast("date")))
+
+
+@contextmanager
+def held_split(trips: DataFrame, columns: Sequence[str]) -> Iterator[Split]:
+    """``split_in_time``, with the start and these columns cached for the length of a block.
+
+    Unless the ride id is one of the columns it is held just for the day of the cut, which needs it.
+    """
+    days = _Calendar(trips, TRAIN_SHARE, F.col("started_at").cast("date"))
+    if days.total and "ride_id" not in columns:
+        trips = trips.withColumn(
+            "ride_id", F.when(days.period_of_cut.holds_start, F.col("ride_id"))
+        )
+    with cached(trips.select(*dict.fromkeys([*SPLIT_ORDER, *columns]))) as held:
+        yield _split(held, days)
+
+
+def _split(trips: DataFrame, days: _Calendar) -> Split:
     start = F.col("started_at")
-    days = _Calendar(trips, train_share, start.cast("date"))
     if not days.total:
         return Split(trips, F.lit(True), None, 0, 0)
     first, n_train = days.key_at_cut(trips.select(*SPLIT_ORDER))

@@ -1,8 +1,11 @@
+from datetime import timedelta
+
 import pytest
 
 from spokewise.models.registry import Registry
 from spokewise.plans import flow, search
 from spokewise.plans.search import Trial
+from spokewise.trips.cleaning import RULES, cleaning_rules
 from tests import brute_force, samples
 
 TRIALS = [Trial("baseline_mediana"), Trial("ridge", alpha=1.0), Trial("ridge", alpha=1e9)]
@@ -45,3 +48,39 @@ def test_the_flow_resumes_repeats_nothing_and_notices_changes(spark, table, tmp_
     assert run(GOOD[100:]).n_filas == 1100
     assert registry.runs().select("model_version").distinct().count() == 6
     assert len(list((tmp_path / "flow/drift/checks").iterdir())) == 2
+
+
+@pytest.mark.parametrize(
+    "change, alert", [({}, False), ({"minutes": 5, "member_casual": "casual"}, True)]
+)
+def test_drift_is_reported_and_does_not_stop_training(table, tmp_path, change, alert):
+    rides = [samples.ride(f"R{n:04}", **(change if n >= 800 else {})) for n in range(1000)]
+    summary = flow.run_flow(table("rides", rides), str(tmp_path), trials=TRIALS[:1]).first()
+    assert (summary.drift_alerta, summary.runs_logged) == (alert, 1)
+
+
+def test_changed_rules_or_code_republish_and_retrain(spark, table, tmp_path, monkeypatch):
+    # Under a limit of 20 minutes, too few trips are left of the second file.
+    rides, trials = samples.delivery("a.csv", 1500) + samples.delivery("b.csv", 1005), TRIALS[1:2]
+    strict = cleaning_rules(max_minutes=20)
+    states = flow.run_under_rules(
+        table("rides", rides), str(tmp_path), [RULES, strict, strict], trials
+    )
+    usual, changed, repeated = states.collect()
+
+    left = [r for r in rides[:1500] if r["ended_at"] - r["started_at"] <= timedelta(minutes=20)]
+    trips = brute_force.read_trips(samples.write_tables(tmp_path / "in", rides=left))
+    train, test = brute_force.sides(trips)
+    mae = brute_force.metrics(test.duracion_min, brute_force.Ridge(train).predict(test))["mae_min"]
+    expected = pytest.approx((1, len(trips), trips.duracion_min.sum(), len(train), mae))
+    assert (usual.live_deliveries, usual.n_filas) == (2, 2505)
+    assert changed[1:6] == expected and repeated[1:6] == expected
+    assert [state[-2:] for state in (usual, changed, repeated)] == [
+        (True, 1), (True, 2), (False, 2)
+    ]
+
+    monkeypatch.setattr(flow, "code_of", lambda *_: "edited")
+    edited = flow.run_under_rules(table("rides", rides), str(tmp_path), [strict], trials).first()
+    assert edited[-2:] == (True, 3)
+    gone = flow.run_under_rules(table("rides", []), str(tmp_path), [RULES, RULES], trials).collect()
+    assert [state[1:] for state in gone] == [(0, 0, 0, 0, None, new, 3) for new in (True, False)]

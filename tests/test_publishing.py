@@ -1,13 +1,14 @@
 import gzip
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokewise.plans import publishing
-from spokewise.sources import csv_files
+from spokewise.sources import csv_files, inventory
 from spokewise.sources.published import PublishedTable
 from tests.compare import assert_same_rows
-from tests.samples import LANDED, csv_lines, csv_text, delivery, ride
+from tests.samples import LANDED, csv_lines, csv_text, delivery, ride, write_rows
 
 FIRST = delivery("a.csv", 1100)
 OTHER = delivery("../A b=c.csv", 1050, seed=2)
@@ -83,6 +84,62 @@ def test_a_folder_of_csv_files_is_ingested_and_a_rerun_replaces(spark, tmp_path)
     assert spark.read.parquet(f"{out}/loads/load=2/trips").count() == len(NEWER)
 
 
+def test_a_refused_rerun_leaves_the_earlier_rows_and_no_file_goes_unjudged(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join(csv_text(FIRST)))
+    publishing.ingest_folder(spark, str(inbox), out)
+
+    (inbox / "a.csv").write_text("\n".join(csv_text(FIRST[:500])))
+    (inbox / "B.CSV").write_text("\n".join(f"{line},note" for line in csv_text(OTHER)))
+    (inbox / "empty.csv").touch()
+    (inbox / "readme.txt").write_text("no trips")
+    assert sorted(
+        row[:4] for row in publishing.ingest_folder(spark, str(inbox), out).collect()
+    ) == [
+        ("B.CSV", "published", 1050, 1050),
+        ("a.csv", "raw_failed", 500, 0),
+        ("empty.csv", "missing_columns", 0, 0),
+    ]
+    assert published_ids(PublishedTable.find(spark, out)) == ids(FIRST, OTHER)
+    report = spark.read.parquet(f"{out}/loads/load=2/files").select("file_name", "extra_columns")
+    assert dict(report.collect()) == {"B.CSV": "note", "a.csv": "", "empty.csv": ""}
+
+
+def test_replaced_rows_are_not_opened(table, tmp_path):
+    publishing.publish_deliveries(table("rides", FIRST + OTHER), str(tmp_path))
+    opened = publishing.publish_deliveries(table("rides", NEWER), str(tmp_path)).read().inputFiles()
+    assert sum(pq.read_metadata(path).num_rows for path in opened) == len(NEWER + OTHER)
+
+
+def test_a_recheck_notices_a_value_that_moves_to_the_next_column(table, tmp_path):
+    def published_rows(name, station_id):
+        start = {"start_station_name": name, "start_station_id": station_id, "source_file": "a.csv"}
+        rides = table("rides", FIRST + [ride(f"S{n}", 1.5, **start) for n in range(50)])
+        return publishing.publish_deliveries(rides, str(tmp_path), recheck=True).read().count()
+
+    assert [published_rows(None, "Quay"), published_rows("Quay", None)] == [1100, 1150]
+
+
+def test_a_recheck_reads_only_new_and_changed_input_files(spark, tmp_path, monkeypatch):
+    def publish():
+        rides = inventory.with_input_file(spark.read.parquet(str(tmp_path / "in")))
+        return published_ids(publishing.publish_deliveries(rides, str(tmp_path / "out"), True))
+
+    def counting(rides, *keys, measure=inventory.measure_deliveries):
+        rows_read.append(rides.count())
+        return measure(rides, *keys)
+
+    rows_read = []
+    monkeypatch.setattr(inventory, "measure_deliveries", counting)
+    write_rows(tmp_path / "in/1.parquet", "rides", FIRST[:1000] + OTHER)
+    write_rows(tmp_path / "in/2.parquet", "rides", FIRST[1000:])
+    assert publish() == publish() == ids(FIRST, OTHER)
+    write_rows(tmp_path / "in/2.parquet", "rides", FIRST[1000:1070])
+    assert publish() == ids(FIRST[:1070], OTHER)
+    assert rows_read == [2150, 70]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = csv_text(FIRST)
     (tmp_path / "a.csv").write_text("\n".join(lines))
