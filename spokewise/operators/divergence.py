@@ -5,7 +5,10 @@ The two samples are called reference and actual. They arrive in one table, in wh
 in the same jobs. Numeric measures read the column ``value`` and skip a group with an empty side.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +21,13 @@ from spokewise.operators.reshape import with_totals
 from spokewise.operators.staging import Lookup, cached, settle
 
 SIDES = ["ref", "act"]
-DECILES = [k / 10 for k in range(1, 10)]
+PSI_BINS = 10
 JENSEN_SHANNON_BINS = 20
 
+# Estimates rest on sketches with a rank error of one in this many, read at so many even steps.
+SKETCH_ACCURACY = 10_000
+SKETCH_STEPS = 1000
+
 # The least share that a bin is given, so that an empty one has a logarithm.
 PSI_FLOOR = 1e-6
 JENSEN_SHANNON_FLOOR = 1e-12
@@ -34,6 +41,11 @@ def side_totals() -> list[Column]:
     return [F.sum(side).alias(side) for side in SIDES]
 
 
+def edge_levels(bins: int) -> list[float]:
+    """The quantiles of the reference at which PSI cuts its bins."""
+    return [k / bins for k in range(1, bins)]
+
+
 def psi_of_bins(ref_bins: Column, act_bins: Column, n_ref: Column, n_act: Column) -> Column:
     """The population stability index of two arrays of counts over the same bins."""
 
@@ -45,14 +57,14 @@ def psi_of_bins(ref_bins: Column, act_bins: Column, n_ref: Column, n_act: Column
     return array_sum(F.zip_with(ref_bins, act_bins, term))
 
 
-def _may_hold_widest_gap(siblings: WindowSpec, tolerance: float) -> Column:
+def _may_hold_widest_gap(siblings: WindowSpec) -> Column:
     """Picks the cell that ends on the widest gap, and those whose inside could beat it."""
     widest = F.max(F.expr(_GAP)).over(siblings)
     ceiling = F.expr(
         "greatest(try_divide(through_ref, total_ref) - try_divide(before_act, total_act),"
         " try_divide(through_act, total_act) - try_divide(before_ref, total_ref))"
     )
-    return (F.expr(_GAP) == widest) | (ceiling > widest + tolerance)
+    return (F.expr(_GAP) == widest) | (ceiling > widest)
 
 
 def kolmogorov_smirnov(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +72,7 @@ def kolmogorov_smirnov(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def wanted(siblings: WindowSpec) -> Column:
         medians = near_quantiles("ref", [0.5]) | near_quantiles("act", [0.5])
-        return F.expr(_BOTH_SIDES) & (medians | _may_hold_widest_gap(siblings, 0.0))
+        return F.expr(_BOTH_SIDES) & (medians | _may_hold_widest_gap(siblings))
 
     medians = [quantile_of_ranked(side, 0.5).alias(f"median_{side}") for side in SIDES]
     return (
@@ -72,51 +84,85 @@ def kolmogorov_smirnov(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def population_stability(
-    values: DataFrame, keys: Sequence[str], ks_tolerance: float | None = None
+    values: DataFrame, keys: Sequence[str], with_ks: bool = False, bins: int = PSI_BINS
 ) -> DataFrame:
-    """The exact ``psi`` on the reference's deciles, with the ``edges`` and both sides' bins.
+    """The exact ``psi`` on the reference's quantiles, with the ``edges`` and both sides' bins.
 
-    Given a tolerance, the same scans also yield the columns of ``kolmogorov_smirnov``. ``ks`` is
-    then at most that much too low. Between similar samples nearly any value could hold the widest
-    gap, so a small tolerance turns a sort of most values into a sort of a few cells.
+    On request the same scans also yield the columns of ``kolmogorov_smirnov``.
     """
-    with_ks = ks_tolerance is not None
 
     def wanted(siblings: WindowSpec) -> Column:
-        cells = near_quantiles("ref", DECILES)
+        cells = near_quantiles("ref", edge_levels(bins))
         if with_ks:
-            cells |= near_quantiles("act", [0.5]) | _may_hold_widest_gap(siblings, ks_tolerance)
+            cells |= near_quantiles("act", [0.5]) | _may_hold_widest_gap(siblings)
         return F.expr(_BOTH_SIDES) & cells
 
-    return stability_of_ranked(ranked_values(values, keys, SIDES, wanted), keys, with_ks)
+    return stability_of_ranked(ranked_values(values, keys, SIDES, wanted), keys, with_ks, bins)
 
 
-def stability_of_ranked(ranked: DataFrame, keys: Sequence[str], with_ks: bool) -> DataFrame:
+def stability_of_ranked(
+    ranked: DataFrame, keys: Sequence[str], with_ks: bool, bins: int
+) -> DataFrame:
     """``population_stability`` from ranked values that include all those that it depends on."""
     measures = [F.expr(size) for size in _SIZES] + [F.first("edges").alias("edges")]
     for side in SIDES:
-        below = [f"min(if(value >= edges[{k}], before_{side}, NULL))" for k in range(len(DECILES))]
+        below = [f"min(if(value >= edges[{k}], before_{side}, NULL))" for k in range(bins - 1)]
         steps = zip(["0", *below], [*below, f"max(total_{side})"])
-        bins = ", ".join(f"{end} - {start}" for start, end in steps)
-        measures.append(F.expr(f"array({bins}) AS {side}_bins"))
+        counts = ", ".join(f"{end} - {start}" for start, end in steps)
+        measures.append(F.expr(f"array({counts}) AS {side}_bins"))
     if with_ks:
         measures.append(F.max(F.expr(_GAP)).alias("ks"))
         measures += [quantile_of_ranked(side, 0.5).alias(f"median_{side}") for side in SIDES]
 
     with cached(ranked):
-        deciles = F.array(*[quantile_of_ranked("ref", level) for level in DECILES])
-        edges = Lookup(ranked.groupBy(*keys).agg(deciles.alias("edges")))
+        cuts = F.array(*[quantile_of_ranked("ref", level) for level in edge_levels(bins)])
+        edges = Lookup(ranked.groupBy(*keys).agg(cuts.alias("edges")))
         result = settle(edges.join(ranked, keys).groupBy(*keys).agg(*measures))
     counts = map(F.col, ["ref_bins", "act_bins", "n_ref", "n_act"])
     result = result.withColumn("psi", psi_of_bins(*counts))
     return result.withColumn("p_value", ks_p_value("ks", "n_ref", "n_act")) if with_ks else result
 
 
-def jensen_shannon(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def estimated_divergences(
+    rows: DataFrame, columns: Sequence[str], n_ref: int, n_act: int
+) -> DataFrame:
+    """``psi`` and ``ks`` per ``column_name`` of samples of known sizes, neither of them empty.
+
+    One scan sketches both sides, which gives KS to within 0.002 and the edges of the bins; a second
+    counts the bins. Nothing but sketches and counts is shuffled, and nothing needs a cache.
+    """
+    steps = [(step + 0.5) / SKETCH_STEPS for step in range(SKETCH_STEPS)]
+    # The value just above an interpolated edge cuts the reference in the same place.
+    cuts = [(math.ceil(level * (n_ref - 1)) + 0.5) / n_ref for level in edge_levels(PSI_BINS)]
+    levels = ", ".join(f"{level!r}D" for level in cuts + steps)
+    sketches = rows.selectExpr(
+        *[
+            f"percentile_approx(if({side} > 0, {name}, NULL), array({levels}), {SKETCH_ACCURACY})"
+            for name in columns
+            for side in SIDES
+        ]
+    ).first()
+
+    def measured(name: str, ref: list[float], act: list[float]) -> Column:
+        edges, ref, act = ref[: len(cuts)], ref[len(cuts) :], act[len(cuts) :]
+        ks = max(abs(bisect_right(ref, x) - bisect_right(act, x)) for x in ref + act) / SKETCH_STEPS
+        bounds = [-math.inf, *edges, math.inf]
+        inside = [(F.col(name) >= low) & (F.col(name) < high) for low, high in pairwise(bounds)]
+        bins = (F.array(*[F.count_if(b & (F.col(side) > 0)) for b in inside]) for side in SIDES)
+        psi = psi_of_bins(*bins, F.lit(n_ref), F.lit(n_act))
+        return F.struct(F.lit(name).alias("column_name"), psi.alias("psi"), F.lit(ks).alias("ks"))
+
+    results = F.array(*map(measured, columns, sketches[::2], sketches[1::2]))
+    return rows.agg(results.alias("results")).select(F.inline("results"))
+
+
+def jensen_shannon(
+    values: DataFrame, keys: Sequence[str], bins: int = JENSEN_SHANNON_BINS
+) -> DataFrame:
     """The divergence, between 0 and ln 2, over equal bins of the joint range [``lo``, ``hi``]."""
     values = values.withColumn("value", finite_or_null("value"))
     ranges = values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    position = equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), JENSEN_SHANNON_BINS)
+    position = equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins)
     filled = (
         Lookup(ranges)
         .join(values, keys)
@@ -130,7 +176,7 @@ def jensen_shannon(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     def shares(side: str) -> Column:
-        counts = f"concat(bins.{side}, array_repeat(0L, {JENSEN_SHANNON_BINS} - size(bins)))"
+        counts = f"concat(bins.{side}, array_repeat(0L, {bins} - size(bins)))"
         return F.expr(f"transform({counts}, n -> greatest(n / n_{side}, {JENSEN_SHANNON_FLOOR}))")
 
     def from_mixture(side: str) -> Column:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.divergence import SIDES, stability_of_ranked
+from spokewise.operators.divergence import PSI_BINS, SIDES, stability_of_ranked
 from spokewise.operators.ranks import ordered_blocks, with_positions
 from spokewise.operators.staging import cached
 
@@ -23,7 +23,7 @@ _POSITIONS = [f"{kind}_{side}" for side in SIDES for kind in ("before", "through
 
 
 def compare_halves(
-    values: DataFrame, keys: Sequence[str], repetitions: int, seed: int
+    values: DataFrame, keys: Sequence[str], repetitions: int, seed: int, bins: int = PSI_BINS
 ) -> DataFrame:
     """``psi``, ``ks``, ``p_value`` and the halves' sizes per group and ``repetition``.
 
@@ -52,9 +52,9 @@ def compare_halves(
             ref = np.cumsum(np.append(place.before_ref, heads))
             act = np.cumsum(np.append(place.before_act, copies - heads))
             picks = [np.abs(ref[1:] / place.total_ref - act[1:] / place.total_act).argmax()]
-            for tenths in np.arange(1, 10) * (place.total_ref - 1):
-                first = ref[1:].searchsorted(tenths // 10, "right")
-                picks += range(first, ref[:-1].searchsorted((tenths + 9) // 10, "right"))
+            for scaled in np.arange(1, bins) * (place.total_ref - 1):
+                first = ref[1:].searchsorted(scaled // bins, "right")
+                picks += range(first, ref[:-1].searchsorted((scaled + bins - 1) // bins, "right"))
             found += [
                 (*key, place.repetition, numbers[i])
                 + (ref[i], ref[i + 1], place.total_ref, act[i], act[i + 1], place.total_act)
@@ -78,5 +78,5 @@ def compare_halves(
             pick_landmarks,
             schema(repetition="int", value="double", **dict.fromkeys(_POSITIONS, "bigint")),
         )
-        measures = stability_of_ranked(landmarks, [*keys, "repetition"], with_ks=True)
+        measures = stability_of_ranked(landmarks, [*keys, "repetition"], with_ks=True, bins=bins)
     return measures.select(*keys, "repetition", "n_ref", "n_act", "psi", "ks", "p_value")

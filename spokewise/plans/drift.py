@@ -39,7 +39,28 @@ SIGNIFICANCE = 0.05
 ALERT_SHARE = 0.30
 # With fewer trips on a side nothing is concluded, which is not the same as finding no drift.
 MIN_TRIPS = 1000
-QUICK_KS_TOLERANCE = 0.002
+
+@dataclass(frozen=True)
+class Watchlist:
+    """The columns that a check watches, and how finely it bins the numeric ones."""
+
+    numeric: Sequence[str] = tuple(NUMERIC)
+    categorical: Sequence[str] = tuple(CATEGORIES)
+    psi_bins: int = divergence.PSI_BINS
+    jensen_shannon_bins: int = divergence.JENSEN_SHANNON_BINS
+
+    def __post_init__(self) -> None:
+        if min(self.psi_bins, self.jensen_shannon_bins) < 2:
+            raise ValueError("a distribution needs at least two bins")
+        if len(set(self.columns)) < len(self.columns):
+            raise ValueError("a column can be watched only once")
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numeric, *self.categorical]
+
+
+DEFAULT_WATCHLIST = Watchlist()
 
 
 class Status(IntEnum):
@@ -73,9 +94,11 @@ def sides_of_split(split: Split) -> DataFrame:
     return with_sides(split.trips, split.is_test)
 
 
-def sides_of_tables(reference: DataFrame, actual: DataFrame) -> DataFrame:
+def sides_of_tables(
+    reference: DataFrame, actual: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST
+) -> DataFrame:
     """Two tables as sides. A watched column that either of them lacks is skipped."""
-    shared = [name for name in WATCHED if name in reference.columns and name in actual.columns]
+    shared = _present(reference, _present(actual, watchlist.columns))
     return with_sides(reference.select(*shared), F.lit(False)).unionByName(
         with_sides(actual.select(*shared), F.lit(True))
     )
@@ -89,16 +112,19 @@ def _of_kind(sides: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[
     """The sides and those of the columns that they have; with none, an empty stand-in."""
     if present := _present(sides, columns):
         return sides, present
-    return sides.limit(0).withColumn(columns[0], F.lit(0.0)), [columns[0]]
+    return sides.limit(0).withColumn("nothing", F.lit(0.0)), ["nothing"]
 
 
-def numeric_values(sides: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def numeric_values(
+    sides: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = tuple(NUMERIC)
+) -> DataFrame:
     """One row per trip and numeric column, as ``column_name`` and ``value``."""
-    sides, columns = _of_kind(sides, NUMERIC)
-    return sides.unpivot([*keys, *SIDES], columns, "column_name", "value")
+    sides, columns = _of_kind(sides, columns)
+    numbers = [F.col(name).cast("double").alias(name) for name in columns]
+    return sides.unpivot([*keys, *SIDES], numbers, "column_name", "value")
 
 
-def _decile_bins(stability: DataFrame) -> DataFrame:
+def _quantile_bins(stability: DataFrame) -> DataFrame:
     bins = stability.select("*", F.posexplode("ref_bins").alias("bin", "ref"))
     return bins.withColumns(
         {
@@ -112,13 +138,14 @@ def _decile_bins(stability: DataFrame) -> DataFrame:
 def psi_bins(sides: DataFrame) -> DataFrame:
     """The PSI of each numeric column, with the decile bins that explain it."""
     stability = divergence.population_stability(numeric_values(sides), ["column_name"])
-    return _decile_bins(stability).selectExpr(
+    return _quantile_bins(stability).selectExpr(
         "column_name", "bin", "lower_edge", "ref AS n_referencia", "act AS n_actual", "psi"
     )
 
 
-def jensen_shannon(sides: DataFrame) -> DataFrame:
-    return divergence.jensen_shannon(numeric_values(sides), ["column_name"])
+def jensen_shannon(sides: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST) -> DataFrame:
+    values = numeric_values(sides, columns=watchlist.numeric)
+    return divergence.jensen_shannon(values, ["column_name"], watchlist.jensen_shannon_bins)
 
 
 def kolmogorov_smirnov(sides: DataFrame) -> DataFrame:
@@ -131,11 +158,16 @@ def kolmogorov_smirnov(sides: DataFrame) -> DataFrame:
     )
 
 
-def quick_scores(sides: DataFrame) -> DataFrame:
-    """The exact PSI and a KS that is at most 0.002 too low, shuffling almost nothing."""
-    values = numeric_values(sides)
-    scores = divergence.population_stability(values, ["column_name"], QUICK_KS_TOLERANCE)
-    return scores.select("column_name", *_sizes(), "psi", "ks")
+def quick_scores(split: Split) -> DataFrame:
+    """Estimates of PSI and KS between the sides of a split; no rows if a side is empty."""
+    if split.n_train and split.n_test:
+        sides = sides_of_split(split)
+        scores = divergence.estimated_divergences(sides, NUMERIC, split.n_train, split.n_test)
+    else:
+        columns = {"column_name": "string", "psi": "double", "ks": "double"}
+        scores = table_of(split.trips.sparkSession, [], columns)
+    sizes = {"n_ref": split.facts["n_train"], "n_act": split.facts["n_test"]}
+    return scores.withColumns(sizes).select("column_name", *_sizes(), "psi", "ks")
 
 
 def _counts_and_shares() -> list[str]:
@@ -162,14 +194,17 @@ def _reaches(effect: str, threshold: Column | float) -> Column:
 
 
 def noise_baseline(
-    sides: DataFrame, repetitions: int = NOISE_REPETITIONS, seed: int = NOISE_SEED
+    sides: DataFrame,
+    repetitions: int = NOISE_REPETITIONS,
+    seed: int = NOISE_SEED,
+    watchlist: Watchlist = DEFAULT_WATCHLIST,
 ) -> DataFrame:
     """PSI and KS between random halves of the reference, where there is no drift to find.
 
     ``umbral_psi`` is the PSI threshold that this noise calls for.
     """
-    reference = numeric_values(sides.where("ref > 0"))
-    halvings = compare_halves(reference, ["column_name"], repetitions, seed)
+    reference = numeric_values(sides.where("ref > 0"), columns=watchlist.numeric)
+    halvings = compare_halves(reference, ["column_name"], repetitions, seed, watchlist.psi_bins)
     noise = halvings.groupBy("column_name").agg(
         F.expr("max(n_ref + n_act) AS n_referencia"),
         *[
@@ -206,7 +241,7 @@ class Comparison:
             " ELSE format_string('%.2f to %.2f', lower_edge, upper_edge) END"
         )
         shared = [*self.keys, "column_name"]
-        numeric = _decile_bins(self.numeric).selectExpr(
+        numeric = _quantile_bins(self.numeric).selectExpr(
             *shared, "bin AS position", f"{span} AS bin", *_counts_and_shares()
         )
         categories = self.categories.selectExpr(
@@ -215,12 +250,17 @@ class Comparison:
         return numeric.unionByName(categories)
 
 
-def compare(sides: DataFrame, keys: Sequence[str] = (), ks: bool = False) -> Comparison:
+def compare(
+    sides: DataFrame,
+    keys: Sequence[str] = (),
+    ks: bool = False,
+    watchlist: Watchlist = DEFAULT_WATCHLIST,
+) -> Comparison:
     """Compare, for each group, the watched columns that the sides have."""
-    labelled, categories = _of_kind(sides, CATEGORIES)
-    values, tolerance = numeric_values(sides, keys), 0.0 if ks else None
+    labelled, categories = _of_kind(sides, watchlist.categorical)
+    values, groups = numeric_values(sides, keys, watchlist.numeric), [*keys, "column_name"]
     jobs = [
-        partial(divergence.population_stability, values, [*keys, "column_name"], tolerance),
+        partial(divergence.population_stability, values, groups, ks, watchlist.psi_bins),
         partial(divergence.contingency, labelled, keys, categories),
     ]
     return Comparison(keys, *in_parallel(sides.sparkSession, jobs))
@@ -231,19 +271,22 @@ def side_sizes(sides: DataFrame) -> tuple[int, int]:
     return n_ref or 0, n_act or 0
 
 
-def watched_columns(sides: DataFrame, n_ref: int, n_act: int) -> DataFrame:
-    """One row for each watched column of the sides, with its kind and the sides' sizes."""
+def watched_columns(sides: DataFrame, n_ref: int, n_act: int, watchlist: Watchlist) -> DataFrame:
+    """One row for each watched column of the sides: its place, its kind and the sides' sizes."""
     rows = [
         {
             "column_name": name,
-            "tipo": NUMERIC_KIND if name in NUMERIC else CATEGORICAL_KIND,
+            "place": place,
+            "tipo": NUMERIC_KIND if name in watchlist.numeric else CATEGORICAL_KIND,
             "n_ref": n_ref,
             "n_act": n_act,
         }
-        for name in _present(sides, WATCHED)
+        for place, name in enumerate(_present(sides, watchlist.columns))
     ]
-    columns = {"column_name": "string", "tipo": "string", "n_ref": "bigint", "n_act": "bigint"}
-    return table_of(sides.sparkSession, rows, columns)
+    if not rows:
+        raise ValueError(f"the samples share none of the columns {', '.join(watchlist.columns)}")
+    columns = {"column_name": "string", "place": "int", "tipo": "string"}
+    return table_of(sides.sparkSession, rows, columns | {"n_ref": "bigint", "n_act": "bigint"})
 
 
 def with_verdict(columns: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
@@ -257,10 +300,13 @@ def with_verdict(columns: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     return settle(judged.select("*", *_sizes(), status))
 
 
-def uncalibrated_check(sides: DataFrame) -> tuple[DataFrame, Comparison]:
+def uncalibrated_check(
+    sides: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST
+) -> tuple[DataFrame, Comparison]:
     """The verdict at the conventional thresholds, and the comparison behind it."""
-    sizes, comparison = side_sizes(sides), compare(sides)
-    columns = side_by_side(["column_name"], watched_columns(sides, *sizes), comparison.effects())
+    columns = watched_columns(sides, *side_sizes(sides), watchlist)
+    comparison = compare(sides, watchlist=watchlist)
+    columns = side_by_side(["column_name"], columns, comparison.effects())
     columns = columns.withColumn("threshold", F.lit(EFFECT_THRESHOLD))
     return with_verdict(columns), comparison
 
@@ -295,6 +341,6 @@ def between_months(trips: DataFrame) -> DataFrame:
 def by_station(sides: DataFrame) -> DataFrame:
     """Drift of the duration at each start station, on that station's own deciles."""
     values = sides.where("start_station_id IS NOT NULL").withColumn("value", F.col(TARGET))
-    stations = divergence.population_stability(values, ["start_station_id"], ks_tolerance=0.0)
+    stations = divergence.population_stability(values, ["start_station_id"], with_ks=True)
     status = status_of(F.col("psi") >= EFFECT_THRESHOLD)
     return stations.select("start_station_id", *_sizes(), "psi", "ks", status)

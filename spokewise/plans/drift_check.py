@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from spokewise.models.registry import DEFAULT_MODEL
 from spokewise.operators.reshape import side_by_side
-from spokewise.operators.staging import in_parallel, settle
+from spokewise.operators.staging import cached, in_parallel, settle
 from spokewise.plans import drift
-from spokewise.plans.drift import Comparison, Status
+from spokewise.plans.drift import DEFAULT_WATCHLIST, Comparison, Status, Watchlist
 from spokewise.plans.drift_page import write_page
 from spokewise.schema import DRIFT_LOG
 from spokewise.sources import files
@@ -43,7 +43,7 @@ _VERDICT = ["column_name", "tipo", *_FINDINGS, "n_referencia", "n_actual", "frac
 
 @dataclass(frozen=True)
 class DriftCheck:
-    """``columns`` has a row per watched column; ``comparison`` is None if not evaluable."""
+    """``columns`` has a row per watched column; ``comparison`` is None if none was made."""
 
     status: Status
     columns: DataFrame
@@ -51,22 +51,24 @@ class DriftCheck:
 
     @property
     def verdict(self) -> DataFrame:
-        return self.columns.select(*_VERDICT)
+        return self.columns.select(*[name for name in _VERDICT if name in self.columns.columns])
 
 
-def check_drift(sides: DataFrame, min_trips: int = drift.MIN_TRIPS) -> DriftCheck:
+def check_drift(
+    sides: DataFrame, min_trips: int = drift.MIN_TRIPS, watchlist: Watchlist = DEFAULT_WATCHLIST
+) -> DriftCheck:
     """Judge every watched column, the numeric ones against the noise of the reference itself.
 
     The sides are scanned many times and should be cached.
     """
     sizes = drift.side_sizes(sides)
-    columns = drift.watched_columns(sides, *sizes)
+    columns = drift.watched_columns(sides, *sizes, watchlist)
     if min(sizes) < min_trips:
         return DriftCheck(Status.NOT_EVALUABLE, _not_evaluable(columns), None)
     jobs = [
-        partial(drift.noise_baseline, sides),
-        partial(drift.compare, sides, ks=True),
-        lambda: settle(drift.jensen_shannon(sides)),
+        partial(drift.noise_baseline, sides, watchlist=watchlist),
+        partial(drift.compare, sides, ks=True, watchlist=watchlist),
+        lambda: settle(drift.jensen_shannon(sides, watchlist)),
     ]
     noise, comparison, divergences = in_parallel(sides.sparkSession, jobs)
 
@@ -81,7 +83,7 @@ def check_drift(sides: DataFrame, min_trips: int = drift.MIN_TRIPS) -> DriftChec
             "mediana_actual": F.col("median_act"),
         }
     )
-    judged = drift.with_verdict(columns, min_trips).select(*_VERDICT, *_DETAILS)
+    judged = drift.with_verdict(columns, min_trips).select(*_VERDICT, *_DETAILS, "place")
     return DriftCheck(Status(judged.first().status), judged, comparison)
 
 
@@ -91,7 +93,7 @@ def _not_evaluable(columns: DataFrame) -> DataFrame:
         columns.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
         .withColumn("status", F.lit(Status.NOT_EVALUABLE.value))
         .withColumnsRenamed({"n_ref": "n_referencia", "n_act": "n_actual"})
-        .select(*_VERDICT, *_DETAILS)
+        .select(*_VERDICT, *_DETAILS, "place")
     )
 
 
@@ -101,7 +103,8 @@ def _measure(column: Row) -> str:
 
 def _as_json(columns: list[Row], checked_at: datetime) -> str:
     def findings(column: Row) -> dict:
-        known = {n: column[n] for n in [*_FINDINGS, *_DETAILS] if column[n] is not None}
+        given = column.asDict()
+        known = {n: given[n] for n in [*_FINDINGS, *_DETAILS] if given.get(n) is not None}
         return {"tipo": column.tipo, "measure": _measure(column), **known}
 
     first = columns[0]
@@ -123,7 +126,7 @@ def record_check(spark: SparkSession, check: DriftCheck, out_dir: str, model_nam
     """Write an evaluable check's reports and add it to the history. Returns its folder."""
     check_id, checked_at = files.next_number(spark, f"{out_dir}/checks", "check"), datetime.now()
     folder = f"{out_dir}/checks/check={check_id}"
-    columns = sorted(check.columns.collect(), key=lambda row: drift.WATCHED.index(row.column_name))
+    columns = sorted(check.columns.collect(), key=lambda row: row.place)
     files.write_text(spark, f"{folder}/drift.json", _as_json(columns, checked_at))
 
     readings = {FRACTION_METRIC: columns[0].fraccion, "n_actual": float(columns[0].n_actual)}
@@ -141,13 +144,38 @@ def run_drift_check(
     out_dir: str,
     model_name: str = DEFAULT_MODEL,
     min_trips: int = drift.MIN_TRIPS,
+    watchlist: Watchlist = DEFAULT_WATCHLIST,
 ) -> DriftCheck:
     """Check and record. A check that is not evaluable writes nothing."""
-    check = check_drift(sides, min_trips)
+    return _recorded(check_drift(sides, min_trips, watchlist), out_dir, model_name)
+
+
+def screen_incoming(
+    known: DataFrame,
+    incoming: DataFrame,
+    out_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    watchlist: Watchlist = DEFAULT_WATCHLIST,
+) -> DriftCheck:
+    """Check and record a table before it is accepted, at the conventional thresholds.
+
+    A watched column that either table lacks is skipped. With too few trips the measures are still
+    given, but the check is not evaluable and writes nothing.
+    """
+    with cached(drift.sides_of_tables(known, incoming, watchlist)) as sides:
+        verdict, comparison = drift.uncalibrated_check(sides, watchlist)
+        columns = settle(
+            verdict.join(drift.jensen_shannon(sides, watchlist), "column_name", "left")
+        )
+    check = DriftCheck(Status(columns.first().status), columns, comparison)
+    return _recorded(check, out_dir, model_name)
+
+
+def _recorded(check: DriftCheck, out_dir: str, model_name: str) -> DriftCheck:
     if check.status == Status.NOT_EVALUABLE:
-        log.warning("drift is not evaluable: each side needs at least %d trips", min_trips)
+        log.warning("drift is not evaluable: a side has too few trips")
     else:
-        folder = record_check(sides.sparkSession, check, out_dir, model_name)
+        folder = record_check(check.columns.sparkSession, check, out_dir, model_name)
         log.info("drift check ended %s; reports are in %s", check.status.name, folder)
     return check
 

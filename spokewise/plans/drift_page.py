@@ -6,7 +6,7 @@ from html import escape
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from spokewise.plans.drift import NUMERIC_KIND, WATCHED, Comparison, Status
+from spokewise.plans.drift import NUMERIC_KIND, Comparison, Status
 from spokewise.sources import files
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def _section(column: Row, bins: list[Row]) -> str:
 
 
 def render_page(verdict: DataFrame, distributions: DataFrame) -> str:
-    columns = sorted(verdict.collect(), key=lambda row: WATCHED.index(row.column_name))
+    columns = sorted(verdict.collect(), key=lambda row: row.place)
     size = F.greatest("share_referencia", "share_actual")
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(size.desc(), "bin"))
     bins = distributions.withColumn("place", place).where(F.col("place") <= MAX_LINES).collect()
@@ -87,7 +87,7 @@ def render_page(verdict: DataFrame, distributions: DataFrame) -> str:
         f"<style>{_STYLE}</style></head><body><h1>{_HEADLINES[Status(first.status)]}</h1>"
         f"<p>{sum(column.drift for column in columns)} of {len(columns)} columns drifted between"
         f" {first.n_referencia:,} reference and {first.n_actual:,} actual trips. Bars show each"
-        " side's share of trips; numeric columns are cut at the deciles of the reference.</p>\n"
+        " side's share of trips; numeric columns are cut at quantiles of the reference.</p>\n"
         f"{''.join(sections)}</body></html>\n"
     )
 

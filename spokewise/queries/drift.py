@@ -5,12 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.operators.staging import cached
 from spokewise.plans import drift
-from spokewise.plans.drift_check import run_drift_check, write_visual_report
+from spokewise.plans.drift_check import run_drift_check, screen_incoming, write_visual_report
 from spokewise.plans.scoring import requested_trips
-from spokewise.queries.inputs import read_calls, summarise_split, summarise_trips
+from spokewise.queries.inputs import (
+    read_calls,
+    read_split,
+    read_trips,
+    summarise_split,
+    summarise_trips,
+)
 from spokewise.session import scratch_dir
-from spokewise.trips.features import CATEGORIES, MODEL_INPUTS, TARGET
+from spokewise.sources import csv_files
+from spokewise.sources.tables import read_table
+from spokewise.trips.features import CATEGORIES, DISTANCE, MODEL_INPUTS, TARGET, usable_trips
+
+# What is watched in incoming files. Only some providers report the battery's charge.
+_INCOMING = drift.Watchlist(
+    numeric=[TARGET, DISTANCE, "battery_pct"],
+    categorical=["member_casual", "rideable_type", "start_station_id", "es_finde"],
+    psi_bins=16,
+    jensen_shannon_bins=32,
+)
 
 
 def _compare(
@@ -72,11 +89,22 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI, and KS within 0.002, for frequent checks on very large tables."""
-    return _compare(spark, data_dir, drift.quick_scores, *drift.NUMERIC)
+    """Estimates of PSI and KS, for frequent checks on tables too large to cache."""
+    return drift.quick_scores(read_split(spark, data_dir))
 
 
 def drift_visual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the HTML drift page and return the distributions that it shows."""
     report = partial(write_visual_report, out_dir=scratch_dir(spark, "drift-page"))
     return _compare(spark, data_dir, report, *drift.WATCHED)
+
+
+def drift_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of incoming CSV files against all known trips, before the files are accepted."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    with cached(csv_files.parse_lines(lines, csv_files.read_headers(lines))) as parsed:
+        known, incoming = read_trips(spark, data_dir), usable_trips(csv_files.typed_trips(parsed))
+        check = screen_incoming(known, incoming, scratch_dir(spark, "drift"), watchlist=_INCOMING)
+    return check.columns.select(
+        "column_name", "effect", "jensen_shannon", "drift", "n_referencia", "n_actual", "status"
+    )

@@ -45,7 +45,7 @@ def start_drift_monitor(
     """Keep each week's PSI of duration and distance against the ``reference`` trips."""
     profile = {column["column_name"]: column for column in _fixed_profile(reference, out_dir)}
     bins = [edges_passed(c, profile[c]["edges"], inclusive=True).alias(c) for c in profile]
-    counts = [F.count_if(F.col("bin") == number) for number in range(len(divergence.DECILES) + 1)]
+    counts = [F.count_if(F.col("bin") == number) for number in range(divergence.PSI_BINS)]
     known = literal(profile, "map<string,struct<n_ref:bigint,ref_bins:array<bigint>>>")
     weeks = (
         usable_trips(rides)

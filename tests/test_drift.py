@@ -79,8 +79,25 @@ def test_quick_scores_stay_within_their_tolerance(spark, request, tables):
     first, second = queries.approx_drift_scores(spark, folder).collect()
     for row in (first, second):
         before, after = reference[row.column_name], actual[row.column_name]
-        assert row.psi == pytest.approx(brute_force.psi(before, after))
-        assert -1e-12 <= brute_force.ks(before, after) - row.ks <= 0.002
+        assert row[1:3] == (len(before), len(after))
+        assert row.psi == pytest.approx(brute_force.psi(before, after), rel=0.01, abs=0.001)
+        assert row.ks == pytest.approx(brute_force.ks(before, after), abs=0.002)
+
+
+def test_a_check_takes_the_callers_columns_and_bins(table, tmp_path):
+    watchlist = drift.Watchlist(["start_lat", "hora", "absent"], ["end_station_id"], 7, 5)
+    known, new = (usable_trips(table("rides", delivery("a", seed=seed))) for seed in (1, 2))
+    sides = drift.sides_of_tables(known, new, watchlist)
+    columns = run_drift_check(sides, str(tmp_path), watchlist=watchlist).columns.collect()
+    found, known, new = {row.column_name: row for row in columns}, known.toPandas(), new.toPandas()
+    for name in ("start_lat", "hora"):
+        assert found[name].effect == pytest.approx(brute_force.psi(known[name], new[name], 7))
+        edges = np.histogram_bin_edges(np.concatenate([known[name], new[name]]), 5)
+        p, q = (np.histogram(side[name], edges)[0] / len(side) for side in (known, new))
+        divergence = (p @ np.log(2 * p / (p + q)) + q @ np.log(2 * q / (p + q))) / 2
+        assert found[name].jensen_shannon == pytest.approx(divergence)
+    report = json.loads((tmp_path / "checks/check=1/drift.json").read_text())
+    assert list(report["columns"]) == ["start_lat", "hora", "end_station_id"]
 
 
 def test_noise_follows_theory_whatever_the_layout(spark, data_dir):
