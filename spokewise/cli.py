@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schema
 from spokewise.models.registry import DEFAULT_MODEL, Registry
-from spokewise.models.serving import RegistryChampion
+from spokewise.models.serving import RegistryChampions
 from spokewise.operators.staging import cached
 from spokewise.plans import (
     drift,
@@ -19,22 +19,25 @@ from spokewise.plans import (
     promotion,
     publishing,
     quality,
+    retraining,
     scoring,
     search,
 )
-from spokewise.plans.drift_check import run_drift_check
+from spokewise.plans.drift_check import run_drift_check, screen_incoming
 from spokewise.queries.catalog import all_queries
 from spokewise.session import build_session
 from spokewise.sources import files
+from spokewise.sources.inventory import with_input_file
 from spokewise.sources.published import PublishedTable
 from spokewise.sources.tables import write_table
 from spokewise.streaming.cleaning import start_cleaning
 from spokewise.streaming.drift import start_drift_monitor
-from spokewise.streaming.runtime import read_stream
-from spokewise.streaming.scoring import start_scoring
+from spokewise.streaming.runtime import await_all, read_stream
+from spokewise.streaming.scoring import serve
 from spokewise.streaming.service import start_health, start_percentiles
-from spokewise.trips.features import feature_table, usable_trips
-from spokewise.trips.split import split_in_time
+from spokewise.trips.cleaning import FALSE_TRIP_MINUTES, MAX_MINUTES, cleaning_rules
+from spokewise.trips.features import usable_trips
+from spokewise.trips.split import held_split
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +57,10 @@ def _read_trips(spark: SparkSession, path: str) -> DataFrame:
     return usable_trips(_read(spark, path, schema.TRIP))
 
 
+def _read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return with_input_file(spark.read.parquet(path))
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
 
@@ -71,7 +78,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the deliveries that have not been handled yet."""
-    table = publishing.publish_deliveries(spark.read.parquet(args.rides), args.table, args.recheck)
+    rides = _read_deliveries(spark, args.rides)
+    table = publishing.publish_deliveries(rides, args.table, args.recheck)
     _show(publishing.delivery_statuses(table).orderBy(F.desc("delivered_at")))
 
 
@@ -90,14 +98,28 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(exploration.write_exploration_report(_read_trips(spark, args.trips), _run_folder(args)))
 
 
+def _watchlist(args: argparse.Namespace) -> drift.Watchlist:
+    return drift.Watchlist(args.numeric, args.categorical, args.psi_bins, args.js_bins)
+
+
 def _drift(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check for drift. Exits with 0 (steady), 1 (alert) or 2 (too few trips)."""
-    rows = feature_table(_read_trips(spark, args.trips))
+    trips, watchlist = _read_trips(spark, args.trips), _watchlist(args)
     if args.actual:
-        rows = drift.sides_of_tables(rows, _read_trips(spark, args.actual))
-    with cached(rows):
-        sides = rows if args.actual else drift.sides_of_split(split_in_time(rows))
-        check = run_drift_check(sides, args.out, args.model)
+        held = cached(drift.sides_of_tables(trips, _read_trips(spark, args.actual), watchlist))
+    else:
+        held = held_split(trips, [name for name in watchlist.columns if name in trips.columns])
+    with held as rows:
+        sides = rows if args.actual else drift.sides_of_split(rows)
+        check = run_drift_check(sides, args.out, args.model, watchlist=watchlist)
+    _show(check.verdict)
+    return check.status
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check incoming trips against known ones, without calibration. Exits as the drift job does."""
+    known, incoming = _read_trips(spark, args.trips), _read_trips(spark, args.incoming)
+    check = screen_incoming(known, incoming, args.out, args.model, _watchlist(args))
     _show(check.verdict)
     return check.status
 
@@ -112,7 +134,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the nightly flow from raw deliveries to a marked candidate."""
-    _show(flow.run_flow(spark.read.parquet(args.rides), args.out, args.model))
+    rules = cleaning_rules(args.max_minutes, args.false_trip_minutes)
+    _show(flow.run_flow(_read_deliveries(spark, args.rides), args.out, args.model, rules=rules))
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each month's new deliveries, retrain on them and run the promotion gate."""
+    cycles = retraining.run_cycles(spark.read.parquet(args.rides), args.out, args.model)
+    _show(cycles.orderBy(F.desc("cycle_month")))
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -137,10 +166,10 @@ def _cards(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Validate prediction requests and score them with a model's champion."""
+    """Validate prediction requests, score each with its model's champion and log the answers."""
     calls = _read(spark, args.calls, schema.PREDICT_CALLS)
-    champion = RegistryChampion(Registry(spark, args.registry), args.model)
-    _show(scoring.score_calls(calls, champion, _run_folder(args)))
+    champions = RegistryChampions(Registry(spark, args.registry))
+    _show(scoring.serve_and_monitor(calls, champions, args.out).orderBy(F.desc("window_start")))
 
 
 def _stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,22 +179,16 @@ def _stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream_score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score prediction requests with a model's champion as they land."""
+    """Score and log prediction requests as they land, each with its model's champion."""
     calls = read_stream(spark, args.inbox, schema.PREDICT_CALLS)
-    champion = RegistryChampion(Registry(spark, args.registry), args.model)
-    start_scoring(calls, champion, args.out, args.every).awaitTermination()
+    serve(calls, RegistryChampions(Registry(spark, args.registry)), args.out, args.every)
 
 
 def _stream_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep throughput, error ratio and percentiles up to date from the serving log."""
     entries = read_stream(spark, args.inbox, schema.SERVING_LOG)
-    jobs = [
-        start_health(entries, f"{args.out}/health", args.every, args.lateness),
-        start_percentiles(entries, f"{args.out}/percentiles", args.every, args.lateness),
-    ]
-    spark.streams.awaitAnyTermination()
-    for job in jobs:
-        job.awaitTermination()
+    health = start_health(entries, f"{args.out}/health", args.every)
+    await_all([health, start_percentiles(entries, f"{args.out}/percentiles", args.every)])
 
 
 def _stream_drift(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,10 +203,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(write_table(result, args.save) if args.save else result)
 
 
+_WATCHED = drift.DEFAULT_WATCHLIST
+_WATCHLIST_OPTIONS = ["--numeric", "--categorical", "--psi-bins", "--js-bins"]
+
 _ARGUMENTS = {
     "csv": {"help": "folder of CSV trip files"},
     "rides": {"help": "Parquet table of raw rides with source_file and delivered_at"},
     "trips": {"help": "published table, or any Parquet table with the 13 trip columns"},
+    "incoming": {"help": "Parquet table of trips that are yet to be accepted"},
     "calls": {"help": "Parquet table of prediction requests"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "table": {"help": "folder of the published table"},
@@ -198,7 +225,22 @@ _ARGUMENTS = {
     "--dry-run": {"action": "store_true", "help": "decide, but write nothing"},
     "--version": {"type": int, "help": "the version to make champion"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
-    "--lateness": {"metavar": "INTERVAL", "help": "bound the state by ignoring later entries"},
+    "--numeric": {"nargs": "*", "default": _WATCHED.numeric, "help": "columns watched as numbers"},
+    "--categorical": {
+        "nargs": "*", "default": _WATCHED.categorical, "help": "watched as categories"
+    },
+    "--psi-bins": {"type": int, "default": _WATCHED.psi_bins, "help": "quantile bins of the PSI"},
+    "--js-bins": {
+        "type": int,
+        "default": _WATCHED.jensen_shannon_bins,
+        "help": "equal bins of the Jensen-Shannon divergence",
+    },
+    "--max-minutes": {"type": float, "default": MAX_MINUTES, "help": "drop longer trips"},
+    "--false-trip-minutes": {
+        "type": float,
+        "default": FALSE_TRIP_MINUTES,
+        "help": "drop shorter trips that end where they began",
+    },
     "--save": {"metavar": "PATH", "help": "also write the result to this new Parquet table"},
 }
 
@@ -208,16 +250,18 @@ _JOBS = {
     "export": (_export, ["table", "out"]),
     "quality": (_quality, ["rides", "out"]),
     "explore": (_explore, ["trips", "out"]),
-    "drift": (_drift, ["trips", "out", "--actual", "--model"]),
+    "drift": (_drift, ["trips", "out", "--actual", "--model", *_WATCHLIST_OPTIONS]),
+    "screen": (_screen, ["trips", "incoming", "out", "--model", *_WATCHLIST_OPTIONS]),
     "train": (_train, ["trips", "registry", "--model", "--resume"]),
-    "flow": (_flow, ["rides", "out", "--model"]),
+    "flow": (_flow, ["rides", "out", "--model", "--max-minutes", "--false-trip-minutes"]),
+    "retrain": (_retrain, ["rides", "out", "--model"]),
     "promote": (_promote, ["registry", "--model", "--dry-run"]),
     "rollback": (_rollback, ["registry", "--model", "--version"]),
     "cards": (_cards, ["registry", "out"]),
-    "score": (_score, ["calls", "registry", "out", "--model"]),
+    "score": (_score, ["calls", "registry", "out"]),
     "stream-clean": (_stream_clean, ["inbox", "out", "--every"]),
-    "stream-score": (_stream_score, ["inbox", "registry", "out", "--model", "--every"]),
-    "stream-service": (_stream_service, ["inbox", "out", "--every", "--lateness"]),
+    "stream-score": (_stream_score, ["inbox", "registry", "out", "--every"]),
+    "stream-service": (_stream_service, ["inbox", "out", "--every"]),
     "stream-drift": (_stream_drift, ["inbox", "trips", "out", "--every"]),
     "query": (_query, ["name", "data", "--save"]),
 }

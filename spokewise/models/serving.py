@@ -1,16 +1,20 @@
 """What answers prediction requests. Aliases are resolved once, when one of these is made."""
 
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.models.baseline import MedianModel
-from spokewise.models.registry import CHAMPION, DEFAULT_MODEL, Registry
+from spokewise.functions.values import relabel
+from spokewise.models.registry import CHAMPION, Registry, alias_versions
 from spokewise.models.store import load_model
 from spokewise.models.terms import sum_of_terms
+from spokewise.operators.reshape import stack
 from spokewise.operators.staging import Lookup
 
+log = logging.getLogger(__name__)
+
 
 class Champions(Protocol):
     def assign(self, calls: DataFrame) -> DataFrame:
@@ -35,18 +39,30 @@ class StoredChampions:
         return trips.withColumn(output, sum_of_terms())
 
 
-class RegistryChampion:
-    """The saved champion of one model answers all calls, whichever model they address."""
+class RegistryChampions:
+    """Each call is answered by its own model's saved champion.
+
+    A champion that will not load is left out, so that its calls are set aside and others are
+    served.
+    """
 
-    def __init__(self, registry: Registry, model_name: str = DEFAULT_MODEL):
-        self._name, self._version = model_name, registry.resolve(model_name, CHAMPION)
-        self._model = MedianModel(None)
-        if self._version is not None:
-            self._model = load_model(registry.spark, registry.model_dir(self._version))
+    def __init__(self, registry: Registry):
+        self._models, self._versions = {}, {}
+        for name, version in alias_versions(registry.moves(), CHAMPION).collect():
+            try:
+                self._models[name] = load_model(registry.spark, registry.model_dir(version))
+                self._versions[name] = str(version)
+            except Exception:
+                log.exception("version %d, the champion of %s, could not be loaded", version, name)
 
     def assign(self, calls: DataFrame) -> DataFrame:
-        version = F.lit(self._version).cast("string")
-        return calls.withColumns({"modelo": F.lit(self._name), "version": version})
+        version = relabel("model_name", self._versions)
+        return calls.withColumns({"modelo": F.col("model_name"), "version": version})
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
-        return self._model.predict(trips, output)
+        unanswered = trips.where("version IS NULL").withColumn(output, F.lit(None).cast("double"))
+        answered = (
+            model.predict(trips.where(F.col("modelo") == name), output)
+            for name, model in self._models.items()
+        )
+        return stack([unanswered, *answered])

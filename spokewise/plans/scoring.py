@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from functools import partial
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.models.metrics import PREDICTION
 from spokewise.models.serving import Champions
 from spokewise.operators.staging import cached, in_parallel, spread
-from spokewise.sources import requests
+from spokewise.plans import service
+from spokewise.sources import files, requests
+from spokewise.sources.serving_log import ServingLog
 from spokewise.sources.tables import write_table
 from spokewise.trips.features import DISTANCE, TARGET, with_features
 
@@ -20,7 +23,10 @@ PREDICTIONS = {
     "distancia_km": "double",
     "modelo": "string",
     "version": "string",
+    "received_at": "timestamp_ntz",
 }
+REJECTED = HTTPStatus.UNPROCESSABLE_ENTITY.value
+UNSERVED = HTTPStatus.SERVICE_UNAVAILABLE.value
 
 
 def with_answers(trips: DataFrame, champions: Champions) -> DataFrame:
@@ -60,10 +66,37 @@ def score_calls(calls: DataFrame, champions: Champions, out_dir: str) -> DataFra
     with cached(requests.judge_calls(spread(calls))) as judged:
         valid = champions.assign(judged.where(F.col("verdict") == requests.ACCEPTED))
         trips = requests.accepted_trips(valid.where("version IS NOT NULL"))
-        unserved = valid.where("version IS NULL")
+        unserved = valid.where("version IS NULL").select(
+            "call_id", "received_at", "model_name", "trips"
+        )
         tables = {
             "predictions": with_answers(trips, champions).select(*PREDICTIONS),
-            "rejected": requests.rejected_calls(judged),
-            "unserved": unserved.select("call_id", "received_at", "model_name", "trips"),
+            "rejected": requests.rejected_calls(judged).withColumn("http_status", F.lit(REJECTED)),
+            "unserved": unserved.withColumn("http_status", F.lit(UNSERVED)),
         }
         return _write_all(out_dir, tables)
+
+
+def serving_log(spark: SparkSession, service_dir: str) -> ServingLog:
+    return ServingLog(spark, f"{service_dir}/serving_log.parquet")
+
+
+def serve_and_monitor(calls: DataFrame, champions: Champions, service_dir: str) -> DataFrame:
+    """Score the calls, add the answered ones to the service's log, and report on the whole log.
+
+    Each run gets a new folder for the tables of ``score_calls`` and for the reports ``hours``,
+    which is returned, ``results``, ``throughput`` and ``histogram``.
+    """
+    run_dir, log = files.new_run_folder(service_dir), serving_log(calls.sparkSession, service_dir)
+    log.record(score_calls(calls, champions, run_dir))
+    reports = {
+        "hours": service.model_hours,
+        "results": service.by_result,
+        "throughput": service.throughput,
+        "histogram": service.predicted_histogram,
+    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](log.read()), f"{run_dir}/{name}")
+
+    return in_parallel(calls.sparkSession, [partial(write, name) for name in reports])[0]

@@ -11,7 +11,7 @@ from spokewise.functions.clock import window_start
 from spokewise.functions.values import array_sum, finite_or_null, is_finite
 from spokewise.models.registry import CHAMPION
 from spokewise.operators.quantiles import quantiles
-from spokewise.operators.reshape import with_running_total
+from spokewise.operators.reshape import side_by_side, with_running_total
 from spokewise.operators.staging import Lookup, cached, settle
 
 THROUGHPUT_MINUTES = 5
@@ -20,6 +20,7 @@ MIN_RATE = 0.0001
 # Upper bounds of the histogram of predicted minutes.
 MINUTE_BUCKETS = ["1", "2", "5", "10", "15", "20", "30", "45", "60", "90", "120", "+Inf"]
 
+_MODEL_HOUR = ["model_name", "window_start"]
 _ROUTE = ["process_id", "model_name", "model_version"]
 
 
@@ -55,21 +56,28 @@ def _period() -> list[Column]:
     return [F.min("served_at").alias("first_served"), F.max("served_at").alias("last_served")]
 
 
+def _with_minute_sums(serving_log: DataFrame) -> DataFrame:
+    return serving_log.withColumn("minutes", finite_minutes()).withColumns(
+        {"minutes_sum": array_sum(F.col("minutes")), "minutes_count": F.array_size("minutes")}
+    )
+
+
+def _mean_minutes() -> Column:
+    return F.try_divide(F.sum("minutes_sum"), F.sum("minutes_count")).alias("mean_predicted_min")
+
+
 def by_result(serving_log: DataFrame) -> DataFrame:
     """Per served version and result: volume, period, mean latency and mean predicted minutes."""
     keys = ["model_name", "model_version", "resultado"]
-    summed = serving_log.withColumn("minutes", finite_minutes()).withColumns(
-        {"minutes_sum": array_sum(F.col("minutes")), "minutes_count": F.array_size("minutes")}
-    )
     measures = ["served_at", "n_viajes", "latencia_s", "minutes_sum", "minutes_count"]
     return (
-        entries(summed, *keys, *measures)
+        entries(_with_minute_sums(serving_log), *keys, *measures)
         .groupBy(*keys)
         .agg(
             *call_totals(),
             *_period(),
             F.avg(finite_or_null("latencia_s")).alias("mean_latency_s"),
-            F.try_divide(F.sum("minutes_sum"), F.sum("minutes_count")).alias("mean_predicted_min"),
+            _mean_minutes(),
         )
     )
 
@@ -111,13 +119,35 @@ def latency_percentiles(serving_log: DataFrame) -> DataFrame:
         return settle(quantiles(calls, ["window_start"], "latencia_s", levels, count="calls"))
 
 
+def predicted_values(serving_log: DataFrame) -> DataFrame:
+    """Every finite predicted value as ``minutes``, with its model and hour."""
+    answered = entries(_hourly(serving_log), *_MODEL_HOUR, "predicted_minutes")
+    minutes = answered.select(*_MODEL_HOUR, F.explode("predicted_minutes").alias("minutes"))
+    return minutes.where(is_finite("minutes"))
+
+
 def predicted_percentiles(serving_log: DataFrame) -> DataFrame:
     """Exact hourly percentiles of the minutes that each model predicts."""
-    keys, levels = ["model_name", "window_start"], {"p50_min": 0.5, "p90_min": 0.9}
-    answered = entries(_hourly(serving_log), *keys, "predicted_minutes")
-    minutes = answered.select(*keys, F.explode("predicted_minutes").alias("minutes"))
-    with cached(minutes.where(is_finite("minutes"))) as values:
-        return settle(quantiles(values, keys, "minutes", levels, count="predictions"))
+    levels = {"p50_min": 0.5, "p90_min": 0.9}
+    with cached(predicted_values(serving_log)) as values:
+        return settle(quantiles(values, _MODEL_HOUR, "minutes", levels, count="predictions"))
+
+
+def model_hours(serving_log: DataFrame) -> DataFrame:
+    """Per model and hour: its newest version, volume, predicted minutes and running total."""
+    hourly = _with_minute_sums(serving_log).withColumn(
+        "window_start", window_start("served_at", 60)
+    )
+    volumes = (
+        entries(hourly, *_MODEL_HOUR, "model_version", "n_viajes", "minutes_sum", "minutes_count")
+        .groupBy(*_MODEL_HOUR)
+        .agg(F.max("model_version").alias("model_version"), *call_totals(), _mean_minutes())
+    )
+    hours = side_by_side(
+        _MODEL_HOUR, volumes, predicted_percentiles(serving_log).drop("predictions")
+    )
+    so_far = Window.partitionBy("model_name").orderBy("window_start")
+    return hours.withColumn("cumulative", F.sum("predictions").over(so_far))
 
 
 def predicted_histogram(serving_log: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """An early alarm on what the models predict, which needs no true durations and no drift check.
 
-Two lines are watched per model: the hourly median and 90th percentile of predicted minutes.
+Two lines are watched per model: the median and 90th percentile of predicted minutes.
 
-- A line's *level* is its median over the latest five judged hours, so that only a shift which
-  holds for most of them can move it.
+- They are measured per *pool*. A busy hour is a pool by itself, and quiet hours are pooled with
+  those that follow until they hold about ten predictions, so every prediction counts.
+- A line's *level* is its median over the latest five pools, so that only a shift which holds for
+  most of them can move it.
 - Its *usual range* comes from the week before, leaving out the last twelve hours so that a shift
   does not vouch for itself. The range widens with the line's own scatter, as quiet models have
   noisier hours than busy ones.
 
 An hour's state is 'alarm' when both levels have left their range on the same side, and 'warning'
-when a level is out otherwise.
+when a level is out otherwise. An hour whose pool is still filling keeps the state it had.
 """
 
 import math
@@ -17,51 +19,75 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.plans.service import predicted_percentiles
+from spokewise.operators.quantiles import quantiles
+from spokewise.operators.staging import Lookup, cached, settle
+from spokewise.plans.service import predicted_values
 
-MIN_HOURLY_PREDICTIONS = 10
-LEVEL_HOURS = 5
+POOL_PREDICTIONS = 10
+LEVEL_POOLS = 5
 HISTORY_HOURS = 168
 HISTORY_GAP_HOURS = 12
-MIN_HISTORY_HOURS = 12
-# Three standard errors of a level, in interquartile ranges of the hourly values.
-RANGE_IN_IQR = 2.8 / math.sqrt(LEVEL_HOURS)
+MIN_HISTORY_POOLS = 12
+# Three standard errors of a level, in interquartile ranges of the pools' values.
+RANGE_IN_IQR = 2.8 / math.sqrt(LEVEL_POOLS)
 # A smaller shift is not worth an alarm, however certain it is.
 MIN_RELATIVE_SHIFT = 0.10
 
 _LINES = ["p50", "p90"]
+_LEVELS = {"p50_min": 0.5, "p90_min": 0.9}
 
 
 def shift_alarm(serving_log: DataFrame) -> DataFrame:
     """Per model and hour: both lines with their level and usual range, and the ``state``."""
-    hours = predicted_percentiles(serving_log)
-    columns = hours.columns
-    hours = hours.withColumn("judged", F.col("predictions") >= MIN_HOURLY_PREDICTIONS)
+    hour = ["model_name", "window_start"]
+    so_far = Window.partitionBy("model_name").orderBy("window_start")
+    through = F.sum("predictions").over(so_far)
+    pool = F.floor((through - F.col("predictions")) / POOL_PREDICTIONS)
+    with cached(predicted_values(serving_log)) as values:
+        hours = quantiles(values, hour, "minutes", _LEVELS, count="predictions")
+        closes_pool = F.floor(through / POOL_PREDICTIONS) > pool
+        hours = settle(hours.withColumns({"pool": pool, "closes_pool": closes_pool}))
+        pooled = Lookup(hours.select(*hour, "pool")).join(values, hour)
+        pools = settle(quantiles(pooled, ["model_name", "pool"], "minutes", _LEVELS))
+
+    closing = hours.where("closes_pool").select(*hour, "pool")
+    judged = _judge(closing.join(pools, ["model_name", "pool"]))
+    latest = F.last("judgement", ignorenulls=True).over(so_far)
+    return (
+        hours.join(judged, hour, "left")
+        .withColumn("judgement", latest)
+        .select(*hour, "predictions", *_LEVELS, "judgement.*")
+        .fillna("no_history", ["state"])
+        .withColumn("alarm", F.col("state") == "alarm")
+    )
+
+
+def _judge(pools: DataFrame) -> DataFrame:
+    """The ``judgement`` of each full pool, dated by its last hour."""
     hour_number = F.expr("unix_date(date(window_start)) * 24 + hour(window_start)")
-    timeline = Window.partitionBy("model_name", "judged").orderBy(hour_number)
+    timeline = Window.partitionBy("model_name").orderBy(hour_number)
     history = timeline.rangeBetween(-HISTORY_GAP_HOURS - HISTORY_HOURS, -HISTORY_GAP_HOURS)
-    latest = timeline.rowsBetween(1 - LEVEL_HOURS, Window.currentRow)
-    has_history = F.col("judged") & (F.count("*").over(history) >= MIN_HISTORY_HOURS)
-
+    latest = timeline.rowsBetween(1 - LEVEL_POOLS, Window.currentRow)
+    has_history, figures = F.count("*").over(history) >= MIN_HISTORY_POOLS, []
     for line in _LINES:
         quartiles = F.percentile(f"{line}_min", [0.25, 0.5, 0.75]).over(history)
         lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
         reach = F.greatest((upper - lower) * RANGE_IN_IQR, F.abs(middle) * MIN_RELATIVE_SHIFT)
         added = {
-            f"{line}_level": F.when(F.col("judged"), F.percentile(f"{line}_min", 0.5).over(latest)),
+            f"{line}_level": F.percentile(f"{line}_min", 0.5).over(latest),
             f"{line}_low": middle - reach,
             f"{line}_high": middle + reach,
         }
-        hours = hours.withColumn("quartiles", F.when(has_history, quartiles)).withColumns(added)
-        columns = [*columns, *added]
+        pools = pools.withColumn("quartiles", F.when(has_history, quartiles)).withColumns(added)
+        figures += added
 
     side = "int({0}_level > {0}_high) - int({0}_level < {0}_low)"
     first, second = (F.expr(side.format(line)) for line in _LINES)
     state = (
-        F.when(~F.col("judged"), "too_few")
-        .when(first.isNull(), "no_history")
+        F.when(first.isNull(), "no_history")
         .when((first == 0) & (second == 0), "usual")
         .when(first == second, "alarm")
         .otherwise("warning")
     )
-    return hours.select(*columns, state.alias("state"), (state == "alarm").alias("alarm"))
+    judgement = F.struct(*figures, state.alias("state")).alias("judgement")
+    return pools.select("model_name", "window_start", judgement)

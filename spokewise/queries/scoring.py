@@ -1,10 +1,10 @@
 """Validating and answering prediction requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.models.registry import Registry
-from spokewise.models.ridge import DEFAULT_ALPHA, RidgeModel
-from spokewise.models.serving import RegistryChampion, StoredChampions
+from spokewise.models.registry import DEFAULT_MODEL, Registry
+from spokewise.models.serving import RegistryChampions, StoredChampions
 from spokewise.operators.staging import spread
 from spokewise.plans import availability, promotion, scoring, search
 from spokewise.queries.inputs import read_calls, read_champions, read_trips
@@ -26,18 +26,26 @@ def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of every valid requested trip, by its model's current champion."""
     champions = StoredChampions(read_champions(spark, data_dir))
-    return scoring.score_calls(read_calls(spark, data_dir), champions, scratch_dir(spark, "scores"))
+    calls, out_dir = read_calls(spark, data_dir), scratch_dir(spark, "scores")
+    return scoring.score_calls(calls, champions, out_dir).drop("received_at")
+
+
+def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all calls, log the answered ones, and follow each model's hours from that log."""
+    calls, champions = read_calls(spark, data_dir), StoredChampions(read_champions(spark, data_dir))
+    return scoring.serve_and_monitor(calls, champions, scratch_dir(spark, "service"))
 
 
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge model's whole life: trained, saved, promoted, loaded by alias and put to work."""
     folder = scratch_dir(spark, "release")
     registry = Registry(spark, f"{folder}/registry")
-    ridge = search.Trial(RidgeModel.family, alpha=DEFAULT_ALPHA)
-    search.train_and_register(read_trips(spark, data_dir), search.Search(registry, trials=[ridge]))
+    ridge = search.Search(registry, trials=[search.DEFAULT_RIDGE])
+    search.train_and_register(read_trips(spark, data_dir), ridge)
     promotion.promote(registry)
-    scored = scoring.score_calls(read_calls(spark, data_dir), RegistryChampion(registry), folder)
-    return scored.drop("modelo")
+    readdressed = read_calls(spark, data_dir).withColumn("model_name", F.lit(DEFAULT_MODEL))
+    scored = scoring.score_calls(readdressed, RegistryChampions(registry), folder)
+    return scored.drop("modelo", "received_at")
 
 
 def model_serving_status(spark: SparkSession, data_dir: str) -> DataFrame:

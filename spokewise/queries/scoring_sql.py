@@ -96,6 +96,19 @@ WHERE verdict = 'bad_trip' AND error IS NOT NULL"""
 
 SCORE_REQUESTS = f"WITH {ANSWERS} SELECT * FROM answers"
 
+SCORE_AND_MONITOR = f"""
+WITH {ANSWERS}
+SELECT *, (sum(predictions) OVER (PARTITION BY model_name ORDER BY window_start))::BIGINT cumulative
+FROM (
+    SELECT model_name, date_trunc('hour', received_at) AS window_start,
+        version::BIGINT AS model_version, count(DISTINCT call_id) AS calls, count(*) AS predictions,
+        avg(minutes) AS mean_predicted_min, quantile_cont(minutes, 0.5) AS p50_min,
+        quantile_cont(minutes, 0.9) AS p90_min
+    FROM (SELECT *, if(isfinite(duracion_min), duracion_min, NULL) AS minutes FROM answers)
+    JOIN predict_calls USING (call_id)
+    GROUP BY ALL
+)"""
+
 MODEL_SERVING_STATUS = f"""
 WITH {ALIASES}
 SELECT *, CASE WHEN model_version IS NULL THEN 'no_champion'

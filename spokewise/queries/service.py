@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import dashboard, service
+from spokewise.plans.incidents import incidents
 from spokewise.plans.shift_alarm import shift_alarm
 from spokewise.sources.tables import read_table
 
@@ -51,3 +52,8 @@ def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_shift_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and hour, whether predicted minutes have left their usual range and stay out."""
     return shift_alarm(read_table(spark, data_dir, "serving_log"))
+
+
+def service_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which error ratio or 95th-percentile latency stood at orange or red."""
+    return incidents(read_table(spark, data_dir, "serving_log"))

@@ -124,3 +124,27 @@ FROM (
     FROM entries e
 )
 GROUP BY ALL"""
+
+SERVICE_INCIDENTS = f"""
+WITH {ENTRIES},
+windows AS (
+    SELECT time_bucket(INTERVAL 5 MINUTE, served_at) AS start, {CALL_TOTALS}, {ERRORS},
+        quantile_cont(latencia_s, 0.95) FILTER (resultado = 'ok' AND isfinite(latencia_s)) AS p95
+    FROM entries GROUP BY ALL
+),
+bad AS (
+    SELECT 'error_ratio' AS signal, start, calls, errors / predictions AS level,
+        level >= 0.05 AS red
+    FROM windows WHERE predictions > 0 AND level >= 0.01
+    UNION ALL SELECT 'latency_p95', start, calls, p95, p95 >= 2 FROM windows WHERE p95 >= 0.5
+),
+opening AS (
+    SELECT *, lag(start) OVER (PARTITION BY signal ORDER BY start)
+        IS DISTINCT FROM start - INTERVAL 5 MINUTE AS opens
+    FROM bad
+)
+SELECT signal, min(start) AS incident_start, max(start) + INTERVAL 5 MINUTE AS incident_end,
+    count(*) AS n_windows, count(*) FILTER (red) AS red_windows, max(level) AS peak,
+    sum(calls)::BIGINT AS calls
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY signal ORDER BY start) AS incident FROM opening)
+GROUP BY signal, incident"""

@@ -21,7 +21,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one outcome that continuous scoring recorded for each call."""
     calls, out_dir = stream_table(spark, data_dir, "predict_calls"), scratch_dir(spark, "scoring")
     champions = StoredChampions(read_champions(spark, data_dir))
-    scoring.start_scoring(calls, champions, out_dir).awaitTermination()
+    scoring.serve(calls, champions, out_dir)
     return scoring.call_outcomes(spark, out_dir)
 
 

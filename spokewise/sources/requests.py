@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import parse_moment
 from spokewise.functions.geo import Area
 from spokewise.schema import BIKE_TYPES, COORDINATES, RIDER_TYPES, TRIP
+from spokewise.sources.unusual_json import LONG_KEY, NUMBER, restated
 
 BATCH_ENDPOINT = "/predict/batch"
 BATCH_KEY = "viajes"
@@ -31,31 +32,40 @@ REQUEST_AREA = Area(latitudes=(40.65, 40.80), longitudes=(-74.12, -73.95))
 FIELDS = ["started_at", *COORDINATES, "member_casual", "rideable_type"]
 
 _ALLOWED = {"member_casual": RIDER_TYPES, "rideable_type": BIKE_TYPES}
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_JSON_NUMBER = rf"\A{NUMBER}\z"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)\z"
 _TRIP_AS_TEXT = "map<string,string>"
 _IS_BATCH = f"endpoint = '{BATCH_ENDPOINT}'"
 
 
+def _parsed(calls: DataFrame, body: str, output: str) -> DataFrame:
+    """Add a list whose first item is the parsed body; null if the parser refuses it.
+
+    Spark's parser stops after the first value and would overlook anything that follows it. So the
+    body is sound only if its own hash comes second in that list.
+    """
+    sealed = f"try_parse_json(concat('[', {body}, ',', string(xxhash64({body})), ']'))"
+    if_sound = f"if(try_variant_get({output}, '$[1]', 'bigint') = xxhash64({body}), {output}, NULL)"
+    return calls.withColumn(output, F.expr(sealed)).withColumn(output, F.expr(if_sound))
+
+
 def _read_bodies(calls: DataFrame) -> DataFrame:
     """Add the ``document``, ``is_json`` and ``trips``: fields as text, null for a wrong wrapper.
 
-    Spark's parser stops after the first value and would overlook anything that follows it. So the
-    body is parsed as the first item of a list, and is sound only if its own hash comes second.
+    Only the bodies that the JVM's parser refuses are sent to Python, for a second opinion.
     """
-    # Of repeated keys the last one counts; without this setting the parser refuses the body.
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    calls = _parsed(calls, "body", "document")
+    calls = calls.withColumn("restated", restated(F.when(F.isnull("document"), F.col("body"))))
     wrapper = f"try_variant_get(document, '$[0]', 'map<string,array<{_TRIP_AS_TEXT}>>')"
     batch = f"if(size(wrapper) = 1, try_element_at(wrapper, '{BATCH_KEY}'), NULL)"
     single = f"array(try_variant_get(document, '$[0]', '{_TRIP_AS_TEXT}'))"
-    sealed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
-    is_json = "try_variant_get(document, '$[1]', 'bigint') <=> xxhash64(body)"
     return (
-        calls.withColumn("document", F.expr(sealed))
-        .withColumn("is_json", F.expr(is_json))
+        _parsed(calls, "restated", "retried")
+        .withColumn("document", F.coalesce("document", "retried"))
+        .withColumn("is_json", F.isnotnull("document"))
         .withColumn("wrapper", F.expr(f"if({_IS_BATCH}, {wrapper}, NULL)"))
         .withColumn("trips", F.expr(f"if(is_json, if({_IS_BATCH}, {batch}, {single}), NULL)"))
-        .drop("wrapper")
+        .drop("wrapper", "restated", "retried")
     )
 
 
@@ -142,7 +152,9 @@ def field_errors(calls: DataFrame) -> DataFrame:
     known = F.array(*[finding(F.lit(name), error_of(name)) for name in FIELDS])
     unknown = F.transform(
         F.array_except(F.map_keys(trip), F.lit(FIELDS)),
-        lambda name: finding(name, F.lit("unknown_field")),
+        lambda key: finding(
+            F.when(key.startswith(LONG_KEY), trip[key]).otherwise(key), F.lit("unknown_field")
+        ),
     )
     not_object = F.array(finding(F.lit(""), F.lit("not_object")))
     findings = F.when(trip.isNull(), not_object).otherwise(F.concat(known, unknown))

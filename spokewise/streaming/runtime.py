@@ -4,6 +4,8 @@ With an ``interval`` such as '1 minute' a job runs until it is stopped. Without
 through whatever has arrived and ends, which suits a scheduler.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +16,7 @@ from spokewise.session import preferring
 from spokewise.sources.tables import KeyedTable, read_or_empty
 
 MAX_BYTES_PER_BATCH = 2**40
+_FOREVER = "36500d"
 
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,7 +30,7 @@ def read_stream(
     spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files arriving in a folder. A file is read however old it looks."""
-    reader = spark.readStream.schema(schema.ddl(columns)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema.ddl(columns)).option("maxFileAge", _FOREVER)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
@@ -38,7 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, f"{data_dir}/{{{name}.parquet}}", schema.TABLES[name])
 
 
-def _start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, out_dir: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
@@ -49,7 +52,7 @@ def append_to_tables(rows: DataFrame, out_dir: str, interval: str | None) -> Str
     The tables share the file sink's commit log, so a batch reaches all of them or none.
     """
     writer = rows.writeStream.format("parquet").partitionBy("table")
-    return _start(writer.option("path", f"{out_dir}/tables"), out_dir, interval)
+    return start(writer.option("path", f"{out_dir}/tables"), out_dir, interval)
 
 
 def read_appended(spark: SparkSession, out_dir: str, table: str, columns: Columns) -> DataFrame:
@@ -58,6 +61,13 @@ def read_appended(spark: SparkSession, out_dir: str, table: str, columns: Column
     return rows.where(F.col("table") == table).drop("table")
 
 
+def stream_appended(spark: SparkSession, out_dir: str, table: str, columns: Columns) -> DataFrame:
+    """The same rows as a stream, in which what was committed together arrives together."""
+    reader = spark.readStream.schema(schema.ddl({**columns, "table": "string"}))
+    rows = reader.option("maxFileAge", _FOREVER).parquet(f"{out_dir}/tables")
+    return rows.where(F.col("table") == table).drop("table")
+
+
 def upsert_into(
     table: KeyedTable,
     aggregates: DataFrame,
@@ -68,4 +78,10 @@ def upsert_into(
     """Upsert the aggregates that each batch changes. A batch that is replayed does no harm."""
     writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
     with preferring(aggregates.sparkSession, _DISK_STATE if large_state else {}):
-        return _start(writer, out_dir, interval)
+        return start(writer, out_dir, interval)
+
+
+def await_all(jobs: Sequence[StreamingQuery]) -> None:
+    """Wait until all jobs have ended, or raise as soon as one fails."""
+    while not all([job.awaitTermination(1) for job in jobs]):
+        pass

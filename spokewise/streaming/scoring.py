@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.models.serving import Champions
-from spokewise.plans.scoring import PREDICTIONS, with_answers
+from spokewise.plans.scoring import PREDICTIONS, REJECTED, UNSERVED, serving_log, with_answers
 from spokewise.sources.requests import ACCEPTED, judge_calls, one_row_per_trip
-from spokewise.streaming.runtime import append_to_tables, read_appended
+from spokewise.streaming import runtime
 
 _REFUSALS = {
     "call_id": "bigint",
@@ -30,9 +30,7 @@ def start_scoring(
     invalid, no_model = F.col("verdict") != ACCEPTED, F.col("version").isNull()
     assigned = champions.assign(judge_calls(calls))
     rows = one_row_per_trip(assigned.withColumn("trips", F.when(~no_model, F.col("trips"))))
-    status = F.when(invalid, HTTPStatus.UNPROCESSABLE_ENTITY.value).when(
-        no_model, HTTPStatus.SERVICE_UNAVAILABLE.value
-    )
+    status = F.when(invalid, REJECTED).when(no_model, UNSERVED)
     outcomes = with_answers(rows, champions).select(
         *PREDICTIONS,
         status.alias("http_status"),
@@ -40,23 +38,52 @@ def start_scoring(
         "body",
         F.when(invalid | no_model, "refusals").otherwise("predictions").alias("table"),
     )
-    return append_to_tables(outcomes, out_dir, interval)
+    return runtime.append_to_tables(outcomes, out_dir, interval)
+
+
+def start_logging(spark: SparkSession, out_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Follow the predictions of ``start_scoring`` and add each answered call to the log."""
+
+    def record(predictions: DataFrame, _: int) -> None:
+        serving_log(predictions.sparkSession, out_dir).record(predictions)
+
+    predictions = runtime.stream_appended(spark, out_dir, "predictions", PREDICTIONS)
+    return runtime.start(
+        predictions.writeStream.foreachBatch(record), f"{out_dir}/logging", interval
+    )
+
+
+def serve(
+    calls: DataFrame, champions: Champions, out_dir: str, interval: str | None = None
+) -> None:
+    """Score and log until both have caught up or, with an interval, until they are stopped."""
+    scoring = start_scoring(calls, champions, out_dir, interval)
+    if interval is None:
+        scoring.awaitTermination()
+    runtime.await_all([scoring, start_logging(calls.sparkSession, out_dir, interval)])
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, out_dir, "predictions", PREDICTIONS)
+    return runtime.read_appended(spark, out_dir, "predictions", PREDICTIONS)
 
 
 def read_refusals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, out_dir, "refusals", _REFUSALS)
+    return runtime.read_appended(spark, out_dir, "refusals", _REFUSALS)
 
 
 def call_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per call handled so far."""
+    failed = F.bool_or(F.isnull("duracion_min"))
+    status = F.when(failed, HTTPStatus.INTERNAL_SERVER_ERROR.value).otherwise(HTTPStatus.OK.value)
     served = (
         read_predictions(spark, out_dir)
-        .groupBy("call_id", F.lit(HTTPStatus.OK.value).alias("http_status"), "modelo", "version")
-        .agg(F.count("*").alias("predictions"), F.sum("duracion_min").alias("total_minutes"))
+        .groupBy("call_id", "modelo", "version")
+        .agg(
+            status.alias("http_status"),
+            F.count("*").alias("predictions"),
+            F.sum("duracion_min").alias("total_minutes"),
+        )
+        .select("call_id", "http_status", "modelo", "version", "predictions", "total_minutes")
     )
     refused = read_refusals(spark, out_dir).selectExpr(
         "call_id", "http_status", "modelo", "0L AS predictions", "0D AS total_minutes"

@@ -1,8 +1,7 @@
 """Live figures over the serving log, whose entries arrive late and more than once.
 
-By default every entry counts exactly once, however late it or its copies come, so the jobs
-remember all log ids, in a RocksDB state store. A ``lateness`` such as '3 days' bounds that state,
-at the price of ignoring entries that are further behind the newest one.
+Every entry counts exactly once, however late it or its copies come, so the jobs remember all log
+ids, in a RocksDB state store.
 """
 
 from collections.abc import Iterator
@@ -36,7 +35,7 @@ def percentile_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/hours", {"measure": "string"} | _WINDOW, values)
 
 
-def _first_copies(serving_log: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
+def _first_copies(serving_log: DataFrame, *columns: str) -> DataFrame:
     """Each entry once.
 
     A streaming ``dropDuplicates`` does not combine before its shuffle, so a flood of copies of
@@ -49,23 +48,16 @@ def _first_copies(serving_log: DataFrame, lateness: str | None, *columns: str) -
             yield batch.take(firsts)
 
     entries = serving_log.select("log_id", "served_at", *columns)
-    entries = entries.mapInArrow(thin, entries.schema)
-    if lateness is None:
-        return entries.dropDuplicates(["log_id"])
-    return (
-        entries.withColumn("event_time", F.col("served_at").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["log_id", "event_time"])
-    )
+    return entries.mapInArrow(thin, entries.schema).dropDuplicates(["log_id"])
 
 
 def start_health(
-    serving_log: DataFrame, out_dir: str, interval: str | None = None, lateness: str | None = None
+    serving_log: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep throughput and error ratio in five-minute windows that start at every minute."""
     window = F.window("served_at", f"{HEALTH_WINDOW_MINUTES} minutes", "1 minute")
     windows = (
-        _first_copies(serving_log, lateness, "resultado", "n_viajes")
+        _first_copies(serving_log, "resultado", "n_viajes")
         .groupBy(window["start"].alias("window_start"))
         .agg(*service.call_totals(), service.predictions_with("error").alias("errors"))
         .withColumns(service.rates(60 * HEALTH_WINDOW_MINUTES))
@@ -75,7 +67,7 @@ def start_health(
 
 
 def start_percentiles(
-    serving_log: DataFrame, out_dir: str, interval: str | None = None, lateness: str | None = None
+    serving_log: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep hourly percentiles of latency (50th, 95th) and predicted minutes (50th, 90th).
 
@@ -83,7 +75,7 @@ def start_percentiles(
     """
     measures = "stack(2, 'latencia_s', array(latencia_s), 'duracion_min', predicted_minutes)"
     hours = (
-        _first_copies(service.successes(serving_log), lateness, "latencia_s", "predicted_minutes")
+        _first_copies(service.successes(serving_log), "latencia_s", "predicted_minutes")
         .select(window_start("served_at", 60).alias("window_start"), F.expr(measures))
         .toDF("window_start", "measure", "values")
         .withColumn("value", F.explode("values"))

@@ -1,5 +1,5 @@
 from spokewise.cli import CRASHED, main
-from spokewise.models.registry import Registry
+from spokewise.models.registry import DEFAULT_MODEL, Registry
 from spokewise.plans.search import Search, Trial, train_and_register
 from spokewise.streaming.scoring import read_predictions
 from spokewise.trips.features import usable_trips
@@ -17,6 +17,8 @@ def test_drift_hands_its_status_to_the_caller(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "plain/*")).count() == 1200
     assert main(["drift", published, out]) == 2
     assert main(["drift", published, out, "--actual", changed]) == 1
+    unchanged = ["--numeric", "distancia_km", "absent", "--categorical", "--psi-bins", "4"]
+    assert main(["screen", published, changed, out, *unchanged]) == 0
     assert main(["drift", str(tmp_path / "nowhere"), out]) == CRASHED
 
 
@@ -30,7 +32,7 @@ def test_a_model_is_promoted_described_and_put_to_work(spark, table, tmp_path):
     assert [main(["promote", registry]) for _ in range(2)] == [0, 1]
     assert main(["cards", registry, out]) == 0
 
-    received = samples.calls([samples.requested_trip()])
+    received = samples.calls([samples.requested_trip()], model=DEFAULT_MODEL)
     calls = f"{samples.write_tables(tmp_path, predict_calls=received)}/predict_calls.parquet"
     assert main(["score", calls, registry, out]) == 0
     assert main(["stream-score", calls, registry, out]) == 0

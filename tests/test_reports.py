@@ -64,7 +64,16 @@ def test_only_a_lasting_shift_raises_the_alarm_and_keeps_it_raised(table, factor
     hours = shift_alarm(table("serving_log", log)).orderBy("window_start").collect()
     assert [row.state for row in hours] == [
         *["no_history"] * 23,
-        *["usual"] * 26,
-        *["too_few", "usual"],
+        *["usual"] * 28,
         *["alarm"] * 21,
     ]
+
+
+def test_quiet_hours_are_pooled_until_a_shift_shows(table):
+    rng, log = random.Random(4), []
+    for hour in range(260):
+        minutes = [(1.5 if hour >= 200 else 1) * rng.uniform(5, 15) for _ in range(3)]
+        log.append(samples.log_entry(hour, samples.MARCH + timedelta(hours=hour), minutes))
+    hours = shift_alarm(table("serving_log", log)).orderBy("window_start").collect()
+    assert not any(row.alarm for row in hours[:200])
+    assert all(row.alarm for row in hours[215:]) and len(hours) == 260

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from spokewise.models.registry import Registry
-from spokewise.models.serving import RegistryChampion, StoredChampions
+from spokewise.models.serving import RegistryChampions, StoredChampions
 from spokewise.plans import scoring
 from spokewise.queries.inputs import read_calls, read_champions
 from spokewise.sources import requests
@@ -44,6 +44,35 @@ def test_verdicts(table, endpoint, verdict, bodies):
     assert [row.verdict for row in judged.collect()] == [verdict] * len(bodies)
 
 
+def test_the_size_of_a_value_never_changes_a_verdict(table):
+    long_number, long_key, deep = "40.72" + "0" * 1200, "k" * 60_000, "[" * 50_000 + "]" * 50_000
+    cases = [
+        ("accepted", GOOD.replace("40.72", long_number)),
+        ("accepted", GOOD.replace("40.72", long_number).replace("40.73", f'"{long_number}"')),
+        ("accepted", with_first_field(f'"start_lat": {deep}')),
+        ("bad_trip", with_first_field(f'"{long_key}": 1')),
+        ("bad_trip", with_first_field(f'"nested": {deep}')),
+        ("bad_trip", GOOD.replace("40.72", "9" * 5000)),
+        ("bad_json", with_first_field(f'"nested": {deep.replace("[]", "[,]")}')),
+        ("bad_json", GOOD.replace("40.72", long_number)[:-1]),
+    ]
+    received = table("predict_calls", calls([body for _, body in cases]))
+    judged = requests.judge_calls(received).collect()
+    assert [row.verdict for row in judged] == [verdict for verdict, _ in cases]
+    assert judged[1].trips[0].start_lat == judged[1].trips[0].end_lat == 40.72
+    assert sorted((row.call_id, *row[2:]) for row in requests.field_errors(received).collect()) == [
+        (3, long_key, "unknown_field"),
+        (4, "nested", "unknown_field"),
+        (5, "start_lat", "out_of_range"),
+    ]
+
+
+def test_judging_leaves_the_session_as_it_was(spark, table):
+    before = spark.conf.getAll
+    requests.judge_calls(table("predict_calls", calls([GOOD]))).collect()
+    assert spark.conf.getAll == before and "spark.sql.variant.allowDuplicateKeys" not in before
+
+
 def is_strict_json(text: str) -> bool:
     try:
         json.loads(text, parse_constant=int)
@@ -107,5 +136,5 @@ def test_every_call_lands_in_exactly_one_table(spark, odd_dir, tmp_path):
 
 def test_without_a_champion_valid_calls_are_set_aside(spark, table, tmp_path):
     received, empty = table("predict_calls", calls([GOOD, "{"])), Registry(spark, str(tmp_path))
-    assert scoring.score_calls(received, RegistryChampion(empty), str(tmp_path)).isEmpty()
+    assert scoring.score_calls(received, RegistryChampions(empty), str(tmp_path)).isEmpty()
     assert call_ids(spark, tmp_path / "unserved") == [0]

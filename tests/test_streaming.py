@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from spokewise.models.registry import Registry
-from spokewise.models.serving import RegistryChampion, StoredChampions
+from spokewise.models.serving import RegistryChampions, StoredChampions
 from spokewise.plans.promotion import promote
 from spokewise.plans.search import Search, Trial, train_and_register
 from spokewise.queries import streaming_sql
@@ -68,12 +68,13 @@ def test_bad_bodies_do_not_stop_a_boosted_champion(spark, table, tmp_path, run_w
     registry = Registry(spark, str(tmp_path / "registry"))
     trees = Trial("hist_gradient_boosting", max_iter=2, learning_rate=0.5)
     trips = usable_trips(table("rides", samples.delivery("a.csv", 300)))
-    train_and_register(trips, Search(registry, trials=[trees]))
+    train_and_register(trips, Search(registry, "main", trials=[trees]))
     promote(registry)
-    start = partial(scoring.start_scoring, champions=RegistryChampion(registry))
+    start = partial(scoring.start_scoring, champions=RegistryChampions(registry))
     outcomes = scoring.call_outcomes(spark, run_with_a_crash("predict_calls", start)).collect()
     assert len(outcomes) == len(samples.odd_calls())
-    assert {(row.http_status, row.total_minutes > 0) for row in outcomes} == {(200, 1), (422, 0)}
+    answered = {(row.http_status, row.total_minutes > 0) for row in outcomes}
+    assert answered == {(200, True), (422, False), (503, False)}
 
 
 def test_service_health(spark, odd_dir, run_with_a_crash):
@@ -81,16 +82,13 @@ def test_service_health(spark, odd_dir, run_with_a_crash):
     assert_same_rows(windows.read(), run_sql(streaming_sql.STREAM_SERVICE_HEALTH, odd_dir))
 
 
-def test_a_lateness_bounds_the_remembered_ids(spark, tmp_path):
+def test_an_entry_counts_however_late_it_comes(spark, tmp_path):
     for day in range(5):
-        entry = samples.log_entry(day, samples.MARCH + timedelta(days=day), [5.0])
+        entry = samples.log_entry(day, samples.MARCH - timedelta(days=100 * day), [5.0])
         samples.write_rows(tmp_path / "in" / f"{day}.parquet", "serving_log", [entry, entry])
         os.utime(tmp_path / "in" / f"{day}.parquet", (day, day))
     stream = read_stream(spark, str(tmp_path / "in"), TABLES["serving_log"], files_per_batch=1)
-    job = service.start_health(stream, str(tmp_path), lateness="1 hour")
-    job.awaitTermination()
-    (ids,) = [state for state in job.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert ids.numRowsTotal <= 2
+    service.start_health(stream, str(tmp_path)).awaitTermination()
     windows = service.health_table(spark, str(tmp_path)).read().collect()
     assert [row.calls for row in windows] == [1] * 25
 
