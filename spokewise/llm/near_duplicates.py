@@ -1,11 +1,13 @@
 """Near duplicates by Order MinHash, verified by banded alignment.
 
 1. Texts with the same words collapse into one, so copies cost nothing further.
-2. Texts that share a hash of their sketches form a bucket. A bucket is solved in one task, which
-   aligns only pairs that are not yet connected and returns a spanning forest, never all pairs.
-3. A bucket too large for a task is solved in random blocks. No link between its blocks is lost: a
-   prefix filter on the rarest shingles of its texts finds every near pair that is still apart.
-4. Classes are the connected components of the links.
+2. Texts that share a hash of their sketches form a bucket. Each first follows just one *hub*, the
+   best-connected text in its buckets, which links a family of any size at one alignment a text.
+3. Buckets that then still hold several classes are solved in full, each in a task that aligns only
+   texts not yet connected and returns a spanning forest, never all pairs.
+4. For such a bucket that is too large for a task, a prefix filter on the rarest shingles of its
+   texts finds every near pair that is still apart. So no link within any bucket is lost.
+5. Classes are the connected components of the links.
 """
 
 from collections.abc import Iterator
@@ -13,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spokewise.llm.components import connected_components
 from spokewise.llm.documents import DOC, apply_verdicts, id_of, keyed, likely_among
 from spokewise.llm.groups import salt, with_totals
-from spokewise.llm.order_minhash import OrderMinHash, with_occurrences, within_edits
+from spokewise.llm.order_minhash import ROUNDING, OrderMinHash, with_occurrences, within_edits
 from spokewise.llm.runtime import array_function, map_batches, per_text, stored, whole_groups
 from spokewise.operators.bloom import BloomFilter
 
@@ -44,22 +46,20 @@ def find_near_duplicates(
     ignored, and no rows give no rows.
     """
     docs = keyed(docs, doc_id, text)
-    texts = stored(_distinct_texts(sketched := stored(_sketch(docs, method))))
+    sketched = stored(_sketch(docs, method))
+    texts = stored(_distinct_texts(sketched))
     members = stored(_bucket_members(texts))
-    candidates = stored(members.groupBy("doc").agg(F.max("crowded").alias("crowded")))
+    followers = stored(_with_hubs(members))
     shingles = per_text(lambda content: method.shingles(content).tobytes(), "text", "binary")
-    sequences = likely_among(docs, candidates).join(candidates, "doc").dropDuplicates(["doc"])
-    sequences = stored(sequences.select("doc", "crowded", shingles.alias("shingles")))
+    candidates = likely_among(docs, followers).dropDuplicates(["doc"])
+    sequences = stored(candidates.select("doc", shingles.alias("shingles")))
 
-    blocks = members.groupBy("bucket", "block").agg(
-        F.sort_array(F.collect_list("doc")).alias("docs")
-    )
-    roots = connected_components(_verify(blocks, sequences, method))
-    if not (crowd := sequences.where("crowded")).isEmpty():
-        missed = _verify(
-            _pairs_between_classes(_with_roots(crowd, roots), method), sequences, method
-        )
-        roots = roots if missed.isEmpty() else connected_components(roots.union(missed))
+    unlinked = sequences.withColumn("root", F.col("doc"))
+    roots = connected_components(_verify(_blocks_around_hubs(followers), unlinked, method))
+    linked = _with_roots(sequences, roots)
+    further = _verify(_open_questions(_with_roots(members, roots), linked, method), linked, method)
+    if not further.isEmpty():
+        roots = connected_components(roots.union(further))
 
     classes = with_totals(_with_roots(texts, roots), "root", "doc", class_size=F.sum("copies"))
     classes = classes.select("digest", "root", "class_size", F.explode("salts").alias("salt"))
@@ -110,21 +110,47 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
     )
 
 
+def _blocks_needed() -> Column:
+    """An aggregate: into how many blocks these texts must be dealt for each to fit one task."""
+    return F.ceil(F.greatest(F.count("*") / TEXTS_PER_BLOCK, F.sum("length") / SHINGLES_PER_BLOCK))
+
+
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """The texts of every bucket of two or more, dealt into blocks that fit one task."""
+    """The texts of every bucket of two or more, each with the ``company`` it has in all of them."""
     postings = texts.select("doc", "length", F.explode("sketch").alias("bucket"))
     shared = stored(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    load = F.greatest(F.count("*") / TEXTS_PER_BLOCK, F.sum("length") / SHINGLES_PER_BLOCK)
     members = with_totals(
         postings.where(BloomFilter(shared).might_contain("bucket")),
         "bucket",
         spread_by="doc",
         size=F.count("*"),
-        n_blocks=F.ceil(load),
+        crowded=_blocks_needed() > 1,
     )
-    block = F.pmod(F.xxhash64("bucket", "doc"), "n_blocks").alias("block")
-    crowded = (F.col("n_blocks") > 1).alias("crowded")
-    return members.where("size > 1").select("doc", "bucket", block, crowded)
+    company = F.sum("size").over(Window.partitionBy("doc"))
+    return members.where("size > 1").withColumn("company", company).drop("size")
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    led = with_totals(members, "bucket", "doc", leader=F.max(F.struct("company", "doc")))
+    return led.groupBy("doc", "length").agg(F.max("leader")["doc"].alias("hub"))
+
+
+def _blocks_around_hubs(followers: DataFrame) -> DataFrame:
+    """Lists of ``docs`` that fit one task: a hub and some of the texts that follow it."""
+    sized = with_totals(followers, "hub", "doc", n_blocks=_blocks_needed())
+    blocks = sized.groupBy("hub", F.pmod(F.xxhash64("doc"), "n_blocks"))
+    return blocks.agg(F.array_union(F.collect_list("doc"), F.array("hub")).alias("docs"))
+
+
+def _open_questions(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Lists of ``docs`` that hold every near pair of bucket mates from different classes."""
+    spanned = with_totals(members, "bucket", "doc", mixed=F.min("root") != F.max("root"))
+    mixed = stored(spanned.where("mixed").select("bucket", "doc", "crowded"))
+    listed = F.sort_array(F.collect_list("doc")).alias("docs")
+    buckets = mixed.where(~F.col("crowded")).groupBy("bucket").agg(listed).select("docs")
+    if (crowd := mixed.where("crowded")).isEmpty():
+        return buckets
+    return buckets.union(_pairs_between_classes(sequences.join(crowd, "doc", "left_semi"), method))
 
 
 def _with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -145,13 +171,17 @@ def _link(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[l
         links, offset = [], 0
         for group in whole_groups([groups], "group", 1):
             texts = [np.frombuffer(value, np.uint64) for value in group["shingles"].to_pylist()]
-            links += [(offset + a, offset + b) for a, b in _spanning_links(texts, method)]
+            roots = [tuple(root.values()) for root in group["root"].to_pylist()]
+            found = _spanning_links(texts, np.array([roots.index(root) for root in roots]), method)
+            links += [(offset + a, offset + b) for a, b in found]
             offset += len(group)
         yield [groups["doc"].take(ends) for ends in np.array(links, np.int64).reshape(-1, 2).T]
 
 
-def _spanning_links(texts: list[np.ndarray], method: OrderMinHash) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the near pairs among a block of texts.
+def _spanning_links(
+    texts: list[np.ndarray], classes: np.ndarray, method: OrderMinHash
+) -> Iterator[tuple[int, int]]:
+    """Just enough near pairs of a block of texts to join all of its classes that can be joined.
 
     Each shingle of the longer text that the other lacks costs an edit. That bound rules out most
     pairs, and the rest are aligned, closest first, unless other links already connect them.
@@ -161,7 +191,7 @@ def _spanning_links(texts: list[np.ndarray], method: OrderMinHash) -> Iterator[t
     labelled = np.concatenate([with_occurrences(text) for text in texts])
     _, ids, counts = np.unique(labelled, return_inverse=True, return_counts=True)
     unmatched = np.add.reduceat(counts[ids] == 1, starts, dtype=np.int64)
-    classes, hopeful = np.arange(len(texts)), unmatched <= method.allowed_edits(lengths)
+    hopeful = unmatched <= method.allowed_edits(lengths)
     for a in np.argsort(unmatched):
         was_hopeful, hopeful[a] = hopeful[a], False
         if not was_hopeful or not (apart := hopeful & (classes != classes[a])).any():
@@ -181,9 +211,9 @@ def _spanning_links(texts: list[np.ndarray], method: OrderMinHash) -> Iterator[t
 def _pairs_between_classes(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs of texts from crowded buckets that are in different classes and might be near.
 
-    With all shingles ordered by rarity, near texts share one among the first ``allowed edits + 1``
-    of each. A passage that many texts quote sorts last and so pairs none of them, and a large
-    family of near copies is one class by now.
+    With all shingles ordered by rarity, two texts share at most the ``rest`` that each has from
+    their first common shingle on, so only the rarest can pair them. A passage that many texts quote
+    sorts last and pairs none of them, and a large family of near copies is one class by now.
     """
 
     def label(values: pa.Array) -> pa.Array:
@@ -193,19 +223,26 @@ def _pairs_between_classes(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
     sized = with_totals(crowd, "root", "doc", size=F.count("*"))
     labelled = array_function(label, "array<long>")("shingles").alias("shingles")
     texts = stored(sized.select("doc", F.struct("size", "root").alias("family"), labelled))
-    postings = texts.select("doc", F.size("shingles").alias("length"), F.explode("shingles"))
-    postings = postings.withColumnRenamed("col", "shingle")
-    rank = F.row_number().over(Window.partitionBy("doc").orderBy("frequency", "shingle"))
+    postings = texts.select("doc", F.explode("shingles").alias("shingle"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("by_rarity")
+
+    def can_be_near(shared_at_most: Column, length: Column) -> Column:
+        return shared_at_most >= method.similarity * length - ROUNDING
+
     prefixes = stored(
         with_totals(postings, "shingle", "doc", frequency=F.count("*"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= F.ceil((1 - method.similarity) * F.col("length")) + 1)
         .where("frequency > 1")
-        .join(texts.select("doc", "family"), "doc")
-        .select("shingle", "doc", "family")
+        .groupBy("doc")
+        .agg(by_rarity)
+        .join(texts.select("doc", "family", F.size("shingles").alias("length")), "doc")
+        .select("*", F.posexplode("by_rarity").alias("rank", "entry"))
+        .withColumn("rest", F.size("by_rarity") - F.col("rank"))
+        .where(can_be_near(F.col("rest"), F.col("length")))
+        .select("entry.shingle", "doc", "family", "length", "rest")
     )
     mixed = with_totals(prefixes, "shingle", "doc", largest=F.max("family"), least=F.min("family"))
     mixed = stored(mixed.where("least < largest"))
-    outsiders = mixed.where("family < largest").select(*prefixes.columns)
-    pairs = mixed.join(outsiders.toDF("shingle", "other", "other_family"), "shingle")
-    return pairs.where("other_family < family").select(F.array("doc", "other").alias("docs"))
+    outsiders = mixed.where("family < largest").select("shingle", F.struct("*").alias("other"))
+    fits = can_be_near(F.least("rest", "other.rest"), F.greatest("length", "other.length"))
+    pairs = mixed.join(outsiders, "shingle").where("other.family < family").where(fits)
+    return pairs.select(F.array("doc", "other.doc").alias("docs"))

@@ -11,6 +11,9 @@ from xxhash import xxh3_64_intdigest
 
 from spokewise.llm.runtime import places_in_runs, run_starts
 
+# Keeps a pair that is exactly at the threshold from being lost to floating point.
+ROUNDING = 1e-6
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _RANKS_AT_ONCE = 2**20
 _COLUMNS_AT_ONCE = 512
@@ -55,7 +58,7 @@ class OrderMinHash:
 
     def allowed_edits(self, length: int | np.ndarray) -> np.ndarray:
         """How many shingles may be added, dropped or replaced, given the longer text's length."""
-        return np.floor((1 - self.similarity) * length + 1e-6).astype(np.int64)
+        return np.floor((1 - self.similarity) * length + ROUNDING).astype(np.int64)
 
 
 def with_occurrences(shingles: np.ndarray) -> np.ndarray:

@@ -75,7 +75,7 @@ def test_sketches_see_order_and_repetition():
 
 @pytest.mark.parametrize("block_limit", [0.001, 4, 512])
 def test_families_and_quoted_passages_match_brute_force(spark, monkeypatch, block_limit):
-    """With the smallest limit, texts hardly ever share a block, and the prefix filter finds all."""
+    """With the smallest limit every bucket is crowded, and texts meet only their hub at first."""
     monkeypatch.setattr(near_duplicates, "TEXTS_PER_BLOCK", block_limit)
     texts = [edited(prose(1, 150), seed, seed % 10) for seed in range(60)]
     texts += [f"{prose(2, 90)} {prose(seed, seed - 100)}" for seed in range(100, 160)]
