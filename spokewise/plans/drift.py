@@ -290,9 +290,10 @@ def watched_columns(sides: DataFrame, n_ref: int, n_act: int, watchlist: Watchli
 
 
 def with_verdict(columns: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
-    """Add ``drift``, ``fraccion`` and ``status`` to each column's effect and threshold."""
+    """Add ``drift``, ``p_flags``, ``fraccion`` and ``status`` to each column's measures."""
     judged = (
         columns.withColumn("drift", _reaches("effect", F.col("threshold")))
+        .withColumn("p_flags", F.coalesce(F.col("p_value") < SIGNIFICANCE, F.lit(False)))
         .selectExpr("collect_list(struct(*)) AS columns", "avg(int(drift)) AS fraccion")
         .selectExpr("inline(columns)", "fraccion")
     )

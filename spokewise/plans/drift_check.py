@@ -78,7 +78,6 @@ def check_drift(
         {
             "noise_p99": F.col("psi_p99"),
             "threshold": F.coalesce("umbral_psi", F.lit(drift.EFFECT_THRESHOLD)),
-            "p_flags": F.coalesce(F.col("p_value") < drift.SIGNIFICANCE, F.lit(False)),
             "mediana_referencia": F.col("median_ref"),
             "mediana_actual": F.col("median_act"),
         }

@@ -24,6 +24,9 @@ from spokewise.trips.split import split_in_time
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, run_sql
 
+# All twenty trials with a twentieth of their trees, of which MLlib grows only a few per second.
+SHORT_TRIALS = [replace(t, max_iter=t.max_iter and t.max_iter // 20) for t in search.TRIALS]
+
 
 @pytest.fixture
 def trips(table):
@@ -142,10 +145,11 @@ def test_the_first_trees_of_a_model_are_the_model_with_fewer_trees(trips):
 
 def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, trips, tmp_path):
     registry = Registry(spark, str(tmp_path))
-    runs = search.train_and_register(trips, Search(registry)).orderBy("trial").collect()
+    runs = sorted(search.train_and_register(trips, Search(registry, trials=SHORT_TRIALS)).collect())
     assert [run.model_version for run in runs] == list(range(1, 21))
     assert [run.alpha for run in runs[1:8]] == [0.01, 0.1, 0.3, 1, 3, 10, 30]
-    assert [run[3:5] for run in runs[11:13]] == [(100, 0.5), (300, 0.03)]
+    assert [run[3:5] for run in runs[11:13]] == [(5, 0.5), (15, 0.03)]
+    assert [trial.max_iter for trial in search.TRIALS[8::4]] == [100, 300, 500]
     assert max(run.r2_log for run in runs[8:]) > max(run.r2_log for run in runs[:8])
 
     assert len({run.mae_min for run in runs}) == 20
@@ -208,5 +212,6 @@ def test_without_training_trips_there_are_no_rows(spark, tmp_path, query):
 
 def test_identical_trips_can_be_trained_on(spark, tmp_path):
     tables = samples.write_tables(tmp_path, **samples.constant_tables())
-    runs = training.train_and_register(spark, tables).collect()
+    short = Search(Registry(spark, str(tmp_path / "registry")), trials=SHORT_TRIALS)
+    runs = search.train_and_register(read_trips(spark, tables), short).collect()
     assert [(run.mae_min, run.r2_log) for run in runs] == [(pytest.approx(0), None)] * 20
