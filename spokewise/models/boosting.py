@@ -135,6 +135,9 @@ def histogram_of(train: DataFrame) -> Iterator[Histogram]:
     sums = cells.selectExpr("count(*)", "sum(trips)", "sum(trips * target)")
     n_cells, n_trips, total = sums.first()
     effects = _effects(cells, total / n_trips)
+    # MLlib wants as many rows as a category has values, so very few cells are cut into equal parts.
+    parts = math.ceil(max(CLOCK_SIZES.values()) / n_cells)
+    cells = cells.withColumn("trips", F.explode(F.array_repeat(F.col("trips") / parts, parts)))
     tasks = _with_inputs(cells, effects).repartition(
         math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES
     )
