@@ -76,4 +76,6 @@ def test_quiet_hours_are_pooled_until_a_shift_shows(table):
         log.append(samples.log_entry(hour, samples.MARCH + timedelta(hours=hour), minutes))
     hours = shift_alarm(table("serving_log", log)).orderBy("window_start").collect()
     assert not any(row.alarm for row in hours[:200])
-    assert all(row.alarm for row in hours[215:]) and len(hours) == 260
+    assert all(row.alarm for row in hours[213:243])
+    # By then the shift makes up enough of the week's history to widen the median's usual range.
+    assert [row.state for row in hours[243:]] == ["warning"] * 17
