@@ -58,9 +58,9 @@ def substituted(plain: str) -> str:
     return plain.encode().translate(_SUBSTITUTION).decode()
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text as a lexicon would list them."""
-    return substituted(" ".join(_WORD.findall(" ".join(plain_words(text))))).split()
+def folded(text: str) -> str:
+    """The words of a text as a lexicon would list them, with one space between them."""
+    return substituted(" ".join(_WORD.findall(" ".join(plain_words(text)))))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType, StructType
 from spokewise.operators.staging import stage
 from spokewise.session import preferring, share_code
 
+# Python objects take many times the room of their Arrow form, so few are alive at a time.
+_TEXTS_AT_ONCE = 64
+
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -30,7 +33,10 @@ def array_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Ca
     share_code(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        # Workers outlive their task, and would keep their largest working set for good.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, returns)
 
@@ -45,7 +51,9 @@ def per_text(function: Callable[[str], object], text: Column | str, returns: str
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array((function(value.as_py()) for value in texts), arrow_type)
+        pieces = (texts[n : n + _TEXTS_AT_ONCE] for n in range(0, len(texts), _TEXTS_AT_ONCE))
+        results = [pa.array(map(function, piece.to_pylist()), arrow_type) for piece in pieces]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return array_function(apply, returns)(readable(text))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.documents import text_of
-from spokewise.llm.lexicon import SEED_LEXICON, STEM, TOXIC_SCORE, Lexicon, folded_words
+from spokewise.llm.lexicon import SEED_LEXICON, STEM, TOXIC_SCORE, Lexicon, folded
 from spokewise.llm.runtime import per_text, stored
 
 MAX_EXAMPLES = 20_000
@@ -80,7 +80,8 @@ def _learnt_weights(examples: DataFrame, toxic_share: float) -> dict[str, float]
     of a toxic text with many near copies would look abusive. A stem also needs a new next letter
     each time, so that one insult does not condemn all words that begin like it.
     """
-    texts = examples.withColumn("words", per_text(folded_words, "text", "array<string>"))
+    spaced = F.nullif(per_text(folded, "text", "string"), F.lit(""))
+    texts = examples.withColumn("words", F.split(spaced, " "))
     word, at = F.col("word"), F.col("at")
     stems = [
         F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in STEM_LENGTHS
