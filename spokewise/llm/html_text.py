@@ -8,9 +8,11 @@ names a part of the page as furniture or as content is taken at its word.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 from html.parser import HTMLParser
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -44,21 +46,31 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 UNSHOWN_TAGS = frozenset(
     "button iframe noscript script select style svg template textarea title".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 CLOSED_BY_THE_NEXT = frozenset("dd dt li td th".split())
 # Words that class, id and role attributes use for the parts of a page.
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus
+    footer masthead modal navbar navigation newsletter notice pagination popup promo related replies
+    reply respond share social sponsor sponsored subscribe""".split()
 )
+# A frame is furniture too, unless it turns out to wrap the article. So is a form.
+FRAME_NAMES = frozenset("menu nav side sidebar widget".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-# How surely an element holds the main text; one with a content name has 1.
+# How surely an element with this tag or role holds the main text; one with a content name has 1.
 CONTENT_RANKS = {"main": 2, "article": 3}
+# Headings over reader comments, in the languages of the stop words.
+COMMENTS_HEADING = re.compile(
+    r"[\d ]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios)[\d ():]*",
+    re.IGNORECASE,
+)
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
+_DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)-\S*|comments-(?:open|closed|enabled|disabled))"
+)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -66,13 +78,18 @@ Label = Enum("Label", "GOOD LIKELY SHORT BAD")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it has inherited from those around it."""
+    """An open element, with what it has inherited from those around it.
+
+    ``part`` numbers the element that gave it its rank, and ``frame`` the nearest frame.
+    """
 
     tag: str = ""
     block_tag: str = ""
     number: int = 0
     container: int = 0
     rank: int = 0
+    part: int = 0
+    frame: int = 0
     unshown: bool = False
     furniture: bool = False
     header: bool = False
@@ -104,9 +121,12 @@ def main_text(html: Column | str) -> Column:
 
 def extract(html: str) -> str:
     blocks = _Segmenter().blocks_of(html)
-    rank = max((b.element.rank for b in blocks if _label(b, True) is not Label.BAD), default=0)
+    wrapper = max({0} | _titled(blocks, "frame"), key=_sizes(blocks, "frame").__getitem__)
+    _set_aside(block for block in blocks if block.element.frame not in (0, wrapper))
+    rank, parts = _main_parts(blocks)
+    _set_aside(block for block in blocks if block.element.part not in parts)
     if rank:
-        blocks = [b for b in blocks if b.element.rank == rank and not b.is_furniture]
+        blocks = [block for block in blocks if not block.is_furniture]
     labels = [_label(block, in_content=rank > 0) for block in blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
@@ -114,6 +134,46 @@ def extract(html: str) -> str:
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
+def _set_aside(blocks: Iterable[_Block]) -> None:
+    for block in blocks:
+        block.element = block.element._replace(furniture=True)
+
+
+def _sizes(blocks: list[_Block], field: str) -> Counter:
+    """The characters outside links and furniture, per value of a field of the elements."""
+    sizes = Counter()
+    for block in blocks:
+        if not block.is_furniture:
+            sizes[getattr(block.element, field)] += len(block.text) - block.link_chars
+    return sizes
+
+
+def _titled(blocks: list[_Block], field: str) -> set[int]:
+    titles = (b for b in blocks if b.element.block_tag == "h1" and not b.is_furniture)
+    return {getattr(title.element, field) for title in titles}
+
+
+def _main_parts(blocks: list[_Block]) -> tuple[int, set[int]]:
+    """The rank and the numbers of the parts that hold the main text: as a rule, the highest.
+
+    Teasers and comments are articles too. They yield to an article with a title and prose, and to
+    any such part that has more text than all of them.
+    """
+    labelled = [(block, _label(block, in_content=True)) for block in blocks]
+    usable = [block for block, label in labelled if label is not Label.BAD]
+    with_prose = {b.element.part for b, label in labelled if label in (Label.GOOD, Label.LIKELY)}
+    ranks = {block.element.part: block.element.rank for block in blocks}
+    rank = max((block.element.rank for block in usable), default=0)
+    if stories := _titled(usable, "part") & with_prose:
+        sizes = _sizes(usable, "part")
+        if articles := {part for part in stories if ranks[part] == CONTENT_RANKS["article"]}:
+            return rank, articles
+        lead = max(stories, key=lambda part: (ranks[part], sizes[part]))
+        if sizes[lead] > _sizes(usable, "rank")[rank] and rank not in _titled(usable, "rank"):
+            rank = ranks[lead]
+    return rank, {part for part in ranks if ranks[part] == rank}
+
+
 def _label(block: _Block, in_content: bool) -> Label:
     """The first pass. In marked content, text without stop words is a table or another language."""
     length = len(block.text)
@@ -121,6 +181,8 @@ def _label(block: _Block, in_content: bool) -> Label:
     has_own_prose = in_content and length - block.link_chars >= SHORT_CHARS
     if block.is_furniture or (mostly_links and not has_own_prose):
         return Label.BAD
+    if "©" in block.text and length < LONG_CHARS and not in_content:
+        return Label.BAD
     if length < SHORT_CHARS or block.element.block_tag in HEADING_TAGS:
         return Label.SHORT
     words = block.text.lower().split()
@@ -203,30 +265,57 @@ class _Segmenter(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
+            if self._opens_comments(text):
+                self._set_aside_container()
             self.blocks.append(_Block(text, self.link_chars, self.open[-1]))
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
+    def _opens_comments(self, text: str) -> bool:
+        """Whether this is a heading over reader comments, and the first block of its container."""
+        own, last = self.open[-1], self.blocks[-1].element if self.blocks else None
+        is_first = last is not None and last.number < own.container
+        is_subheading = own.block_tag in HEADING_TAGS and own.block_tag != "h1"
+        return is_first and is_subheading and bool(COMMENTS_HEADING.fullmatch(text))
+
+    def _set_aside_container(self) -> None:
+        container, depth = self.open[-1].container, -1
+        while self.open[depth].number >= container:
+            self.open[depth] = self.open[depth]._replace(furniture=True)
+            depth -= 1
+
     def _element(self, tag: str, attrs: dict) -> _Element:
         parent = self.open[-1]
-        named = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")) if attrs else ""
-        names = {part.lower() for part in _NAME_PART.findall(_DESCRIBING_CLASS.sub("", named))}
+        names = _names(tag, attrs) if attrs and parent.block_tag != "pre" else set()
         furniture = tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_NAMES)
+        is_frame = tag == "form" or not names.isdisjoint(FRAME_NAMES)
         hidden = "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style") or ""))
         unshown = parent.unshown or hidden or tag in UNSHOWN_TAGS
         if tag not in BLOCK_TAGS:
             link = parent.link or (tag == "a" and "href" in attrs)
-            return parent._replace(tag=tag, unshown=unshown or furniture, link=link)
+            return parent._replace(tag=tag, unshown=unshown or furniture or is_frame, link=link)
         self.n_elements += 1
-        # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
-        outer = _Element() if tag == "main" else parent
-        return _Element(
+        kind = attrs["role"] if attrs.get("role") in CONTENT_RANKS else tag
+        rank = CONTENT_RANKS.get(kind, int(not names.isdisjoint(CONTENT_NAMES)))
+        element = _Element(
             tag=tag,
             block_tag=tag,
             number=self.n_elements,
             container=parent.number,
-            rank=max(parent.rank, CONTENT_RANKS.get(tag, int(not names.isdisjoint(CONTENT_NAMES)))),
+            rank=max(parent.rank, rank),
+            part=self.n_elements if rank > parent.rank or kind == "article" else parent.part,
+            frame=self.n_elements if is_frame else parent.frame,
             unshown=unshown,
-            furniture=outer.furniture or (furniture and tag != "main"),
-            header=outer.header or tag == "header" or "header" in names,
+            furniture=parent.furniture or furniture,
+            header=parent.header or tag == "header" or "header" in names,
             link=parent.link,
         )
+        if kind == "main":
+            return element._replace(frame=0, furniture=False, header=False)
+        return element
+
+
+def _names(tag: str, attrs: dict) -> set[str]:
+    """The words that say what an element is for. The id of a heading only repeats its text."""
+    keys = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    named = _DESCRIBING_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
+    return {word.lower().rstrip(digits) for word in _NAME_PART.findall(named)}

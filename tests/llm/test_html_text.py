@@ -3,6 +3,8 @@
 import html
 import re
 
+import pytest
+
 from spokewise.llm import queries
 from spokewise.llm.html_text import extract, main_text
 from tests.llm.corpus import bag, documents, given
@@ -11,6 +13,9 @@ LONG = " ".join(["The ferry was late, and the riders on the quay had to wait for
 MEDIUM = "It is not yet clear what the council will do about the docks in the old town."
 KEYWORDS = " ".join(["bikes cheap rental best deal"] * 5)
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
+STORY = f"<h1>Title</h1><p>{LONG}</p><p>Why?</p><p>{LONG}</p>"
+OTHER = " ".join(["We think that this is not what you came to the page for."] * 4)
+TEASER = '<article><h3><a href="/next">Next story</a></h3><p>A word on it.</p></article>'
 
 
 def test_without_telling_markup_short_blocks_follow_their_neighbours():
@@ -35,6 +40,45 @@ def test_furniture_goes_however_much_it_reads_like_prose():
     assert extract(page).split("\n") == ["Title", "One.", "Two .", KEYWORDS]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{story}</article><aside>{other}</aside></div>',
+        '<div class="sidebar-right"><div>{story}</div><div class="sidebar">{other}</div></div>',
+        '<form>{links}<div class="content">{story}</div><div id="footer">{other}</div></form>',
+        "<form>{links}<div>{story}</div>{links}</form>",
+        '<div>{story}</div><div class="sidebar"><h1>About</h1>{other}</div><form>{other}</form>',
+        '<div class="top-content">{other}</div><div role="main">{story}</div>',
+        '<article class="post comments-open">{story}</article>',
+        "<main>{story}</main><section>{teaser}{teaser}</section>",
+        "<div>{story}</div>{teaser}",
+        "<article>{story}</article><section><h2>More</h2>{teaser}</section>",
+        "<article>{story}<article><p>{other}</article></article>",
+        "<div><h1>Site</h1><p>{other}<p>{other}<p>{other}</div><main>{story}</main>",
+        "{links}<div>{story}</div><div><h3>3 Comments</h3><div><p>{other}</div></div>",
+        "<main>{story}<section><h2><b>Kommentare (2)</b></h2><p>{other}</section></main>",
+        '<main><div role="alert">{other}</div>{story}<div id="disqus_thread">{other}</div></main>',
+        '<article>{story}<ins class="adsbygoogle">Buy</ins><div id="ad1">{other}</div></article>',
+        "<table><tr><td>{links}<td>{story}<tr><td>All rights reserved</table>",
+        "<div>{story}</div><p>© 2025 by the owners of the site, and not to be copied in any form.",
+    ],
+)
+def test_the_story_alone_is_found_in_any_layout(layout):
+    page = layout.format(story=STORY, other=OTHER, links=LINKS, teaser=TEASER)
+    assert extract(page).split("\n") == ["Title", LONG, "Why?", LONG]
+
+
+def test_an_article_may_speak_of_furniture():
+    page = f"""<article><h1>Comments</h1><p>{LONG}<h2 id="related-work">Related work</h2>
+        <h2>Comments</h2><pre>x = 1 <span class="token comment"># one</span></pre></article>"""
+    assert extract(page) == f"Comments\n{LONG}\nRelated work\nComments\nx = 1 # one"
+
+
+def test_untitled_articles_all_stay():
+    page = f"<h1>Live</h1><p>{MEDIUM}</p><article>{LONG}</article><article>{OTHER}</article>"
+    assert extract(page) == f"{LONG}\n{OTHER}"
+
+
 def test_references_white_space_and_line_breaks():
     page = """<title>x</title><article><p> a &amp;amp; &lt;b&gt;\n\t&#233;<b>c</b><br>d<br> <br>e
         <!-- <p>no --><script>var t = "</p><p>no";</script><style>p {}</style></article>"""
