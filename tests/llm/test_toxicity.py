@@ -68,3 +68,7 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     # About one in twenty of the texts labelled toxic is junk in which no insult is left.
     assert caught >= 0.9 * (caught + pairs.count((1, 0)))
     assert caught >= 0.95 * (caught + pairs.count((0, 1)))
+
+    prose_ids = {n for n, quality in given(data_dir, "labels", "doc_id", "quality") if quality}
+    on_prose = [r for r in scored if r.held_out and r.doc_id in prose_ids and truth[r.doc_id]]
+    assert sum(r.predicted for r in on_prose) >= 0.95 * len(on_prose) > 0
