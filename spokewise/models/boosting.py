@@ -111,12 +111,17 @@ class Histogram:
 
 
 def _effects(cells: DataFrame, mean_target: float) -> Effects:
-    """The effect of a rare value is drawn towards 0, as if it had a leaf's worth of mean trips."""
-    excess = F.sum(F.col("trips") * (F.col("target") - mean_target))
+    """Each effect is drawn towards 0, as if its value also had a leaf's worth of mean trips.
+
+    A value with too few trips to fill a leaf has none, just as no tree could split on its
+    indicator. Its effect would only tell the trees the targets of its own trips.
+    """
+    n_trips, excess = F.sum("trips"), F.sum(F.col("trips") * (F.col("target") - mean_target))
     found = (
         by_category(cells, "trips", "target")
         .groupBy("feature", "value")
-        .agg((excess / (F.sum("trips") + MIN_TRIPS_PER_LEAF)).alias("effect"))
+        .agg((excess / (n_trips + MIN_TRIPS_PER_LEAF)).alias("effect"), n_trips.alias("n_trips"))
+        .where(F.col("n_trips") >= MIN_TRIPS_PER_LEAF)
         .collect()
     )
     return {
