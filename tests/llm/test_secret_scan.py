@@ -11,9 +11,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 BASE = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
-def brute_force(text):
+def brute_force(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (pattern, group, least) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,12 +56,22 @@ def test_an_empty_table(spark):
     assert scan(spark, []) == []
 
 
+def test_the_query_reports_whole_matches_in_their_order(spark, tmp_path):
+    # The second text's run of hex digits ends inside the name of the assignment.
+    rows = [(1, f"😀 Token = 'AKIA{'Q7' * 8}' secret=short"), (2, f"{'0f' * 12}api_key:Hj3kPq")]
+    documents(spark, [*rows, (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    spans = ["assign:2:31,access:11:31", "hex:0:25,assign:24:38", ""]
+    assert [row[1:4] for row in found] == [(1, 1, 0), (1, 0, 1), (0, 0, 0)]
+    assert [row[4:6] for row in found] == [(sha256(listed), listed) for listed in spans]
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     found = {row.doc_id: row for row in queries.secret_findings(spark, data_dir).collect()}
     texts = given(data_dir, "documents", "doc_id", "text")
     assert len(found) == len(texts) and any(row.live_spans for row in found.values())
     for doc_id, text in texts:
-        spans = [":".join(map(str, span)) for span in brute_force(text)]
+        spans = [":".join(map(str, span)) for span in brute_force(text, whole_match=True)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in BASE]
         assert found[doc_id][1:5] == (*counts, sha256(",".join(spans)))
         assert set(spans) <= set(found[doc_id].spans.split(","))
