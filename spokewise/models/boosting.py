@@ -2,37 +2,45 @@
 
 Once the distance is binned, trips with equal inputs take the same path through every tree, and
 squared error only asks for their number and mean target. So the trips are aggregated once into
-weighted cells, and MLlib boosts on those: the same trees as from the trips themselves, but the
+weighted cells, and boosting runs on those: the same trees as from the trips themselves, but the
 thousands of passes that boosting makes read a table that does not grow with the data.
+
+Clean trips fill fewer than 100,000 cells, on which a pass takes far less time than starting a Spark
+job. So each model is grown within a task, unless the cells measure too many for that; MLlib then
+spreads every pass over the cluster. Predictions are likewise made once per cell, not per trip.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import ClassVar
 
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.models.encoding import by_category, with_entry
-from spokewise.operators.staging import cached, stage
+from spokewise.models.trees import DEPTH, MAX_BINS, TREE, Ensemble, Tree, boost
+from spokewise.operators.staging import Lookup, cached, stage
+from spokewise.session import share_code
 from spokewise.trips.features import CATEGORIES, CLOCK_SIZES, DISTANCE, TARGET
 
 SEED = 42
-TREE_DEPTH = 5
 MIN_TRIPS_PER_LEAF = 20
+MAX_CELLS_IN_ONE_TASK = 1_000_000
 CELLS_PER_TASK = 25_000
 
 # Distance bins are about 6% wide, from 50 m on; 128 of them reach across the service area.
 SHORTEST_KM = 0.05
 BINS_PER_DOUBLING = 12
-DISTANCE_BINS = 128
 
 # The categories that can take any number of values.
 _OPEN_CATEGORIES = [name for name in CATEGORIES if name not in CLOCK_SIZES]
+_INPUTS = [*(f"_{name}" for name in CATEGORIES), "_distance_bin"]
 
 # Per open category and value, how far its trips' mean target lies from that of all trips.
 Effects = dict[str, dict[str, float]]
@@ -43,7 +51,7 @@ def _distance_bin() -> Column:
 
 
 def _with_inputs(binned: DataFrame, effects: Effects) -> DataFrame:
-    """Add MLlib's input vector.
+    """Add the trees' inputs.
 
     An open category enters by its effect, which orders any number of values as a regression tree
     would order them before splitting. An unseen value has the effect 0.
@@ -56,9 +64,7 @@ def _with_inputs(binned: DataFrame, effects: Effects) -> DataFrame:
         .alias(f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
         for name, size in CLOCK_SIZES.items()
     ]
-    parts = [f"_{name}" for name in CATEGORIES] + ["_distance_bin"]
-    assembler = VectorAssembler(inputCols=parts, outputCol="_inputs", handleInvalid="keep")
-    return assembler.transform(binned.select("*", *clock)).drop(*parts)
+    return binned.select("*", *clock)
 
 
 @dataclass(frozen=True)
@@ -66,23 +72,29 @@ class BoostedModel:
     family: ClassVar[str] = "hist_gradient_boosting"
 
     effects: Effects
-    trees: GBTRegressionModel
+    trees: Ensemble
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
+        """A table is scanned at once for its distinct inputs, and only those go down the trees."""
+        spark, trees = trips.sparkSession, self.trees
+        share_code(spark)
+
+        @F.pandas_udf("double")
+        def total(cells: pd.DataFrame) -> pd.Series:
+            return pd.Series(trees.total(cells.to_numpy(float)))
+
         inputs = _with_inputs(trips.withColumn("_distance_bin", _distance_bin()), self.effects)
-        return self.trees.transform(inputs).withColumnRenamed("_output", output).drop("_inputs")
+        predicted = total(F.struct(*_INPUTS))
+        if trips.isStreaming:
+            return inputs.withColumn(output, predicted).drop(*_INPUTS)
+        cells = inputs.select(*_INPUTS).distinct()
+        cells = cells.repartition(spark.sparkContext.defaultParallelism)
+        scored = Lookup(cells.withColumn(output, predicted))
+        return scored.join(inputs, _INPUTS, "left").drop(*_INPUTS)
 
     def first_trees(self, count: int) -> "BoostedModel":
-        """The model as it stood after ``count`` trees. MLlib has no Python call for this."""
-        context, whole = SparkSession.active().sparkContext, self.trees._java_obj
-        regression = context._jvm.org.apache.spark.ml.regression
-        kept = context._gateway.new_array(regression.DecisionTreeRegressionModel, count)
-        weights = context._gateway.new_array(context._jvm.double, count)
-        for source, target in (whole.trees(), kept), (whole.treeWeights(), weights):
-            context._jvm.System.arraycopy(source, 0, target, 0, count)
-        shorter = regression.GBTRegressionModel(whole.uid(), kept, weights)
-        trees = GBTRegressionModel(shorter)._resetUid(whole.uid())
-        return replace(self, trees=trees.setFeaturesCol("_inputs").setPredictionCol("_output"))
+        """The model as it stood after ``count`` trees."""
+        return replace(self, trees=Ensemble(self.trees.members[:count]))
 
 
 @dataclass(frozen=True)
@@ -91,23 +103,42 @@ class Histogram:
 
     cells: DataFrame
     effects: Effects
+    n_cells: int
     n_trips: int
 
     def fit(self, n_trees: int, learning_rate: float) -> BoostedModel:
+        grow = self._in_a_task if self.n_cells <= MAX_CELLS_IN_ONE_TASK else self._across_tasks
+        leaf_trips = min(MIN_TRIPS_PER_LEAF, self.n_trips / 4)
+        return BoostedModel(self.effects, grow(n_trees, learning_rate, leaf_trips))
+
+    def _in_a_task(self, n_trees: int, learning_rate: float, leaf_trips: float) -> Ensemble:
+        categories = [CLOCK_SIZES.get(name.removeprefix("_"), 0) for name in _INPUTS]
+
+        def grow(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            cells = pd.concat(blocks).sort_values([*_INPUTS, "trips", "target"])
+            columns = (cells[name].to_numpy(float) for name in (_INPUTS, "trips", "target"))
+            trees = boost(*columns, categories, learning_rate, leaf_trips)
+            yield pd.DataFrame(list(islice(trees, n_trees)))
+
+        share_code(self.cells.sparkSession)
+        grown = self.cells.coalesce(1).mapInPandas(grow, TREE).collect()
+        return Ensemble([Tree(*row) for row in grown])
+
+    def _across_tasks(self, n_trees: int, learning_rate: float, leaf_trips: float) -> Ensemble:
         booster = GBTRegressor(
             featuresCol="_inputs",
             labelCol="target",
             weightCol="trips",
-            predictionCol="_output",
             maxIter=n_trees,
             # MLlib fits trees to twice the residual.
             stepSize=learning_rate / 2,
-            maxDepth=TREE_DEPTH,
-            maxBins=DISTANCE_BINS,
-            minWeightFractionPerNode=min(MIN_TRIPS_PER_LEAF / self.n_trips, 0.25),
+            maxDepth=DEPTH,
+            maxBins=MAX_BINS,
+            minWeightFractionPerNode=leaf_trips / self.n_trips,
             seed=SEED,
         )
-        return BoostedModel(self.effects, booster.fit(self.cells))
+        assembler = VectorAssembler(inputCols=_INPUTS, outputCol="_inputs", handleInvalid="keep")
+        return Ensemble.from_mllib(booster.fit(assembler.transform(self.cells)))
 
 
 def _effects(cells: DataFrame, mean_target: float) -> Effects:
@@ -140,11 +171,8 @@ def histogram_of(train: DataFrame) -> Iterator[Histogram]:
     sums = cells.selectExpr("count(*)", "sum(trips)", "sum(trips * target)")
     n_cells, n_trips, total = sums.first()
     effects = _effects(cells, total / n_trips)
-    # MLlib wants as many rows as a category has values, so very few cells are cut into equal parts.
-    parts = math.ceil(max(CLOCK_SIZES.values()) / n_cells)
-    cells = cells.withColumn("trips", F.explode(F.array_repeat(F.col("trips") / parts, parts)))
     tasks = _with_inputs(cells, effects).repartition(
         math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES
     )
-    with cached(tasks.select("_inputs", "trips", "target")) as encoded:
-        yield Histogram(encoded, effects, n_trips)
+    with cached(tasks.select(*_INPUTS, "trips", "target")) as encoded:
+        yield Histogram(encoded, effects, n_cells, n_trips)

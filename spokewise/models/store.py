@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from spokewise.models.baseline import MedianModel
 from spokewise.models.boosting import BoostedModel
 from spokewise.models.ridge import RidgeModel
+from spokewise.models.trees import Ensemble, Tree
 from spokewise.sources import files
 from spokewise.trips.features import MODEL_INPUTS, TARGET
 
@@ -25,7 +26,7 @@ def save_model(spark: SparkSession, folder: str, model: Model, examples: Sequenc
     """Write the model to a new folder. ``model.json`` comes last and marks it as complete."""
     fitted = dict(vars(model))
     if isinstance(model, BoostedModel):
-        fitted.pop("trees").write().session(spark).save(f"{folder}/trees")
+        files.write_text(spark, f"{folder}/trees.json", json.dumps(fitted.pop("trees").members))
     description = {
         "family": model.family,
         "inputs": MODEL_INPUTS,
@@ -40,5 +41,13 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     description = json.loads(files.read_text(spark, f"{folder}/model.json"))
     kind, fitted = _FAMILIES[description["family"]], description["fitted"]
     if kind is BoostedModel:
-        fitted["trees"] = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
+        fitted["trees"] = _load_trees(spark, folder)
     return kind(**fitted)
+
+
+def _load_trees(spark: SparkSession, folder: str) -> Ensemble:
+    """Older versions in a registry hold their trees in MLlib's format."""
+    if files.exists(spark, f"{folder}/trees"):
+        return Ensemble.from_mllib(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"))
+    saved = json.loads(files.read_text(spark, f"{folder}/trees.json"))
+    return Ensemble([Tree(*tree) for tree in saved])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.models import ridge
+from spokewise.models import boosting, ridge
 from spokewise.models.boosting import histogram_of
 from spokewise.models.registry import CANDIDATE, CHAMPION, DEFAULT_MODEL, Registry
 from spokewise.models.store import load_model
@@ -24,7 +24,7 @@ from spokewise.trips.split import split_in_time
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, run_sql
 
-# All twenty trials with a twentieth of their trees, of which MLlib grows only a few per second.
+# All twenty trials with a twentieth of their trees.
 SHORT_TRIALS = [replace(t, max_iter=t.max_iter and t.max_iter // 20) for t in search.TRIALS]
 
 
@@ -143,6 +143,29 @@ def test_the_first_trees_of_a_model_are_the_model_with_fewer_trees(trips):
     assert list(both.cut) == pytest.approx(list(both.grown))
 
 
+def test_more_trees_take_no_more_jobs(spark, trips):
+    def jobs(histogram, n_trees):
+        context, group = spark.sparkContext, f"{n_trees} trees"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert histogram.fit(n_trees, 0.1).trees.getNumTrees == n_trees
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    with histogram_of(trips) as histogram:
+        assert jobs(histogram, 2) >= jobs(histogram, 30)
+
+
+def test_cells_too_many_for_a_task_give_the_same_trees(trips, monkeypatch):
+    with histogram_of(trips) as histogram:
+        within = histogram.fit(8, 0.3)
+        monkeypatch.setattr(boosting, "MAX_CELLS_IN_ONE_TASK", 10)
+        across = histogram.fit(8, 0.3)
+    both = across.predict(within.predict(trips, "within"), "across").toPandas()
+    assert len(both) == trips.count() and list(both.within) == pytest.approx(list(both.across))
+
+
 def test_the_full_search_registers_models_that_reproduce_their_metrics(spark, trips, tmp_path):
     registry = Registry(spark, str(tmp_path))
     runs = sorted(search.train_and_register(trips, Search(registry, trials=SHORT_TRIALS)).collect())
