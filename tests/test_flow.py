@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from spokewise.models.registry import Registry
+from spokewise.models.store import load_model
 from spokewise.plans import flow, search
 from spokewise.plans.search import Trial
 from spokewise.trips.cleaning import RULES, cleaning_rules
@@ -50,6 +51,19 @@ def test_the_flow_resumes_repeats_nothing_and_notices_changes(spark, table, tmp_
     assert len(list((tmp_path / "flow/drift/checks").iterdir())) == 2
 
 
+def test_the_whole_grid_takes_fewer_jobs_than_it_has_trees(spark, table, tmp_path):
+    def newest_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+
+    before = newest_job()
+    summary = flow.run_flow(table("rides", GOOD), str(tmp_path)).first()
+    assert newest_job() - before < max(search.MAX_TREES) * len(search.LEARNING_RATES)
+    assert (summary.n_configuraciones, summary.runs_logged) == (20, 20)
+    registry = Registry(spark, str(tmp_path / "registry"))
+    sizes = [load_model(spark, registry.model_dir(n)).trees.getNumTrees for n in range(9, 21)]
+    assert sizes == [100] * 4 + [300] * 4 + [500] * 4
+
+
 @pytest.mark.parametrize(
     "change, alert", [({}, False), ({"minutes": 5, "member_casual": "casual"}, True)]
 )
