@@ -82,42 +82,62 @@ def _learnt_weights(examples: DataFrame, toxic_share: float) -> dict[str, float]
     """
     spaced = F.nullif(per_text(folded, "text", "string"), F.lit(""))
     texts = examples.withColumn("words", F.split(spaced, " "))
-    word, at = F.col("word"), F.col("at")
-    stems = [
-        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in STEM_LENGTHS
-    ]
-    terms = F.explode(F.array_compact(F.array(word, *stems))).alias("term")
+    at = F.col("at")
     neighbours = F.xxhash64(F.get("words", at - 1), F.get("words", at + 1))
-    forms = F.when(F.col("term").endswith(STEM), F.count_distinct(F.left(word, F.length("term"))))
+    seen = F.least(*map(F.count_distinct, ["example", "neighbours"]), F.max("forms"))
     toxic = (
         texts.where("toxic")
         .select(F.xxhash64("text").alias("example"), "words")
         .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .select("example", "word", neighbours.alias("neighbours"), terms)
-        .groupBy("term")
-        .agg(F.least(*map(F.count_distinct, ["example", "neighbours"]), forms).alias("sightings"))
-    )
-    clean = (
-        texts.where(~F.col("toxic"))
-        .select(F.explode_outer(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .select("count", terms)
-        .groupBy("term")
-        .agg(F.sum("count").alias("harmless"))
+        .select("example", "word", neighbours.alias("neighbours"))
+        .join(_candidate_terms(texts), "word")
+        .groupBy("term", "harmless")
+        .agg(seen.alias("sightings"))
     )
     sightings = F.col("sightings")
-    precision = sightings / (sightings + F.zeroifnull("harmless"))
     not_by_chance = 1 / (1 + PRIOR_ODDS_AGAINST * F.pow(toxic_share, sightings))
     return dict(
-        toxic.join(clean, "term", "left")
-        .where((sightings >= MIN_SIGHTINGS) & (precision >= MIN_PRECISION))
-        .select("term", (precision * not_by_chance).alias("weight"))
+        toxic.where(_convincing(sightings))
+        .select("term", (_precision(sightings) * not_by_chance).alias("weight"))
         .orderBy(F.desc("weight"), "term")
         .take(MAX_LEARNT_TERMS)
     )
 
 
+def _precision(sightings: Column) -> Column:
+    return F.try_divide(sightings, sightings + F.col("harmless"))
+
+
+def _convincing(sightings: Column) -> Column:
+    return (sightings >= MIN_SIGHTINGS) & (_precision(sightings) >= MIN_PRECISION)
+
+
+def _candidate_terms(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with those of its terms that would convince if all their sightings counted.
+
+    Stems are cut from the vocabulary and not from running text, and most are ruled out by its
+    counts alone. So only a few occurrences reach the costly counts of distinct neighbours.
+    """
+    vocabulary = stored(
+        texts.select("toxic", F.explode_outer(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless"))
+    )
+    word = F.col("word")
+    stems = [
+        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM))) for n in STEM_LENGTHS
+    ]
+    terms = vocabulary.withColumn("term", F.explode(F.array(word, *stems))).dropna()
+    form = F.when(F.col("toxic") > 0, F.left(word, F.length("term")))
+    totals = terms.groupBy("term").agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("harmless").alias("harmless"),
+        F.when(F.col("term").endswith(STEM), F.count_distinct(form)).alias("forms"),
+    )
+    hopeful = totals.where(_convincing(F.least("toxic", "forms"))).drop("toxic")
+    return stored(terms.where("toxic > 0").select("word", "term").join(hopeful, "term"))
+
+
 def _best_cut(densities: np.ndarray, toxic: np.ndarray) -> float | None:
     """The density between two observed ones that mislabels the fewest examples."""
     values, which = np.unique(densities, return_inverse=True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokewise.llm import queries
+from spokewise.llm import queries, toxicity
 from spokewise.llm.lexicon import PRIOR_WORDS, SEED_LEXICON, TOXIC_SCORE, Lexicon
 from spokewise.llm.toxicity import drop_toxic, fit_lexicon, toxicity_score
 from spokewise.sources.tables import table_of
@@ -46,6 +46,15 @@ def test_fitting_learns_stems_and_not_the_company_they_keep(spark):
     assert lexicon.score("bystander grubby") == 0
 
 
+def test_only_terms_that_can_be_learnt_are_traced_through_the_texts(spark):
+    common = prose(1, 2_000).split()
+    rows = [(True, [*common, f"grub{ending}", "zork"]) for ending in "abc"]
+    rows += [(False, common), (False, None)]
+    texts = spark.createDataFrame(rows, "toxic boolean, words array<string>")
+    found = toxicity._candidate_terms(texts).select("word", "term").collect()
+    assert bag(found) == [*[(f"grub{ending}", "grub*") for ending in "abc"], ("zork", "zork")]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, [*odd_rows(), (5, "moron"), (None, "moron")])
     nothing = documents(spark, [])
