@@ -78,7 +78,7 @@ class Lookup:
         self.is_small = self.rows is not None
         self.is_empty = self.is_small and self.rows.num_rows == 0
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def matching(self, rows: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
         """The rows whose keys are in the summary. A few text keys also prune the scan,
         and very many become a Bloom filter that keeps most other rows out of the shuffle."""
         if not self.is_small:
@@ -88,7 +88,7 @@ class Lookup:
             for key in keys:
                 if pa.types.is_string(self.rows[key].type) and not self.rows[key].null_count:
                     rows = rows.where(F.col(key).isin(self.rows[key].unique().to_pylist()))
-        return self.join(rows, keys, "left_semi")
+        return self.join(rows, keys, how)
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None

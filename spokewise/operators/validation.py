@@ -7,7 +7,7 @@ NaN counts as null throughout.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
@@ -149,24 +149,50 @@ def violations(
 ) -> DataFrame:
     """The failed checks of ``evaluate``, already evaluated, at half the scans.
 
-    A median lies in its range if most values do, which the shared aggregation can tell. So exact
-    medians are only computed for the other groups, which are few or none.
+    A median lies in its range if most values do, which the shared aggregation can tell, and values
+    are unique if their hashes are. So exact medians and repeats are only computed for the other
+    groups, which are few or none.
     """
     screens = [replace(c, checks=[_screen(check) for check in c.checks]) for c in contracts]
-    failed = settle(evaluate(rows, screens, keys, groups).where("NOT passed"))
-    is_median = F.col("check_name") == MedianCheck.name
-    doubtful = Lookup(failed.where(is_median).select(*keys).distinct())
-    if not doubtful.is_empty:
-        medians = [
-            replace(c, checks=[check for check in c.checks if isinstance(check, MedianCheck)])
-            for c in contracts
-        ]
-        exact = evaluate(doubtful.matching(rows, keys), medians, keys, doubtful.table)
-        failed = settle(failed.where(~is_median).unionByName(exact.where("NOT passed")))
-    return failed.drop("passed")
+    screened = settle(evaluate(rows, screens, keys, groups))
+    failed, is_median = screened.where("NOT passed"), F.col("check_name") == MedianCheck.name
+    doubts = {MedianCheck: failed.where(is_median)}
+    unique = {check.column for c in _only(UniqueCheck, contracts) for check in c.checks}
+    if unique:
+        repeats = stack(_repeated_hashes(rows, keys, column) for column in sorted(unique))
+        doubts[UniqueCheck] = screened.join(repeats, _group_hash(keys) == F.col("_group"), "semi")
+    found = [failed.where(~is_median)]
+    for kind, in_doubt in doubts.items():
+        if not keys:
+            if not in_doubt.isEmpty():
+                found.append(evaluate(rows, _only(kind, contracts)).where("NOT passed"))
+            continue
+        doubtful = Lookup(in_doubt.select(*keys).distinct())
+        if not doubtful.is_empty:
+            suspects = doubtful.matching(rows, keys)
+            exact = evaluate(suspects, _only(kind, contracts), keys, doubtful.table)
+            found.append(exact.where("NOT passed"))
+    return settle(stack(found).drop("passed"))
+
+
+def _only(kind: type, contracts: Sequence[Contract]) -> list[Contract]:
+    return [replace(c, checks=[k for k in c.checks if isinstance(k, kind)]) for c in contracts]
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*keys))
+
+
+def _repeated_hashes(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The hash, as ``_group``, of each group in which two values of the column hash alike."""
+    present = rows.where(F.col(column).isNotNull())
+    counted = present.groupBy(_group_hash(keys).alias("_group"), F.xxhash64(column)).count()
+    return counted.where("count > 1").select("_group").distinct()
 
 
 def _screen(check: Check) -> Check:
+    if isinstance(check, UniqueCheck):
+        return RowCheck(check.name, check.column, fails="false")
     if not isinstance(check, MedianCheck):
         return check
     share_in_range = f"avg(int({check.column} {check.passes}))"

@@ -124,6 +124,20 @@ def numeric_values(
     return sides.unpivot([*keys, *SIDES], numbers, "column_name", "value")
 
 
+def value_counts(sides: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST) -> DataFrame:
+    """``numeric_values`` with one row per distinct value, weighted by its trips on each side.
+
+    Measures that are given these ``counts`` read them in place of the sides' numeric columns.
+    """
+    sides, columns = _of_kind(sides, watchlist.numeric)
+    return stack(
+        sides.groupBy(F.col(name).cast("double").alias("value"))
+        .agg(*divergence.side_totals())
+        .withColumn("column_name", F.lit(name))
+        for name in columns
+    )
+
+
 def _quantile_bins(stability: DataFrame) -> DataFrame:
     bins = stability.select("*", F.posexplode("ref_bins").alias("bin", "ref"))
     return bins.withColumns(
@@ -143,8 +157,10 @@ def psi_bins(sides: DataFrame) -> DataFrame:
     )
 
 
-def jensen_shannon(sides: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST) -> DataFrame:
-    values = numeric_values(sides, columns=watchlist.numeric)
+def jensen_shannon(
+    sides: DataFrame, watchlist: Watchlist = DEFAULT_WATCHLIST, counts: DataFrame | None = None
+) -> DataFrame:
+    values = numeric_values(sides, columns=watchlist.numeric) if counts is None else counts
     return divergence.jensen_shannon(values, ["column_name"], watchlist.jensen_shannon_bins)
 
 
@@ -198,12 +214,14 @@ def noise_baseline(
     repetitions: int = NOISE_REPETITIONS,
     seed: int = NOISE_SEED,
     watchlist: Watchlist = DEFAULT_WATCHLIST,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """PSI and KS between random halves of the reference, where there is no drift to find.
 
     ``umbral_psi`` is the PSI threshold that this noise calls for.
     """
-    reference = numeric_values(sides.where("ref > 0"), columns=watchlist.numeric)
+    values = numeric_values(sides, columns=watchlist.numeric) if counts is None else counts
+    reference = values.where("ref > 0")
     halvings = compare_halves(reference, ["column_name"], repetitions, seed, watchlist.psi_bins)
     noise = halvings.groupBy("column_name").agg(
         F.expr("max(n_ref + n_act) AS n_referencia"),
@@ -255,10 +273,12 @@ def compare(
     keys: Sequence[str] = (),
     ks: bool = False,
     watchlist: Watchlist = DEFAULT_WATCHLIST,
+    counts: DataFrame | None = None,
 ) -> Comparison:
     """Compare, for each group, the watched columns that the sides have."""
     labelled, categories = _of_kind(sides, watchlist.categorical)
-    values, groups = numeric_values(sides, keys, watchlist.numeric), [*keys, "column_name"]
+    values = numeric_values(sides, keys, watchlist.numeric) if counts is None else counts
+    groups = [*keys, "column_name"]
     jobs = [
         partial(divergence.population_stability, values, groups, ks, watchlist.psi_bins),
         partial(divergence.contingency, labelled, keys, categories),

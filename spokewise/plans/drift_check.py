@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.models.registry import DEFAULT_MODEL
 from spokewise.operators.reshape import side_by_side
-from spokewise.operators.staging import cached, in_parallel, settle
+from spokewise.operators.staging import cached, in_parallel, settle, stage
 from spokewise.plans import drift
 from spokewise.plans.drift import DEFAULT_WATCHLIST, Comparison, Status, Watchlist
 from spokewise.plans.drift_page import write_page
@@ -59,16 +59,17 @@ def check_drift(
 ) -> DriftCheck:
     """Judge every watched column, the numeric ones against the noise of the reference itself.
 
-    The sides are scanned many times and should be cached.
+    Each numeric column is counted by value once for all its measures. The sides should be cached.
     """
     sizes = drift.side_sizes(sides)
     columns = drift.watched_columns(sides, *sizes, watchlist)
     if min(sizes) < min_trips:
         return DriftCheck(Status.NOT_EVALUABLE, _not_evaluable(columns), None)
+    counts = stage(drift.value_counts(sides, watchlist))
     jobs = [
-        partial(drift.noise_baseline, sides, watchlist=watchlist),
-        partial(drift.compare, sides, ks=True, watchlist=watchlist),
-        lambda: settle(drift.jensen_shannon(sides, watchlist)),
+        partial(drift.noise_baseline, sides, watchlist=watchlist, counts=counts),
+        partial(drift.compare, sides, ks=True, watchlist=watchlist, counts=counts),
+        lambda: settle(drift.jensen_shannon(sides, watchlist, counts)),
     ]
     noise, comparison, divergences = in_parallel(sides.sparkSession, jobs)
 

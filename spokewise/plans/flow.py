@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spokewise.fingerprints import code_of, fingerprint
 from spokewise.models.registry import DEFAULT_MODEL, Registry
 from spokewise.operators.quantiles import quantiles
-from spokewise.operators.staging import cached, in_parallel
+from spokewise.operators.staging import in_parallel
 from spokewise.plans import drift
 from spokewise.plans.drift_check import run_drift_check
 from spokewise.plans.publishing import gate_fingerprint, publish_deliveries
@@ -33,7 +33,7 @@ from spokewise.plans.stages import Stages
 from spokewise.sources.published import PublishedTable
 from spokewise.sources.tables import table_of
 from spokewise.trips.cleaning import RULES
-from spokewise.trips.features import DISTANCE, TARGET, feature_table, with_features
+from spokewise.trips.features import DISTANCE, MODEL_INPUTS, TARGET, with_features
 from spokewise.trips.split import Split, split_in_time
 
 log = logging.getLogger(__name__)
@@ -104,13 +104,13 @@ def _bring_up_to_date(
     search = Search(Registry(spark, f"{flow_dir}/registry"), model_name, trials, run_id, run_id)
 
     def check_and_train() -> list[dict]:
-        with cached(feature_table(with_features(table.read()))) as trips:
-            split = split_in_time(trips)
-            if not split.n_train:
-                log.warning("no delivery has passed both contracts: there is nothing to train on")
-                return []
+        cut = split_in_time(with_features(table.read()))
+        if not cut.n_train:
+            log.warning("no delivery has passed both contracts: there is nothing to train on")
+            return []
+        with cut.holding([*MODEL_INPUTS, TARGET]) as split:
             checks = {
-                "features": partial(_summarise_features, trips),
+                "features": partial(_summarise_features, split.trips),
                 "drift": partial(_check_drift, split, f"{flow_dir}/drift", model_name),
             }
             in_parallel(spark, [partial(stages.run, *stage) for stage in checks.items()])

@@ -13,14 +13,21 @@ from spokewise.schema import DELIVERY, TRIP, ddl
 from spokewise.sources.tables import KeyedTable
 
 INPUT_FILE = "input_file"
+_FILE = ["file_changed", "file_size", "file_path"]
 _PART = DELIVERY | {"raw_rows": "bigint", "digest": DIGEST}
 
 
 def with_input_file(scan: DataFrame) -> DataFrame:
-    """Mark the rows of an unfiltered scan with their file. The marks sort by time of change."""
-    changed = "lpad(string(unix_micros(_metadata.file_modification_time)), 19, '0')"
-    mark = f"concat_ws(' ', {changed}, _metadata.file_size, _metadata.file_path)"
-    return scan.withColumn(INPUT_FILE, F.expr(mark))
+    """Mark the rows of an unfiltered scan with their file's time of change, size and path."""
+    changed = F.unix_micros("_metadata.file_modification_time").alias("file_changed")
+    mark = F.struct(changed, "_metadata.file_size", "_metadata.file_path")
+    return scan.withColumn(INPUT_FILE, mark)
+
+
+def _with_file_key(files: DataFrame) -> DataFrame:
+    """The inventory's key is spelt out only after rows have been reduced to their files."""
+    changed = F.lpad(F.col("file_changed").cast("string"), 19, "0")
+    return files.withColumn(INPUT_FILE, F.concat_ws(" ", changed, "file_size", "file_path"))
 
 
 def measure_deliveries(rides: DataFrame, *keys: str) -> DataFrame:
@@ -35,11 +42,13 @@ def current_deliveries(rides: DataFrame, path: str) -> DataFrame:
         return measure_deliveries(rides)
     parts = {"parts": f"array<struct<{ddl(_PART)}>>"}
     inventory = KeyedTable(rides.sparkSession, path, {INPUT_FILE: "string"}, parts)
-    present = settle(rides.select(INPUT_FILE).distinct())
+    rides = rides.select(*TRIP, *DELIVERY, f"{INPUT_FILE}.*")
+    present = settle(_with_file_key(rides.select(*_FILE).distinct()))
     new = Lookup(present.join(inventory.read(), INPUT_FILE, "left_anti"))
     if not new.is_empty:
-        recent = rides.where(F.col(INPUT_FILE) >= new.table.agg(F.min(INPUT_FILE)).first()[0])
-        measured = measure_deliveries(new.matching(recent, [INPUT_FILE]), INPUT_FILE)
+        earliest = new.table.agg(F.min("file_changed")).first()[0]
+        unread = new.matching(rides.where(F.col("file_changed") >= earliest), ["file_path"])
+        measured = _with_file_key(measure_deliveries(unread, *_FILE))
         listed = F.collect_list(F.struct(*_PART)).alias("parts")
         inventory.upsert(measured.groupBy(INPUT_FILE).agg(listed), revision=0)
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import DIGEST
+from spokewise.operators.staging import Lookup
 from spokewise.schema import TRIP, Columns, ddl
 from spokewise.sources import files
 from spokewise.sources.tables import KeyedTable, table_of
@@ -23,6 +24,11 @@ PASSED = "passed"
 WITHDRAWN = "withdrawn"
 _LOAD = {"load_no": "int"}
 _LEDGER = {"verdict": "string", "raw_rows": "bigint", "digest": DIGEST, "gate": "string"}
+# These values hardly ever repeat, so Parquet would build their dictionaries only to drop them.
+_PLAIN = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("ride_id", "started_at", "ended_at", "duracion_min")
+}
 
 
 class PublishedTable:
@@ -55,9 +61,11 @@ class PublishedTable:
         """File names may hold anything, so a batch's folder is named by a hash."""
         return F.md5(F.concat_ws(" ", *self.keys)).alias("batch")
 
-    def write_trips(self, load_no: int, trips: DataFrame) -> None:
-        rows = trips.select(*self.columns, self._folder_name())
-        rows.write.partitionBy("batch").parquet(f"{self.load_dir(load_no)}/trips")
+    def write_trips(self, load_no: int, trips: DataFrame, batches: DataFrame) -> None:
+        """Write the trips of these distinct batches, each batch to its own folder."""
+        folders = Lookup(batches.select(*self.keys, self._folder_name()))
+        rows = folders.matching(trips.select(*self.columns), self.keys, "inner")
+        rows.write.options(**_PLAIN).partitionBy("batch").parquet(f"{self.load_dir(load_no)}/trips")
 
     def commit(self, load_no: int, verdicts: DataFrame) -> None:
         self.ledger.upsert(verdicts.withColumn("load_no", F.lit(load_no)), load_no)

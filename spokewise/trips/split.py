@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
 
@@ -57,6 +57,12 @@ class Split:
         """All trips with their ``side``."""
         return self.trips.withColumn("side", F.when(self.is_test, "test").otherwise("train"))
 
+    @contextmanager
+    def holding(self, columns: Sequence[str]) -> Iterator["Split"]:
+        """The same split with just these columns and each trip's side, cached for a block."""
+        with cached(self.trips.select(*columns, self.is_test.alias("is_test"))) as held:
+            yield replace(self, trips=held, is_test=F.col("is_test"))
+
 
 @dataclass(frozen=True)
 class _Period:

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.functions.significance import chi_square_p_value, ks_p_value
 from spokewise.operators.halving import compare_halves
@@ -114,6 +115,25 @@ def test_noise_follows_theory_whatever_the_layout(spark, data_dir):
     assert_same_rows(drift.noise_baseline(drift.sides_of_split(split).repartition(5)), noise)
 
 
+def test_a_check_reads_a_numeric_column_once_for_all_its_measures(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    minutes = F.expr("if(id % 50 = 0, NULL, sqrt(id % 97))").alias("duracion_min")
+    sides = drift.with_sides(spark.range(600).select("id", minutes), F.col("id") >= 400)
+    watched = sides.withColumn("duracion_min", counted("duracion_min"))
+    (found,) = check_drift(watched, min_trips=1).columns.collect()
+    assert reads.value == 600
+    plain = drift.compare(sides, ks=True).numeric.first()
+    assert (found.effect, found.ks) == (plain.psi, plain.ks)
+    assert found.jensen_shannon == drift.jensen_shannon(sides).first().jensen_shannon
+    assert found.noise_p99 == drift.noise_baseline(sides).first().psi_p99
+
+
 def test_each_halving_is_measured_exactly(spark, any_limits):
     """Repeats the operator's draws block by block, and measures the whole halves by brute force."""
     rng = np.random.default_rng(4)

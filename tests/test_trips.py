@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.operators import validation
 from spokewise.operators.validation import Contract, MedianCheck, evaluate, violations
 from spokewise.plans import quality
 from spokewise.queries import preparation
@@ -97,6 +98,23 @@ def test_screening_medians_changes_no_verdict(spark, any_limits):
     assert {row.key: row.observed for row in found} == {"half out": 2.5, "out": 16, None: None}
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_repeats_are_counted_only_in_groups_whose_hashes_repeat(spark, monkeypatch, keys):
+    def recording(rows, contracts, *rest, evaluate=validation.evaluate):
+        if contracts[0].checks == [unique]:
+            counted.append(rows.count())
+        return evaluate(rows, contracts, *rest)
+
+    groups = {"fine": ["a", "b", None, None], "twice": ["a", "c", "c"], None: ["d", "d", "d"]}
+    values = [(key, x) for key, texts in groups.items() for x in texts]
+    rows = spark.createDataFrame(values, "key string, x string")
+    unique, counted = validation.UniqueCheck("x"), []
+    monkeypatch.setattr(validation, "evaluate", recording)
+    found = violations(rows, [Contract("ids", {"x": "string"}, [unique])], keys)
+    expected = ({("twice", 2), (None, 3)}, [6]) if keys else ({(7,)}, [10])
+    assert (set(map(tuple, found.select(*keys, "observed").collect())), counted) == expected
+
+
 def test_missing_and_mistyped_columns_are_named(table):
     rides = table("rides", [ride()])
     with pytest.raises(SchemaError, match="missing columns: ride_id, end_lat;"):
