@@ -24,8 +24,16 @@ def content_hash(*names: str) -> Column:
 
 
 def content_digest(hashes: Column) -> Column:
-    """An aggregate that tells whether rows changed, in any order. Digests of parts add up."""
-    return F.sum(hashes.cast(DIGEST))
+    """An aggregate that tells whether rows changed, in any order. Digests of parts add up.
+
+    It is the exact sum of the hashes. Wide decimals are slow to add, so the hashes are summed in
+    three pieces of bits, each of which fits a long for two trillion rows.
+    """
+    pieces = [F.shiftright(hashes, shift).bitwiseAND(2**22 - 1) for shift in (0, 22)]
+    low, middle, high = (
+        F.sum(piece).cast("decimal(19, 0)") for piece in [*pieces, F.shiftright(hashes, 44)]
+    )
+    return (low + middle * 2**22 + high * 2**44).cast(DIGEST)
 
 
 def literal(value, kind: str) -> Column:

@@ -11,12 +11,13 @@ spreads every pass over the cluster. Predictions are likewise made once per cell
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import ClassVar
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -24,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.models.encoding import by_category, with_entry
-from spokewise.models.trees import DEPTH, MAX_BINS, TREE, Ensemble, Tree, boost
-from spokewise.operators.staging import Lookup, cached, stage
+from spokewise.models.trees import DEPTH, MAX_BINS, TREE, Ensemble, Tree, boost, totals_of
+from spokewise.operators.staging import Lookup, stage
 from spokewise.session import share_code
 from spokewise.trips.features import CATEGORIES, CLOCK_SIZES, DISTANCE, TARGET
 
@@ -75,28 +76,40 @@ class BoostedModel:
     trees: Ensemble
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
-        """A table is scanned at once for its distinct inputs, and only those go down the trees."""
-        spark, trees = trips.sparkSession, self.trees
-        share_code(spark)
-
-        @F.pandas_udf("double")
-        def total(cells: pd.DataFrame) -> pd.Series:
-            return pd.Series(trees.total(cells.to_numpy(float)))
-
-        inputs = _with_inputs(trips.withColumn("_distance_bin", _distance_bin()), self.effects)
-        predicted = total(F.struct(*_INPUTS))
-        if trips.isStreaming:
-            return inputs.withColumn(output, predicted).drop(*_INPUTS)
-        cells = inputs.select(*_INPUTS).distinct()
-        cells = cells.repartition(spark.sparkContext.defaultParallelism)
-        scored = Lookup(cells.withColumn(output, predicted))
-        return scored.join(inputs, _INPUTS, "left").drop(*_INPUTS)
+        return predict_together([self], trips, [output])
 
     def first_trees(self, count: int) -> "BoostedModel":
         """The model as it stood after ``count`` trees."""
         return replace(self, trees=Ensemble(self.trees.members[:count]))
 
 
+def predict_together(
+    models: Sequence[BoostedModel], trips: DataFrame, outputs: Sequence[str]
+) -> DataFrame:
+    """Add the predictions of models that have the same effects, as those of one histogram do.
+
+    A table is scanned at once for its distinct inputs, and only those go down the trees.
+    """
+    spark, ensembles = trips.sparkSession, [model.trees for model in models]
+    share_code(spark)
+
+    @F.pandas_udf("array<double>")
+    def totals(cells: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(np.column_stack(list(totals_of(ensembles, cells.to_numpy(float))))))
+
+    def with_predictions(rows: DataFrame) -> DataFrame:
+        each = {output: F.col("_totals")[number] for number, output in enumerate(outputs)}
+        rows = rows.withColumn("_totals", totals(F.struct(*_INPUTS)))
+        return rows.withColumns(each).drop("_totals")
+
+    inputs = _with_inputs(trips.withColumn("_distance_bin", _distance_bin()), models[0].effects)
+    if trips.isStreaming:
+        return with_predictions(inputs).drop(*_INPUTS)
+    cells = inputs.select(*_INPUTS).distinct()
+    scored = Lookup(with_predictions(cells.repartition(spark.sparkContext.defaultParallelism)))
+    return scored.join(inputs, _INPUTS, "left").drop(*_INPUTS)
+
+
 @dataclass(frozen=True)
 class Histogram:
     """The training trips as weighted cells, from which any number of models can be grown."""
@@ -121,7 +134,8 @@ class Histogram:
             yield pd.DataFrame(list(islice(trees, n_trees)))
 
         share_code(self.cells.sparkSession)
-        grown = self.cells.coalesce(1).mapInPandas(grow, TREE).collect()
+        numbers = self.cells.select(*_INPUTS, "trips", "target")
+        grown = numbers.coalesce(1).mapInPandas(grow, TREE).collect()
         return Ensemble([Tree(*row) for row in grown])
 
     def _across_tasks(self, n_trees: int, learning_rate: float, leaf_trips: float) -> Ensemble:
@@ -138,7 +152,8 @@ class Histogram:
             seed=SEED,
         )
         assembler = VectorAssembler(inputCols=_INPUTS, outputCol="_inputs", handleInvalid="keep")
-        return Ensemble.from_mllib(booster.fit(assembler.transform(self.cells)))
+        tasks = self.cells.repartition(math.ceil(self.n_cells / CELLS_PER_TASK), *CATEGORIES)
+        return Ensemble.from_mllib(booster.fit(assembler.transform(tasks)))
 
 
 def _effects(cells: DataFrame, mean_target: float) -> Effects:
@@ -171,8 +186,4 @@ def histogram_of(train: DataFrame) -> Iterator[Histogram]:
     sums = cells.selectExpr("count(*)", "sum(trips)", "sum(trips * target)")
     n_cells, n_trips, total = sums.first()
     effects = _effects(cells, total / n_trips)
-    tasks = _with_inputs(cells, effects).repartition(
-        math.ceil(n_cells / CELLS_PER_TASK), *CATEGORIES
-    )
-    with cached(tasks.select(*_INPUTS, "trips", "target")) as encoded:
-        yield Histogram(encoded, effects, n_cells, n_trips)
+    yield Histogram(_with_inputs(cells, effects), effects, n_cells, n_trips)

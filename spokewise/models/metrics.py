@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.models.boosting import BoostedModel, predict_together
 from spokewise.models.store import Model
 from spokewise.operators.correlation import varies
 from spokewise.operators.quantiles import quantiles
@@ -44,11 +45,17 @@ def error_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return side_by_side(keys, means, medians).select(*keys, "n_test", *METRICS)
 
 
+def _with_predictions(models: Sequence[Model], trips: DataFrame, outputs: list[str]) -> DataFrame:
+    if models and all(isinstance(m, BoostedModel) and m.effects == models[0].effects for m in models):
+        return predict_together(models, trips, outputs)
+    for model, output in zip(models, outputs):
+        trips = model.predict(trips, output)
+    return trips
+
+
 def evaluate_models(models: Sequence[Model], test: DataFrame) -> DataFrame:
     """The metrics of each model, by its position ``model_no``. Every trip is predicted once."""
     outputs = [f"_predicted_{number}" for number in range(len(models))]
-    for model, output in zip(models, outputs):
-        test = model.predict(test, output)
-    with cached(test.select(TARGET, *outputs)) as predicted:
+    with cached(_with_predictions(models, test, outputs).select(TARGET, *outputs)) as predicted:
         each = F.posexplode(F.array(*outputs)).alias("model_no", PREDICTION)
         return settle(error_metrics(predicted.select(TARGET, each), ["model_no"]))

@@ -3,6 +3,7 @@
 Splits are chosen as MLlib's ``GBTRegressor`` chooses them, so either may grow a model.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ TREE = "inputs array<int>, limits array<double>, masks array<long>, leaves array
 
 _FORKS = 2**DEPTH - 1
 _NO_LIMIT = sys.float_info.max
+# Inputs are totalled in one pass while their bins have at most this many combinations.
+_JOINT_BINS = 1024
 
 
 class Tree(NamedTuple):
@@ -49,10 +52,11 @@ class Ensemble:
         roots = (tree._java_obj.rootNode() for tree in model.trees)
         return cls([_copied(root, weight) for root, weight in zip(roots, model.treeWeights)])
 
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """The sum of all trees for each row of inputs."""
+    def total(self, values: np.ndarray, so_far: np.ndarray | float = 0.0) -> np.ndarray:
+        """The sum of all trees for each row of inputs, added to ``so_far``."""
         starts, flat = np.arange(len(values)) * values.shape[1], values.ravel()
-        bits, total = 1 << np.nan_to_num(flat).clip(0, 62).astype(int), np.zeros(len(values))
+        bits = 1 << np.nan_to_num(flat).clip(0, 62).astype(int)
+        total = np.zeros(len(values)) + so_far
         for tree in self.members:
             (inputs, limits, masks, leaves), node = map(np.array, tree), np.zeros_like(starts)
             for _ in range(DEPTH):
@@ -62,6 +66,17 @@ class Ensemble:
         return total
 
 
+def totals_of(ensembles: Sequence[Ensemble], values: np.ndarray) -> Iterator[np.ndarray]:
+    """Each ensemble's total. One that continues the one before it goes on from that one's sum."""
+    done, total = [], 0.0
+    for ensemble in ensembles:
+        if ensemble.members[: len(done)] != done:
+            done, total = [], 0.0
+        total = Ensemble(ensemble.members[len(done) :]).total(values, total)
+        done = ensemble.members
+        yield total
+
+
 def _copied(root, weight: float) -> Tree:
     """MLlib has no Python call for the nodes of a tree."""
     (inputs, limits, masks), leaves, todo = _unsplit(), np.zeros(_FORKS + 1), [(0, root)]
@@ -92,17 +107,44 @@ def _bin_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.unique(edges[through.searchsorted(np.linspace(0, through[-1], MAX_BINS + 1)[1:])])
 
 
+def _joint_bins(bins: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, list[int]]]:
+    """For runs of neighbouring inputs, each row's combination of bins and the inputs' sizes."""
+    runs = [([], [])]
+    for column, size in zip(bins, sizes):
+        if math.prod(runs[-1][1]) * size > _JOINT_BINS:
+            runs.append(([], []))
+        runs[-1][0].append(column)
+        runs[-1][1].append(size)
+    return [(np.ravel_multi_index(columns, shape), shape) for columns, shape in runs]
+
+
+def _bin_totals(
+    joint: Sequence[tuple], node: np.ndarray, width: int, amounts: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """For one input after another, the total of each amount per node and bin."""
+    for combination, shape in joint:
+        slots, size = combination * width + node, math.prod(shape) * width
+        totals = np.array([np.bincount(slots, x, size) for x in amounts])
+        for n_bins in shape:
+            totals = totals.reshape(len(amounts), n_bins, -1, width)
+            yield totals.sum(2).swapaxes(1, 2)
+            totals = totals.sum(1)
+
+
 def _best_cuts(
     weights: np.ndarray, sums: np.ndarray, nominal: bool, min_weight: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """From each node's totals per bin, the gain of its best cut and the bins that go right."""
+    places = np.arange(weights.shape[1])
     with np.errstate(divide="ignore", invalid="ignore"):
-        order = (sums / weights if nominal else np.zeros_like(sums)).argsort(kind="stable")
-        left, left_sum = (np.take_along_axis(x, order, 1).cumsum(1) for x in (weights, sums))
+        if nominal:
+            nodes, order = np.arange(len(sums))[:, None], (sums / weights).argsort(kind="stable")
+            weights, sums, places = weights[nodes, order], sums[nodes, order], order.argsort()
+        left, left_sum = weights.cumsum(1), sums.cumsum(1)
         right, right_sum = left[:, -1:] - left, left_sum[:, -1:] - left_sum
         gains = (left_sum / left - right_sum / right) ** 2 * left * right
     gains[np.minimum(left, right) < min_weight] = 0
-    return gains.max(1), order.argsort() > gains.argmax(1, keepdims=True)
+    return gains.max(1), places > gains.argmax(1, keepdims=True)
 
 
 def boost(
@@ -119,15 +161,15 @@ def boost(
     """
     edges = [np.arange(n) if n else _bin_edges(x, weights) for n, x in zip(categories, values.T)]
     bins = np.array([upper.searchsorted(x) for upper, x in zip(edges, values.T)])
+    joint = _joint_bins(bins, [len(upper) for upper in edges])
     rows, residual, step = np.arange(len(values)), target.copy(), 1.0
     while True:
         (inputs, limits, masks), node = _unsplit(), np.zeros_like(rows)
         amounts = weights, weights * residual
         for width in 2 ** np.arange(DEPTH):
             best, goes_right = np.zeros(width), np.zeros((width, MAX_BINS), bool)
-            for number, (nominal, upper) in enumerate(zip(categories, edges)):
-                slots, size = node * len(upper) + bins[number], width * len(upper)
-                totals = (np.bincount(slots, x, size).reshape(width, -1) for x in amounts)
+            for number, totals in enumerate(_bin_totals(joint, node, width, amounts)):
+                nominal, upper = categories[number], edges[number]
                 gains, right = _best_cuts(*totals, nominal > 0, min_weight)
                 # Of inputs that tie but for rounding, the first wins.
                 won = np.flatnonzero(gains > best * (1 + 1e-9))
@@ -135,7 +177,8 @@ def boost(
                 best[won], inputs[at], goes_right[won, : len(upper)] = gains[won], number, right
                 limits[at] = _NO_LIMIT if nominal else upper[right.argmax(1) - 1]
                 masks[at] = right @ (1 << upper) if nominal else 0
-            node = 2 * node + goes_right[node, bins[inputs[width - 1 + node], rows]]
+            chosen = bins.take((inputs[width - 1 :] * len(rows)).take(node) + rows)
+            node = 2 * node + goes_right.take(node * MAX_BINS + chosen)
         weight, total = (np.bincount(node, x, _FORKS + 1) for x in amounts)
         leaves = step * total / np.where(weight > 0, weight, 1)
         residual, step = residual - leaves[node], learning_rate

@@ -6,6 +6,7 @@ NaN counts as null throughout.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import literal
 from spokewise.operators.quantiles import quantiles
 from spokewise.operators.reshape import repeat_rows, stack
-from spokewise.operators.staging import Lookup, settle
+from spokewise.operators.staging import Lookup, in_parallel, settle
 from spokewise.schema import Columns, ddl, require_types
 
 _LISTED = {"contract": "string", "check_name": "string", "column_name": "string", "none": "double"}
@@ -154,13 +155,15 @@ def violations(
     groups, which are few or none.
     """
     screens = [replace(c, checks=[_screen(check) for check in c.checks]) for c in contracts]
-    screened = settle(evaluate(rows, screens, keys, groups))
+    unique = sorted({check.column for c in _only(UniqueCheck, contracts) for check in c.checks})
+    scans = [evaluate(rows, screens, keys, groups)]
+    scans += [_repeated_hashes(rows, keys, column) for column in unique]
+    screened, *repeats = in_parallel(rows.sparkSession, [partial(settle, scan) for scan in scans])
     failed, is_median = screened.where("NOT passed"), F.col("check_name") == MedianCheck.name
     doubts = {MedianCheck: failed.where(is_median)}
-    unique = {check.column for c in _only(UniqueCheck, contracts) for check in c.checks}
-    if unique:
-        repeats = stack(_repeated_hashes(rows, keys, column) for column in sorted(unique))
-        doubts[UniqueCheck] = screened.join(repeats, _group_hash(keys) == F.col("_group"), "semi")
+    if repeats:
+        has_repeats = _group_hash(keys) == F.col("_group")
+        doubts[UniqueCheck] = screened.join(stack(repeats), has_repeats, "semi")
     found = [failed.where(~is_median)]
     for kind, in_doubt in doubts.items():
         if not keys:

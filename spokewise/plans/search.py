@@ -6,11 +6,11 @@ so a search that stopped is resumed by running it again under the same search gr
 
 import uuid
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -93,28 +93,43 @@ class Search:
         return [number for number in range(len(self.trials)) if number not in finished]
 
     def train(self, split: Split, numbers: Sequence[int]) -> None:
-        """Run these trials side by side. Each is registered as soon as its batch is done."""
+        """Run these trials side by side. Each is registered as soon as its family is done."""
         if not split.n_train:
             return
         first_version = self.registry.next_version()
         versions = {number: first_version + place for place, number in enumerate(numbers)}
         examples = [row.asDict() for row in split.train.select(*MODEL_INPUTS).take(INPUT_EXAMPLES)]
-        batches = {}
+        families = {}
         for number in numbers:
-            trial = self.trials[number]
-            batches.setdefault((trial.family, trial.learning_rate), {})[number] = versions[number]
+            families.setdefault(self.trials[number].family, {})[number] = versions[number]
+        runs = [partial(self._run_family, split, examples, *family) for family in families.items()]
+        in_parallel(self.registry.spark, runs)
 
-        with ExitStack() as held:
-            boosts = any(family == BoostedModel.family for family, _ in batches)
-            histogram = held.enter_context(histogram_of(split.train)) if boosts else None
-            run = partial(self._run_batch, split, histogram, examples)
-            in_parallel(self.registry.spark, [partial(run, batch) for batch in batches.values()])
-
-    def _run_batch(
-        self, split: Split, histogram: Histogram | None, examples: list, versions: dict[int, int]
+    def _run_family(
+        self, split: Split, examples: list, family: str, versions: dict[int, int]
+    ) -> None:
+        """A family's models are tested in the same scans. If a fit fails, the others still are."""
+        rates, fitted = {}, {}
+        for number in versions:
+            rates.setdefault(self.trials[number].learning_rate, []).append(number)
+
+        def fit(histogram: Histogram | None, numbers: list[int]) -> None:
+            models = _fit_together([self.trials[number] for number in numbers], split, histogram)
+            fitted.update(zip(numbers, models))
+
+        try:
+            boosts = family == BoostedModel.family
+            with histogram_of(split.train) if boosts else nullcontext() as histogram:
+                fits = [partial(fit, histogram, numbers) for numbers in rates.values()]
+                in_parallel(self.registry.spark, fits)
+        finally:
+            if done := {n: versions[n] for n in chain(*rates.values()) if n in fitted}:
+                self._register(split, examples, done, [fitted[number] for number in done])
+
+    def _register(
+        self, split: Split, examples: list, versions: dict[int, int], models: list[Model]
     ) -> None:
         spark = self.registry.spark
-        models = _fit_together([self.trials[number] for number in versions], split, histogram)
         saves = [
             partial(save_model, spark, self.registry.model_dir(version), model, examples)
             for version, model in zip(versions.values(), models)

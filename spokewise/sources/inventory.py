@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.values import DIGEST, content_digest, content_hash
 from spokewise.operators.staging import Lookup, settle
 from spokewise.schema import DELIVERY, TRIP, ddl
+from spokewise.sources.files import exists
 from spokewise.sources.tables import KeyedTable
 
 INPUT_FILE = "input_file"
@@ -31,29 +32,40 @@ def _with_file_key(files: DataFrame) -> DataFrame:
 
 
 def measure_deliveries(rides: DataFrame, *keys: str) -> DataFrame:
-    return rides.groupBy(*keys, *DELIVERY).agg(
-        F.count("*").alias("raw_rows"), content_digest(content_hash(*TRIP)).alias("digest")
+    hashed = rides.withColumn("_hash", content_hash(*TRIP))
+    return hashed.groupBy(*keys, *DELIVERY).agg(
+        F.count("*").alias("raw_rows"), content_digest(F.col("_hash")).alias("digest")
     )
 
 
+def _record(inventory: KeyedTable, unread: DataFrame) -> None:
+    measured = _with_file_key(measure_deliveries(unread, *_FILE))
+    listed = F.collect_list(F.struct(*_PART)).alias("parts")
+    inventory.upsert(measured.groupBy(INPUT_FILE).agg(listed), revision=0)
+
+
+def _entries_of(inventory: KeyedTable, rides: DataFrame) -> DataFrame:
+    """The entries of the rides' files, made where missing. A new inventory lacks them all."""
+    if not exists(inventory.spark, inventory.path):
+        _record(inventory, rides)
+        return inventory.read()
+    present = settle(_with_file_key(rides.select(*_FILE).distinct()))
+    new = Lookup(present.join(inventory.read(), INPUT_FILE, "left_anti"))
+    if not new.is_empty:
+        earliest = new.table.agg(F.min("file_changed")).first()[0]
+        recent = rides.where(F.col("file_changed") >= earliest)
+        _record(inventory, new.matching(recent, ["file_path"]))
+    return inventory.read().join(present, INPUT_FILE)
+
+
 def current_deliveries(rides: DataFrame, path: str) -> DataFrame:
     """``measure_deliveries``, helped by the inventory at ``path`` if the rides name their files."""
     if INPUT_FILE not in rides.columns:
         return measure_deliveries(rides)
     parts = {"parts": f"array<struct<{ddl(_PART)}>>"}
     inventory = KeyedTable(rides.sparkSession, path, {INPUT_FILE: "string"}, parts)
-    rides = rides.select(*TRIP, *DELIVERY, f"{INPUT_FILE}.*")
-    present = settle(_with_file_key(rides.select(*_FILE).distinct()))
-    new = Lookup(present.join(inventory.read(), INPUT_FILE, "left_anti"))
-    if not new.is_empty:
-        earliest = new.table.agg(F.min("file_changed")).first()[0]
-        unread = new.matching(rides.where(F.col("file_changed") >= earliest), ["file_path"])
-        measured = _with_file_key(measure_deliveries(unread, *_FILE))
-        listed = F.collect_list(F.struct(*_PART)).alias("parts")
-        inventory.upsert(measured.groupBy(INPUT_FILE).agg(listed), revision=0)
     return (
-        inventory.read()
-        .join(present, INPUT_FILE)
+        _entries_of(inventory, rides.select(*TRIP, *DELIVERY, f"{INPUT_FILE}.*"))
         .select(F.inline("parts"))
         .groupBy(*DELIVERY)
         .agg(F.sum("raw_rows").alias("raw_rows"), F.sum("digest").alias("digest"))

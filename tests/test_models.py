@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.models import boosting, ridge
 from spokewise.models.boosting import histogram_of
+from spokewise.models.metrics import evaluate_models
 from spokewise.models.registry import CANDIDATE, CHAMPION, DEFAULT_MODEL, Registry
 from spokewise.models.store import load_model
 from spokewise.operators import staging
@@ -157,6 +159,41 @@ def test_more_trees_take_no_more_jobs(spark, trips):
         assert jobs(histogram, 2) >= jobs(histogram, 30)
 
 
+def test_boosted_models_are_tested_in_the_same_scans(trips, monkeypatch):
+    split = split_in_time(trips)
+    with histogram_of(split.train) as histogram:
+        slow, fast = histogram.fit(6, 0.1), histogram.fit(6, 0.5)
+    models = [slow.first_trees(2), slow, fast, fast.first_trees(3)]
+    evaluate = Mock(wraps=staging._evaluate)
+    monkeypatch.setattr(staging, "_evaluate", evaluate)
+
+    evaluate_models(models[:1], split.test)
+    for_one = evaluate.call_count
+    rows = sorted(evaluate_models(models, split.test).collect())
+    assert evaluate.call_count - for_one == for_one
+    for row, model in zip(rows, models, strict=True):
+        alone = model.predict(split.test, "p").toPandas()
+        assert_metrics(row, alone.duracion_min, alone.p)
+
+
+def test_rates_are_tested_together_and_a_failed_one_spares_the_others(
+    spark, trips, tmp_path, monkeypatch
+):
+    def fit_unless_fast(histogram, n_trees, rate, fit=boosting.Histogram.fit):
+        if rate == 0.5:
+            raise InterruptedError
+        return fit(histogram, n_trees, rate)
+
+    trials = [Trial("hist_gradient_boosting", max_iter=2, learning_rate=r) for r in (0.1, 0.5, 0.3)]
+    rates = Search(Registry(spark, str(tmp_path)), trials=trials)
+    monkeypatch.setattr(search, "evaluate_models", Mock(wraps=evaluate_models))
+    monkeypatch.setattr(boosting.Histogram, "fit", fit_unless_fast)
+    with pytest.raises(InterruptedError):
+        search.train_and_register(trips, rates)
+    assert rates.unfinished() == [1]
+    assert search.evaluate_models.call_count == 1
+
+
 def test_cells_too_many_for_a_task_give_the_same_trees(trips, monkeypatch):
     with histogram_of(trips) as histogram:
         within = histogram.fit(8, 0.3)

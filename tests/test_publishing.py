@@ -1,9 +1,11 @@
 import gzip
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from spokewise.functions.values import content_digest
 from spokewise.plans import publishing
 from spokewise.sources import csv_files, inventory
 from spokewise.sources.published import PublishedTable
@@ -140,6 +142,23 @@ def test_a_recheck_reads_only_new_and_changed_input_files(spark, tmp_path, monke
     assert rows_read == [2150, 70]
 
 
+def test_a_first_load_does_not_search_for_what_is_new(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inventory, "Lookup", Mock(wraps=inventory.Lookup))
+    monkeypatch.setattr(publishing, "Lookup", inventory.Lookup)
+    write_rows(tmp_path / "in/1.parquet", "rides", FIRST + OTHER + BROKEN)
+    rides = inventory.with_input_file(spark.read.parquet(str(tmp_path / "in")))
+    published = publishing.publish_deliveries(rides, str(tmp_path / "out"), recheck=True)
+    assert published_ids(published) == ids(FIRST, OTHER)
+    assert not inventory.Lookup.called
+    assert publishing.publish_deliveries(rides, published.root, recheck=True).next_load() == 2
+
+
+@pytest.mark.parametrize("hashes", [[2**63 - 1] * 3 + [2**44, 2**22], [-(2**63)] * 3 + [-1, 5]])
+def test_a_digest_is_the_exact_sum_of_the_hashes(spark, hashes):
+    rows = spark.createDataFrame([(number,) for number in hashes], "hashed long")
+    assert rows.agg(content_digest(rows.hashed)).first()[0] == sum(hashes)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = csv_text(FIRST)
     (tmp_path / "a.csv").write_text("\n".join(lines))
