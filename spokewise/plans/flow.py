@@ -27,7 +27,7 @@ from spokewise.operators.quantiles import quantiles
 from spokewise.operators.staging import in_parallel
 from spokewise.plans import drift
 from spokewise.plans.drift_check import run_drift_check
-from spokewise.plans.publishing import gate_fingerprint, publish_deliveries
+from spokewise.plans.publishing import gate_fingerprint, publish_deliveries, take_inventory
 from spokewise.plans.search import TRIALS, Search, Trial
 from spokewise.plans.stages import Stages
 from spokewise.sources.published import PublishedTable
@@ -68,16 +68,22 @@ _STAGE_CODE += ["plans/drift.py", "plans/drift_check.py", "plans/flow.py", "plan
 
 @dataclass(frozen=True)
 class _Run:
-    table: PublishedTable
+    live_deliveries: int
     stages: Stages
     search: Search
     rebuilt: bool
 
 
-def _run_id(table: PublishedTable, *settings: object) -> str:
+def _run_id(table: PublishedTable, *settings: object) -> tuple[str, int]:
+    """The id, and the number of live batches that it stands for."""
     live = table.live_batches()
     batches = tuple(live.agg(F.count("*"), F.bit_xor(F.xxhash64(*live.columns))).first())
-    return f"flow-{fingerprint(batches, settings, code_of(*_STAGE_CODE))}"
+    return f"flow-{fingerprint(batches, settings, code_of(*_STAGE_CODE))}", batches[0]
+
+
+def _add_up(trips: DataFrame) -> dict:
+    rows, minutes = trips.agg(F.count("*"), F.sum(TARGET)).first()
+    return {"n_filas": rows, "live_minutes": minutes or 0.0}
 
 
 def _summarise_features(trips: DataFrame) -> dict:
@@ -95,11 +101,16 @@ def _rank_trials(search: Search) -> list[dict]:
 
 
 def _bring_up_to_date(
-    rides: DataFrame, flow_dir: str, model_name: str, trials: Sequence[Trial], rules: Mapping
+    rides: DataFrame,
+    flow_dir: str,
+    model_name: str,
+    trials: Sequence[Trial],
+    rules: Mapping,
+    inventory: DataFrame | None = None,
 ) -> _Run:
-    spark = rides.sparkSession
-    table = publish_deliveries(rides, f"{flow_dir}/published", recheck=True, rules=rules)
-    run_id = _run_id(table, model_name, tuple(trials), gate_fingerprint(rules))
+    spark, table_dir = rides.sparkSession, f"{flow_dir}/published"
+    table = publish_deliveries(rides, table_dir, recheck=True, rules=rules, inventory=inventory)
+    run_id, live_deliveries = _run_id(table, model_name, tuple(trials), gate_fingerprint(rules))
     stages = Stages(spark, f"{flow_dir}/runs/{run_id}")
     search = Search(Registry(spark, f"{flow_dir}/registry"), model_name, trials, run_id, run_id)
 
@@ -107,9 +118,11 @@ def _bring_up_to_date(
         cut = split_in_time(with_features(table.read()))
         if not cut.n_train:
             log.warning("no delivery has passed both contracts: there is nothing to train on")
+            stages.run("totals", partial(_add_up, cut.trips))
             return []
         with cut.holding([*MODEL_INPUTS, TARGET]) as split:
             checks = {
+                "totals": partial(_add_up, split.trips),
                 "features": partial(_summarise_features, split.trips),
                 "drift": partial(_check_drift, split, f"{flow_dir}/drift", model_name),
             }
@@ -119,7 +132,7 @@ def _bring_up_to_date(
 
     rebuilt = not stages.is_finished("results")
     stages.run("results", check_and_train)
-    return _Run(table, stages, search, rebuilt)
+    return _Run(live_deliveries, stages, search, rebuilt)
 
 
 def run_flow(
@@ -157,16 +170,14 @@ def run_under_rules(
     rides: DataFrame, flow_dir: str, rule_sets: Sequence[Mapping[str, str]], trials: Sequence[Trial]
 ) -> DataFrame:
     """Run the flow under one set of cleaning rules after another, and give its state after each."""
-    states = []
+    states, inventory = [], take_inventory(rides, f"{flow_dir}/published")
     for run_no, rules in enumerate(rule_sets, start=1):
-        run = _bring_up_to_date(rides, flow_dir, DEFAULT_MODEL, trials, rules)
+        run = _bring_up_to_date(rides, flow_dir, DEFAULT_MODEL, trials, rules, inventory)
         best = next(iter(run.stages.result("results")), {"n_train": 0, "mae_min": None})
-        rows, minutes = run.table.read().agg(F.count("*"), F.sum(TARGET)).first()
         state = {
             "run_no": run_no,
-            "live_deliveries": run.table.live_batches().count(),
-            "n_filas": rows,
-            "live_minutes": minutes or 0.0,
+            "live_deliveries": run.live_deliveries,
+            **run.stages.result("totals"),
             "rebuilt": run.rebuilt,
             "runs_logged": run.search.registry.runs().count(),
         }

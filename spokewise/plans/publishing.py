@@ -97,23 +97,33 @@ def _rides_of(deliveries: Lookup, rides: DataFrame) -> DataFrame:
     return deliveries.matching(recent, list(DELIVERY))
 
 
+def take_inventory(rides: DataFrame, table_dir: str) -> DataFrame:
+    """Each delivery's size and digest, evaluated once for any number of rechecks of these rides."""
+    require_types(rides, RIDES)
+    return Lookup(current_deliveries(rides, f"{table_dir}/inventory")).table
+
+
 def publish_deliveries(
     rides: DataFrame,
     table_dir: str,
     recheck: bool = False,
     rules: Mapping[str, str] = cleaning.RULES,
+    inventory: DataFrame | None = None,
 ) -> PublishedTable:
     """Bring the table up to date: a passing delivery replaces its file, a failing one is noted.
 
     Deliveries that were handled before are skipped. With ``recheck``, for which ``rides`` must be
     the whole history, they are judged again if their rows, the rules, the contracts or the gate's
     code have changed. What passed an older gate and is no longer among the rides is withdrawn.
+    A recheck that is given these rides' ``inventory`` need not read them to see what has changed.
     """
     require_types(rides, RIDES)
     table = PublishedTable(rides.sparkSession, table_dir, DELIVERY)
     gate, load_no = F.lit(gate_fingerprint(rules)), table.next_load()
 
     def measure(rows: DataFrame) -> DataFrame:
+        if recheck and inventory is not None:
+            return inventory.withColumn("gate", gate)
         if recheck:
             return current_deliveries(rides, f"{table_dir}/inventory").withColumn("gate", gate)
         return measure_deliveries(rows).withColumn("gate", gate)

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from unittest.mock import Mock, create_autospec
 
 import pytest
 
@@ -6,6 +7,8 @@ from spokewise.models.registry import Registry
 from spokewise.models.store import load_model
 from spokewise.plans import flow, search
 from spokewise.plans.search import Trial
+from spokewise.sources import inventory
+from spokewise.sources.published import PublishedTable
 from spokewise.trips.cleaning import RULES, cleaning_rules
 from tests import brute_force, samples
 
@@ -98,3 +101,28 @@ def test_changed_rules_or_code_republish_and_retrain(spark, table, tmp_path, mon
     assert edited[-2:] == (True, 3)
     gone = flow.run_under_rules(table("rides", []), str(tmp_path), [RULES, RULES], trials).collect()
     assert [state[1:] for state in gone] == [(0, 0, 0, 0, None, new, 3) for new in (True, False)]
+
+
+def test_a_repeated_run_reads_neither_rides_nor_published_trips(spark, tmp_path, monkeypatch):
+    # Made-up faults: a file without ride ids, and one with each row twice.
+    unnamed = [row | {"source_file": "b.csv", "ride_id": None} for row in GOOD]
+    doubled = 2 * samples.delivery("c.csv")
+    samples.write_rows(tmp_path / "in/1.parquet", "rides", GOOD + unnamed + doubled)
+    rides = inventory.with_input_file(spark.read.parquet(str(tmp_path / "in")))
+    read = create_autospec(PublishedTable.read, side_effect=PublishedTable.read)
+    monkeypatch.setattr(PublishedTable, "read", read)
+    monkeypatch.setattr(inventory, "_entries_of", Mock(wraps=inventory._entries_of))
+    monkeypatch.setattr(flow, "_check_drift", lambda *_: {})
+
+    states = flow.run_under_rules(rides, str(tmp_path / "flow"), [RULES, RULES], []).collect()
+    minutes = sum((row["ended_at"] - row["started_at"]) / timedelta(minutes=1) for row in GOOD)
+    assert [state[1:4] for state in states] == [(1, len(GOOD), pytest.approx(minutes))] * 2
+    assert [state.rebuilt for state in states] == [True, False]
+    assert (inventory._entries_of.call_count, read.call_count) == (1, 1)
+
+
+def test_input_files_without_rows_give_an_empty_state(spark, tmp_path):
+    samples.write_rows(tmp_path / "in/1.parquet", "rides", [])
+    rides = inventory.with_input_file(spark.read.parquet(str(tmp_path / "in")))
+    states = flow.run_under_rules(rides, str(tmp_path / "flow"), [RULES, RULES], TRIALS).collect()
+    assert [state[1:] for state in states] == [(0, 0, 0, 0, None, new, 0) for new in (True, False)]
