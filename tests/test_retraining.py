@@ -1,9 +1,10 @@
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from spokewise.models.registry import Registry
-from spokewise.plans import retraining
+from spokewise.plans import publishing, retraining
 from spokewise.sources.tables import KeyedTable
 from tests import brute_force, samples
 
@@ -49,3 +50,30 @@ def test_each_month_of_new_files_is_trained_on_and_gated_once(spark, table, tmp_
     assert Registry(spark, str(tmp_path / "work/registry")).runs().count() == 3
     decisions = spark.read.parquet(str(tmp_path / "work/registry/decisions")).collect()
     assert [(row.trigger, bool(row.reason)) for row in decisions] == [("new_file", True)] * 3
+
+
+def test_months_are_judged_together_and_published_in_turn(spark, table, tmp_path, monkeypatch):
+    def run(rides):
+        return retraining.run_cycles(table("rides", rides), str(tmp_path))
+
+    def look(published, month, *_):
+        seen.append((month.month, sorted(row.raw_rows for row in published.attempts().collect())))
+        if len(seen) == 2:
+            raise InterruptedError
+        return {}
+
+    # Made-up faults: a delivery with each row twice, and a trip without an id.
+    rides, seen = APRIL + MAY + MAY + [MAY[0] | {"ride_id": None}], []
+    monkeypatch.setattr(publishing, "violations", Mock(wraps=publishing.violations))
+    monkeypatch.setattr(retraining, "_run_cycle", look)
+    with pytest.raises(InterruptedError):
+        run(rides)
+    assert run([]).count() == 1
+    assert run(rides).count() == 2
+    assert seen == [(4, [1200]), (5, [61, 1200]), (5, [61, 1200])]
+    assert publishing.violations.call_count == 1
+    april, may = (
+        spark.read.parquet(f"{tmp_path}/published/loads/load={n}/violations") for n in (1, 2)
+    )
+    assert april.isEmpty()
+    assert {row.check_name for row in may.collect()} == {"min_rows", "not_null", "unique"}
