@@ -4,17 +4,18 @@ Checks are written as Spark SQL text, so a contract is plain data that needs no
 NaN counts as null throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import literal
 from spokewise.operators.quantiles import quantiles
 from spokewise.operators.reshape import repeat_rows, stack
-from spokewise.operators.staging import Lookup, in_parallel, settle
+from spokewise.operators.staging import Lookup, cached, in_parallel, settle
 from spokewise.schema import Columns, ddl, require_types
 
 _LISTED = {"contract": "string", "check_name": "string", "column_name": "string", "none": "double"}
@@ -115,16 +116,18 @@ def evaluate(
     contracts: Sequence[Contract],
     keys: Sequence[str] = (),
     groups: DataFrame | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Judge each group of rows on its own: one result row per group, contract and check.
 
     ``groups`` lists keys to report even if they have no rows. All row and aggregate checks share
-    one aggregation, and all contracts share one narrow shuffle per unique column.
+    one aggregation, whose result may be given as ``tallies``, and all contracts share one narrow
+    shuffle per unique column.
     """
     for contract in contracts:
         require_types(rows, contract.columns)
     checks = [(contract, check) for contract in contracts for check in contract.checks]
-    summaries = _observe(nan_as_null(rows), checks, keys)
+    summaries = _observe(nan_as_null(rows), checks, keys, tallies)
     if groups is not None:
         summaries.append(groups.select(*keys))
     seen = "map_from_entries(collect_list(if(slot IS NULL, NULL, struct(slot, observed)))) AS seen"
@@ -142,21 +145,30 @@ def evaluate(
     )
 
 
+def tally(
+    contracts: Sequence[Contract], rows: DataFrame, keys: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The caller's ``totals`` per group and, from the same scan, what ``violations`` screens by."""
+    screens = [_total(_screen(check), c.scope) for c in contracts for check in c.checks]
+    return nan_as_null(rows).groupBy(*keys).agg(*totals, *_slots(dict(enumerate(screens))))
+
+
 def violations(
     rows: DataFrame,
     contracts: Sequence[Contract],
     keys: Sequence[str],
     groups: DataFrame | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """The failed checks of ``evaluate``, already evaluated, at half the scans.
 
     A median lies in its range if most values do, which the shared aggregation can tell, and values
     are unique if their hashes are. So exact medians and repeats are only computed for the other
-    groups, which are few or none.
+    groups, which are few or none. The rows' evaluated ``tally`` spares the shared aggregation.
     """
     screens = [replace(c, checks=[_screen(check) for check in c.checks]) for c in contracts]
     unique = sorted({check.column for c in _only(UniqueCheck, contracts) for check in c.checks})
-    scans = [evaluate(rows, screens, keys, groups)]
+    scans = [evaluate(rows, screens, keys, groups, tallies)]
     scans += [_repeated_hashes(rows, keys, column) for column in unique]
     screened, *repeats = in_parallel(rows.sparkSession, [partial(settle, scan) for scan in scans])
     failed, is_median = screened.where("NOT passed"), F.col("check_name") == MedianCheck.name
@@ -165,17 +177,32 @@ def violations(
         has_repeats = _group_hash(keys) == F.col("_group")
         doubts[UniqueCheck] = screened.join(stack(repeats), has_repeats, "semi")
     found = [failed.where(~is_median)]
-    for kind, in_doubt in doubts.items():
-        if not keys:
-            if not in_doubt.isEmpty():
-                found.append(evaluate(rows, _only(kind, contracts)).where("NOT passed"))
-            continue
-        doubtful = Lookup(in_doubt.select(*keys).distinct())
-        if not doubtful.is_empty:
-            suspects = doubtful.matching(rows, keys)
-            exact = evaluate(suspects, _only(kind, contracts), keys, doubtful.table)
-            found.append(exact.where("NOT passed"))
-    return settle(stack(found).drop("passed"))
+    with ExitStack() as caches:
+        for kind, in_doubt in doubts.items():
+            exact = _only(kind, contracts)
+            if not keys:
+                if not in_doubt.isEmpty():
+                    found.append(evaluate(rows, exact).where("NOT passed"))
+                continue
+            doubtful = Lookup(in_doubt.select(*keys).distinct())
+            if not doubtful.is_empty:
+                suspects = doubtful.matching(rows, keys)
+                if kind is MedianCheck:
+                    # An exact median reads its values at least twice.
+                    suspects, exact = _narrowed(suspects, exact, keys)
+                    caches.enter_context(cached(suspects))
+                found.append(evaluate(suspects, exact, keys, doubtful.table).where("NOT passed"))
+        return settle(stack(found).drop("passed"))
+
+
+def _narrowed(
+    rows: DataFrame, contracts: Sequence[Contract], keys: Sequence[str]
+) -> tuple[DataFrame, list[Contract]]:
+    """Just the keys, the checked columns and a flag per scope, and the contracts for such rows."""
+    scopes = {f"_scope{n}": F.expr(contract.scope) for n, contract in enumerate(contracts)}
+    columns = dict.fromkeys([*keys, *(check.column for c in contracts for check in c.checks)])
+    narrow = nan_as_null(rows).withColumns(scopes).select(*columns, *scopes)
+    return narrow, [replace(c, columns={}, scope=flag) for c, flag in zip(contracts, scopes)]
 
 
 def _only(kind: type, contracts: Sequence[Contract]) -> list[Contract]:
@@ -202,36 +229,47 @@ def _screen(check: Check) -> Check:
     return AggregateCheck(check.name, check.column, share_in_range, "> 0.5")
 
 
+def _total(check: RowCheck | AggregateCheck, scope: str) -> str:
+    if isinstance(check, RowCheck):
+        return f"count_if(({scope}) AND ({check.fails}))"
+    return f"{check.observed} FILTER (WHERE {scope})"
+
+
+def _slots(aggregates: dict[int, str]) -> list[Column]:
+    return [F.expr(f"double({total}) AS _slot{slot}") for slot, total in aggregates.items()]
+
+
 def _observe(
-    rows: DataFrame, checks: Sequence[tuple[Contract, Check]], keys: Sequence[str]
+    rows: DataFrame,
+    checks: Sequence[tuple[Contract, Check]],
+    keys: Sequence[str],
+    tallies: DataFrame | None,
 ) -> list[DataFrame]:
     """Tables of what is ``observed`` per group for the check at position ``slot``."""
 
-    def by_slot(groups: GroupedData, aggregates: dict[int, str]) -> DataFrame:
-        pairs = ", ".join(f"{slot}, double({total})" for slot, total in aggregates.items())
-        summary = groups.agg(F.expr(f"map({pairs}) AS found"))
-        return summary.selectExpr(*keys, "explode(found) AS (slot, observed)")
+    def by_slot(summary: DataFrame, slots: Iterable[int]) -> DataFrame:
+        pairs = ", ".join(f"{slot}, _slot{slot}" for slot in slots)
+        return summary.selectExpr(*keys, f"explode(map({pairs})) AS (slot, observed)")
 
     summaries, aggregates, unique_scopes = [], {}, {}
     for slot, (contract, check) in enumerate(checks):
         scope = contract.scope
         match check:
-            case RowCheck():
-                aggregates[slot] = f"count_if(({scope}) AND ({check.fails}))"
-            case AggregateCheck():
-                aggregates[slot] = f"{check.observed} FILTER (WHERE {scope})"
+            case RowCheck() | AggregateCheck():
+                aggregates[slot] = _total(check, scope)
             case UniqueCheck():
                 unique_scopes.setdefault(check.column, {})[slot] = scope
             case MedianCheck():
                 medians = quantiles(rows.where(scope), keys, check.column, {"observed": 0.5})
                 summaries.append(medians.withColumn("slot", F.lit(slot)))
     if aggregates:
-        summaries.append(by_slot(rows.groupBy(*keys), aggregates))
+        totals = rows.groupBy(*keys).agg(*_slots(aggregates)) if tallies is None else tallies
+        summaries.append(by_slot(totals, aggregates))
     for column, scopes in unique_scopes.items():
         copies = [F.expr(f"count_if({scope}) AS _n{slot}") for slot, scope in scopes.items()]
         repeated = {slot: f"sum(if(_n{slot} > 1, _n{slot}, 0))" for slot in scopes}
         per_value = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(*copies)
-        summaries.append(by_slot(per_value.groupBy(*keys), repeated))
+        summaries.append(by_slot(per_value.groupBy(*keys).agg(*_slots(repeated)), repeated))
     return summaries
 
 

@@ -4,7 +4,9 @@ For each input file, known by path, size and time of change, the inventory keeps
 to each delivery. Digests add up, so only new or changed files have to be read.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.values import DIGEST, content_digest, content_hash
@@ -31,11 +33,15 @@ def _with_file_key(files: DataFrame) -> DataFrame:
     return files.withColumn(INPUT_FILE, F.concat_ws(" ", changed, "file_size", "file_path"))
 
 
-def measure_deliveries(rides: DataFrame, *keys: str) -> DataFrame:
+def _aggregate(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def measure_deliveries(rides: DataFrame, *keys: str, aggregate: Callable = _aggregate) -> DataFrame:
+    """Each delivery's size and digest. Another ``aggregate`` can add totals to the same scan."""
     hashed = rides.withColumn("_hash", content_hash(*TRIP))
-    return hashed.groupBy(*keys, *DELIVERY).agg(
-        F.count("*").alias("raw_rows"), content_digest(F.col("_hash")).alias("digest")
-    )
+    totals = [F.count("*").alias("raw_rows"), content_digest(F.col("_hash")).alias("digest")]
+    return aggregate(hashed, [*keys, *DELIVERY], *totals)
 
 
 def _record(inventory: KeyedTable, unread: DataFrame) -> None:

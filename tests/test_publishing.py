@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokewise.functions.values import content_digest
+from spokewise.operators import staging, validation
 from spokewise.plans import publishing
 from spokewise.sources import csv_files, inventory
 from spokewise.sources.published import PublishedTable
 from tests.compare import assert_same_rows
-from tests.samples import LANDED, csv_lines, csv_text, delivery, ride, write_rows
+from tests.samples import LANDED, NAN, csv_lines, csv_text, delivery, ride, write_rows
 
 FIRST = delivery("a.csv", 1100)
 OTHER = delivery("../A b=c.csv", 1050, seed=2)
@@ -153,6 +154,42 @@ def test_a_first_load_does_not_search_for_what_is_new(spark, tmp_path, monkeypat
     assert publishing.publish_deliveries(rides, published.root, recheck=True).next_load() == 2
 
 
+def test_deliveries_are_measured_and_screened_in_one_scan(spark, tmp_path, monkeypatch):
+    def recording(summary, evaluate=staging._evaluate):
+        plans.append(summary._jdf.queryExecution().optimizedPlan().toString())
+        return evaluate(summary)
+
+    # Made-up faults: a NaN, a trip without an id, and a file without a name and each row twice.
+    lost = FIRST + [ride("lost", end_lat=NAN, source_file="a.csv")]
+    rows, plans = lost + [ride(None)] + 2 * delivery("c", 600, source_file=None), []
+    rides = spark.read.parquet(write_rows(tmp_path / "in.parquet", "rides", rows))
+    monkeypatch.setattr(staging, "_evaluate", recording)
+    ledger = publishing.publish_deliveries(rides, str(tmp_path / "out")).attempts()
+
+    # The other two scans find the repeated ids and count them.
+    assert sum("] parquet" in plan for plan in plans) == 3
+    verdicts = dict(ledger.select("source_file", "verdict").collect())
+    assert verdicts == {"a.csv": "passed", "odd.csv": "raw_failed", None: "raw_failed"}
+    alone = inventory.measure_deliveries(rides)
+    assert set(ledger.select(*alone.columns).collect()) == set(alone.collect())
+
+
+def test_an_exact_median_reads_its_input_once(spark):
+    def counting(row):
+        reads.add(1)
+        return row
+
+    values = [(None, 1.0, True), (None, 2.0, True), (None, NAN, True), (None, 9.0, None)]
+    context, median = spark.sparkContext, validation.MedianCheck("x", 3, 15)
+    reads = context.accumulator(0)
+    rows = context.parallelize(values, 1).map(counting).toDF("key string, x double, kept boolean")
+    contract = validation.Contract("shape", {"x": "double"}, [median], scope="kept")
+    found = validation.violations(rows, [contract], ["key"])
+    assert [(row.key, row.observed) for row in found.collect()] == [(None, 1.5)]
+    # Once to screen the group, and once for its median.
+    assert reads.value == 2 * len(values)
+
+
 @pytest.mark.parametrize("hashes", [[2**63 - 1] * 3 + [2**44, 2**22], [-(2**63)] * 3 + [-1, 5]])
 def test_a_digest_is_the_exact_sum_of_the_hashes(spark, hashes):
     rows = spark.createDataFrame([(number,) for number in hashes], "hashed long")
